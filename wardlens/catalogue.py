@@ -48,7 +48,7 @@ JOB_MODULES = (
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _UUID_OF = re.compile(r"uuid_of\((\[.*?\])\)", re.DOTALL)
 _UUID_SQL = r"""regexp_replace(
-    md5(array_to_string([coalesce(length(part) || ':' || part, '-') FOR part IN PARTS], '|')),
+    md5(array_to_string([coalesce(replace(part, '|', '||'), '|-') FOR part IN PARTS], '|,')),
     '(.{8})(.{4}).(.{3}).(.{3})', '\1-\2-3\3-8\4-'
 )"""
 

@@ -3,19 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What turns 32 hexadecimal digits into a name-based UUID: the text, where it goes, and how many
+# digits it replaces. The 3 and the 8 are the version and variant marks.
+_UUID_MARKS = (("-", 21, 0), ("-8", 17, 1), ("-3", 13, 1), ("-", 9, 0))
+
 
 def surrogate_key(namespace: str, *parts: str) -> Column:
     """A name-based UUID of the natural key, whose parts are column names or SQL expressions.
 
     The same parts give the same key on any executor and in any run, so a retried task, a resumed
-    load and a reload all agree without looking anything up. Each part is prefixed with its
-    length and null has a marker of its own, so different natural keys never encode alike.
+    load and a reload all agree without looking anything up. A bar within a part is doubled, which
+    leaves ``|,`` free to separate parts and ``|-`` to stand for null, so different natural keys
+    never encode alike.
     """
-    texts = [f"'{namespace}'", *(f"string({part})" for part in parts)]
-    encoded = ", ".join(f"coalesce(length({text}) || ':' || {text}, '-')" for text in texts)
-    digest = f"md5(concat_ws('|', {encoded}))"
-    return F.expr(
-        f"concat(substr({digest}, 1, 8), '-', substr({digest}, 9, 4),"
-        f" '-3', substr({digest}, 14, 3), '-8', substr({digest}, 18, 3),"
-        f" '-', substr({digest}, 21, 12))"
-    )
+    encoded = ", ".join(f"coalesce(replace(string({part}), '|', '||'), '|-')" for part in parts)
+    key = f"md5(concat_ws('|,', '{namespace}', {encoded}))"
+    for mark, position, replaced in _UUID_MARKS:
+        key = f"overlay({key}, '{mark}', {position}, {replaced})"
+    return F.expr(key)

@@ -39,49 +39,45 @@ def nearest(
 ) -> DataFrame:
     """For every origin, the nearest target's ``target`` and ``distance_km``.
 
-    Both sides have a ``point`` and no repeated rows. Only targets that share the origin's
-    ``within`` columns count, and among those there is one answer for ``each`` kind; an origin
-    without any target gets no row. Equal distances go to the least ``target``.
+    Both sides have a ``point``. An origin is identified by its other columns, and if it has
+    several points the nearest pair counts. Only targets that share the origin's ``within`` columns
+    take part, and among those there is one answer for ``each`` kind; an origin without any target
+    gets no row. Equal distances go to the least ``target``.
     """
     if each and not within:
         raise ValueError("without `within`, `each` would pair every origin with every kind")
     groups = [*within, *each]
-    search = [*origins.columns, *each]
-    answer = [column for column in search if column != "point"]
-    origins = spread(origins, *origins.columns)
+    identity = [column for column in origins.columns if column != "point"]
+    search = [*identity, *each]
+    origins = spread(origins, *identity).withColumn("bound", F.lit(float("inf")))
 
     levels = [materialize(_pack_targets(targets, groups))]
     heights = {row.height for row in levels[0].select("height").distinct().collect()} or {0}
     for level in range(1, max(heights) + 1):
         levels.append(_pack_blocks(levels[-1].where(f"height >= {level}"), groups))
 
-    def start_at(level: int) -> DataFrame:
-        tops = levels[level].where(f"height = {level}").select(*groups, "entries")
-        if within:
-            return lookup(origins, tops, within, "inner")
-        return origins.withColumn("entries", tops.scalar()).where("entries IS NOT NULL")
-
-    descending = None
-    for level in range(max(heights), 0, -1):
-        visits = [] if descending is None else [descending]
+    promising = None
+    for level, blocks in reversed(list(enumerate(levels))):
+        visits = []
         if level in heights:
-            visits.append(start_at(level).withColumn("bound", F.lit(float("inf"))))
-        promising = _promising_blocks(union_all(visits), search, share=descending is not None)
-        below = levels[level - 1].where(f"height >= {level}").select(*groups, "block", "entries")
-        descending = lookup(promising, below, [*groups, "block"], "inner").drop("block")
-
-    scored = f"named_struct('haversine', {haversine('point', 'e.point')}, 'target', e.target)"
-    best_entry = F.expr(f"array_min(transform(entries, e -> {scored}))")
-    found = []
-    if 0 in heights:
-        found.append(start_at(0).select(*answer, best_entry.alias("best")))
-    if descending is not None:
-        candidates = descending.select(*answer, best_entry.alias("best"))
-        found.append(candidates.groupBy(*answer).agg(F.min("best").alias("best")))
+            tops = blocks.where(f"height = {level}").select(*groups, "entries")
+            if within:
+                visits.append(lookup(origins, tops, within, "inner"))
+            else:
+                visits.append(origins.withColumn("entries", tops.scalar()))
+        if promising is not None:
+            inner = blocks.where(f"height > {level}").select(*groups, "block", "entries")
+            visits.append(lookup(promising, inner, [*groups, "block"], "inner").drop("block"))
+        entries = union_all(visits).selectExpr(*search, "point", "bound", "explode(entries) AS e")
+        if level:
+            promising = _promising_blocks(entries, identity, each)
+
+    best = f"min(struct({haversine('point', 'e.point')} AS haversine, e.target)) AS best"
     return (
-        union_all(found)
-        .selectExpr(*answer, "inline(array(best))")
-        .selectExpr(*answer, "target", f"{haversine_to_km('haversine')} AS distance_km")
+        entries.where(f"{chord('point', 'e.point')} <= bound")
+        .groupBy(*search)
+        .agg(F.expr(best))
+        .selectExpr(*search, "best.target", f"{haversine_to_km('best.haversine')} AS distance_km")
     )
 
 
@@ -124,20 +120,21 @@ def _pack_blocks(blocks: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def _promising_blocks(visits: DataFrame, search: Sequence[str], share: bool) -> DataFrame:
-    """The entries whose box is no farther than ``bound``, the nearest witness seen so far.
-
-    With ``share``, the branches of one search also cut each other off.
-    """
-    nearest_witness = f"array_min(transform(entries, e -> {chord('point', 'e.witness')}))"
-    worth_opening = f"gap <= bound + {SLACK_KM}D"
-    blocks = (
-        visits.selectExpr(*search, "entries", f"least(bound, {nearest_witness}) AS bound")
-        .selectExpr(*search, "bound", "inline(entries)")
-        .selectExpr(*search, "bound", "block", f"{chord_to_box('point', 'low', 'high')} AS gap")
-        .where(worth_opening)
+def _promising_blocks(entries: DataFrame, identity: list[str], each: Sequence[str]) -> DataFrame:
+    """The blocks whose box is within ``bound``, the distance of the search's nearest witness."""
+    measured = entries.selectExpr(
+        *identity,
+        *each,
+        "point",
+        "bound",
+        "e.block",
+        f"{chord_to_box('point', 'e.low', 'e.high')} AS gap",
+        f"{chord('point', 'e.witness')} AS witness",
+    )
+    nearest_witness = F.min("witness").over(Window.partitionBy(*identity, *each)) + SLACK_KM
+    return (
+        spread(measured.where("gap <= bound"), *identity)
+        .withColumn("bound", F.least("bound", nearest_witness))
+        .where("gap <= bound")
+        .drop("gap", "witness")
     )
-    if share:
-        tightest = F.min("bound").over(Window.partitionBy(*search))
-        blocks = blocks.withColumn("bound", tightest).where(worth_opening)
-    return blocks.drop("gap")

@@ -6,176 +6,126 @@ a later rule sees an earlier one's result, and cycles end.
 
 The *rulebook* says where all the rules together take a row. It has one entry for each
 ``municipio`` and ``spelling`` with a null ``number``, which stands for any street number, and one
-for each number that leads somewhere else. ``name`` is the outcome, null if the row is deleted.
+for each number that takes another way. ``name`` is the outcome, null if the row is deleted.
 Compiling reads only the rules, so the registry is scanned once however long the chains are.
 """
 
-from pyspark.sql import DataFrame, Window
+import itertools
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardlens.operators.joins import lookup
+from wardlens.operators.relational import greatest_row
+from wardlens.operators.running import running_total
 from wardlens.sources.scratch import materialize
 
-SHORT_LIST_RULES = 5_000
-JOINS_PER_PASS = 3
-
-_SPELLING = ["municipio", "spelling"]
-_START = [*_SPELLING, "after"]
-
-# Tries `candidates` in order on a row with this `spelling` and `number`. It also notes the street
-# numbers of the rules that matched the name but not the number.
-_TRY_CANDIDATES = """
-    aggregate(
-        candidates,
-        named_struct(
-            'name', spelling,
-            'fired', CAST(array() AS array<bigint>),
-            'passed', CAST(array() AS array<string>)
-        ),
-        (so_far, rule) -> CASE
-            WHEN NOT rule.spelling <=> so_far.name THEN so_far
-            WHEN rule.number IS NULL OR rule.number = number THEN named_struct(
-                'name', rule.target,
-                'fired', array_append(so_far.fired, rule.seq),
-                'passed', so_far.passed
-            )
-            ELSE named_struct(
-                'name', so_far.name,
-                'fired', so_far.fired,
-                'passed', array_append(so_far.passed, rule.number)
-            )
-        END
-    )"""
+RULES_PER_BLOCK = 100_000
+RULES_PER_TASK = 20_000
+
+_BLOCK = ["municipio", "block"]
+_ENTRIES_PER_BATCH = 10_000
+_ENTRY_SCHEMA = pa.schema(
+    {
+        "municipio": pa.string(),
+        "block": pa.int64(),
+        "spelling": pa.string(),
+        "number": pa.string(),
+        "name": pa.string(),
+        "fired": pa.list_(pa.int64()),
+    }
+)
 
 
 def compile_rules(
-    rules: DataFrame, trace: bool = False, short_list_rules: int = SHORT_LIST_RULES
+    rules: DataFrame, trace: bool = False, rules_per_block: int = RULES_PER_BLOCK
 ) -> DataFrame:
     """The rulebook of a rule table; with ``trace``, ``fired`` lists each entry's rules in order.
 
-    A municipality with at most ``short_list_rules`` rules is compiled from an array of them, in
-    a single shuffle. Longer lists are never gathered: their chains are followed by joins.
+    Each municipality's rules are cut into blocks of consecutive ones, small enough for a task to
+    compile. Neighbouring blocks are then joined in pairs until one is left, so even a municipality
+    that holds most of the rules is shared among many tasks.
     """
-    rules = rules.selectExpr(
-        "co_municipio AS municipio",
-        "seq",
-        "bairro_origem AS spelling",
-        "nu_endereco AS number",
-        "bairro_destino AS target",
-    )
-    columns = [*_SPELLING, "number", "name", *(["fired"] if trace else [])]
-    crowded = rules.groupBy("municipio").count().where(f"count > {short_list_rules}")
-    if crowded.isEmpty():
-        return materialize(_compile_short_lists(rules).select(*columns))
-    short = _compile_short_lists(lookup(rules, crowded, ["municipio"], "left_anti"))
-    long = _compile_long_lists(lookup(rules, crowded, ["municipio"], "left_semi"), trace)
-    return materialize(short.select(*columns).unionByName(long.select(*columns)))
-
-
-def _compile_short_lists(rules: DataFrame) -> DataFrame:
-    """Try each spelling on its own rules and, if those lead on, on the rules that can follow."""
-    lists = (
-        rules.repartition("municipio")
-        .groupBy(*_SPELLING)
-        .agg(F.expr("collect_list(struct(seq, spelling, number, target)) AS own"))
-        .groupBy("municipio")
-        .agg(F.expr("collect_list(struct(spelling, own)) AS entries"))
-        .selectExpr("*", "array_intersect(entries.spelling, flatten(entries.own).target) AS links")
-        .selectExpr(
-            "*", "flatten(filter(entries, e -> array_contains(links, e.spelling)).own) AS onward"
+    lists = rules.groupBy("co_municipio").count()
+    longest, total = (size or 1 for size in lists.agg(F.max("count"), F.sum("count")).first())
+    last_block = (longest - 1) // rules_per_block
+    block = "0L"
+    if last_block:
+        rules = running_total(rules, ["co_municipio"], ["seq"], F.lit(1))
+        block = f"before DIV {rules_per_block}"
+    blocks = rules.selectExpr("*", "co_municipio AS municipio", f"{block} AS block")
+
+    tasks = math.ceil(total / RULES_PER_TASK)
+    rulebook = materialize(_compile_blocks(blocks.repartition(tasks, *_BLOCK), trace))
+    for _ in range(last_block.bit_length()):
+        rulebook = materialize(_join_neighbours(rulebook))
+    return rulebook.drop("block") if trace else rulebook.drop("block", "fired")
+
+
+def _compile_blocks(blocks: DataFrame, trace: bool) -> DataFrame:
+    """The rulebook of each block on its own. A block must lie in one partition.
+
+    Taking the rules from last to first, where a rule's target ends up is already known, so one
+    sweep resolves chains of any length. The sweep is sequential, hence Python; its functions are
+    nested so that they are shipped by value and executors need not have the package installed.
+    """
+
+    def sweep(last_to_first: Iterator[tuple]) -> Iterator[tuple]:
+        outcomes = {}
+        for *_, seq, spelling, needed, target in last_to_first:
+            onward = outcomes.get(target) or {None: (target, [])}
+            if needed is None:
+                own = outcomes[spelling] = {}
+            else:
+                own = outcomes.setdefault(spelling, {None: (spelling, [])})
+                onward = {needed: onward.get(needed, onward[None])}
+            for number, (name, fired) in onward.items():
+                own[number] = (name, [seq, *fired] if trace else fired)
+        for spelling, by_number in outcomes.items():
+            for number, outcome in by_number.items():
+                yield spelling, number, *outcome
+
+    def compile_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rules = (rule for batch in batches for rule in zip(*batch.to_pydict().values()))
+        entries = (
+            block + entry
+            for block, own_rules in itertools.groupby(rules, lambda rule: rule[:2])
+            for entry in sweep(own_rules)
         )
-    )
-    spellings = lists.selectExpr(
-        "municipio",
-        """inline(transform(entries, e -> named_struct(
-            'spelling', e.spelling,
-            'candidates', sort_array(CASE
-                WHEN array_contains(links, e.spelling) THEN onward
-                WHEN arrays_overlap(links, e.own.target) THEN e.own || onward
-                ELSE e.own
-            END)
-        )))""",
-        "string(NULL) AS number",
-    )
+        while chunk := list(itertools.islice(entries, _ENTRIES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*chunk)), schema=_ENTRY_SCHEMA)
+
     return (
-        spellings.withColumn(
-            "number", F.expr(f"explode(array_union(array(number), {_TRY_CANDIDATES}.passed))")
-        )
-        .selectExpr(*_SPELLING, "number", f"inline(array({_TRY_CANDIDATES}))")
-        .drop("passed")
+        blocks.select(*_BLOCK, "seq", "bairro_origem", "nu_endereco", "bairro_destino")
+        .sortWithinPartitions(*_BLOCK, F.desc("seq"))
+        .mapInArrow(compile_partition, from_arrow_schema(_ENTRY_SCHEMA))
     )
 
 
-def _compile_long_lists(rules: DataFrame, trace: bool) -> DataFrame:
-    """Join paths to paths, so that the passes are logarithmic in the longest chain.
-
-    A path starts with a row that has ``spelling`` just ``after`` a rule fired, or before any did.
-    It has reached ``name`` so far, and ``next`` is the rule that fires then, if there is one.
-    """
-    paths = materialize(_first_steps(rules))
-    while not paths.where("after IS NULL AND next IS NOT NULL").isEmpty():
-        paths = materialize(_lengthen(paths, trace))
-    return paths.where("after IS NULL")
-
-
-def _first_steps(rules: DataFrame) -> DataFrame:
-    """For every spelling and every rule's result, find the rule that fires next."""
-    timeline = rules.selectExpr(
-        "municipio",
-        """stack(3,
-            spelling, seq,  number, true,
-            target,   seq,  number, false,
-            spelling, NULL, NULL,   false
-        ) AS (spelling, seq, number, is_rule)""",
-    ).distinct()
-    later = Window.partitionBy(*_SPELLING).orderBy(F.desc_nulls_last("seq"), "is_rule")
-    next_for_any_number = F.expr("min(if(is_rule AND number IS NULL, seq, NULL))").over(later)
-    arrivals = (
-        timeline.withColumn("next", next_for_any_number)
-        .where("NOT is_rule")
-        .selectExpr(*_SPELLING, "seq AS after", "number", "next")
-    )
-    numbered = rules.where("number IS NOT NULL").selectExpr(*_SPELLING, "seq", "number AS needed")
-    comes_first = (
-        "(after IS NULL OR seq > after) AND (next IS NULL OR seq < next)"
-        " AND needed = coalesce(number, needed)"
+def _join_neighbours(rulebook: DataFrame) -> DataFrame:
+    """Halve the blocks, by passing the outcomes of each even one through the odd one after it."""
+    earlier, later = (
+        rulebook.where(f"block % 2 = {half}").withColumn("block", F.expr("block DIV 2"))
+        for half in (0, 1)
     )
-    return (
-        lookup(arrivals, numbered, _SPELLING)
+    onward = later.selectExpr(*_BLOCK, "struct(number, name, fired) AS rest", "spelling AS name")
+    ways = (
+        lookup(earlier, onward, [*_BLOCK, "name"])
+        .where("coalesce(number = rest.number, true)")
         .selectExpr(
-            *_START,
-            f"stack(2, number, next, true, needed, seq, {comes_first}) AS (number, next, possible)",
-        )
-        .where("possible")
-        .groupBy(*_START, "number")
-        .agg(F.min("next").alias("next"))
-        .selectExpr("*", "spelling AS name", "array_compact(array(after)) AS fired")
-    )
-
-
-def _lengthen(paths: DataFrame, trace: bool) -> DataFrame:
-    """Continue each path with the paths that start at its next rule.
-
-    A street number may go on by a path made for it or by the one for any number; ``precedence``
-    picks the continuation that took the former at the earliest chance.
-    """
-    onward = paths.selectExpr("struct(number, name, next, fired) AS rest", "after AS next")
-    longer = paths.withColumn("precedence", F.lit(0))
-    for _ in range(JOINS_PER_PASS):
-        longer = (
-            lookup(longer, onward, ["next"])
-            .where("coalesce(number = rest.number, true)")
-            .selectExpr(
-                *_START,
-                "coalesce(number, rest.number) AS number",
-                "if(next IS NULL, name, rest.name) AS name",
-                "rest.next AS next",
-                "coalesce(fired || rest.fired, fired) AS fired" if trace else "fired",
-                "2 * precedence + int(rest.number IS NOT NULL) AS precedence",
-            )
+            *_BLOCK,
+            "spelling",
+            # An entry made for the street number beats the one for any, in the earlier block first.
+            "array(isnotnull(number), isnotnull(rest.number)) AS precedence",
+            "coalesce(number, rest.number) AS number",
+            "if(rest IS NULL, name, rest.name) AS name",
+            "if(rest IS NULL, fired, fired || rest.fired) AS fired",
         )
-    return (
-        longer.groupBy(*_START, "number")
-        .agg(F.expr("max_by(struct(name, next, fired), precedence) AS path"))
-        .select(*_START, "number", "path.*")
     )
+    continued = greatest_row(ways, [*_BLOCK, "spelling", "number"], ["precedence", "name", "fired"])
+    untouched = later.join(earlier.where("number IS NULL"), [*_BLOCK, "spelling"], "left_anti")
+    return continued.drop("precedence").unionByName(untouched)
