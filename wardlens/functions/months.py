@@ -27,6 +27,12 @@ def index_of(month: str) -> int:
     return year * 12 + number - 1
 
 
+def previous_month(month: str) -> str:
+    """The calendar month before a job parameter."""
+    year, offset = divmod(index_of(month) - 1, 12)
+    return f"{year:04d}/{offset + 1:02d}"
+
+
 def is_month(text: ColumnLike) -> Column:
     """Whether the text is a well-formed month with nothing around it, not even a line break."""
     return as_column(text).rlike(rf"\A{MONTH_PATTERN}\z")

@@ -1,6 +1,6 @@
 """Builds the warehouse's dimensions from source rows."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from wardlens.functions.months import is_month, month_part, parse_month, year_pa
 from wardlens.functions.sphere import in_units
 from wardlens.operators.relational import distinct_members, filter_nonblank, project_columns
 from wardlens.sources import star
-from wardlens.sources.schemas import FACILITY_COLUMNS
+from wardlens.sources.schemas import FACILITY_COLUMNS, GAZETTEER, SCHEMAS
 
 # For each dimension, the source column that each of its columns is copied from.
 LOCALITY_SOURCES = {name: name for name in star.DIM_LOCALITIES.fields}
@@ -95,6 +95,11 @@ def dim_localities(gazetteer: DataFrame) -> Dimension:
     return Dimension(table.conform(members), rejected)
 
 
+def seed_localities(spark: SparkSession, rows: Iterable[Mapping]) -> Dimension:
+    """The locality dimension of a short gazetteer that is written out by hand."""
+    return dim_localities(spark.createDataFrame(list(rows), SCHEMAS[GAZETTEER]))
+
+
 def dim_facilities(registry: DataFrame) -> Dimension:
     """One member per distinct registry row; missing or over-long codes are rejected."""
     table = star.DIM_FACILITIES

@@ -11,6 +11,8 @@ from wardlens.operators.joins import lookup
 from wardlens.operators.relational import greatest_row
 from wardlens.sources.schemas import CARE_FLAGS, FACILITY_COLUMNS
 
+SUPPLY = ("facilities", "sus_facilities", "leitos", "leitos_sus")
+
 # The newest version wins, and ties go to the greatest other values, in table order.
 VERSION_RANKING = (
     "dt_atualizacao",
@@ -56,6 +58,18 @@ def mark_official(rows: DataFrame, neighbourhoods: DataFrame, name: str) -> Data
     return lookup(rows, names.distinct(), ["municipio", name]).fillna({"is_official": False})
 
 
+def leftover_spellings(registry: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    """The spellings that are no official name, in municipalities that have any, and their use."""
+    spellings = (
+        registry.dropna(subset=["co_unidade", "no_bairro"])
+        .groupBy(municipality_of().alias("municipio"), "no_bairro")
+        .agg(F.count("*").alias("row_count"), F.count_distinct("co_unidade").alias("facilities"))
+    )
+    leftovers = mark_official(spellings, neighbourhoods, "no_bairro").where("NOT is_official")
+    listed = neighbourhoods.select("municipio").distinct()
+    return lookup(leftovers.drop("is_official"), listed, ["municipio"], "inner")
+
+
 def with_beds(facilities: DataFrame, beds: DataFrame, month: str) -> DataFrame:
     """Add the positive ``leitos`` and ``leitos_sus`` reported for the month, 0 if none."""
     totals = (
@@ -89,9 +103,6 @@ def held_accreditations(accreditations: DataFrame) -> DataFrame:
     return pairs.dropna().distinct()
 
 
-SUPPLY = ("facilities", "sus_facilities", "leitos", "leitos_sus")
-
-
 def supply_measures() -> list[Column]:
     """Aggregates over current facilities: their number, how many serve SUS, and their beds."""
     return [

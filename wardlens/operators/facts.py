@@ -89,14 +89,11 @@ def describe_capacity(fact: DataFrame, dimensions: Members) -> DataFrame:
     )
 
 
-def parent_facts(capacity: DataFrame, facilities: DataFrame, registry: DataFrame) -> DataFrame:
-    """Each stored capacity row's key with its facility's code and number of ``registry_rows``."""
-    codes = facilities.selectExpr("id", "codigo_unidade AS co_unidade")
+def parent_facts(capacity: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each capacity row's key, with its facility's code and number of ``registry_rows``."""
     repeats = registry.groupBy("co_unidade").agg(F.count("*").alias("registry_rows"))
-    parents = lookup_dimensions(capacity, {"id_estabelecimento": codes})
-    return lookup(parents, repeats, ["co_unidade"], "inner").selectExpr(
-        "co_unidade", f"id AS {_PARENT_KEY}", "registry_rows"
-    )
+    parents = capacity.selectExpr("codigo_unidade AS co_unidade", f"id AS {_PARENT_KEY}")
+    return lookup(parents, repeats, ["co_unidade"], "inner")
 
 
 def attach_parent_fact(details: DataFrame, parents: DataFrame) -> DataFrame:
@@ -112,14 +109,32 @@ def attach_parent_fact(details: DataFrame, parents: DataFrame) -> DataFrame:
     )
 
 
-def _detail_fact(
-    table: star.Table, details: DataFrame, parents: DataFrame, members: DataFrame, dedupe: bool
+def _links(
+    table: star.Table, details: DataFrame, parents: DataFrame, members: DataFrame
 ) -> DataFrame:
     """Link details, which have a lower-cased ``code``, to capacity rows and dimension members."""
     (member_key,) = set(table.parents) - {_PARENT_KEY}
     members = members.selectExpr(f"id AS {member_key}", "codigo")
     links = join_case_insensitive(attach_parent_fact(details, parents), members, "code", "codigo")
-    links = links.select(*table.fields, "copies")
+    return links.select("co_unidade", *table.fields, "copies")
+
+
+def service_links(services: DataFrame, parents: DataFrame, members: DataFrame) -> DataFrame:
+    """The distinct rows of the services fact, each with its facility and number of ``copies``."""
+    details = services.selectExpr(
+        "co_unidade", "lower(co_servico) AS code", "ds_servico_especializado", *CARE_FLAGS
+    )
+    return _links(star.FACT_SERVICES, decode_flags(details, CARE_FLAGS), parents, members)
+
+
+def accreditation_links(held: DataFrame, parents: DataFrame, members: DataFrame) -> DataFrame:
+    """The distinct rows of the accreditations fact, like :func:`service_links`."""
+    details = held.selectExpr("co_unidade", "lower(co_habilitacao) AS code")
+    return _links(star.FACT_ACCREDITATIONS, details, parents, members)
+
+
+def _detail_fact(table: star.Table, links: DataFrame, dedupe: bool) -> DataFrame:
+    links = links.drop("co_unidade")
     rows = links.withColumn("copy", F.lit(1)) if dedupe else repeat_rows(links, "copies")
     return table.conform(rows.withColumn("id", surrogate_key(table.name, *table.fields, "copy")))
 
@@ -128,16 +143,12 @@ def fact_services(
     services: DataFrame, parents: DataFrame, members: DataFrame, dedupe: bool = False
 ) -> DataFrame:
     """Link capacity rows to their facility's services; ``dedupe`` keeps equal rows only once."""
-    details = services.selectExpr(
-        "co_unidade", "lower(co_servico) AS code", "ds_servico_especializado", *CARE_FLAGS
-    )
-    decoded = decode_flags(details, CARE_FLAGS)
-    return _detail_fact(star.FACT_SERVICES, decoded, parents, members, dedupe)
+    return _detail_fact(star.FACT_SERVICES, service_links(services, parents, members), dedupe)
 
 
 def fact_accreditations(
-    accreditations: DataFrame, parents: DataFrame, members: DataFrame, dedupe: bool = False
+    held: DataFrame, parents: DataFrame, members: DataFrame, dedupe: bool = False
 ) -> DataFrame:
     """Link capacity rows to their facility's accreditations; ``dedupe`` as for services."""
-    details = accreditations.selectExpr("co_unidade", "lower(co_habilitacao) AS code")
-    return _detail_fact(star.FACT_ACCREDITATIONS, details, parents, members, dedupe)
+    links = accreditation_links(held, parents, members)
+    return _detail_fact(star.FACT_ACCREDITATIONS, links, dedupe)

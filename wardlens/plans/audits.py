@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from wardlens.defaults import STUDY_MONTH
 from wardlens.functions.codes import municipality_of
 from wardlens.functions.constraints import fits
-from wardlens.functions.labels import is_flag
+from wardlens.functions.labels import is_flag, recode_unknown
 from wardlens.functions.months import is_month
-from wardlens.operators import checks, dimensions
+from wardlens.functions.sphere import chord, chord_km, point
+from wardlens.operators import checks, dimensions, facts
 from wardlens.operators.facilities import mark_official
 from wardlens.operators.joins import lookup, with_totals
 from wardlens.operators.relational import project_columns, union_all
@@ -215,3 +216,76 @@ def code_label_conflicts(spark: SparkSession, source: str) -> DataFrame:
         F.expr("min(struct(-row_count, descricao)).descricao AS usual"),
     )
     return compared.where("labels > 1").selectExpr(*labels.columns, "descricao = usual AS is_usual")
+
+
+def audit_label_recoding(spark: SparkSession, source: str) -> DataFrame:
+    """List the accreditation labels that the warehouse's recoding probably gets wrong.
+
+    It hides every label that sorts before the not-found marker, and keeps the marker itself. Each
+    row shows a label as it is ``loaded``, and as it would be if only the marker were replaced.
+    """
+    return (
+        Study(spark, source)
+        .accreditations.dropna(subset=["co_habilitacao", "no_habilitacao"])
+        .groupBy("co_habilitacao", "no_habilitacao")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("loaded", recode_unknown("no_habilitacao", "<"))
+        .withColumn("intended", recode_unknown("no_habilitacao", "="))
+        .where("loaded != intended")
+    )
+
+
+def detail_fact_inflation(spark: SparkSession, source: str) -> DataFrame:
+    """Size the two detail facts before loading them, and show how much of them is repetition.
+
+    For each fact and municipality, ``fact_rows`` is what a load writes and ``distinct_rows`` what
+    it writes with ``dedupe``. No repeat is expanded to find that out.
+    """
+    study = Study(spark, source)
+    parents = facts.parent_facts(study.capacity, study.cleaned)
+    links = {
+        star.FACT_SERVICES.name: facts.service_links(
+            study.services, parents, study.dimension(star.DIM_SERVICES).members
+        ),
+        star.FACT_ACCREDITATIONS.name: facts.accreditation_links(
+            study.accreditations, parents, study.dimension(star.DIM_ACCREDITATIONS).members
+        ),
+    }
+    return (
+        _by_table({name: rows.select("co_unidade", "copies") for name, rows in links.items()})
+        .groupBy("table_name", municipality_of().alias("municipio"))
+        .agg(F.sum("copies").alias("fact_rows"), F.count("*").alias("distinct_rows"))
+    )
+
+
+def audit_coordinates(spark: SparkSession, source: str, distance_km: float = 25.0) -> DataFrame:
+    """Find the facilities whose point is far from their neighbourhood, and repair what can be.
+
+    The ``finding`` is ``swapped`` or ``wrong_sign`` if undoing that slip brings the point within
+    the distance, and then ``latitude`` and ``longitude`` hold the repair. Otherwise it is
+    ``misplaced``. Facilities without a valid point, or without a located neighbourhood, are skipped.
+    """
+    study = Study(spark, source)
+    centres = study.neighbourhoods.where("latitude IS NOT NULL").select(
+        "bairro_cod_correios", point().alias("centre")
+    )
+    readings = """stack(6,
+        1, 'plausible',  latitude,  longitude,
+        2, 'swapped',    longitude, latitude,
+        3, 'wrong_sign', -latitude, -longitude,
+        4, 'wrong_sign', -latitude, longitude,
+        5, 'wrong_sign', latitude,  -longitude,
+        6, 'misplaced',  NULL,      NULL
+    ) AS (preference, finding, latitude, longitude)"""
+    return (
+        study.placed.where("latitude IS NOT NULL")
+        .join(centres, "bairro_cod_correios")
+        .selectExpr("co_unidade", "bairro_cod_correios", "centre", readings)
+        .withColumn("point", point())
+        .where(f"latitude IS NULL OR {chord('point', 'centre')} <= {chord_km(distance_km)}D")
+        .groupBy("co_unidade", "bairro_cod_correios")
+        .agg(F.expr("min(struct(preference, finding, latitude, longitude)) AS best"))
+        .select("co_unidade", "bairro_cod_correios", "best.*")
+        .where("finding != 'plausible'")
+        .drop("preference")
+    )

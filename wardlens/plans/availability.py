@@ -22,14 +22,18 @@ def availability_rollup(spark: SparkSession, source: str, month: str = STUDY_MON
     """Facilities and beds per 10,000 residents, from each neighbourhood up to the whole country."""
     amounts = ("facilities", "leitos", "leitos_sus")
     places = ("municipio", "regiao_nome", "bairro_cod_correios")
+    # A rollup of no rows has no total, so a row of zeros that belongs nowhere is added to it.
+    zeros = spark.range(1, numPartitions=1).selectExpr(*(f"0L AS {name}" for name in amounts))
     return (
         Study(spark, source, month)
-        .supply.rollup(*places)
+        .supply.unionByName(zeros, allowMissingColumns=True)
+        .rollup(*places)
         .agg(
             F.get(F.lit(GEO_LEVELS), F.bit_count(F.grouping_id())).alias("geo_level"),
             F.sum(zero_if_null("bairro_populacao")).alias("populacao"),
             *sums(*amounts),
         )
+        .where("municipio IS NOT NULL OR geo_level = 'total'")
         .select(
             "geo_level",
             *places,

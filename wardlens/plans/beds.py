@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlens.defaults import STUDY_FACILITY, STUDY_MONTH
 from wardlens.functions.codes import state_of
 from wardlens.functions.measures import ratio, sum_positive
-from wardlens.functions.months import month_label
+from wardlens.functions.months import month_label, previous_month
 from wardlens.operators import beds
 from wardlens.operators.relational import sort_report
 from wardlens.plans.study import Study
@@ -83,6 +83,23 @@ def bed_reporting_gaps(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def lapsed_bed_reporters(spark: SparkSession, source: str, month: str = STUDY_MONTH) -> DataFrame:
+    """List the registered facilities that gave a bed count for the month before, but not this one.
+
+    Their beds are missing from the month's figures, so these are the reports to chase.
+    """
+    study = Study(spark, source, month)
+    registered = study.registry.select("co_unidade").distinct()
+    return (
+        beds.join_period_left(registered, study.beds, [previous_month(month), month])
+        .where("leitos IS NOT NULL")
+        .groupBy("co_unidade")
+        .agg(F.expr("max(struct(competencia, leitos, leitos_sus)) AS latest"))
+        .where(F.col("latest.competencia") != month)
+        .select("co_unidade", "latest.*")
+    )
+
+
 def approx_bed_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the median and upper percentiles of facility size, by month and state.
 

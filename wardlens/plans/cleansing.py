@@ -5,13 +5,19 @@ from pyspark.sql import functions as F
 
 from wardlens.defaults import STUDY_MONTH
 from wardlens.functions.codes import municipality_of
+from wardlens.functions.measures import sums
 from wardlens.functions.text import fold_name
 from wardlens.operators.facilities import mark_official
 from wardlens.operators.graphs import connected_components
 from wardlens.operators.joins import lookup, with_totals
-from wardlens.operators.relational import filter_municipality, sort_report
+from wardlens.operators.relational import filter_municipality, sort_report, union_all
 from wardlens.operators.rulebook import compile_rules
-from wardlens.operators.rules import consult_rulebook, judge_registry
+from wardlens.operators.rules import (
+    apply_aliases,
+    apply_qualified_aliases,
+    consult_rulebook,
+    judge_registry,
+)
 from wardlens.operators.similarity import names_within_edits
 from wardlens.plans.study import Study
 from wardlens.sources.scratch import materialize, materialize_all
@@ -100,16 +106,42 @@ def resolve_rule_chains(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _leftover_spellings(study: Study) -> DataFrame:
-    """The cleaned spellings that are no official name, in municipalities that have any."""
-    spellings = (
-        study.cleaned.dropna(subset=["co_unidade", "no_bairro"])
-        .groupBy(municipality_of().alias("municipio"), "no_bairro")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("co_unidade").alias("facilities"))
+def trace_cleaning_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Explain the cleaning: each way from a typed spelling to its outcome, and the rows taking it.
+
+    ``rules`` lists the rules that fire on the way, in order. ``clean_name`` is null for a deletion.
+    """
+    study = Study(spark, source)
+    return (
+        judge_registry(study.registry, compile_rules(study.rules, trace=True))
+        .where("size(fired) > 0")
+        .groupBy(*_SPELLING, F.expr("array_join(fired, ' > ') AS rules"), "clean_name")
+        .agg(F.count("*").alias("row_count"))
+    )
+
+
+def compare_rule_kinds(spark: SparkSession, source: str) -> DataFrame:
+    """Show what each kind of rule gains: the rows that bear an official name with and without it.
+
+    For each municipality with such rows, it counts them as typed, after the plain aliases alone,
+    after the street-number rules alone, and after all the rules.
+    """
+    study = Study(spark, source)
+    variants = {
+        "as_typed": study.registry,
+        "with_aliases": apply_aliases(study.registry, study.rules),
+        "with_number_rules": apply_qualified_aliases(study.registry, study.rules),
+        "with_all_rules": study.cleaned,
+    }
+    rows = union_all(
+        registry.select(municipality_of().alias("municipio"), "no_bairro", F.lit(name).alias("kind"))
+        for name, registry in variants.items()
+    )
+    spellings = rows.groupBy(*_SPELLING).agg(
+        *(F.count_if(F.col("kind") == name).alias(name) for name in variants)
     )
-    leftovers = mark_official(spellings, study.neighbourhoods, "no_bairro").where("NOT is_official")
-    listed = study.neighbourhoods.select("municipio").distinct()
-    return lookup(leftovers.drop("is_official"), listed, ["municipio"], "inner")
+    official = mark_official(spellings, study.neighbourhoods, "no_bairro").where("is_official")
+    return official.groupBy("municipio").agg(*sums(*variants))
 
 
 def unmatched_neighbourhoods(spark: SparkSession, source: str) -> DataFrame:
@@ -121,8 +153,8 @@ def unmatched_neighbourhoods(spark: SparkSession, source: str) -> DataFrame:
     targets = study.rules.selectExpr(
         "co_municipio AS municipio", "bairro_destino AS no_bairro", "true AS is_rule_target"
     )
-    leftovers = _leftover_spellings(study)
-    return leftovers.join(targets.distinct(), _SPELLING, "left").fillna({"is_rule_target": False})
+    marked = study.leftovers.join(targets.distinct(), _SPELLING, "left")
+    return marked.fillna({"is_rule_target": False})
 
 
 def suggest_alias_rules(spark: SparkSession, source: str, max_edits: int = 2) -> DataFrame:
@@ -133,7 +165,7 @@ def suggest_alias_rules(spark: SparkSession, source: str, max_edits: int = 2) ->
     """
     study = Study(spark, source)
     spellings, names = materialize_all(
-        _leftover_spellings(study).select(*_SPELLING, fold_name("no_bairro").alias("typed")),
+        study.leftovers.select(*_SPELLING, fold_name("no_bairro").alias("typed")),
         study.neighbourhoods.select(
             "municipio",
             "bairro_cod_correios",

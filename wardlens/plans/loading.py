@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from wardlens.operators import facts
 from wardlens.operators.checks import require_integrity
 from wardlens.operators.dimensions import Dimension
+from wardlens.operators.joins import lookup_dimensions
 from wardlens.plans.study import Study
 from wardlens.sources import star
 from wardlens.sources.scratch import run_together
@@ -65,7 +66,8 @@ def write_facts(
 
     def write_detail(table: star.Table, month: str) -> None:
         capacity = release.read(star.FACT_CAPACITY.name, [month])
-        parents = facts.parent_facts(capacity, members[star.DIM_FACILITIES], registry)
+        coded = lookup_dimensions(capacity, {"id_estabelecimento": members[star.DIM_FACILITIES]})
+        parents = facts.parent_facts(coded, registry)
         if table is star.FACT_SERVICES:
             build, source, catalogue = facts.fact_services, study.services, star.DIM_SERVICES
         else:

@@ -103,6 +103,11 @@ class Study:
         """The registry after the rules."""
         return apply_rulebook(self.registry, self.rulebook)
 
+    @cached_property
+    def leftovers(self) -> DataFrame:
+        """The spellings that match no neighbourhood even after the rules."""
+        return facilities.leftover_spellings(self.cleaned, self.neighbourhoods)
+
     def keep_cleaned(self) -> None:
         """Clean the registry once now, for a job that goes on to read it many times."""
         self.cleaned = materialize(self.cleaned)
