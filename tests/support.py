@@ -1,5 +1,6 @@
 """Builds small source folders and compares results."""
 
+import itertools
 import math
 import os
 import uuid
@@ -13,7 +14,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from wardlens.catalogue import sql_definitions
 from wardlens.sources import schemas
+from wardlens.sources.folders import Folder
 
 TABLES = {
     "facilities": schemas.FACILITIES,
@@ -165,3 +168,26 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for got, wanted in zip(_tuples(actual), _tuples(expected)):
         assert all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
+
+
+def assert_matches_definition(result: DataFrame, name: str, folder: str) -> None:
+    expected = duckdb_over(folder).sql(sql_definitions()[name]).to_arrow_table()
+    assert_same_rows(result.toArrow(), expected)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at_release(monkeypatch, number: int, after_publishing: bool = False) -> None:
+    """Make the ``number``-th release from now fail, just before or just after it is published."""
+    publish, calls = Folder.create_text, itertools.count(1)
+
+    def interrupted(folder: Folder, name: str, text: str) -> None:
+        is_due = next(calls) == number
+        if after_publishing or not is_due:
+            publish(folder, name, text)
+        if is_due:
+            raise Stopped
+
+    monkeypatch.setattr(Folder, "create_text", interrupted)
