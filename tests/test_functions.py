@@ -68,7 +68,7 @@ def test_keys_tell_apart_what_plain_concatenation_would_not(spark):
 
 
 def test_constraints_name_the_breach_and_ignore_trailing_spaces(evaluate):
-    breach = Constraints(required=("v",), lengths={"v": 2}).breach()
+    breach = F.expr(Constraints(required=("v",), lengths={"v": 2}).breach())
     expected = [None, None, "v is longer than 2", "v is missing"]
     assert evaluate(breach, ["ãé", "ab   ", " ab", None]) == expected
 

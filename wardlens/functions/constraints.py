@@ -3,13 +3,10 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def fits(column: str, limit: int) -> Column:
-    """Whether the text has at most ``limit`` characters, not counting trailing spaces."""
-    return F.length(F.rtrim(column)) <= limit
+def fits(column: str, limit: int) -> str:
+    """SQL for whether the text has at most ``limit`` characters, not counting trailing spaces."""
+    return f"length(rtrim({column})) <= {limit}"
 
 
 @dataclass(frozen=True)
@@ -19,14 +16,12 @@ class Constraints:
     required: tuple[str, ...] = ()
     lengths: Mapping[str, int] = field(default_factory=dict)
 
-    def breach(self) -> Column:
-        """A description of the first constraint that the row breaks; null if it breaks none."""
-        missing = [F.when(F.isnull(name), f"{name} is missing") for name in self.required]
-        too_long = [
-            F.when(~fits(name, limit), f"{name} is longer than {limit}")
-            for name, limit in self.lengths.items()
-        ]
-        return F.coalesce(*missing, *too_long, F.lit(None).cast("string"))
+    def breach(self) -> str:
+        """SQL for a description of the first constraint that the row breaks; null if none."""
+        cases = [f"WHEN {name} IS NULL THEN '{name} is missing'" for name in self.required]
+        for name, limit in self.lengths.items():
+            cases.append(f"WHEN NOT {fits(name, limit)} THEN '{name} is longer than {limit}'")
+        return f"CASE {' '.join(cases)} END" if cases else "string(NULL)"
 
     def on_source(self, sources: Mapping[str, str]) -> "Constraints":
         """The same constraints, stated on the source columns that the columns are copied from."""

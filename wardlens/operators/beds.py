@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from wardlens.functions.codes import municipality_of
 from wardlens.functions.measures import sum_positive
 from wardlens.functions.months import is_month, month_index, parse_month
+from wardlens.operators.joins import lookup
+from wardlens.operators.relational import spread
 
 
 def is_dated_report() -> Column:
@@ -83,7 +85,10 @@ def join_period_left(facilities: DataFrame, beds: DataFrame, months: Sequence[st
         f"'{month}', qt_exist_{position}, qt_sus_{position}"
         for position, month in enumerate(months)
     )
-    return facilities.join(totals, "co_unidade", "left").selectExpr(
+    matched = lookup(facilities, totals, ["co_unidade"])
+    if len(months) > 1:
+        matched = spread(matched)
+    return matched.selectExpr(
         *facilities.columns,
         f"stack({len(months)}, {monthly}) AS (competencia, leitos, leitos_sus)",
     )

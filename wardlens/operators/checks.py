@@ -77,39 +77,41 @@ def check_column_types(rows: DataFrame, tests: Mapping[str, Column]) -> DataFram
     )
 
 
+def _table_name(tables: Mapping[Table, DataFrame]) -> Column:
+    """The name of table number ``position``. Numbers are what gets shuffled, as they are short."""
+    return F.get(F.lit([table.name for table in tables]), "position").alias("table_name")
+
+
 def star_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """Count the breaches of every constraint declared on the tables, by table and ``problem``.
 
-    The parents of each table must be among them. Every row states the key it defines and the
-    keys it uses, so one aggregation tests all primary and foreign keys, and a key that most rows
-    use shrinks to one row per task before the shuffle.
+    The parents of each table must be among them. Every row states the key it defines, the keys it
+    uses and any row constraint it breaks. One scan and one aggregation then test everything, and a
+    key that most rows use shrinks to one row per task before the shuffle.
     """
-    mentions = []
+    position = {table: number for number, table in enumerate(tables)}
+    statements = []
     for table, rows in tables.items():
-        own = f"'{table.name}', id, 1, breach"
-        used = [f"'{parent.name}', {key}, 0, NULL" for key, parent in table.parents.items()]
-        mentions.append(
-            rows.withColumn("breach", table.constraints.breach()).selectExpr(
-                f"stack({1 + len(used)}, {', '.join([own, *used])})"
-                " AS (table_name, key, defines, breach)"
-            )
-        )
-    mentions = union_all(mentions)
-    bad_rows = mentions.where("breach IS NOT NULL").selectExpr("table_name", "breach AS problem")
-    bad_keys = (
-        mentions.where("key IS NOT NULL")
-        .groupBy("table_name", "key")
-        .agg(F.sum("defines").alias("definitions"))
-        .where("definitions != 1")
-        .selectExpr(
-            "table_name",
-            "if(definitions = 0, 'id is referred to but absent', 'id is repeated') AS problem",
-        )
-    )
+        made = [
+            f"{position[table]}, {table.constraints.breach()}, true, 0",
+            f"{position[table]}, id, false, 1",
+            *(f"{position[parent]}, {key}, false, 0" for key, parent in table.parents.items()),
+        ]
+        stacked = f"stack({len(made)}, {', '.join(made)}) AS (position, text, is_breach, defines)"
+        statements.append(rows.selectExpr(stacked))
+    problem = """CASE
+        WHEN is_breach THEN text
+        WHEN definitions = 0 THEN 'id is referred to but absent'
+        ELSE 'id is repeated'
+    END"""
     return (
-        bad_rows.unionByName(bad_keys)
-        .groupBy("table_name", "problem")
-        .agg(F.count("*").alias("cases"))
+        union_all(statements)
+        .where("text IS NOT NULL")
+        .groupBy("position", "text", "is_breach")
+        .agg(F.sum("defines").alias("definitions"), F.count("*").alias("mentions"))
+        .where("definitions != 1")
+        .groupBy(_table_name(tables), F.expr(problem).alias("problem"))
+        .agg(F.expr("sum(if(is_breach, mentions, 1)) AS cases"))
     )
 
 
@@ -117,28 +119,28 @@ def require_integrity(tables: Mapping[Table, DataFrame]) -> None:
     """Raise :class:`IntegrityError`, naming each broken constraint, unless all of them hold."""
     findings = sorted(star_violations(tables).collect())
     if findings:
-        raise IntegrityError("; ".join(f"{f.table_name}: {f.problem} ({f.cases})" for f in findings))
+        raise IntegrityError("; ".join(f"{name}: {what} ({n})" for name, what, n in findings))
 
 
 def measure_tables(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """Each table's ``row_count``, ``distinct_ids`` and ``orphan_rows``, which lack a parent."""
     marked = []
-    for table, rows in tables.items():
+    for position, (table, rows) in enumerate(tables.items()):
         for key, parent in table.parents.items():
             ids = tables[parent].selectExpr(f"id AS {key}", f"true AS has_{key}")
             rows = rows.join(ids, key, "left")
         dangling = [f"({key} IS NOT NULL AND has_{key} IS NULL)" for key in table.parents]
         orphan = " OR ".join(dangling) or "false"
-        marked.append(rows.selectExpr(f"'{table.name}' AS table_name", "id", f"{orphan} AS orphan"))
+        marked.append(rows.selectExpr(f"{position} AS position", "id", f"{orphan} AS orphan"))
     measures = (
         union_all(marked)
-        .groupBy("table_name")
+        .groupBy("position")
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("id").alias("distinct_ids"),
             F.count_if("orphan").alias("orphan_rows"),
         )
     )
-    names = F.explode(F.lit([table.name for table in tables])).alias("table_name")
-    listed = measures.sparkSession.range(1, numPartitions=1).select(names)
-    return listed.join(measures, "table_name", "left").fillna(0)
+    listed = measures.sparkSession.range(len(tables), numPartitions=1).toDF("position")
+    completed = listed.join(measures, "position", "left").fillna(0)
+    return completed.select(_table_name(tables), "row_count", "distinct_ids", "orphan_rows")

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Iterable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.keys import surrogate_key
@@ -52,7 +52,7 @@ def screen(
     rows: DataFrame, table: star.Table, sources: Mapping[str, str]
 ) -> tuple[DataFrame, DataFrame]:
     """Split source rows into those that fit the table's constraints and those that do not."""
-    judged = rows.withColumn("reason", table.constraints.on_source(sources).breach())
+    judged = rows.withColumn("reason", F.expr(table.constraints.on_source(sources).breach()))
     return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
 
 
@@ -62,10 +62,21 @@ def _catalogue(table: star.Table, rows: DataFrame) -> DataFrame:
     return distinct_members(rows, rows.columns).withColumn("id", key)
 
 
-def stamp_period(rows: DataFrame) -> DataFrame:
-    """Add ``ano``, ``mes`` and the time dimension's key ``id_tempo`` of ``competencia``."""
-    dated = rows.withColumns({"ano": year_part("competencia"), "mes": month_part("competencia")})
-    return dated.withColumn("id_tempo", surrogate_key(star.DIM_PERIODS.name, "competencia"))
+def stamp_period(rows: DataFrame, months: Collection[str]) -> DataFrame:
+    """Add the time dimension's ``id_tempo``, ``ano`` and ``mes`` for each row's ``competencia``.
+
+    It must be one of ``months``, whose keys are computed once while planning rather than per row.
+    """
+    keys = F.create_map(*(part for m in months for part in (F.lit(m), _period_key(f"'{m}'"))))
+    return _dated(rows).withColumn("id_tempo", keys[F.col("competencia")])
+
+
+def _period_key(month: str) -> Column:
+    return surrogate_key(star.DIM_PERIODS.name, month)
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"ano": year_part("competencia"), "mes": month_part("competencia")})
 
 
 def seed_periods(spark: SparkSession, months: Collection[str]) -> DataFrame:
@@ -83,7 +94,7 @@ def reported_periods(beds: DataFrame) -> DataFrame:
 
 def dim_periods(periods: DataFrame) -> Dimension:
     """One member for each distinct ``competencia``."""
-    members = stamp_period(periods.distinct()).withColumnRenamed("id_tempo", "id")
+    members = _dated(periods.distinct()).withColumn("id", _period_key("competencia"))
     return Dimension(star.DIM_PERIODS.conform(members))
 
 

@@ -57,8 +57,8 @@ def fact_capacity(
     versions = dimensions[star.DIM_FACILITIES].selectExpr(
         "id AS id_estabelecimento", "codigo_unidade AS co_unidade", "nome_fantasia"
     )
-    rows = stamp_period(join_period_left(rows.join(versions, "co_unidade"), beds, months))
-    keyed = rows.withColumns(
+    rows = join_period_left(rows.join(versions, "co_unidade"), beds, months)
+    keyed = stamp_period(rows, months).withColumns(
         {
             "id": surrogate_key(star.FACT_CAPACITY.name, *star.FACT_CAPACITY.parents, "atende_sus"),
             "leitos": F.expr("leitos * copies"),

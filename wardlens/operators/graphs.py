@@ -10,7 +10,7 @@ from wardlens.operators.joins import lookup
 from wardlens.operators.relational import union_all
 from wardlens.sources.scratch import materialize, materialize_all
 
-HOPS_PER_PASS = 4
+LONGEST_STRIDE = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -65,7 +65,8 @@ def hops_to_nearest_source(
 
     ``links`` pairs a ``node`` with an ``other`` in the graph that ``within`` names, in either
     direction. Ties go to the least source. This is a breadth-first search from all sources at
-    once, in which a pass extends only the nodes that the pass before reached last.
+    once. A pass extends only the nodes that the pass before reached last, and as those become
+    fewer, it takes more steps at a time.
     """
     node = [*within, *each, "node"]
     steps, frontier = materialize_all(
@@ -76,17 +77,18 @@ def hops_to_nearest_source(
         ).distinct(),
         sources.selectExpr(*node, "0 AS hops", "node AS source").distinct(),
     )
-    waves = [frontier]
+    waves, walked, stride = [frontier], 0, 1
     while not frontier.isEmpty():
         reached = frontier
-        for _ in range(HOPS_PER_PASS):
+        for _ in range(stride):
             reached = (
                 reached.join(steps, [*within, "node"])
                 .groupBy(*within, *each, F.col("other").alias("node"))
                 .agg(F.expr("min(struct(hops + cost AS hops, source)) AS best"))
                 .select(*node, "best.*")
             )
-        # Walking back as far as a pass walks on cannot get beyond the last two waves.
-        waves.append(materialize(reached.join(union_all(waves[-2:]), node, "left_anti")))
-        frontier = waves[-1].where(f"hops = {HOPS_PER_PASS * (len(waves) - 1)}")
+        # Walking back as far as a pass walks on cannot get beyond the last three waves.
+        waves.append(materialize(reached.join(union_all(waves[-3:]), node, "left_anti")))
+        walked, stride = walked + stride, min(2 * stride, LONGEST_STRIDE)
+        frontier = waves[-1].where(f"hops = {walked}")
     return union_all(waves)

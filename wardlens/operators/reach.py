@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.measures import per_10k, sum_positive, sums
 from wardlens.operators.joins import lookup
-from wardlens.operators.nearest import nearest
 from wardlens.operators.proximity import SPOT, by_spot, pairs_within
 from wardlens.operators.relational import union_all
 from wardlens.sources.scratch import materialize
@@ -22,12 +21,6 @@ def hospital_spots(facilities: DataFrame) -> DataFrame:
     return by_spot(hospitals, F.count("*").alias("hospitals"), *sums("leitos_sus"))
 
 
-def nearest_facility(homes: DataFrame, facilities: DataFrame) -> DataFrame:
-    """For each distinct spot of the homes, the nearest facility's code, SUS beds and distance."""
-    targets = by_spot(facilities, F.expr("min(struct(co_unidade, leitos_sus)) AS target"))
-    return nearest(by_spot(homes), targets).select(*SPOT, "target.*", "distance_km")
-
-
 def catchment_access(
     neighbourhoods: DataFrame, facilities: DataFrame, distance_km: float
 ) -> DataFrame:

@@ -15,7 +15,7 @@ def project_columns(
 ) -> DataFrame:
     """Select each source column under its new name, followed by computed or constant columns."""
     return rows.select(
-        *(F.col(source).alias(name) for name, source in sources.items()),
+        *(F.expr(f"{source} AS {name}") for name, source in sources.items()),
         *(value.alias(name) for name, value in (constants or {}).items()),
     )
 
@@ -42,9 +42,10 @@ def distinct_members(rows: DataFrame, columns: Sequence[str], fold_case: bool =
     spellings = rows.select(*columns).distinct()
     if not fold_case:
         return spellings
+    # Under a plain ``min`` the optimiser would drop the cheap ``distinct`` and sort every row.
     return (
         spellings.groupBy(*(F.lower(column) for column in columns))
-        .agg(*(F.min(column).alias(column) for column in columns))
+        .agg(*(F.min_by(column, column).alias(column) for column in columns))
         .select(*columns)
     )
 
@@ -62,12 +63,16 @@ def greatest_row(
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal the rows out to all shuffle partitions, ahead of a step that makes much of each row.
+    """Deal the rows out to all tasks, by ``keys`` if any, before a step that makes much of each.
 
     The partition count is explicit because adaptive execution would judge the work by the few
-    bytes shuffled here, and give it all to a handful of tasks.
+    bytes shuffled here, and give it all to a handful of tasks. A cluster gets its configured
+    number of shuffle partitions; on one machine, more than one per core would only add files.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = rows.sparkSession
+    if spark.sparkContext.master.startswith("local"):
+        return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

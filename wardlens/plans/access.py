@@ -21,13 +21,15 @@ _NEIGHBOURHOOD = ("bairro_cod_correios", "municipio")
 def nearest_sus_beds(spark: SparkSession, source: str, month: str = STUDY_MONTH) -> DataFrame:
     """Find each neighbourhood's nearest facility with SUS beds, wherever and however far it is."""
     study = Study(spark, source, month)
-    found = reach.nearest_facility(study.neighbourhoods, study.latest.where("leitos_sus > 0"))
-    return reach.at_neighbourhoods(study.neighbourhoods, found).select(
+    homes = with_point(study.neighbourhoods).select(*_NEIGHBOURHOOD, "point")
+    first_on_spot = F.expr("min(struct(co_unidade, leitos_sus)) AS target")
+    hospitals = by_spot(study.latest.where("leitos_sus > 0"), first_on_spot)
+    return homes.join(nearest(homes, hospitals), list(_NEIGHBOURHOOD), "left").select(
         *_NEIGHBOURHOOD,
-        "co_unidade",
+        "target.co_unidade",
         "distance_km",
-        "leitos_sus",
-        (municipality_of() == F.col("municipio")).alias("same_municipality"),
+        "target.leitos_sus",
+        (municipality_of("target.co_unidade") == F.col("municipio")).alias("same_municipality"),
     )
 
 

@@ -103,7 +103,7 @@ def audit_column_types(spark: SparkSession, source: str) -> DataFrame:
 
     def length_tests(table: star.Table, sources: dict[str, str]) -> dict[str, Column]:
         limits = table.constraints.on_source(sources).lengths
-        return {column: fits(column, limit) for column, limit in limits.items()}
+        return {column: F.expr(fits(column, limit)) for column, limit in limits.items()}
 
     tests = {
         FACILITIES: {

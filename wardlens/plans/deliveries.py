@@ -82,7 +82,7 @@ def merge_bed_deliveries(release: Release, beds: DataFrame, deliveries: list[str
     """
     malformed = F.when(~is_month("competencia"), "competencia is malformed")
     rows = beds.where(F.col("delivery").isin(deliveries)).withColumn(
-        "reason", F.coalesce(Constraints(required=BED_KEY).breach(), malformed)
+        "reason", F.coalesce(F.expr(Constraints(required=BED_KEY).breach()), malformed)
     )
     accepted = rows.where("reason IS NULL").select(*BED_COLUMNS)
     rejected = rows.where("reason IS NOT NULL").withColumn(SLICE, F.col("delivery"))

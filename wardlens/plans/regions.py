@@ -6,7 +6,7 @@ result of ``describe_capacity`` to the function of the same name in ``wardlens.o
 
 import itertools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.defaults import STUDY_MONTH
@@ -73,20 +73,26 @@ def capacity_cube(
     """Publish each municipality's totals for every mix of region, both types and SUS flag.
 
     A null in one of those four columns means "all". Facilities are counted exactly in each cell.
+    Nearly all of them lie in a single finest cell and simply add up, so only the others carry
+    their code into the sixteen mixes.
     """
     mixes = [
         ["municipio", *axes]
         for size in range(len(CUBE_AXES) + 1)
         for axes in itertools.combinations(CUBE_AXES, size)
     ]
+    finest, amounts = ["municipio", *CUBE_AXES], ("capacity_rows", "leitos", "leitos_sus")
+    is_single = F.count("*").over(Window.partitionBy("codigo_unidade")) == 1
     cube = (
         Study(spark, source, month)
-        .capacity.groupingSets(mixes, "municipio", *CUBE_AXES)
-        .agg(
-            F.count("*").alias("capacity_rows"),
-            F.count_distinct("codigo_unidade").alias("facilities"),
-            *sums("leitos", "leitos_sus"),
-        )
+        .capacity.groupBy("codigo_unidade", *finest)
+        .agg(F.count("*").alias("capacity_rows"), *sums("leitos", "leitos_sus"))
+        .withColumn("is_single", is_single)
+        .groupBy(*finest, F.expr("if(is_single, NULL, codigo_unidade) AS shared"))
+        .agg(F.count_if("is_single").alias("singles"), *sums(*amounts))
+        .groupingSets(mixes, *finest)
+        .agg(*sums(*amounts), (F.sum("singles") + F.count_distinct("shared")).alias("facilities"))
+        .select(*finest, "capacity_rows", "facilities", "leitos", "leitos_sus")
     )
     return Store(spark, output).publish(CUBE_TABLE, cube)
 

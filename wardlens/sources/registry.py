@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.sources.schemas import SCHEMAS
 
-DEFAULT_BATCH_BYTES = 64 * 2**30
+DEFAULT_BATCH_BYTES = 16 * 2**30
 
 
 def scan_registry(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -24,13 +24,14 @@ def drain_into(
     """
 
     def publish(batch: DataFrame, number: int) -> None:
-        # Even a skipped batch must be computed, once, for the stream's state to advance. Handing
-        # it to the caller's session brings back adaptive execution, which stateful streams lack.
-        rows = materialize(batch, reader=store.spark)
+        if output_mode == "update":
+            # State advances only if the batch is computed, once, even when it is then skipped. In
+            # the caller's session it also regains adaptive execution, which stateful streams lack.
+            batch = materialize(batch, reader=store.spark)
         if number > store.latest().notes.get(name, -1):
             with store.release() as release:
                 release.notes[name] = number
-                apply_batch(release, rows)
+                apply_batch(release, batch)
 
     query = (
         stream.writeStream.outputMode(output_mode)
