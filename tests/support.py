@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wardlens.catalogue import sql_definitions
+from wardlens.definitions import sql_statement
 from wardlens.sources import schemas
 from wardlens.sources.folders import Folder
 
@@ -171,7 +171,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def assert_matches_definition(result: DataFrame, name: str, folder: str) -> None:
-    expected = duckdb_over(folder).sql(sql_definitions()[name]).to_arrow_table()
+    expected = duckdb_over(folder).sql(sql_statement(name)).to_arrow_table()
     assert_same_rows(result.toArrow(), expected)
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import bed_row, code, rows_of
+from tests.support import bed_row, code, neighbourhood, rows_of
 from wardlens.catalogue import jobs
 from wardlens.cli import build_parser, main
 
@@ -26,3 +26,15 @@ def test_a_result_is_saved_but_never_over_an_existing_folder(spark, source, outp
     assert rows_of(spark.read.csv(output, header=True), "qt_exist", "qt_sus") == [("12", "3")]
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         main([*arguments, "--save", output])
+
+
+def test_hand_written_sql_sees_the_sources_and_the_warehouse(spark, source, output, capsys):
+    folder = source(gazetteer=[neighbourhood(1), neighbourhood(2, "Ilha", residents=4_221)])
+    main(["load_dim_localities", folder, "--warehouse", output])
+    query = """
+        SELECT sum(d.bairro_populacao), count(f.id)
+        FROM dim_localidades d
+        JOIN localidades USING (bairro_cod_correios)
+        LEFT JOIN fact_estabelecimentos_capacidades f ON f.id_localidade = d.id"""
+    main(["sql", folder, query, "--warehouse", output])
+    assert "|4321 " in capsys.readouterr().out

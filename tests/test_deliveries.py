@@ -51,7 +51,7 @@ def test_bed_merging_resumes_and_takes_up_only_what_changed(spark, source, outpu
 
     march = store.latest().paths(deliveries.BED_TABLE, ["2024/03"])
     rejected = store.read(deliveries.REJECTED_BED_TABLE).count()
-    source(beds=[bed_row(1, 99, 9, "2024/02", sent="2024-09-01"), bed_row(None, 1, sent="2024-09-02")])
+    source(beds=[bed_row(unit, 99, 9, "2024/02", sent="2024-09-01") for unit in (1, None)])
     corrected = deliveries.merge_bed_corrections(spark, folder, output)
     assert_matches_definition(corrected, "merge_bed_corrections", folder)
     assert store.latest().paths(deliveries.BED_TABLE, ["2024/03"]) == march

@@ -9,7 +9,10 @@ from wardlens.sources.store import Store
 
 
 def documents(*texts: str) -> list[dict]:
-    return [{"doc_id": f"{i:02d}", "co_municipio": CITY, "topojson": t} for i, t in enumerate(texts)]
+    return [
+        {"doc_id": f"{i:02d}", "co_municipio": CITY, "topojson": text}
+        for i, text in enumerate(texts)
+    ]
 
 
 def one_polygon(arcs: list, rings: list) -> str:

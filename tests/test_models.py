@@ -40,7 +40,7 @@ def test_names_are_matched_even_with_no_other_city_to_learn_from(spark, source):
     folder = source(
         gazetteer=[neighbourhood(1, "Jardim São João"), neighbourhood(2, "Ilha", residents=900)],
         rules=[rule(1, "JD SAO JOAO", "Ilha"), rule(2, "", "Ilha"), rule(3, "ILHA", "Ilha", "1")],
-        facilities=[facility(1, "BAIRRO S JOAO"), facility(2, "BAIRRO S JOAO"), facility(3, "Ilha")],
+        facilities=[facility(1, "BAIRRO S JOAO")] * 2 + [facility(3, "Ilha")],
     )
     learnt = predictions.learn_neighbourhood_names(spark, folder)
     assert rows_of(learnt, "seq", "predicted_name") == [(1, "Jardim São João"), (2, "Ilha")]
@@ -53,7 +53,11 @@ def test_names_are_matched_even_with_no_other_city_to_learn_from(spark, source):
 def test_a_facility_has_no_vote_on_its_own_neighbourhood(spark, source):
     address = {"co_cep": "90000001", "no_logradouro": "RUA A", "nu_endereco": "1"}
     folder = source(
-        gazetteer=[neighbourhood(1), neighbourhood(2, "Ilha"), neighbourhood(3, "Sé", residents=900)],
+        gazetteer=[
+            neighbourhood(1),
+            neighbourhood(2, "Ilha"),
+            neighbourhood(3, "Sé", residents=900),
+        ],
         facilities=[
             facility(1, "Centro", **address),
             facility(2, "Ilha", **address),
@@ -121,7 +125,8 @@ def test_the_indicator_follows_supply_distance_and_income(spark, tmp_path):
         services=[service(1), service(1)],
     )
     goals = Goals(sus_facilities_per_10k=4, sus_beds_per_10k=40, sus_services=1)
-    regions = {r.regiao_nome: r for r in health_access_indicator(spark, folder, goals=goals).collect()}
+    scored = health_access_indicator(spark, folder, goals=goals)
+    regions = {row.regiao_nome: row for row in scored.collect()}
 
     served = regions["Served"]
     assert (served.sus_dependents, served.sus_facilities_per_10k) == (5_000, 2)

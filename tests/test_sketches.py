@@ -4,27 +4,13 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import duckdb_over, sample_folder
+from wardlens.definitions import sql_statement
 from wardlens.plans.availability import approx_service_reach
 from wardlens.plans.beds import SIZE_QUANTILES, approx_bed_quantiles
 
-EXACT_REACH = """
-    SELECT left(co_unidade, 2), lower(co_servico),
-        count(DISTINCT co_unidade), count(DISTINCT left(co_unidade, 6))
-    FROM estabelecimentos_servicos
-    WHERE co_unidade IS NOT NULL AND co_servico IS NOT NULL
-    GROUP BY CUBE (1, 2)
-"""
-ALL_SIZES = """
-    SELECT competencia, left(co_unidade, 2), list(size)
-    FROM (
-        SELECT co_unidade, competencia, sum(qt_exist) AS size
-        FROM rl_estab_complementar
-        WHERE co_unidade IS NOT NULL AND qt_exist > 0
-            AND regexp_full_match(competencia, '[0-9]{4}/(0[1-9]|1[0-2])')
-        GROUP BY ALL
-    )
-    GROUP BY 1, ROLLUP (2)
-"""
+
+def exact_rows(folder: str, name: str) -> list[tuple]:
+    return duckdb_over(folder).sql(sql_statement(name)).fetchall()
 
 
 @pytest.fixture(params=["awkward", "sample"])
@@ -33,7 +19,7 @@ def folder(request, source) -> str:
 
 
 def test_distinct_counts_are_within_five_percent(spark, folder):
-    exact = {row[:2]: row[2:] for row in duckdb_over(folder).sql(EXACT_REACH).fetchall()}
+    exact = {row[:2]: row[2:] for row in exact_rows(folder, "exact_service_reach")}
     estimates = approx_service_reach(spark, folder).collect()
     assert len(estimates) == len(exact)
     for row in estimates:
@@ -41,7 +27,7 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
-    exact = {row[:2]: row[2] for row in duckdb_over(folder).sql(ALL_SIZES).fetchall()}
+    exact = {row[:2]: row[2] for row in exact_rows(folder, "facility_sizes")}
     estimates = approx_bed_quantiles(spark, folder).collect()
     assert len(estimates) == len(exact)
     for row in estimates:

@@ -20,7 +20,7 @@ CITY, DATE_LINE, POLE = (-30.0, -51.0), (0.0, 180.0), (90.0, 0.0)
 def scatter(rng: random.Random, count: int, centre: tuple, degrees: float) -> list[tuple]:
     def near() -> tuple:
         north = min(max(centre[0] + rng.uniform(-degrees, degrees), -89.99999), 89.99999)
-        east = rng.uniform(-180, 180) if centre == POLE else centre[1] + rng.uniform(-degrees, degrees)
+        east = centre[1] + rng.uniform(-1, 1) * (180 if centre == POLE else degrees)
         return round(north, 7), round((east + 180) % 360 - 180, 7)
 
     return [near() for _ in range(count)]
@@ -92,7 +92,8 @@ def test_pairs_within_finds_each_close_pair_once(spark):
         for _ in range(2)
     )
     pairs = pairs_within(points(spark, origins, "a"), points(spark, targets, "b"), 2.0)
-    assert rows_of(pairs, "a", "b") == list(map(tuple, np.argwhere(distances(origins, targets) <= 2)))
+    expected = np.argwhere(distances(origins, targets) <= 2)
+    assert rows_of(pairs, "a", "b") == list(map(tuple, expected))
 
 
 def test_clusters_are_the_connected_groups_of_close_spots(spark):
@@ -109,8 +110,9 @@ def test_clusters_are_the_connected_groups_of_close_spots(spark):
 def test_components_cover_long_chains_and_large_stars(spark):
     chain = [(f"a{i:04d}", f"a{i + 1:04d}") for i in range(600)]
     star = [("b", f"b{i}") for i in range(600)]
-    links = spark.createDataFrame([*chain, *star, ("c", "d"), ("d", "c"), ("e", "e")], ["node", "other"])
-    expected = [frozenset(node for link in group for node in link) for group in (chain, star, ["cd"])]
+    groups = [chain, star, [("c", "d"), ("d", "c")]]
+    links = spark.createDataFrame(sum(groups, [("alone", "alone")]), ["node", "other"])
+    expected = [frozenset(node for link in group for node in link) for group in groups]
     assert partition(rows_of(connected_components(links), "node", "component")) == set(expected)
 
 

@@ -1,5 +1,8 @@
 """Streams end at the batch answer, however the rows are split and wherever a run is stopped."""
 
+import os
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -73,3 +76,13 @@ def test_every_bed_report_is_either_counted_or_quarantined(spark, source, output
     folder = source(facilities=[facility(1)], gazetteer=[neighbourhood(1)], beds=reports)
     assert rows_of(beds.stream_region_beds(spark, folder, output), "bed_rows") == [(2,)]
     assert Store(spark, output).read(beds.QUARANTINE_TABLE).count() == 3
+
+
+def test_a_file_that_is_copied_in_with_an_old_time_still_counts(spark, source, output):
+    folder = source(beds=[bed_row(1, 5)])
+    beds.stream_bed_arrivals(spark, folder, output)
+    present = set(Path(folder).rglob("*"))
+    for path in set(Path(source(beds=[bed_row(1, 5)])).rglob("*")) - present:
+        os.utime(path, (0, 0))
+    arrivals = beds.stream_bed_arrivals(spark, folder, output)
+    assert rows_of(arrivals, "received_rows", "distinct_rows") == [(2, 1)]

@@ -151,7 +151,8 @@ def test_a_city_study_replaces_the_one_before(spark, source, output, tables):
     warehouse.run_city_study(spark, folder, output, municipality=OTHER_CITY)
     counts = store.read("region_provider_counts")
     assert rows_of(counts) == [(OTHER_CITY, "Norte", "Zona Norte", "PRIVADO", 1)]
-    assert store.read("region_profile").count() == store.read("region_provider_profile").count() == 1
+    assert store.read("region_profile").count() == 1
+    assert store.read("region_provider_profile").count() == 1
     assert store.read(star.FACT_CAPACITY.name).count() == 1
     assert store.read(star.DIM_PROVIDER_TYPES.name).count() == 2
 
@@ -161,8 +162,8 @@ def test_hand_made_rows_are_appended_by_position_and_checked(spark, output):
     with Store(spark, output).release() as release:
         star.create_warehouse(release)
         star.append_table(release, star.DIM_LOCALITIES, seeded.members)
-        star.append_table(release, star.DIM_PERIODS, spark.sql("SELECT 'k', '2024' AS mes, 3 AS ano"))
-        star.append_table(release, star.DIM_PERIODS, spark.sql("SELECT 'k', 2024, NULL"))
+        for period in ("'k', '2024' AS mes, 3 AS ano", "'k', 2024, NULL"):
+            star.append_table(release, star.DIM_PERIODS, spark.sql(f"SELECT {period}"))
         star.append_table(release, star.FACT_ACCREDITATIONS, spark.sql("SELECT 'a', 'gone', NULL"))
     assert (release.read(star.DIM_LOCALITIES.name).count(), seeded.rejected.count()) == (1, 1)
     assert rows_of(release.read(star.DIM_PERIODS.name)) == [("k", 2024, None), ("k", 2024, 3)]

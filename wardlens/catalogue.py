@@ -1,13 +1,7 @@
-"""Lists the jobs, and the plain SQL that states what each of them returns.
-
-The SQL is written for DuckDB over the source tables, as simply as possible and with no regard for
-scale. It documents a job's exact meaning, and the tests hold every job to it.
-"""
+"""Lists the jobs."""
 
 import inspect
-import re
 from collections.abc import Callable
-from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -45,13 +39,6 @@ JOB_MODULES = (
     bed_streams,
 )
 
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
-_UUID_OF = re.compile(r"uuid_of\((\[.*?\])\)", re.DOTALL)
-_UUID_SQL = r"""regexp_replace(
-    md5(array_to_string([coalesce(replace(part, '|', '||'), '|-') FOR part IN PARTS], '|,')),
-    '(.{8})(.{4}).(.{3}).(.{3})', '\1-\2-3\3-8\4-'
-)"""
-
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function whose first parameters are ``spark`` and ``source``, by name."""
@@ -63,24 +50,3 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         and not name.startswith("_")
         and list(inspect.signature(member).parameters)[:2] == ["spark", "source"]
     }
-
-
-def sql_definitions() -> dict[str, str]:
-    """A self-contained statement for each job that has a ``.sql`` file of its name.
-
-    A file may select from other files, which it names in a ``-- uses:`` line, and may write
-    ``uuid_of([...])`` for the surrogate key of a list of texts.
-    """
-    paths = Path(__file__).parent.rglob("*.sql")
-    texts = {path.stem: path.read_text(encoding="utf-8") for path in paths}
-
-    def with_dependencies(name: str) -> list[str]:
-        used = [other for line in _USES.findall(texts[name]) for other in line.split(", ")]
-        return [*(step for other in used for step in with_dependencies(other)), name]
-
-    def statement(name: str) -> str:
-        steps = (f"{step} AS (\n{texts[step]})" for step in dict.fromkeys(with_dependencies(name)))
-        whole = "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
-        return _UUID_OF.sub(lambda call: _UUID_SQL.replace("PARTS", call[1]), whole)
-
-    return {name: statement(name) for name in jobs() if name in texts}

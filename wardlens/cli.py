@@ -4,8 +4,11 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from wardlens.catalogue import jobs
 from wardlens.session import build_session
+from wardlens.sources.views import register_published, register_sources
 
 FOLDER_PARAMETERS = ("warehouse", "output")
 RESULT_FORMATS = ("parquet", "csv", "json")
@@ -15,7 +18,9 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
     """Offer each of the job's plain parameters as an option of the same name."""
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
-        if parameter.name in FOLDER_PARAMETERS:
+        if default is parameter.empty:
+            command.add_argument(parameter.name)
+        elif parameter.name in FOLDER_PARAMETERS:
             command.add_argument(option, help="folder of stored tables; without it, none is kept")
         elif default is None:
             command.add_argument(option)
@@ -27,16 +32,25 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(option, type=type(default), default=default, help="[%(default)s]")
 
 
+def sql(spark: SparkSession, source: str, query: str, warehouse: str | None = None) -> DataFrame:
+    """Run a Spark SQL query over the source tables and the tables published in ``warehouse``."""
+    register_sources(spark, source)
+    if warehouse:
+        register_published(spark, warehouse)
+    return spark.sql(query)
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand for each job, described by the job's own docstring."""
+    """One subcommand for each job, described by the job's own docstring, and one for SQL."""
     parser = argparse.ArgumentParser(prog="wardlens", description=__doc__)
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
-        description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+    commands = parser.add_subparsers(metavar="JOB", required=True)
+    for name, job in {**jobs(), "sql": sql}.items():
+        text = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=text.split("\n")[0], description=text)
+        command.set_defaults(job=job)
         command.add_argument("source", help="folder that holds the source tables")
         _add_parameters(command, job)
-        command.add_argument("--save", help="new folder to write the result to, instead of showing it")
+        command.add_argument("--save", help="new folder for the result, which is otherwise shown")
         command.add_argument("--format", choices=RESULT_FORMATS, default=RESULT_FORMATS[0])
     return parser
 
@@ -44,8 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
-    name, destination, file_format = (options.pop(key) for key in ("job", "save", "format"))
-    result = jobs()[name](build_session(), **options)
+    job, destination, file_format = (options.pop(key) for key in ("job", "save", "format"))
+    result = job(build_session(), **options)
     if destination:
         result.write.format(file_format).option("header", True).save(destination)
     else:

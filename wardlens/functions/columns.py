@@ -1,4 +1,4 @@
-"""Lets every expression in this package take either a column or its name."""
+"""Helpers for building column expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +9,12 @@ ColumnLike = Column | str
 def as_column(column: ColumnLike) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def computed_once(value: Column) -> Column:
+    """The value, passed through a generator so that it is computed exactly once per row.
+
+    The optimiser would otherwise copy a costly expression into every filter and join key that
+    reads a field of it.
+    """
+    return F.explode(F.array(value))

@@ -94,14 +94,11 @@ def _clue_votes(facilities: DataFrame) -> DataFrame:
     commonest = Window.partitionBy(*clue).orderBy(F.desc("count"), "bairro")
     leaders = tallies.withColumn("place", F.row_number().over(commonest)).where("place <= 2")
     totals = tallies.groupBy(*clue).agg(F.sum("count").alias("labelled"))
+    # The share of the others who agree, counting one imaginary dissenter so that few weigh less.
+    share = "(count - int(known_bairro <=> bairro)) / (labelled + int(isnull(known_bairro)))"
     return (
         lookup(clues, leaders.join(totals, clue), clue, "inner")
-        .selectExpr(
-            "co_unidade",
-            "kind",
-            "bairro",
-            "(count - int(known_bairro <=> bairro)) / (labelled + int(isnull(known_bairro))) AS share",
-        )
+        .selectExpr("co_unidade", "kind", "bairro", f"{share} AS share")
         .where("share > 0")
         .groupBy("co_unidade", "kind")
         .agg(F.expr("min(struct(-share, bairro)).bairro AS bairro"), F.max("share").alias("weight"))

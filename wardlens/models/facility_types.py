@@ -44,8 +44,8 @@ def predict_types(facilities: DataFrame, offers: DataFrame, held: DataFrame) ->
         in_fold = F.col("fold") == fold
         if types:
             return _fit_and_predict(labelled.where(~in_fold), described.where(in_fold), types)
-        any_type = labelled.agg(F.min("known_type")).scalar()
-        return described.where(in_fold).withColumns({"predicted_type": any_type, "score": F.lit(0.0)})
+        guess = {"predicted_type": labelled.agg(F.min("known_type")).scalar(), "score": F.lit(0.0)}
+        return described.where(in_fold).withColumns(guess)
 
     folds = run_together(facilities.sparkSession, [partial(predict, f) for f in range(FOLDS)])
     return union_all(f.select("co_unidade", "known_type", "predicted_type", "score") for f in folds)
@@ -63,6 +63,7 @@ def _tokens(facilities: DataFrame, offers: DataFrame, held: DataFrame) -> DataFr
     def magnitude(label: str, count: str) -> Column:
         return F.expr(f"'{label} ' || ceil(log2(1 + {count}))")
 
+    names = F.concat(words("no_fantasia"), words("no_razao_social"))
     traits = F.array(
         F.expr("'provider ' || coalesce(tipo_prestador, '')"),
         F.expr("'sus ' || atende_sus"),
@@ -76,7 +77,7 @@ def _tokens(facilities: DataFrame, offers: DataFrame, held: DataFrame) -> DataFr
             "co_unidade",
             F.col("tipo_estabelecimento").alias("known_type"),
             F.pmod(F.xxhash64("co_unidade"), F.lit(FOLDS)).alias("fold"),
-            F.concat(words("no_fantasia"), words("no_razao_social"), traits, "codes").alias("tokens"),
+            F.concat(names, traits, "codes").alias("tokens"),
         )
     )
 

@@ -23,17 +23,19 @@ def _prediction(months: int, weight: float) -> Column:
     return F.expr(f"{1 - weight}D * recent[0] + {weight}D * {median}")
 
 
-def forecast(history: DataFrame, series: str, last_month: int, horizons: Sequence[int]) -> DataFrame:
+def forecast(
+    history: DataFrame, series: str, last_month: int, horizons: Sequence[int]
+) -> DataFrame:
     """For each series and ``month`` so many after ``last_month``: ``last_total`` and ``forecast``.
 
     ``history`` has a ``total`` for some numbered ``month`` values. Later months are not looked at.
     """
     timeline = Window.partitionBy(series).orderBy("month")
-    longest = max(months for months, _ in CANDIDATES)
+    lately = timeline.rowsBetween(1 - max(months for months, _ in CANDIDATES), Window.currentRow)
     past = history.where(F.col("month") <= last_month).select(
         series,
         "month",
-        F.reverse(F.collect_list("total").over(timeline.rowsBetween(1 - longest, 0))).alias("recent"),
+        F.reverse(F.collect_list("total").over(lately)).alias("recent"),
         *(F.max("total").over(timeline.rangeBetween(h, h)).alias(f"after_{h}") for h in horizons),
     )
     predictions = [_prediction(*candidate) for candidate in CANDIDATES]

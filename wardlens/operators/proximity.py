@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.columns import computed_once
 from wardlens.functions.sphere import (
     AXES,
     EARTH_RADIUS_KM,
@@ -27,7 +28,7 @@ _BITS_PER_AXIS = 21
 
 def with_point(rows: DataFrame) -> DataFrame:
     """The rows that have valid coordinates, each with its ``point``."""
-    return rows.where("latitude IS NOT NULL").withColumn("point", point())
+    return rows.where("latitude IS NOT NULL").withColumn("point", computed_once(point()))
 
 
 def by_spot(rows: DataFrame, *totals: Column, keys: Sequence[str] = ()) -> DataFrame:

@@ -7,6 +7,7 @@ very large map is decoded by many tasks.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.functions.columns import computed_once
 from wardlens.operators.relational import spread
 
 POLYGON = ("doc_id", "object_name", "feature_index")
@@ -48,8 +49,7 @@ def parse_maps(maps: DataFrame) -> DataFrame:
         AND forall(flatten(document.arcs), delta -> {_is_pair("delta")})"""
     return (
         spread(maps, "doc_id")
-        # Passing through a generator keeps the optimiser from parsing again for every field.
-        .select("*", F.explode(F.array(parsed)).alias("parsed"))
+        .withColumn("parsed", computed_once(parsed))
         .withColumn("document", F.get("parsed", 0))
         .selectExpr(
             "doc_id",
@@ -207,7 +207,10 @@ def closed_edges(documents: DataFrame) -> DataFrame:
 
 
 def borders(documents: DataFrame) -> DataFrame:
-    """The pairs of region names whose polygons share arcs, with the number and length of these."""
+    """The pairs of region names whose polygons share arcs, with the number and length of these.
+
+    Regions meet through the arcs they use, and an arc has two sides, so only neighbours pair up.
+    """
     arc = ["doc_id", "arc"]
     users = (
         arc_uses(polygons(documents))

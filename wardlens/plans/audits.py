@@ -263,7 +263,7 @@ def audit_coordinates(spark: SparkSession, source: str, distance_km: float = 25.
 
     The ``finding`` is ``swapped`` or ``wrong_sign`` if undoing that slip brings the point within
     the distance, and then ``latitude`` and ``longitude`` hold the repair. Otherwise it is
-    ``misplaced``. Facilities without a valid point, or without a located neighbourhood, are skipped.
+    ``misplaced``. Facilities that lack a valid point or a located neighbourhood are skipped.
     """
     study = Study(spark, source)
     centres = study.neighbourhoods.where("latitude IS NOT NULL").select(

@@ -199,7 +199,10 @@ def approx_service_reach(spark: SparkSession, source: str) -> DataFrame:
     those sketches, so only sketches are ever shuffled.
     """
     # Codes are hashed first because a sketch would skip the empty string.
-    codes = {"facilities": F.xxhash64("co_unidade"), "municipalities": F.xxhash64(municipality_of())}
+    codes = {
+        "facilities": F.xxhash64("co_unidade"),
+        "municipalities": F.xxhash64(municipality_of()),
+    }
     return (
         Study(spark, source)
         .services.dropna(subset=["co_unidade", "co_servico"])

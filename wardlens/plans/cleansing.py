@@ -133,11 +133,8 @@ def compare_rule_kinds(spark: SparkSession, source: str) -> DataFrame:
         "with_number_rules": apply_qualified_aliases(study.registry, study.rules),
         "with_all_rules": study.cleaned,
     }
-    rows = union_all(
-        registry.select(municipality_of().alias("municipio"), "no_bairro", F.lit(name).alias("kind"))
-        for name, registry in variants.items()
-    )
-    spellings = rows.groupBy(*_SPELLING).agg(
+    rows = union_all(variant.withColumn("kind", F.lit(name)) for name, variant in variants.items())
+    spellings = rows.groupBy(municipality_of().alias("municipio"), "no_bairro").agg(
         *(F.count_if(F.col("kind") == name).alias(name) for name in variants)
     )
     official = mark_official(spellings, study.neighbourhoods, "no_bairro").where("is_official")

@@ -16,6 +16,7 @@ from wardlens.operators.joins import lookup
 from wardlens.operators.nearest import nearest
 from wardlens.operators.proximity import SPOT, by_spot
 from wardlens.operators.reach import catchment_access
+from wardlens.operators.relational import union_all
 from wardlens.plans.study import Study
 from wardlens.sources.scratch import materialize
 
@@ -63,8 +64,8 @@ def health_access_indicator(
         .withColumn("sus_facilities_per_10k", per_10k("sus_facilities", "sus_dependents"))
     )
     supplies = ("sus_facilities_per_10k", "sus_beds_per_10k", "sus_services", "accreditations")
-    attained = [F.col(supply) / getattr(goals, supply) for supply in supplies]
-    availability = sum(F.when(share > 1, 1.0).otherwise(share) for share in attained) / len(attained)
+    shares = [F.col(supply) / getattr(goals, supply) for supply in supplies]
+    availability = sum(F.when(share > 1, 1.0).otherwise(share) for share in shares) / len(shares)
     return regions.select(
         *_REGION,
         "populacao",
@@ -101,8 +102,8 @@ def _regional_supply(study: Study, facilities: DataFrame) -> DataFrame:
 def _distances(neighbourhoods: DataFrame, facilities: DataFrame) -> DataFrame:
     """From each spot: ``km_to_facility``, to the nearest SUS facility, and ``km_to_beds``."""
     kinds = {"km_to_facility": "atende_sus", "km_to_beds": "leitos_sus > 0"}
-    offered = F.array_compact(F.array(*(F.when(F.expr(test), kind) for kind, test in kinds.items())))
-    targets = by_spot(facilities.withColumn("kind", F.explode(offered)), keys=["kind"])
+    offers = union_all(facilities.where(kinds[k]).withColumn("kind", F.lit(k)) for k in kinds)
+    targets = by_spot(offers, keys=["kind"])
     origins = by_spot(neighbourhoods).withColumn("kind", F.explode(F.lit(list(kinds))))
     found = nearest(origins, targets.withColumn("target", F.lit(0)), within=["kind"])
     return found.groupBy(*SPOT).agg(

@@ -109,8 +109,12 @@ class Study:
         return facilities.leftover_spellings(self.cleaned, self.neighbourhoods)
 
     def keep_cleaned(self) -> None:
-        """Clean the registry once now, for a job that goes on to read it many times."""
-        self.cleaned = materialize(self.cleaned)
+        """Clean the registry once now, for a job that goes on to read it many times.
+
+        One municipality's rows are cheaper to clean again than the whole registry is to store.
+        """
+        if self.municipality is None:
+            self.cleaned = materialize(self.cleaned)
 
     def dimension(self, table: star.Table) -> Dimension:
         """A dimension as the sources define it; the time dimension holds the study month."""

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.sources.schemas import SCHEMAS
 
-DEFAULT_BATCH_BYTES = 16 * 2**30
+# Every micro-batch rewrites the stored slices it touches, so a backlog is taken in large bites.
+FILES_PER_BATCH = 50_000
+
+# By default Spark skips a new file whose time is a week before that of the newest one it has seen.
+ANY_AGE = "36500d"
 
 
 def scan_registry(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -15,13 +19,14 @@ def scan_registry(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def stream_registry(
-    spark: SparkSession, folder: str, table: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """One source table as a stream of its files, in micro-batches of about ``batch_bytes``."""
+    """One source table as a stream of its files, read with its declared schema."""
     # A plain path would have to be a directory; a pattern may also match a single file.
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder))
     return (
         spark.readStream.schema(SCHEMAS[table])
-        .option("maxBytesPerTrigger", batch_bytes)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_AGE)
         .parquet(f"{literal_folder}/{{{table}.parquet}}")
     )

@@ -14,7 +14,7 @@ from wardlens.sources.registry import stream_registry
 from wardlens.sources.schemas import FACILITIES, FACILITY_COLUMNS
 from wardlens.sources.scratch import run_together
 from wardlens.sources.store import SLICE, Release, Store
-from wardlens.streaming.sink import drain_into
+from wardlens.streaming.sink import drain_into, relay
 
 ROUTE_TABLES = {route: f"{route}_registry_rows" for route in ("accepted", "deleted", "quarantined")}
 MEMBERSHIP_TABLE = "facility_groups"
@@ -83,6 +83,7 @@ def stream_region_provider_counts(
         )
         release.replace(COUNTS_TABLE, counts.hint("rebalance", SLICE), slices)
 
-    cleaned = apply_rulebook(stream_registry(spark, source, FACILITIES), study.rulebook)
+    arrivals = stream_registry(spark, source, FACILITIES)
+    cleaned = relay(store, "cleaned_updates", apply_rulebook(arrivals, study.rulebook))
     drain_into(store, COUNTS_TABLE, latest_versions(cleaned), recount, "update")
     return store.read(COUNTS_TABLE)

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from wardlens.sources.scratch import materialize
 from wardlens.sources.store import Release, Store
@@ -33,13 +34,24 @@ def drain_into(
                 release.notes[name] = number
                 apply_batch(release, batch)
 
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.uri}/_checkpoints/{name}")
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)
+    _run_until_caught_up(writer, store, name)
+
+
+def relay(store: Store, name: str, stream: DataFrame) -> DataFrame:
+    """Run a stateless stream into files in the store's folder, and return those as a new stream.
+
+    Joins belong before a relay and state after it: a stateful stream runs without adaptive
+    execution, so a hot key in one of its joins could not be split.
+    """
+    path = f"{store.uri}/_relays/{name}"
+    _run_until_caught_up(stream.writeStream.format("parquet").option("path", path), store, name)
+    return store.spark.readStream.schema(stream.schema).parquet(path)
+
+
+def _run_until_caught_up(writer: DataStreamWriter, store: Store, name: str) -> None:
+    checkpoint = f"{store.uri}/_checkpoints/{name}"
+    query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
