@@ -23,7 +23,7 @@ from wardlens.plans.indicator import Goals, health_access_indicator
     [
         (predictions.learn_neighbourhood_names, "bairro_destino", "predicted_name", 0.9),
         (predictions.infer_neighbourhood_from_address, "known_bairro", "predicted_bairro", 0.85),
-        (predictions.impute_facility_type, "known_type", "predicted_type", 0.8),
+        (predictions.impute_facility_type, "known_type", "predicted_type", 0.85),
     ],
 )
 def test_held_out_accuracy_and_scores(spark, job, known, predicted, least_accuracy):

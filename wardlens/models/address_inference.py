@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.joins import lookup
 from wardlens.operators.nearest import nearest
-from wardlens.operators.proximity import with_point
+from wardlens.operators.proximity import by_spot, with_point
 from wardlens.sources.scratch import materialize
 
 BLOCKS_PER_DEGREE = 400
@@ -52,7 +52,7 @@ def infer_neighbourhoods(facilities: DataFrame, neighbourhoods: DataFrame) -> Da
     )
     centres = nearest(
         with_point(facilities).select("co_unidade", "municipio", "point"),
-        with_point(neighbourhoods).withColumnRenamed("bairro_cod_correios", "target"),
+        by_spot(neighbourhoods, F.min("bairro_cod_correios").alias("target"), keys=["municipio"]),
         within=["municipio"],
     ).selectExpr("co_unidade", "target AS bairro", f"{NEAREST_CENTRE_WEIGHT}D AS weight")
     # Decimal sums do not depend on the order of the votes, so neither does the winner of a tie.

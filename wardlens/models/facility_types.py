@@ -1,16 +1,16 @@
 """Predicts a facility's type from its names, provider, beds, services and accreditations.
 
-The model is multinomial naive Bayes over hashed tokens: it is fitted in a single aggregation, and
-its size does not depend on the number of facilities. Facilities are split into folds, and each is
-predicted by a model fitted on the other folds.
+The model is multinomial naive Bayes over the common tokens: it is fitted in a single aggregation,
+and its size does not depend on the number of facilities. Facilities are split into folds, and each
+is predicted by a model fitted on the other folds.
 """
 
 from functools import partial
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.text import words
@@ -18,32 +18,35 @@ from wardlens.operators.relational import union_all
 from wardlens.sources.scratch import materialize, run_together
 
 FOLDS = 3
-HASHED_TOKENS = 2**14
-SMOOTHING = 0.1
+SMOOTHING = 0.3
 
-# Rarer labels are misspelt types and are not learnt. This also bounds the number of classes.
-LEAST_LABEL_SHARE = 0.002
+# Types and tokens of fewer facilities than this are misspellings and proper names, and are not
+# learnt. This also bounds the number of classes and the vocabulary.
+LEAST_SHARE = 0.002
 
 
-def predict_types(facilities: DataFrame, offers: DataFrame, held: DataFrame) -> DataFrame:
+def predict_types(facilities: DataFrame) -> DataFrame:
     """Each facility's ``known_type``, its ``predicted_type`` and a ``score`` between 0 and 1.
 
-    ``offers`` and ``held`` list each facility's distinct services and accreditations.
+    The facilities come with their lists of ``services`` and ``accreditations``.
     """
-    described = materialize(_tokens(facilities, offers, held))
+    described = materialize(_tokens(facilities))
     labelled = described.where("known_type IS NOT NULL")
     common = (
         labelled.groupBy("known_type")
         .agg(F.count("*").alias("cases"), F.collect_set("fold").alias("folds"))
-        .where(F.col("cases") >= LEAST_LABEL_SHARE * labelled.agg(F.count("*")).scalar())
+        .where(F.col("cases") >= LEAST_SHARE * labelled.agg(F.count("*")).scalar())
         .collect()
     )
+    counter = CountVectorizer(inputCol="tokens", outputCol="features", minDF=LEAST_SHARE)
+    vocabulary = counter.fit(described)
 
     def predict(fold: int) -> DataFrame:
         types = sorted(row.known_type for row in common if set(row.folds) - {fold})
         in_fold = F.col("fold") == fold
         if types:
-            return _fit_and_predict(labelled.where(~in_fold), described.where(in_fold), types)
+            training, rows = labelled.where(~in_fold), described.where(in_fold)
+            return _fit_and_predict(training, rows, types, vocabulary)
         guess = {"predicted_type": labelled.agg(F.min("known_type")).scalar(), "score": F.lit(0.0)}
         return described.where(in_fold).withColumns(guess)
 
@@ -51,42 +54,33 @@ def predict_types(facilities: DataFrame, offers: DataFrame, held: DataFrame) ->
     return union_all(f.select("co_unidade", "known_type", "predicted_type", "score") for f in folds)
 
 
-def _tokens(facilities: DataFrame, offers: DataFrame, held: DataFrame) -> DataFrame:
+def _tokens(facilities: DataFrame) -> DataFrame:
     """Everything known about each facility, except its type, as a bag of tokens."""
-    codes = (
-        offers.selectExpr("co_unidade", "'service ' || co_servico AS code")
-        .union(held.selectExpr("co_unidade", "'accreditation ' || co_habilitacao"))
-        .groupBy("co_unidade")
-        .agg(F.collect_list("code").alias("codes"))
+    codes = F.expr(
+        "transform(services, c -> 'service ' || c) || transform(accreditations, c -> 'holds ' || c)"
     )
-
-    def magnitude(label: str, count: str) -> Column:
-        return F.expr(f"'{label} ' || ceil(log2(1 + {count}))")
-
-    names = F.concat(words("no_fantasia"), words("no_razao_social"))
-    traits = F.array(
-        F.expr("'provider ' || coalesce(tipo_prestador, '')"),
-        F.expr("'sus ' || atende_sus"),
-        magnitude("beds", "leitos"),
-        magnitude("codes", "size(codes)"),
+    traits = F.expr(
+        """array(
+            'provider ' || coalesce(tipo_prestador, ''),
+            'sus ' || atende_sus,
+            'beds ' || ceil(log2(1 + leitos)),
+            'codes ' || ceil(log2(1 + size(services) + size(accreditations)))
+        )"""
     )
-    return (
-        facilities.join(codes, "co_unidade", "left")
-        .withColumn("codes", F.expr("coalesce(codes, array())"))
-        .select(
-            "co_unidade",
-            F.col("tipo_estabelecimento").alias("known_type"),
-            F.pmod(F.xxhash64("co_unidade"), F.lit(FOLDS)).alias("fold"),
-            F.concat(names, traits, "codes").alias("tokens"),
-        )
+    return facilities.select(
+        "co_unidade",
+        F.col("tipo_estabelecimento").alias("known_type"),
+        F.pmod(F.xxhash64("co_unidade"), F.lit(FOLDS)).alias("fold"),
+        F.concat(words("no_fantasia"), words("no_razao_social"), traits, codes).alias("tokens"),
     )
 
 
-def _fit_and_predict(training: DataFrame, rows: DataFrame, types: list[str]) -> DataFrame:
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_TOKENS)
+def _fit_and_predict(
+    training: DataFrame, rows: DataFrame, types: list[str], vocabulary: CountVectorizerModel
+) -> DataFrame:
     examples = training.withColumn("label", F.array_position(F.lit(types), F.col("known_type")) - 1)
-    model = NaiveBayes(smoothing=SMOOTHING).fit(hashing.transform(examples.where("label >= 0")))
-    return model.transform(hashing.transform(rows)).withColumns(
+    model = NaiveBayes(smoothing=SMOOTHING).fit(vocabulary.transform(examples.where("label >= 0")))
+    return model.transform(vocabulary.transform(rows)).withColumns(
         {
             "predicted_type": F.get(F.lit(types), F.col("prediction").cast("int")),
             "score": F.array_max(vector_to_array(F.col("probability"))),

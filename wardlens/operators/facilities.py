@@ -91,10 +91,13 @@ def service_offers(services: DataFrame) -> DataFrame:
     )
 
 
+def _is_public() -> Column:
+    return is_yes("ambulatorial_sus") | is_yes("hospitalar_sus")
+
+
 def public_offers(services: DataFrame) -> DataFrame:
     """The distinct pairs of facility and lower-cased service code that are offered through SUS."""
-    public = services.where(is_yes("ambulatorial_sus") | is_yes("hospitalar_sus"))
-    return service_offers(public).select("co_unidade", "co_servico")
+    return service_offers(services.where(_is_public())).select("co_unidade", "co_servico")
 
 
 def held_accreditations(accreditations: DataFrame) -> DataFrame:
@@ -103,6 +106,25 @@ def held_accreditations(accreditations: DataFrame) -> DataFrame:
     return pairs.dropna().distinct()
 
 
+def with_code_lists(facilities: DataFrame, services: DataFrame, held: DataFrame) -> DataFrame:
+    """Add each facility's ``services``, ``sus_services`` and ``accreditations``.
+
+    Each is a sorted list of distinct lower-cased codes, so no longer than its catalogue.
+    """
+    service = F.lower("co_servico")
+    codes = services.select(
+        "co_unidade", service.alias("services"), F.when(_is_public(), service).alias("sus_services")
+    ).unionByName(
+        held.selectExpr("co_unidade", "lower(co_habilitacao) AS accreditations"),
+        allowMissingColumns=True,
+    )
+    names = codes.columns[1:]
+    lists = codes.groupBy("co_unidade").agg(*(F.collect_set(name).alias(name) for name in names))
+    return facilities.join(lists, "co_unidade", "left").withColumns(
+        {name: F.expr(f"sort_array(coalesce({name}, array()))") for name in names}
+    )
+
+
 def supply_measures() -> list[Column]:
     """Aggregates over current facilities: their number, how many serve SUS, and their beds."""
     return [

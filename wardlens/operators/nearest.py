@@ -42,7 +42,8 @@ def nearest(
     Both sides have a ``point``. An origin is identified by its other columns, and if it has
     several points the nearest pair counts. Only targets that share the origin's ``within`` columns
     take part, and among those there is one answer for ``each`` kind; an origin without any target
-    gets no row. Equal distances go to the least ``target``.
+    gets no row. Equal distances go to the least ``target``. All the targets that tie have to be
+    looked at, so reduce those on one spot to a single row first.
     """
     if each and not within:
         raise ValueError("without `within`, `each` would pair every origin with every kind")

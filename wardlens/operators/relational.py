@@ -71,8 +71,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """
     spark = rows.sparkSession
     if spark.sparkContext.master.startswith("local"):
-        return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
-    return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+        partitions = spark.sparkContext.defaultParallelism
+    else:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Naming a key twice keeps this shuffle from being dropped after a grouping by the same keys.
+    return rows.repartition(partitions, *keys, *keys[:1])
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

@@ -35,6 +35,12 @@ def _is_pair(values: str) -> str:
     return f"size({values}) = 2 AND isnotnull(get({values}, 0)) AND isnotnull(get({values}, 1))"
 
 
+def distinct_maps(maps: DataFrame) -> DataFrame:
+    """Each text of a municipality once, named by its hash, for jobs that copies tell nothing."""
+    name = F.sha2(F.concat(F.sha2("co_municipio", 256), "topojson"), 256)
+    return maps.select("co_municipio", "topojson").distinct().withColumn("doc_id", name)
+
+
 def parse_maps(maps: DataFrame) -> DataFrame:
     """One row per document: whether it is ``readable``, and its objects, arcs and ``grid``.
 

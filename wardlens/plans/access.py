@@ -23,7 +23,7 @@ def nearest_sus_beds(spark: SparkSession, source: str, month: str = STUDY_MONTH)
     study = Study(spark, source, month)
     homes = with_point(study.neighbourhoods).select(*_NEIGHBOURHOOD, "point")
     first_on_spot = F.expr("min(struct(co_unidade, leitos_sus)) AS target")
-    hospitals = by_spot(study.latest.where("leitos_sus > 0"), first_on_spot)
+    hospitals = by_spot(study.hospitals, first_on_spot)
     return homes.join(nearest(homes, hospitals), list(_NEIGHBOURHOOD), "left").select(
         *_NEIGHBOURHOOD,
         "target.co_unidade",
@@ -36,11 +36,10 @@ def nearest_sus_beds(spark: SparkSession, source: str, month: str = STUDY_MONTH)
 def nearest_service_provider(spark: SparkSession, source: str) -> DataFrame:
     """For each neighbourhood and service, find the municipality's nearest SUS provider of it."""
     study = Study(spark, source)
-    located = with_point(study.latest).select("co_unidade", "municipio", "point")
-    providers = lookup(public_offers(study.services), located, ["co_unidade"], "inner")
+    providers = lookup(public_offers(study.services), study.latest, ["co_unidade"], "inner")
     found = nearest(
         with_point(study.neighbourhoods).select(*_NEIGHBOURHOOD, "point"),
-        providers.withColumnRenamed("co_unidade", "target"),
+        by_spot(providers, F.min("co_unidade").alias("target"), keys=["municipio", "co_servico"]),
         within=["municipio"],
         each=["co_servico"],
     )
@@ -71,7 +70,7 @@ def catchment_bed_access(
     """Score each neighbourhood's access to SUS beds, sharing a hospital among all who reach it."""
     study = Study(spark, source, month)
     inhabited = study.neighbourhoods.where("bairro_populacao > 0")
-    access = reach.catchment_access(inhabited, study.latest, distance_km)
+    access = reach.catchment_access(inhabited, study.hospitals, distance_km)
     scores = ["hospitals", "access_per_10k"]
     scored = reach.at_neighbourhoods(inhabited, access)
     return scored.select(*_NEIGHBOURHOOD, *scores).fillna(0, scores)
@@ -114,7 +113,7 @@ def service_region_hops(spark: SparkSession, source: str) -> DataFrame:
     study = Study(spark, source)
     regions = study.neighbourhoods.selectExpr("municipio", "regiao_nome AS node").distinct()
     borders = (
-        topology.borders(topology.parse_maps(study.maps))
+        topology.borders(topology.parse_maps(topology.distinct_maps(study.maps)))
         .selectExpr("municipio", "region_a AS node", "region_b AS other")
         .join(regions, ["municipio", "node"])
         .join(regions.withColumnRenamed("node", "other"), ["municipio", "other"])
@@ -143,7 +142,7 @@ def site_new_facilities(
     than ``sites`` picks if nobody is left uncovered.
     """
     study = Study(spark, source, month)
-    return reach.greedy_sites(study.neighbourhoods, study.latest, distance_km, sites).selectExpr(
+    return reach.greedy_sites(study.neighbourhoods, study.hospitals, distance_km, sites).selectExpr(
         "municipio",
         "pick_number",
         "site AS bairro_cod_correios",

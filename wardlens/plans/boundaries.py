@@ -126,7 +126,7 @@ def locate_facilities_in_regions(spark: SparkSession, source: str) -> DataFrame:
     ``agree`` or ``conflict`` if both regions are known, and otherwise says what is lacking.
     """
     study = Study(spark, source)
-    documents = topology.parse_maps(study.maps)
+    documents = topology.parse_maps(topology.distinct_maps(study.maps))
     ends = [f"{decoded(end, end[0])} AS {end}" for end in _EDGE_ENDS]
     facilities, edges, mapped = materialize_all(
         study.current.selectExpr(

@@ -4,10 +4,11 @@ Each merge keeps the greatest row of a key, so replaying, reordering or regroupi
 changes nothing, and each is one release, so a stop leaves either the old table or the new one.
 """
 
-from datetime import date
-from functools import partial
+import operator
+from datetime import datetime, timezone
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.codes import municipality_bucket
@@ -61,8 +62,9 @@ def upsert_facilities(
     ``updated`` it or left it ``kept``. Rows without a time belong to the first delivery.
     """
     registry, store = Study(spark, source).registry, Store(spark, output)
-    is_newer = (utc_date("dt_atualizacao") >= F.lit(date.fromisoformat(cutoff))).eqNullSafe(True)
-    merge_facility_delivery(store, registry.where(~is_newer), 1)
+    recorded, start = F.col("dt_atualizacao"), datetime.fromisoformat(cutoff)
+    is_newer = recorded >= start.replace(tzinfo=start.tzinfo or timezone.utc)
+    merge_facility_delivery(store, registry.where(recorded.isNull() | ~is_newer), 1)
     merge_facility_delivery(store, registry.where(is_newer), 2)
     return store.read(FACILITY_TABLE).selectExpr(
         "id",
@@ -76,12 +78,12 @@ def upsert_facilities(
 
 
 def merge_bed_deliveries(release: Release, beds: DataFrame, deliveries: list[str]) -> None:
-    """Merge the rows of some ``delivery`` values into the stored counts; set bad rows aside.
+    """Merge all the rows of some ``delivery`` values into the stored counts; set bad rows aside.
 
     Only the reporting months that the rows speak of are rewritten.
     """
     malformed = F.when(~is_month("competencia"), "competencia is malformed")
-    rows = beds.where(F.col("delivery").isin(deliveries)).withColumn(
+    rows = beds.withColumn(
         "reason", F.coalesce(F.expr(Constraints(required=BED_KEY).breach()), malformed)
     )
     accepted = rows.where("reason IS NULL").select(*BED_COLUMNS)
@@ -109,19 +111,33 @@ def merge_bed_corrections(
     raw, store = Study(spark, source).beds, Store(spark, output)
     sent_in = month_label(month_index_of_date(utc_date("dt_atualizacao")))
     beds = raw.withColumn("delivery", F.coalesce(sent_in, F.lit(UNDATED)))
-    summaries = beds.groupBy("delivery").agg(
-        F.concat_ws(":", F.count("*"), F.sum(F.hash(*BED_COLUMNS).cast("decimal(20,0)")))
+    checksum = F.sum(F.hash(*BED_COLUMNS).cast("decimal(20,0)"))
+    deliveries = beds.groupBy(F.col("delivery").alias("name")).agg(
+        F.concat_ws(":", F.count("*"), checksum).alias("fingerprint"),
+        F.unix_micros(F.min("dt_atualizacao")).alias("first"),
+        F.unix_micros(F.max("dt_atualizacao")).alias("last"),
     )
-    fingerprints = dict(summaries.collect())
 
     merged = store.latest().notes.get(BED_TABLE, {})
-    due = sorted(name for name in fingerprints if fingerprints[name] != merged.get(name))
+    due = sorted(d for d in deliveries.collect() if d.fingerprint != merged.get(d.name))
     if BED_TABLE not in store.latest():
         with store.release() as release:
             release.create(BED_TABLE, raw.schema)
     for first in range(0, len(due), deliveries_per_release):
         batch = due[first : first + deliveries_per_release]
         with store.release() as release:
-            merge_bed_deliveries(release, beds, batch)
-            release.notes.setdefault(BED_TABLE, {}).update({d: fingerprints[d] for d in batch})
+            merge_bed_deliveries(release, beds.where(_sent_in_any(batch)), [d.name for d in batch])
+            release.notes.setdefault(BED_TABLE, {}).update({d.name: d.fingerprint for d in batch})
     return store.read(BED_TABLE)
+
+
+def _sent_in_any(deliveries: list[Row]) -> Column:
+    """Selects deliveries by their first and last time, a test that lets the scan skip files."""
+    sent = F.col("dt_atualizacao")
+    tests = [
+        sent.isNull()
+        if delivery.name == UNDATED
+        else sent.between(*(F.timestamp_micros(F.lit(t)) for t in (delivery.first, delivery.last)))
+        for delivery in deliveries
+    ]
+    return reduce(operator.or_, tests)

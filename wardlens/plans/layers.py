@@ -7,12 +7,7 @@ from wardlens.defaults import STUDY_MONTH
 from wardlens.functions.codes import MUNICIPALITY_BUCKETS, bucket_name, municipality_bucket
 from wardlens.functions.measures import sums
 from wardlens.operators import topology
-from wardlens.operators.facilities import (
-    SUPPLY,
-    held_accreditations,
-    service_offers,
-    supply_measures,
-)
+from wardlens.operators.facilities import SUPPLY, supply_measures, with_code_lists
 from wardlens.operators.reports import profile_measures
 from wardlens.plans.study import Study
 from wardlens.sources.store import SLICE, Store
@@ -82,38 +77,19 @@ def facility_map_points(
 ) -> DataFrame:
     """Publish one map point per facility, with its beds and its service and accreditation codes."""
     study = Study(spark, source, month)
-    services = (
-        service_offers(study.services)
-        .groupBy("co_unidade")
-        .agg(
-            F.expr("collect_list(co_servico) AS services"),
-            F.expr("collect_list(if(is_public, co_servico, NULL)) AS sus_services"),
-        )
-    )
-    accreditations = (
-        held_accreditations(study.accreditations)
-        .groupBy("co_unidade")
-        .agg(F.collect_list("co_habilitacao").alias("accreditations"))
-    )
-    code_lists = ("services", "sus_services", "accreditations")
-    points = (
-        study.current.where("latitude IS NOT NULL")
-        .join(services, "co_unidade", "left")
-        .join(accreditations, "co_unidade", "left")
-        .selectExpr(
-            "co_unidade",
-            "municipio",
-            "regiao_nome",
-            "no_fantasia",
-            "tipo_estabelecimento",
-            "atende_sus",
-            "latitude",
-            "longitude",
-            "leitos",
-            "leitos_sus",
-            *(f"sort_array(coalesce({codes}, array())) AS {codes}" for codes in code_lists),
-        )
+    located = study.current.where("latitude IS NOT NULL").select(
+        "co_unidade",
+        "municipio",
+        "regiao_nome",
+        "no_fantasia",
+        "tipo_estabelecimento",
+        "atende_sus",
+        "latitude",
+        "longitude",
+        "leitos",
+        "leitos_sus",
     )
+    points = with_code_lists(located, study.services, study.accreditations)
     return _publish_layer(Store(spark, output), POINT_LAYER, points)
 
 

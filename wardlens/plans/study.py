@@ -3,6 +3,7 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlens.defaults import STUDY_MONTH
 from wardlens.functions.months import parse_month
@@ -10,6 +11,7 @@ from wardlens.functions.sphere import valid_coordinates
 from wardlens.operators import dimensions, facilities
 from wardlens.operators.dimensions import Dimension
 from wardlens.operators.facts import fact_capacity
+from wardlens.operators.joins import lookup
 from wardlens.operators.relational import filter_municipality
 from wardlens.operators.rulebook import compile_rules
 from wardlens.operators.rules import apply_rulebook
@@ -140,11 +142,22 @@ class Study:
             self.in_scope(self.cleaned), self.in_scope(self.beds), members, [self.month]
         )
 
+    def _newest(self, registry: DataFrame) -> DataFrame:
+        versions = facilities.latest_versions(self.in_scope(registry))
+        return facilities.with_beds(facilities.standardize(versions), self.beds, self.month)
+
     @cached_property
     def latest(self) -> DataFrame:
         """The newest cleaned version of each facility, with its point and the month's beds."""
-        versions = facilities.latest_versions(self.in_scope(self.cleaned))
-        return facilities.with_beds(facilities.standardize(versions), self.beds, self.month)
+        return self._newest(self.cleaned)
+
+    @cached_property
+    def hospitals(self) -> DataFrame:
+        """The :attr:`latest` facilities that have SUS beds, picked out before any other work."""
+        sus_beds = self.beds.where((F.col("competencia") == self.month) & (F.col("qt_sus") > 0))
+        codes = sus_beds.select("co_unidade").distinct()
+        registry = lookup(self.registry, codes, ["co_unidade"], "inner")
+        return self._newest(apply_rulebook(registry, self.rulebook))
 
     @cached_property
     def current(self) -> DataFrame:
