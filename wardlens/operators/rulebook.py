@@ -11,7 +11,6 @@ Compiling reads only the rules, so the registry is scanned once however long the
 """
 
 import itertools
-import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,12 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardlens.operators.joins import lookup
-from wardlens.operators.relational import greatest_row
+from wardlens.operators.relational import greatest_row, spread
 from wardlens.operators.running import running_total
 from wardlens.sources.scratch import materialize
 
 RULES_PER_BLOCK = 100_000
-RULES_PER_TASK = 20_000
 
 _BLOCK = ["municipio", "block"]
 _ENTRIES_PER_BATCH = 10_000
@@ -50,8 +48,7 @@ def compile_rules(
     compile. Neighbouring blocks are then joined in pairs until one is left, so even a municipality
     that holds most of the rules is shared among many tasks.
     """
-    lists = rules.groupBy("co_municipio").count()
-    longest, total = (size or 1 for size in lists.agg(F.max("count"), F.sum("count")).first())
+    longest = rules.groupBy("co_municipio").count().agg(F.max("count")).first()[0] or 1
     last_block = (longest - 1) // rules_per_block
     block = "0L"
     if last_block:
@@ -59,15 +56,14 @@ def compile_rules(
         block = f"before DIV {rules_per_block}"
     blocks = rules.selectExpr("*", "co_municipio AS municipio", f"{block} AS block")
 
-    tasks = math.ceil(total / RULES_PER_TASK)
-    rulebook = materialize(_compile_blocks(blocks.repartition(tasks, *_BLOCK), trace))
+    rulebook = materialize(_compile_blocks(blocks, trace))
     for _ in range(last_block.bit_length()):
         rulebook = materialize(_join_neighbours(rulebook))
     return rulebook.drop("block") if trace else rulebook.drop("block", "fired")
 
 
 def _compile_blocks(blocks: DataFrame, trace: bool) -> DataFrame:
-    """The rulebook of each block on its own. A block must lie in one partition.
+    """The rulebook of each block on its own.
 
     Taking the rules from last to first, where a rule's target ends up is already known, so one
     sweep resolves chains of any length. The sweep is sequential, hence Python; its functions are
@@ -100,7 +96,8 @@ def _compile_blocks(blocks: DataFrame, trace: bool) -> DataFrame:
             yield pa.record_batch(list(zip(*chunk)), schema=_ENTRY_SCHEMA)
 
     return (
-        blocks.select(*_BLOCK, "seq", "bairro_origem", "nu_endereco", "bairro_destino")
+        spread(blocks, *_BLOCK)
+        .select(*_BLOCK, "seq", "bairro_origem", "nu_endereco", "bairro_destino")
         .sortWithinPartitions(*_BLOCK, F.desc("seq"))
         .mapInArrow(compile_partition, from_arrow_schema(_ENTRY_SCHEMA))
     )

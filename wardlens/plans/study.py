@@ -172,6 +172,9 @@ class Study:
     @cached_property
     def supply(self) -> DataFrame:
         """Every neighbourhood with the facilities and beds placed in it, 0 if none."""
-        totals = self.placed.groupBy("bairro_cod_correios").agg(*facilities.supply_measures())
+        by_name = self.latest.groupBy("municipio", "no_bairro").agg(*facilities.supply_measures())
+        totals = facilities.place(by_name, self.neighbourhoods).select(
+            "bairro_cod_correios", *facilities.SUPPLY
+        )
         supplied = self.neighbourhoods.join(totals, "bairro_cod_correios", "left")
         return supplied.fillna(0, facilities.SUPPLY)
