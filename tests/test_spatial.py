@@ -117,15 +117,15 @@ def test_components_cover_long_chains_and_large_stars(spark):
 
 
 def test_hops_have_no_limit_and_ties_go_to_the_least_source(spark):
-    links = [("city", i, i + 1) for i in range(22)] + [("city", 50, 51), ("other", 0, 22)]
-    sources = [("city", "x", 22), ("city", "x", 0), ("city", "x", 99)]
+    links = [("city", i, i + 1) for i in range(98)] + [("city", 200, 201), ("other", 0, 98)]
+    sources = [("city", "x", 98), ("city", "x", 0), ("city", "x", 99)]
     found = hops_to_nearest_source(
         spark.createDataFrame(sources, ["graph", "kind", "node"]),
         spark.createDataFrame(links, ["graph", "node", "other"]),
         ["graph"],
         ["kind"],
     )
-    expected = [(i, *min((i, 0), (22 - i, 22))) for i in range(23)] + [(99, 0, 99)]
+    expected = [(i, *min((i, 0), (98 - i, 98))) for i in range(99)] + [(99, 0, 99)]
     assert rows_of(found, "node", "hops", "source") == expected
 
 

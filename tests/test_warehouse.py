@@ -66,8 +66,23 @@ def test_repeated_registry_rows_multiply_beds_and_no_beds_is_null(spark, source,
     ]
 
 
-def test_repeated_details_can_be_loaded_once(spark, source, tables):
-    assert warehouse.load_fact_services(spark, source(**tables), dedupe=True).count() == 1
+def test_details_loaded_once_stay_so_when_their_month_is_reloaded(spark, source, output, tables):
+    folder = source(**tables)
+    assert warehouse.load_fact_services(spark, folder, output, dedupe=True).count() == 1
+    warehouse.load_fact_capacity(spark, folder, output)
+    assert Store(spark, output).read(star.FACT_SERVICES.name).count() == 1
+
+
+def test_reports_from_a_warehouse_equal_those_from_the_sources(spark, source, output, tables):
+    folder = source(**tables)
+    warehouse.load_fact_capacity(spark, folder, output)
+    for report in (regions.region_provider_counts, regions.region_provider_profile):
+        assert_matches_definition(report(spark, folder, output), report.__name__, folder)
+    for stored in (output, None):
+        one_city = regions.region_provider_counts(spark, folder, stored, municipality=OTHER_CITY)
+        assert rows_of(one_city, "municipio", "capacity_rows") == [(OTHER_CITY, 1)]
+    with pytest.raises(LookupError, match="2024/02 has not been loaded"):
+        regions.region_provider_counts(spark, folder, output, "2024/02")
 
 
 def test_profiles_with_and_without_their_corrections(spark, source, tables):

@@ -21,7 +21,7 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
         if default is parameter.empty:
             command.add_argument(parameter.name)
         elif parameter.name in FOLDER_PARAMETERS:
-            command.add_argument(option, help="folder of stored tables; without it, none is kept")
+            command.add_argument(option, help="folder of stored tables; without it, none are kept")
         elif default is None:
             command.add_argument(option)
         elif isinstance(default, bool):

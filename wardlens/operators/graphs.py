@@ -10,7 +10,7 @@ from wardlens.operators.joins import lookup
 from wardlens.operators.relational import union_all
 from wardlens.sources.scratch import materialize, materialize_all
 
-LONGEST_STRIDE = 4
+LONGEST_STRIDE = 16
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -87,8 +87,9 @@ def hops_to_nearest_source(
                 .agg(F.expr("min(struct(hops + cost AS hops, source)) AS best"))
                 .select(*node, "best.*")
             )
-        # Walking back as far as a pass walks on cannot get beyond the last three waves.
-        waves.append(materialize(reached.join(union_all(waves[-3:]), node, "left_anti")))
+        # A pass walks back no farther than it walks on, so only the latest waves can be met again.
+        recent = union_all(waves[-LONGEST_STRIDE.bit_length() :])
+        waves.append(materialize(reached.join(recent, node, "left_anti")))
         walked, stride = walked + stride, min(2 * stride, LONGEST_STRIDE)
         frontier = waves[-1].where(f"hops = {walked}")
     return union_all(waves)

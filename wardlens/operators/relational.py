@@ -65,7 +65,7 @@ def greatest_row(
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal the rows out to all tasks, by ``keys`` if any, before a step that makes much of each.
 
-    The partition count is explicit because adaptive execution would judge the work by the few
+    The partition count is explicit because adaptive execution would size the work by the few
     bytes shuffled here, and give it all to a handful of tasks. A cluster gets its configured
     number of shuffle partitions; on one machine, more than one per core would only add files.
     """

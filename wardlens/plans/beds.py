@@ -24,9 +24,17 @@ def lookup_bed_rows(
     return beds.bed_rows_of(Study(spark, source).beds, facility, month)
 
 
-def facility_month_bed_totals(spark: SparkSession, source: str) -> DataFrame:
-    """Sum the existing and SUS beds of every facility and month, exactly as they were reported."""
-    return beds.bed_totals(Study(spark, source).beds)
+def facility_month_bed_totals(
+    spark: SparkSession, source: str, facility: str | None = None, month: str = STUDY_MONTH
+) -> DataFrame:
+    """Sum the existing and SUS beds of every facility and month, exactly as they were reported.
+
+    Given a ``facility``, it sums only that facility's rows for ``month``.
+    """
+    reports = Study(spark, source).beds
+    if facility is None:
+        return beds.bed_totals(reports)
+    return beds.facility_bed_total(reports, facility, month)
 
 
 def beds_by_facility(

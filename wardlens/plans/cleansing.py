@@ -28,12 +28,16 @@ CLEAN_REGISTRY_TABLE = "clean_registry"
 _SPELLING = ["municipio", "no_bairro"]
 
 
-def clean_registry(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def clean_registry(
+    spark: SparkSession, source: str, output: str | None = None, municipality: str | None = None
+) -> DataFrame:
     """Fix the hand-typed neighbourhood names and drop the facilities that rules delete.
 
-    The result is published as a new table, whole or not at all. The source is not touched.
+    The result is published as a new table, whole or not at all. The source is not touched. Given
+    a ``municipality``, only its rules run, and the other rows pass through.
     """
-    return Store(spark, output).publish(CLEAN_REGISTRY_TABLE, Study(spark, source).cleaned)
+    cleaned = Study(spark, source, municipality=municipality).cleaned
+    return Store(spark, output).publish(CLEAN_REGISTRY_TABLE, cleaned)
 
 
 def current_facilities(spark: SparkSession, source: str, month: str = STUDY_MONTH) -> DataFrame:

@@ -57,7 +57,8 @@ def write_facts(
 ) -> Loaded:
     """Replace the months in the capacity fact, and in the detail facts asked for or stored.
 
-    Stored details of these months are reloaded too, or they might refer to rows that are gone.
+    Stored details of these months are reloaded too, in the way they were loaded before, or they
+    might refer to capacity rows that are gone.
     """
     registry = study.in_scope(study.cleaned)
     rows = facts.fact_capacity(registry, study.in_scope(study.beds), members, months)
@@ -68,18 +69,21 @@ def write_facts(
         capacity = release.read(star.FACT_CAPACITY.name, [month])
         coded = lookup_dimensions(capacity, {"id_estabelecimento": members[star.DIM_FACILITIES]})
         parents = facts.parent_facts(coded, registry)
+        option = f"dedupe {table.name} {month}"
+        if table in details:
+            release.notes[option] = dedupe
         if table is star.FACT_SERVICES:
             build, source, catalogue = facts.fact_services, study.services, star.DIM_SERVICES
         else:
             build, source = facts.fact_accreditations, study.accreditations
             catalogue = star.DIM_ACCREDITATIONS
-        detail = build(study.in_scope(source), parents, members[catalogue], dedupe)
+        detail = build(study.in_scope(source), parents, members[catalogue], release.notes[option])
         release.replace(table.name, detail, [month])
 
     due = [(t, month) for month in months for t in {*details, *stored_details(release, [month])}]
     run_together(release.spark, [partial(write_detail, *write) for write in due])
     written = {star.FACT_CAPACITY, *(table for table, _ in due)}
-    return {table: release.read(table.name, months) for table in written}
+    return {table: release.read(table.name, months) for table in star.FACTS if table in written}
 
 
 def keep_members_in_use(release: Release, members: Loaded) -> None:
@@ -104,12 +108,12 @@ def stage(
     declared constraint, which makes the release discard them.
     """
     star.create_warehouse(release)
+    details = [table for table in tables if table in star.DETAIL_FACTS]
     tables = with_parents([star.FACT_CAPACITY, *tables, *stored_details(release, [study.month])])
     study.keep_cleaned()
     members = write_dimensions(
         release, {table: study.dimension(table) for table in tables if table in star.DIMENSIONS}
     )
-    details = [table for table in tables if table in star.DETAIL_FACTS]
     loaded = members | write_facts(release, study, members, [study.month], details, dedupe)
     require_integrity(loaded)
     keep_members_in_use(release, members)

@@ -1,8 +1,4 @@
-"""Regional reports and dashboard totals over the gazetteer and the month's capacity rows.
-
-They are computed straight from the sources. To run one on a stored warehouse instead, pass the
-result of ``describe_capacity`` to the function of the same name in ``wardlens.operators.reports``.
-"""
+"""Regional reports and dashboard totals over the gazetteer and the month's capacity rows."""
 
 import itertools
 
@@ -13,6 +9,7 @@ from wardlens.defaults import STUDY_MONTH
 from wardlens.functions.measures import per_10k, ratio, sums
 from wardlens.operators import reports
 from wardlens.operators.facilities import held_accreditations, service_offers
+from wardlens.operators.facts import describe_capacity
 from wardlens.operators.joins import lookup, with_totals
 from wardlens.plans.study import Study
 from wardlens.sources import star
@@ -26,27 +23,59 @@ CUBE_AXES = ("regiao_nome", "tipo_estabelecimento", "tipo_prestador", "atende_su
 _REGION = ["municipio", "regiao_nome"]
 
 
-def region_profile(spark: SparkSession, source: str, weighted: bool = False) -> DataFrame:
+def _capacity(study: Study, warehouse: str | None) -> DataFrame:
+    """The capacity rows that a warehouse holds for the month, or else those of the sources."""
+    if warehouse is None:
+        return study.capacity
+    fact, published = star.FACT_CAPACITY, Store(study.spark, warehouse).latest()
+    if study.month not in published.slices(fact.name):
+        raise LookupError(f"{study.month} has not been loaded into {warehouse}")
+    dimensions = {table: published.read(table.name) for table in fact.parents.values()}
+    rows = describe_capacity(published.read(fact.name, [study.month]), dimensions)
+    return study.in_scope(rows, "municipio")
+
+
+def region_profile(
+    spark: SparkSession, source: str, municipality: str | None = None, weighted: bool = False
+) -> DataFrame:
     """Report each region's area, population, mean income and purchasing power, sorted.
 
     Income is the plain mean of the neighbourhoods, unless it is to be ``weighted`` by population.
     """
-    return reports.region_profile(Study(spark, source).neighbourhoods, weighted)
+    study = Study(spark, source, municipality=municipality)
+    return reports.region_profile(study.neighbourhoods, weighted)
 
 
 def region_provider_profile(
-    spark: SparkSession, source: str, once_per_locality: bool = False
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    month: str = STUDY_MONTH,
+    municipality: str | None = None,
+    once_per_locality: bool = False,
 ) -> DataFrame:
     """Report the profile of the neighbourhoods that each provider type serves in each region.
 
     A neighbourhood counts once for each capacity row in it, unless ``once_per_locality`` is set.
+    The rows come from ``warehouse`` if one is given, and otherwise straight from the sources.
     """
-    return reports.region_provider_profile(Study(spark, source).capacity, once_per_locality)
+    capacity = _capacity(Study(spark, source, month, municipality), warehouse)
+    return reports.region_provider_profile(capacity, once_per_locality)
 
 
-def region_provider_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Report how many capacity rows each provider type has in each region, sorted."""
-    return reports.region_provider_counts(Study(spark, source).capacity)
+def region_provider_counts(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    month: str = STUDY_MONTH,
+    municipality: str | None = None,
+) -> DataFrame:
+    """Report how many capacity rows each provider type has in each region, sorted.
+
+    The rows come from ``warehouse`` if one is given, and otherwise straight from the sources.
+    """
+    capacity = _capacity(Study(spark, source, month, municipality), warehouse)
+    return reports.region_provider_counts(capacity)
 
 
 def weighted_region_profiles(spark: SparkSession, source: str) -> DataFrame:
