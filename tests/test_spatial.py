@@ -1,6 +1,7 @@
 """The spatial joins and graph searches agree with comparing everything with everything."""
 
 import random
+from collections import Counter
 from decimal import Decimal
 
 import numpy as np
@@ -12,7 +13,7 @@ from wardlens.functions.sphere import EARTH_RADIUS_KM
 from wardlens.operators.containment import enclosing_rings
 from wardlens.operators.graphs import connected_components, hops_to_nearest_source
 from wardlens.operators.nearest import nearest
-from wardlens.operators.proximity import link_clusters, pairs_within, with_point
+from wardlens.operators.proximity import link_clusters, pairs_within, totals_within, with_point
 
 CITY, DATE_LINE, POLE = (-30.0, -51.0), (0.0, 180.0), (90.0, 0.0)
 
@@ -96,6 +97,20 @@ def test_pairs_within_finds_each_close_pair_once(spark):
     assert rows_of(pairs, "a", "b") == list(map(tuple, expected))
 
 
+@pytest.mark.parametrize("crowd", [10, 10_000])
+def test_totals_within_are_exact_where_the_rim_cuts_a_crowd(spark, crowd):
+    rng = random.Random(6)
+    centres = (CITY, DATE_LINE, POLE)
+    origins = [spot for centre in centres for spot in scatter(rng, 60, centre, 0.03)]
+    targets = [spot for centre in centres for spot in scatter(rng, 900, centre, 0.01)]
+    weighted = points(spark, targets, "weight").withColumn("kind", F.expr("nullif(weight % 2, 0)"))
+    totals = totals_within(points(spark, origins, "id"), weighted, 2.0, ["weight"], ["kind"], crowd)
+    expected = Counter()
+    for origin, weight in np.argwhere(distances(origins, targets) <= 2):
+        expected[origin, weight % 2] += weight
+    assert rows_of(totals.fillna(0)) == sorted((*key, total) for key, total in expected.items())
+
+
 def test_clusters_are_the_connected_groups_of_close_spots(spark):
     rng = random.Random(4)
     street = [(round(10 + 0.00089 * i, 7), 20.0) for i in range(120)]

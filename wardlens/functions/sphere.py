@@ -74,6 +74,11 @@ def chord_to_box(a: str, low: str, high: str) -> str:
     return _length([f"greatest({low}.{i} - {a}.{i}, {a}.{i} - {high}.{i}, 0D)" for i in AXES])
 
 
+def chord_to_far_corner(a: str, low: str, high: str) -> str:
+    """The straight distance from a point to the farthest corner of a box."""
+    return _length([f"greatest({a}.{i} - {low}.{i}, {high}.{i} - {a}.{i})" for i in AXES])
+
+
 def box_around(low: str, high: str) -> list[Column]:
     """Aggregates: the corners ``low`` and ``high`` of the box around the group's boxes."""
     lowest = ", ".join(f"min({low}.{axis}) AS {axis}" for axis in AXES)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import computed_once
+from wardlens.functions.measures import sums
 from wardlens.functions.sphere import (
     AXES,
     EARTH_RADIUS_KM,
@@ -14,6 +15,7 @@ from wardlens.functions.sphere import (
     chord,
     chord_km,
     chord_to_box,
+    chord_to_far_corner,
     point,
 )
 from wardlens.operators.graphs import connected_components
@@ -23,6 +25,12 @@ from wardlens.sources.scratch import materialize
 
 SPOT = ("latitude", "longitude")
 
+# More targets than this, all within the search distance of each other, are a crowd.
+CROWD = 1_000
+
+# The diagonal of the boxes in which a crowd is summed, as a share of the search distance.
+BOX_TO_REACH = 0.4
+
 _BITS_PER_AXIS = 21
 
 
@@ -68,6 +76,45 @@ def pairs_within(
     )
 
 
+def totals_within(
+    origins: DataFrame,
+    targets: DataFrame,
+    distance_km: float,
+    amounts: Sequence[str],
+    each: Sequence[str] = (),
+    crowd: int = CROWD,
+) -> DataFrame:
+    """Sum the ``amounts`` of the targets at most ``distance_km`` from an origin, by ``each`` kind.
+
+    An origin is identified by its columns other than ``point``, and gets no row if it reaches
+    nothing. If no place has more than ``crowd`` targets, each origin simply visits those near it.
+    Otherwise targets are first summed in small boxes: a box wholly in reach counts at once, and
+    only those that the rim cuts are opened. ``targets`` is read several times.
+    """
+    reach = chord_km(distance_km)
+    identity = [column for column in origins.columns if column != "point"]
+    if targets.groupBy(_cube_number(reach)).count().where(f"count > {crowd}").isEmpty():
+        pairs = pairs_within(origins, targets, distance_km)
+        return pairs.groupBy(*identity, *each).agg(*sums(*amounts))
+
+    # Inside a struct, a null kind is a key like any other.
+    spots = targets.withColumn("box", F.struct(_cube_number(reach * BOX_TO_REACH), *each))
+    boxes = spots.groupBy("box", *each).agg(*box_around("point", "point"), *sums(*amounts))
+    is_whole = f"{chord_to_far_corner('point', 'low', 'high')} <= {reach}D"
+    reached = (
+        _boxes_within(origins, boxes, distance_km, BOX_TO_REACH)
+        .groupBy(*identity, "point", *each, F.expr(f"if({is_whole}, NULL, box) AS box"))
+        .agg(F.struct(*sums(*amounts)).alias("whole"))
+    )
+    members = spots.select("box", F.col("point").alias("spot"), F.struct(*amounts).alias("single"))
+    return (
+        lookup(reached, members, ["box"])
+        .where(f"box IS NULL OR {chord('point', 'spot')} <= {reach}D")
+        .groupBy(*identity, *each)
+        .agg(*(F.expr(f"sum(if(box IS NULL, whole.{a}, single.{a})) AS {a}") for a in amounts))
+    )
+
+
 def link_clusters(spots: DataFrame, distance_km: float) -> DataFrame:
     """Add ``cluster``, shared by the spots that chains of steps of at most ``distance_km`` join.
 
@@ -76,30 +123,35 @@ def link_clusters(spots: DataFrame, distance_km: float) -> DataFrame:
     near enough. However dense a place is, a spot meets a bounded number of cubes and no pair of
     spots is ever listed. ``spots`` is read several times.
     """
-    reach = chord_km(distance_km)
-    side = reach / math.sqrt(3)
-    if side * 2**_BITS_PER_AXIS <= 2 * EARTH_RADIUS_KM:
-        raise ValueError(f"a distance of {distance_km} km is too short to number the cubes")
-    cube = " + ".join(
-        f"shiftleft(floor((point.{axis} + {EARTH_RADIUS_KM}D) / {side}D), {i * _BITS_PER_AXIS})"
-        for i, axis in enumerate(AXES)
-    )
-    spots = spots.withColumn("node", F.expr(cube))
+    spots = spots.withColumn("node", _cube_number(chord_km(distance_km)))
     members = spots.selectExpr("node AS other", "point", "0 AS target")
-    centre = ", ".join(f"(low.{axis} + high.{axis}) / 2 AS {axis}" for axis in AXES)
-    boxes = (
-        members.groupBy("other")
-        .agg(*box_around("point", "point"))
-        .selectExpr("*", f"struct({centre}) AS point")
-    )
-    # A box's centre is within half the distance of each of its spots.
-    close = pairs_within(spots.select("node", "point"), boxes, 1.51 * distance_km).where(
-        f"other > node AND {chord_to_box('point', 'low', 'high')} <= {reach + SLACK_KM}D"
-    )
-    closest = nearest(materialize(close.select("node", "other", "point")), members, ["other"])
-    links = closest.where(F.col("distance_km") <= distance_km).select("node", "other")
+    boxes = members.groupBy("other").agg(*box_around("point", "point"))
+    close = _boxes_within(spots.select("node", "point"), boxes, distance_km, 1.0)
+    searches = materialize(close.where("other > node").select("node", "other", "point"))
+    links = nearest(searches, members, ["other"]).where(F.col("distance_km") <= distance_km)
     return (
         lookup(spots, connected_components(links), ["node"])
         .withColumn("cluster", F.coalesce("component", "node"))
         .drop("node", "component")
     )
+
+
+def _cube_number(diagonal_km: float) -> Column:
+    """The number of the cube with that diagonal in which ``point`` lies."""
+    side = diagonal_km / math.sqrt(3)
+    if side * 2**_BITS_PER_AXIS <= 2 * EARTH_RADIUS_KM:
+        raise ValueError(f"cubes of {diagonal_km} km are too small to number")
+    steps = [f"floor((point.{axis} + {EARTH_RADIUS_KM}D) / {side}D)" for axis in AXES]
+    return F.expr(" + ".join(f"shiftleft({n}, {i * _BITS_PER_AXIS})" for i, n in enumerate(steps)))
+
+
+def _boxes_within(
+    origins: DataFrame, boxes: DataFrame, distance_km: float, box_to_reach: float
+) -> DataFrame:
+    """Join origins with the boxes that come within the distance, given how large a box can be."""
+    centre = ", ".join(f"(low.{axis} + high.{axis}) / 2 AS {axis}" for axis in AXES)
+    centres = boxes.selectExpr("*", f"struct({centre}) AS point")
+    # Every part of a box is within half its diagonal of the centre; the rest is a safety margin.
+    near = pairs_within(origins, centres, distance_km * (1.01 + box_to_reach / 2))
+    gap = chord_to_box("point", "low", "high")
+    return near.where(f"{gap} <= {chord_km(distance_km) + SLACK_KM}D")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.measures import per_10k, sum_positive, sums
 from wardlens.operators.joins import lookup
-from wardlens.operators.proximity import SPOT, by_spot, pairs_within
+from wardlens.operators.proximity import SPOT, by_spot, pairs_within, totals_within, with_point
 from wardlens.operators.relational import union_all
 from wardlens.sources.scratch import materialize
 
@@ -27,17 +27,17 @@ def catchment_access(
     """For each inhabited spot that reaches any: ``hospitals`` and its share of their SUS beds.
 
     This is the two-step floating catchment method. A hospital's beds are first divided among all
-    the residents it reaches, and a spot then adds up the shares of the hospitals it reaches. The
-    pairs are found twice rather than stored, and both steps aggregate them as they are found.
+    the residents it reaches, and a spot then adds up the shares of the hospitals it reaches.
     """
     homes = by_spot(neighbourhoods.where("bairro_populacao > 0"), *sums("bairro_populacao"))
-    shares = (
-        pairs_within(hospital_spots(facilities), homes, distance_km)
-        .groupBy("point", "hospitals", "leitos_sus")
-        .agg(per_10k("leitos_sus", F.sum("bairro_populacao")).alias("access_per_10k"))
+    served = totals_within(hospital_spots(facilities), homes, distance_km, ["bairro_populacao"])
+    shares = served.withColumn("access_per_10k", per_10k("leitos_sus", "bairro_populacao"))
+    return totals_within(
+        homes.drop("bairro_populacao"),
+        materialize(with_point(shares)),
+        distance_km,
+        ["hospitals", "access_per_10k"],
     )
-    reached = pairs_within(homes, shares, distance_km)
-    return reached.groupBy(*SPOT).agg(*sums("hospitals", "access_per_10k"))
 
 
 def greedy_sites(
@@ -55,7 +55,8 @@ def greedy_sites(
         keys=["municipio"],
     )
     homes = spots.where("residents > 0").withColumnRenamed("site", "home")
-    covered = pairs_within(homes, hospital_spots(facilities), distance_km).select("home").distinct()
+    hospitals = materialize(hospital_spots(facilities))
+    covered = totals_within(homes.select("home", "point"), hospitals, distance_km, ["hospitals"])
     uncovered = homes.join(covered, "home", "left_anti")
     options = pairs_within(spots.drop("residents"), uncovered, distance_km, ["municipio"])
     options = materialize(options.select("municipio", "site", "home", "residents"))
@@ -77,4 +78,5 @@ def greedy_sites(
         )
         newly_covered = options.join(best, ["municipio", "site"]).drop("residents")
         picks.append(materialize(newly_covered.withColumn("pick_number", F.lit(number))))
-    return union_all(picks).drop("home").distinct()
+    described = ("site AS bairro_cod_correios", "newly_covered", "still_uncovered")
+    return union_all(picks).selectExpr("municipio", "pick_number", *described).distinct()

@@ -11,7 +11,7 @@ from wardlens.operators.facilities import SUPPLY, public_offers, supply_measures
 from wardlens.operators.graphs import hops_to_nearest_source
 from wardlens.operators.joins import lookup
 from wardlens.operators.nearest import nearest
-from wardlens.operators.proximity import SPOT, by_spot, link_clusters, pairs_within, with_point
+from wardlens.operators.proximity import SPOT, by_spot, link_clusters, totals_within, with_point
 from wardlens.plans.study import Study
 from wardlens.sources.scratch import materialize
 
@@ -53,9 +53,10 @@ def facilities_within_reach(
 ) -> DataFrame:
     """Count the facilities, kinds of facility and beds within a distance of each neighbourhood."""
     study = Study(spark, source, month)
-    supply = by_spot(study.latest, *supply_measures(), keys=["tipo_estabelecimento"])
+    kind = ["tipo_estabelecimento"]
+    supply = materialize(by_spot(study.latest, *supply_measures(), keys=kind))
     nearby = (
-        pairs_within(by_spot(study.neighbourhoods), supply, distance_km)
+        totals_within(by_spot(study.neighbourhoods), supply, distance_km, SUPPLY, each=kind)
         .groupBy(*SPOT)
         .agg(*sums(*SUPPLY), F.count_distinct("tipo_estabelecimento").alias("facility_types"))
     )
@@ -142,10 +143,4 @@ def site_new_facilities(
     than ``sites`` picks if nobody is left uncovered.
     """
     study = Study(spark, source, month)
-    return reach.greedy_sites(study.neighbourhoods, study.hospitals, distance_km, sites).selectExpr(
-        "municipio",
-        "pick_number",
-        "site AS bairro_cod_correios",
-        "newly_covered",
-        "still_uncovered",
-    )
+    return reach.greedy_sites(study.neighbourhoods, study.hospitals, distance_km, sites)
