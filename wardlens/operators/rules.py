@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.codes import municipality_of
@@ -41,6 +41,25 @@ def judge_registry(registry: DataFrame, rulebook: DataFrame) -> DataFrame:
     return consult_rulebook(registry.withColumn("municipio", municipality_of()), rulebook)
 
 
+def entry_key() -> Column:
+    """What identifies a rulebook entry. Inside a struct, a null number joins like any other."""
+    return F.struct("municipio", "spelling", "number").alias("entry")
+
+
+def entries_taken(registry: DataFrame, rulebook: DataFrame) -> DataFrame:
+    """Each registry row's code and the key of the ``entry`` that it takes, if the rulebook has it.
+
+    Counting rows by entry before looking at the rules that fire keeps a much-used spelling from
+    being multiplied by the length of its chain.
+    """
+    special = rulebook.selectExpr("municipio", "spelling", "number AS nu_endereco", "number")
+    return (
+        registry.withColumns({"municipio": municipality_of(), "spelling": F.col("no_bairro")})
+        .join(special, ["municipio", "spelling", "nu_endereco"], "left")
+        .select("co_unidade", entry_key())
+    )
+
+
 def apply_rulebook(registry: DataFrame, rulebook: DataFrame) -> DataFrame:
     """The registry with its names fixed and without the rows that a rule deletes."""
     return (

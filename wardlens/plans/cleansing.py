@@ -16,7 +16,8 @@ from wardlens.operators.rules import (
     apply_aliases,
     apply_qualified_aliases,
     consult_rulebook,
-    judge_registry,
+    entries_taken,
+    entry_key,
 )
 from wardlens.operators.similarity import names_within_edits
 from wardlens.plans.study import Study
@@ -75,13 +76,21 @@ def list_neighbourhoods(
 
 
 def rule_hit_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Count the rows and facilities on which each rule fires, exposing rules that never do."""
+    """Count the rows and facilities on which each rule fires, exposing rules that never do.
+
+    Facilities whose rows all take the same way simply add up; only the others are told apart.
+    """
     study = Study(spark, source)
+    rulebook = compile_rules(study.rules, trace=True)
+    ways = entries_taken(study.registry, rulebook).groupBy("co_unidade", "entry").count()
     hits = (
-        judge_registry(study.registry, compile_rules(study.rules, trace=True))
-        .select("co_unidade", F.explode("fired").alias("seq"))
+        with_totals(ways, ["co_unidade"], F.expr("max(count) = sum(count) AS is_single"))
+        .groupBy("entry", F.expr("if(is_single, NULL, co_unidade) AS shared"))
+        .agg(F.sum("count").alias("rows_hit"), F.count_if("is_single").alias("singles"))
+        .join(rulebook.select(entry_key(), "fired"), "entry")
+        .withColumn("seq", F.explode("fired"))
         .groupBy("seq")
-        .agg(F.count("*").alias("rows_hit"), F.count_distinct("co_unidade").alias("facilities_hit"))
+        .agg(*sums("rows_hit"), F.expr("sum(singles) + count(DISTINCT shared) AS facilities_hit"))
     )
     rules = study.rules.selectExpr(
         "seq", "co_municipio AS municipio", "bairro_destino IS NULL AS deletes"
@@ -116,11 +125,15 @@ def trace_cleaning_changes(spark: SparkSession, source: str) -> DataFrame:
     ``rules`` lists the rules that fire on the way, in order. ``clean_name`` is null for a deletion.
     """
     study = Study(spark, source)
-    return (
-        judge_registry(study.registry, compile_rules(study.rules, trace=True))
-        .where("size(fired) > 0")
-        .groupBy(*_SPELLING, F.expr("array_join(fired, ' > ') AS rules"), "clean_name")
-        .agg(F.count("*").alias("row_count"))
+    rulebook = compile_rules(study.rules, trace=True)
+    taken = entries_taken(study.registry, rulebook).groupBy("entry").count()
+    changes = rulebook.where("size(fired) > 0").select("*", entry_key())
+    return taken.join(changes, "entry").selectExpr(
+        "municipio",
+        "spelling AS no_bairro",
+        "array_join(fired, ' > ') AS rules",
+        "name AS clean_name",
+        "count AS row_count",
     )
 
 
