@@ -62,20 +62,19 @@ def greatest_row(
     return winners.select("*", "winner.*").drop("winner")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session is set up to give a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal the rows out to all tasks, by ``keys`` if any, before a step that makes much of each.
 
     The partition count is explicit because adaptive execution would size the work by the few
-    bytes shuffled here, and give it all to a handful of tasks. A cluster gets its configured
-    number of shuffle partitions; on one machine, more than one per core would only add files.
+    bytes shuffled here, and give it all to a handful of tasks.
     """
-    spark = rows.sparkSession
-    if spark.sparkContext.master.startswith("local"):
-        partitions = spark.sparkContext.defaultParallelism
-    else:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Naming a key twice keeps this shuffle from being dropped after a grouping by the same keys.
-    return rows.repartition(partitions, *keys, *keys[:1])
+    return rows.repartition(shuffle_partitions(rows), *keys, *keys[:1])
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

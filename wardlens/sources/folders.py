@@ -33,11 +33,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a new text file appear whole, by writing a draft and renaming it."""
+        """Make a new text file appear whole."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
+        """Make a new small file appear whole, by writing a draft and renaming it."""
         target, draft = self._path(name), self._path(f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self._files.mkdirs(target.getParent())
@@ -61,4 +65,4 @@ class Folder:
         name = self.reserve(prefix)
         self._files.mkdirs(self._path(name))
         self._files.deleteOnExit(self._path(name))
-        return f"{self.uri}/{name}"
+        return self._files.makeQualified(self._path(name)).toString()
