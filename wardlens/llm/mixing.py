@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from wardlens.llm import cube
 from wardlens.llm.words import WORD
-from wardlens.llm.workers import ship_library
 from wardlens.operators.relational import union_all
 from wardlens.operators.running import running_total
 from wardlens.sources.scratch import materialize
+from wardlens.sources.shipping import ship_library
 
 CELL_UNITS = 2_048
 

@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 from wardlens.llm import anchors
 from wardlens.llm.arrays import binary_rows, flat_bytes, offsets_of, ranges, run_starts
 from wardlens.llm.suffix_array import permuted_common_prefixes, suffix_array
-from wardlens.llm.workers import Batches, WholeGroups, map_batches, ship_library, slices
+from wardlens.llm.workers import Batches, WholeGroups, map_batches, slices
 from wardlens.operators.relational import shuffle_partitions
+from wardlens.sources.shipping import ship_library
 
 BUCKET_BYTES = 4 << 20
 BUCKET_ROWS = 20_000

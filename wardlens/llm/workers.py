@@ -1,10 +1,6 @@
 """Runs NumPy and Arrow code in tasks, on pieces of input whose size is bounded."""
 
-import functools
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,29 +8,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.sources.folders import Folder
-from wardlens.sources.scratch import scratch_path
+from wardlens.sources.shipping import ship_library
 
 SLICE_BYTES = 4 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
 
-@functools.cache
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on executors where it is not installed, once per session."""
-    package = Path(__file__).resolve().parents[1]
-    if not package.is_dir():
-        return  # It was loaded from an archive, which spark-submit has distributed already.
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    parent, _, name = scratch_path(spark).rpartition("/")
-    Folder(spark.sparkContext, parent).create_file(f"{name}.zip", content.getvalue())
-    spark.sparkContext.addPyFile(f"{parent}/{name}.zip")
-
-
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a function of this library."""
     ship_library(rows.sparkSession)
