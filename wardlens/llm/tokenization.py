@@ -2,12 +2,12 @@
 
 import functools
 import os
-import re
 from array import array
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -15,11 +15,11 @@ from tokenizers import Tokenizer
 from wardlens.llm.arrays import flat_bytes
 from wardlens.llm.words import split_words
 
-CACHED_WORDS = 600_000
+CACHE_BYTES = 64 << 20
 
-# The letters of Latin-1, and then any closing punctuation.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
-_LETTERS = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
+# The letters of Latin-1, and the punctuation that may close a word without being part of it.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
+_CLOSERS = "!\"#$%&()*+,./:;?"
 
 # Made-up text with the spacing, case, accents and punctuation that could tie words together.
 _PROBE = (
@@ -53,7 +53,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known = _WordIds(self._tokenizer)
+        self._known = _WordCache(self._tokenizer)
         added = self._tokenizer.get_added_tokens_decoder().values()
         probe = pa.array([_PROBE, *(f"a{token.content} {token.content}." for token in added)])
         self.by_word = all(map(np.array_equal, self._by_word(probe), self._by_text(probe)))
@@ -69,11 +69,13 @@ class Encoder:
         return data.view(np.uint32), offsets // 4
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
         words = split_words(texts)
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary())
+        closed = pc.match_substring_regex(words.vocabulary, f"^[{_LETTERS}]+[{_CLOSERS}]+$")
+        stems = pc.if_else(closed, pc.ascii_rtrim(words.vocabulary, _CLOSERS), words.vocabulary)
+        ends = pc.utf8_ltrim(pc.if_else(closed, words.vocabulary, ""), _LETTERS)
+        distinct = pa.concat_arrays([stems, ends]).dictionary_encode()
+        ids = self._known.ids_of(distinct.dictionary).take(distinct.indices)
+        encoded = pc.binary_join_element_wise(ids[: len(stems)], ids[len(stems) :], b"")
         data, offsets = flat_bytes(encoded.take(words.codes))
         return data.view(np.uint32), offsets[words.offsets] // 4
 
@@ -84,16 +86,16 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-class _WordIds(dict):
-    """Maps a word to its packed ids, asking the tokenizer the first time.
+class _WordCache:
+    """The packed ids of the words seen so far, in two Arrow arrays.
 
-    Normalising and splitting are most of the cost of a call. A run of plain letters needs no
-    splitting and is normalised letter by letter, so it goes straight to the tokenizer's model.
+    Normalising and splitting are most of the cost of asking the tokenizer. A run of plain letters
+    needs no splitting and is normalised letter by letter, so it goes straight to the model.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._merge = tokenizer.model.tokenize
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
         self._spelling = {}
         if tokenizer.normalizer and tokenizer.pre_tokenizer:
             for letter in _LETTERS:
@@ -101,17 +103,31 @@ class _WordIds(dict):
                 parts = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
                 self._spelling[ord(letter)] = "".join(part for part, _ in parts)
 
-    def __missing__(self, word: str) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word)
-        if not plain:
-            ids = _encode(self._tokenizer, word)
-        elif plain[2]:
-            ids = self[plain[1]] + self[plain[2]]
-        else:
-            tokens = self._merge(word.translate(self._spelling))
-            ids = array("I", [token.id for token in tokens]).tobytes()
-        self[word] = ids
-        return ids
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words."""
+        while self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
+            # Common words are met early, so the older half is the one to keep.
+            older = slice(len(self._words) // 2)
+            self._words, self._ids = self._words[older], self._ids[older]
+        asked = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null()] = pc.indices_nonzero(asked.is_valid())
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode_each(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(places)
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        merge, spelling = self._tokenizer.model.tokenize, self._spelling
+        plain = np.asarray(pc.match_substring_regex(words, f"^[{_LETTERS}]+$")).tolist()
+        encoded = [
+            array("I", [token.id for token in merge(word.translate(spelling))]).tobytes()
+            if is_plain
+            else _encode(self._tokenizer, word)
+            for word, is_plain in zip(np.asarray(words).tolist(), plain)
+        ]
+        return pa.array(encoded, pa.binary())
 
 
 def _encode(tokenizer: Tokenizer, text: str) -> bytes:
