@@ -31,7 +31,10 @@ CITY = "431490"
 
 
 def sample_folder(scale: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(root) / scale)
 
 
 def code(number: int, municipality: str = CITY) -> str:

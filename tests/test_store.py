@@ -88,7 +88,10 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in name for name in files)
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+def test_without_a_checkpoint_folder_the_shared_warehouse_serves():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": "hdfs://cluster/warehouse"}
+    session = SimpleNamespace(conf=settings, sparkContext=context)
+    assert shared_folder(session) == "hdfs://cluster/warehouse/scratch"
+    settings["spark.checkpoint.dir"] = "hdfs://cluster/shared"
+    assert shared_folder(session) == "hdfs://cluster/shared"

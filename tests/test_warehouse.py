@@ -187,3 +187,40 @@ def test_hand_made_rows_are_appended_by_position_and_checked(spark, output):
         (star.DIM_PERIODS.name, "mes is missing", 1),
         (star.FACT_CAPACITY.name, "id is referred to but absent", 1),
     ]
+
+
+def test_a_backfill_reloads_what_changed_and_nothing_else(spark, source, output):
+    folder = source(
+        facilities=[facility(1)],
+        gazetteer=[neighbourhood(1)],
+        beds=[bed_row(1, 10, month="2024/02"), bed_row(1, 20)],
+    )
+    store, capacity = Store(spark, output), star.FACT_CAPACITY.name
+
+    def backfill() -> list[tuple]:
+        summary = warehouse.backfill_capacity_months(spark, folder, output)
+        return rows_of(summary, "mes", "capacity_rows", "leitos")
+
+    backfill()
+    files, march = set(Path(output).rglob("*")), store.latest().paths(capacity, ["2024/03"])
+    assert backfill() == [(2, 1, 10), (3, 1, 20)]
+    assert set(Path(output).rglob("*")) == files
+
+    source(beds=[bed_row(1, 5, month="2024/02")])
+    assert backfill() == [(2, 1, 15), (3, 1, 20)]
+    assert store.latest().paths(capacity, ["2024/03"]) == march
+    source(facilities=[facility(2)], beds=[bed_row(2, 7, month="2024/04")])
+    assert backfill() == [(2, 2, 15), (3, 2, 20), (4, 2, 7)]
+
+
+def test_a_build_counts_only_its_own_month(spark, source, output, tables):
+    folder = source(**tables)
+    warehouse.load_fact_capacity(spark, folder, output, "2024/02")
+    counts = dict(rows_of(warehouse.build_warehouse(spark, folder, output), "table_name", "row_count"))
+    assert (counts[star.DIM_PERIODS.name], counts[star.FACT_CAPACITY.name]) == (1, 4)
+    assert Store(spark, output).read(star.FACT_CAPACITY.name).count() == 8
+
+
+def test_a_city_does_not_take_in_one_whose_code_merely_starts_alike(spark, source):
+    folder = source(gazetteer=[neighbourhood(1), neighbourhood(2, municipio_cod_correios=CITY + "2")])
+    assert rows_of(regions.region_profile(spark, folder, CITY), "municipio") == [(CITY,)]

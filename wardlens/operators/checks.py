@@ -1,6 +1,7 @@
 """Integrity checks. Parquet enforces no constraint, so each one is a query for its violations."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,14 @@ class IntegrityError(Exception):
     """Tables break their declared constraints."""
 
 
+class TableSize(NamedTuple):
+    """The counts of a table that passed its checks, and so has no row without a parent."""
+
+    row_count: int = 0
+    distinct_ids: int = 0
+    orphan_rows: int = 0
+
+
 def check_primary_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key values that repeat or contain a null, with ``row_count`` and ``has_null``."""
     return (
@@ -82,8 +91,8 @@ def _table_name(tables: Mapping[Table, DataFrame]) -> Column:
     return F.get(F.lit([table.name for table in tables]), "position").alias("table_name")
 
 
-def star_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """Count the breaches of every constraint declared on the tables, by table and ``problem``.
+def _census(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """Count keys and rows by table and ``problem``, which is null for the sound ones.
 
     The parents of each table must be among them. Every row states the key it defines, the keys it
     uses and any row constraint it breaks. One scan and one aggregation then test everything, and a
@@ -102,45 +111,31 @@ def star_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     problem = """CASE
         WHEN is_breach THEN text
         WHEN definitions = 0 THEN 'id is referred to but absent'
-        ELSE 'id is repeated'
+        WHEN definitions > 1 THEN 'id is repeated'
     END"""
     return (
         union_all(statements)
         .where("text IS NOT NULL")
         .groupBy("position", "text", "is_breach")
         .agg(F.sum("defines").alias("definitions"), F.count("*").alias("mentions"))
-        .where("definitions != 1")
         .groupBy(_table_name(tables), F.expr(problem).alias("problem"))
-        .agg(F.expr("sum(if(is_breach, mentions, 1)) AS cases"))
+        .agg(F.expr("sum(if(is_breach, mentions, 1)) AS cases"), F.sum("definitions").alias("rows"))
     )
 
 
-def require_integrity(tables: Mapping[Table, DataFrame]) -> None:
-    """Raise :class:`IntegrityError`, naming each broken constraint, unless all of them hold."""
-    findings = sorted(star_violations(tables).collect())
+def star_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """Count the breaches of every constraint declared on the tables, by table and ``problem``."""
+    return _census(tables).where("problem IS NOT NULL").drop("rows")
+
+
+def require_integrity(tables: Mapping[Table, DataFrame]) -> dict[Table, TableSize]:
+    """The size of each table, from the one pass that checks all their constraints.
+
+    Raises :class:`IntegrityError`, naming each broken constraint, unless all of them hold.
+    """
+    counts = _census(tables).collect()
+    findings = sorted(f"{name}: {problem} ({n})" for name, problem, n, _ in counts if problem)
     if findings:
-        raise IntegrityError("; ".join(f"{name}: {what} ({n})" for name, what, n in findings))
-
-
-def measure_tables(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """Each table's ``row_count``, ``distinct_ids`` and ``orphan_rows``, which lack a parent."""
-    marked = []
-    for position, (table, rows) in enumerate(tables.items()):
-        for key, parent in table.parents.items():
-            ids = tables[parent].selectExpr(f"id AS {key}", f"true AS has_{key}")
-            rows = rows.join(ids, key, "left")
-        dangling = [f"({key} IS NOT NULL AND has_{key} IS NULL)" for key in table.parents]
-        orphan = " OR ".join(dangling) or "false"
-        marked.append(rows.selectExpr(f"{position} AS position", "id", f"{orphan} AS orphan"))
-    measures = (
-        union_all(marked)
-        .groupBy("position")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("id").alias("distinct_ids"),
-            F.count_if("orphan").alias("orphan_rows"),
-        )
-    )
-    listed = measures.sparkSession.range(len(tables), numPartitions=1).toDF("position")
-    completed = listed.join(measures, "position", "left").fillna(0)
-    return completed.select(_table_name(tables), "row_count", "distinct_ids", "orphan_rows")
+        raise IntegrityError("; ".join(findings))
+    sizes = {name: TableSize(rows, keys) for name, _, keys, rows in counts}
+    return {table: sizes.get(table.name, TableSize()) for table in tables}

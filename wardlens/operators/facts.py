@@ -15,10 +15,12 @@ from wardlens.functions.keys import surrogate_key
 from wardlens.operators.beds import join_period_left
 from wardlens.operators.dimensions import stamp_period
 from wardlens.operators.joins import join_case_insensitive, lookup, lookup_dimensions
-from wardlens.operators.relational import decode_flags, repeat_rows
+from wardlens.operators.relational import decode_flags, repeat_rows, spread
 from wardlens.sources import star
 from wardlens.sources.schemas import CARE_FLAGS
 
+VERSIONS_PER_LANE = 50
+
 Members = Mapping[star.Table, DataFrame]
 
 _TYPE_COLUMNS = {
@@ -33,16 +35,17 @@ def fact_capacity(
 ) -> DataFrame:
     """One row per month, locality, facility version, both types and raw SUS flag.
 
-    Registry rows that find no locality, version or type vanish. A facility without bed rows stays,
-    with null beds. Besides its keys, each row has the columns that :func:`describe_capacity` adds
-    to a stored fact, so a report can use it directly and no key is even computed.
+    Each registry row says in ``copies`` how many it stands for. Those that find no locality,
+    version or type vanish. A facility without bed rows stays, with null beds. Besides its keys,
+    each row has its month, code, locality and types, so a report can use it directly and no key is
+    even computed.
     """
     rows = registry.groupBy(
         "co_unidade",
         F.col("no_bairro").alias("bairro_nome"),
         *(F.lower(column).alias(column) for column in _TYPE_COLUMNS),
         "atende_sus",
-    ).agg(F.count("*").alias("copies"))
+    ).agg(F.sum("copies").alias("copies"))
 
     localities = dimensions[star.DIM_LOCALITIES].withColumnsRenamed(
         {"id": "id_localidade", "municipio_cod_correios": "municipio"}
@@ -54,10 +57,7 @@ def fact_capacity(
         matched = join_case_insensitive(rows, members, column, "nome")
         rows = matched.drop(column).withColumnRenamed("nome", column)
 
-    versions = dimensions[star.DIM_FACILITIES].selectExpr(
-        "id AS id_estabelecimento", "codigo_unidade AS co_unidade", "nome_fantasia"
-    )
-    rows = join_period_left(rows.join(versions, "co_unidade"), beds, months)
+    rows = _with_versions(join_period_left(rows, beds, months), dimensions[star.DIM_FACILITIES])
     keyed = stamp_period(rows, months).withColumns(
         {
             "id": surrogate_key(star.FACT_CAPACITY.name, *star.FACT_CAPACITY.parents, "atende_sus"),
@@ -69,6 +69,25 @@ def fact_capacity(
     return decode_flags(renamed, ["atende_sus"])
 
 
+def _with_versions(rows: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Pair each row with every version of its facility.
+
+    A code with many versions also has many rows, and the product is far larger than the bytes by
+    which Spark judges skew. So its versions are dealt out to lanes, and its rows visit each lane.
+    """
+    versions = facilities.selectExpr("id AS id_estabelecimento", "codigo_unidade AS co_unidade")
+    lanes = F.ceil(F.count("*") / VERSIONS_PER_LANE).alias("lanes")
+    crowded = versions.groupBy("co_unidade").agg(lanes).where("lanes > 1")
+    dealt, visiting = (
+        lookup(side, crowded, ["co_unidade"]).withColumn("lane", F.expr(lane)).drop("lanes")
+        for side, lane in (
+            (versions, "1 + pmod(xxhash64(id_estabelecimento), coalesce(lanes, 1))"),
+            (rows, "explode(sequence(1L, coalesce(lanes, 1)))"),
+        )
+    )
+    return spread(visiting, "co_unidade", "lane").join(dealt, ["co_unidade", "lane"]).drop("lane")
+
+
 def describe_capacity(fact: DataFrame, dimensions: Members) -> DataFrame:
     """Stored capacity rows with their month, locality, facility and the names of both types."""
     return lookup_dimensions(
@@ -91,7 +110,7 @@ def describe_capacity(fact: DataFrame, dimensions: Members) -> DataFrame:
 
 def parent_facts(capacity: DataFrame, registry: DataFrame) -> DataFrame:
     """Each capacity row's key, with its facility's code and number of ``registry_rows``."""
-    repeats = registry.groupBy("co_unidade").agg(F.count("*").alias("registry_rows"))
+    repeats = registry.groupBy("co_unidade").agg(F.sum("copies").alias("registry_rows"))
     parents = capacity.selectExpr("codigo_unidade AS co_unidade", f"id AS {_PARENT_KEY}")
     return lookup(parents, repeats, ["co_unidade"], "inner")
 

@@ -26,10 +26,17 @@ def filter_nonblank(rows: DataFrame, column: str) -> DataFrame:
 
 
 def filter_municipality(
-    rows: DataFrame, municipality: str | None, code: str = "co_unidade"
+    rows: DataFrame, municipality: str | None, column: str | None = None
 ) -> DataFrame:
-    """Keep the rows whose code starts with the municipality's; all rows if none is given."""
-    return rows if municipality is None else rows.where(F.col(code).startswith(municipality))
+    """Keep one municipality's rows, or all rows if none is given.
+
+    These are the rows whose ``column`` equals its code, or else whose facility code starts with it.
+    """
+    if municipality is None:
+        return rows
+    if column is None:
+        return rows.where(F.col("co_unidade").startswith(municipality))
+    return rows.where(F.col(column) == municipality)
 
 
 def decode_flags(rows: DataFrame, flags: Iterable[str], yes: str = YES) -> DataFrame:

@@ -1,128 +1,138 @@
-"""Compiles an ordered list of name-fixing rules into a lookup table.
+"""Compiles an ordered list of name-fixing rules into a lookup table, and follows their chains.
 
 A rule belongs to a municipality, matches one spelling and perhaps one street number, and either
 renames the neighbourhood or deletes the row. Rules are tried once each, in ascending ``seq``, so
 a later rule sees an earlier one's result, and cycles end.
 
-The *rulebook* says where all the rules together take a row. It has one entry for each
-``municipio`` and ``spelling`` with a null ``number``, which stands for any street number, and one
-for each number that takes another way. ``name`` is the outcome, null if the row is deleted.
-Compiling reads only the rules, so the registry is scanned once however long the chains are.
+The *rulebook* says where all the rules together take a row, in at most four entries per rule. A
+general entry gives a ``spelling`` its outcome for any street number, and a position ``first`` in a
+``family``. A special entry overrides that for one ``number`` and the positions from ``first`` up to
+``end``. The outcome is a ``name``, null if the row is deleted. Compiling reads only the rules, so
+the registry is scanned once however long the chains are.
 """
 
 import itertools
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from wardlens.operators.graphs import connected_components
 from wardlens.operators.joins import lookup
-from wardlens.operators.relational import greatest_row, spread
-from wardlens.operators.running import running_total
+from wardlens.operators.relational import spread
+from wardlens.operators.rule_forest import Rule, RuleForest
 from wardlens.sources.scratch import materialize
+from wardlens.sources.shipping import ship_library
 
 RULES_PER_BLOCK = 100_000
 
-_BLOCK = ["municipio", "block"]
-_ENTRIES_PER_BATCH = 10_000
-_ENTRY_SCHEMA = pa.schema(
-    {
-        "municipio": pa.string(),
-        "block": pa.int64(),
-        "spelling": pa.string(),
-        "number": pa.string(),
-        "name": pa.string(),
-        "fired": pa.list_(pa.int64()),
-    }
-)
-
-
-def compile_rules(
-    rules: DataFrame, trace: bool = False, rules_per_block: int = RULES_PER_BLOCK
-) -> DataFrame:
-    """The rulebook of a rule table; with ``trace``, ``fired`` lists each entry's rules in order.
+BLOCK = ["municipio", "block"]
+_ROWS_PER_BATCH = 10_000
+
+Question = Callable[[RuleForest, Iterator[tuple]], Iterator[tuple]]
+
 
-    Each municipality's rules are cut into blocks of consecutive ones, small enough for a task to
-    compile. Neighbouring blocks are then joined in pairs until one is left, so even a municipality
-    that holds most of the rules is shared among many tasks.
+def in_blocks(rules: DataFrame, rules_per_block: int = RULES_PER_BLOCK) -> DataFrame:
+    """The rules with a ``municipio`` and a ``block``, such that no row passes between blocks.
+
+    A municipality with more than ``rules_per_block`` rules is dealt out to several blocks, by the
+    groups of names that its rules connect.
     """
-    longest = rules.groupBy("co_municipio").count().agg(F.max("count")).first()[0] or 1
-    last_block = (longest - 1) // rules_per_block
-    block = "0L"
-    if last_block:
-        rules = running_total(rules, ["co_municipio"], ["seq"], F.lit(1))
-        block = f"before DIV {rules_per_block}"
-    blocks = rules.selectExpr("*", "co_municipio AS municipio", f"{block} AS block")
-
-    rulebook = materialize(_compile_blocks(blocks, trace))
-    for _ in range(last_block.bit_length()):
-        rulebook = materialize(_join_neighbours(rulebook))
-    return rulebook.drop("block") if trace else rulebook.drop("block", "fired")
-
-
-def _compile_blocks(blocks: DataFrame, trace: bool) -> DataFrame:
-    """The rulebook of each block on its own.
-
-    Taking the rules from last to first, where a rule's target ends up is already known, so one
-    sweep resolves chains of any length. The sweep is sequential, hence Python; its functions are
-    nested so that they are shipped by value and executors need not have the package installed.
+    own = rules.selectExpr(
+        "co_municipio AS municipio",
+        "seq",
+        "bairro_origem AS spelling",
+        "nu_endereco AS number",
+        "bairro_destino AS target",
+    )
+    parts = F.ceil(F.count("*") / rules_per_block).alias("parts")
+    large = own.groupBy("municipio").agg(parts).where("parts > 1")
+    if large.isEmpty():
+        return own.withColumn("block", F.lit(0).cast("long"))
+    named = lookup(own, large, ["municipio"]).withColumn("node", F.xxhash64("municipio", "spelling"))
+    links = named.where("parts > 1 AND target IS NOT NULL").withColumn(
+        "other", F.xxhash64("municipio", "target")
+    )
+    block = "coalesce(pmod(coalesce(component, node), parts), 0) AS block"
+    return lookup(named, connected_components(links), ["node"]).selectExpr(*own.columns, block)
+
+
+def compile_rules(blocks: DataFrame) -> DataFrame:
+    """The rulebook of rules that are :func:`in_blocks`."""
+    columns = "spelling string, number string, family int, first int, end int, name string"
+    return materialize(_ask(blocks, lambda forest, _: forest.entries(), columns))
+
+
+def own_fates(blocks: DataFrame) -> DataFrame:
+    """For a row with each rule's own spelling and number: what becomes of it, and by which rules."""
+    columns = "seq long, final_name string, rules_fired int, shadowed boolean"
+    return _ask(blocks, lambda forest, _: forest.own_fates(), columns)
+
+
+def list_chains(blocks: DataFrame, ways: DataFrame) -> DataFrame:
+    """Add the rules ``fired`` to rows of a block, a ``way``, a ``clean_name`` and a ``count``."""
+
+    def chains(forest: RuleForest, asked: Iterator[tuple]) -> Iterator[tuple]:
+        return ((way["spelling"], list(forest.chain(**way)), *rest) for way, *rest in asked)
+
+    asked = ways.select(*BLOCK, "way", "clean_name", "count")
+    columns = "spelling string, fired array<long>, clean_name string, count long"
+    return _ask(blocks, chains, columns, asked)
+
+
+def count_hits(blocks: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``rows_hit`` and ``facilities_hit`` of each rule.
+
+    ``groups`` lists ``ways`` with the ``rows`` that take each and the ``facilities`` that take just
+    these. Counts are carried along the forest; only for several ways at once are chains listed.
     """
 
-    def sweep(last_to_first: Iterator[tuple]) -> Iterator[tuple]:
-        outcomes = {}
-        for *_, seq, spelling, needed, target in last_to_first:
-            onward = outcomes.get(target) or {None: (target, [])}
-            if needed is None:
-                own = outcomes[spelling] = {}
+    def hits(forest: RuleForest, asked: Iterator[tuple]) -> Iterator[tuple]:
+        rows, singles, shared = [], [], Counter()
+        for ways, row_count, facilities in asked:
+            starts = [(way["spelling"], way["number"]) for way in ways]
+            if len(starts) == 1:
+                rows.append((*starts[0], row_count))
+                singles.append((*starts[0], facilities))
             else:
-                own = outcomes.setdefault(spelling, {None: (spelling, [])})
-                onward = {needed: onward.get(needed, onward[None])}
-            for number, (name, fired) in onward.items():
-                own[number] = (name, [seq, *fired] if trace else fired)
-        for spelling, by_number in outcomes.items():
-            for number, outcome in by_number.items():
-                yield spelling, number, *outcome
-
-    def compile_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rules = (rule for batch in batches for rule in zip(*batch.to_pydict().values()))
-        entries = (
-            block + entry
-            for block, own_rules in itertools.groupby(rules, lambda rule: rule[:2])
-            for entry in sweep(own_rules)
-        )
-        while chunk := list(itertools.islice(entries, _ENTRIES_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), schema=_ENTRY_SCHEMA)
-
-    return (
-        spread(blocks, *_BLOCK)
-        .select(*_BLOCK, "seq", "bairro_origem", "nu_endereco", "bairro_destino")
-        .sortWithinPartitions(*_BLOCK, F.desc("seq"))
-        .mapInArrow(compile_partition, from_arrow_schema(_ENTRY_SCHEMA))
-    )
+                for seq in {seq for start in starts for seq in forest.chain(*start)}:
+                    shared[seq] += facilities
+        alone = forest.carry(singles)
+        return ((seq, hit, alone[seq] + shared[seq]) for seq, hit in forest.carry(rows).items())
 
+    asked = groups.select(*BLOCK, "ways", "rows", "facilities")
+    return _ask(blocks, hits, "seq long, rows_hit long, facilities_hit long", asked)
 
-def _join_neighbours(rulebook: DataFrame) -> DataFrame:
-    """Halve the blocks, by passing the outcomes of each even one through the odd one after it."""
-    earlier, later = (
-        rulebook.where(f"block % 2 = {half}").withColumn("block", F.expr("block DIV 2"))
-        for half in (0, 1)
-    )
-    onward = later.selectExpr(*_BLOCK, "struct(number, name, fired) AS rest", "spelling AS name")
-    ways = (
-        lookup(earlier, onward, [*_BLOCK, "name"])
-        .where("coalesce(number = rest.number, true)")
-        .selectExpr(
-            *_BLOCK,
-            "spelling",
-            # An entry made for the street number beats the one for any, in the earlier block first.
-            "array(isnotnull(number), isnotnull(rest.number)) AS precedence",
-            "coalesce(number, rest.number) AS number",
-            "if(rest IS NULL, name, rest.name) AS name",
-            "if(rest IS NULL, fired, fired || rest.fired) AS fired",
-        )
-    )
-    continued = greatest_row(ways, [*_BLOCK, "spelling", "number"], ["precedence", "name", "fired"])
-    untouched = later.join(earlier.where("number IS NULL"), [*_BLOCK, "spelling"], "left_anti")
-    return continued.drop("precedence").unionByName(untouched)
+
+def _ask(
+    blocks: DataFrame, question: Question, columns: str, asked: DataFrame | None = None
+) -> DataFrame:
+    """Put a question to the forest of each block, with the block's rows of ``asked``.
+
+    Rules take effect one after another, hence Python.
+    """
+    ship_library(blocks.sparkSession)
+    schema = StructType.fromDDL(f"municipio string, block long, {columns}")
+    rule_fields = slice(len(BLOCK), len(BLOCK) + len(Rule._fields))
+
+    def answers(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for block, own in itertools.groupby(rows, lambda row: row[: len(BLOCK)]):
+            parts = (part for _, part in itertools.groupby(own, lambda row: row[len(BLOCK)] is None))
+            forest = RuleForest(Rule(*row[rule_fields]) for row in next(parts))
+            for answer in question(forest, (row[rule_fields.stop :] for row in next(parts, ()))):
+                yield block + answer
+
+    def answer_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = answers(row for batch in batches for row in zip(*batch.to_pydict().values()))
+        while chunk := list(itertools.islice(found, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*chunk)), schema=to_arrow_schema(schema))
+
+    rows = blocks.select(*BLOCK, *Rule._fields)
+    if asked is not None:
+        rows = rows.unionByName(asked, allowMissingColumns=True)
+    ordered = spread(rows, *BLOCK).sortWithinPartitions(*BLOCK, F.asc_nulls_last("seq"))
+    return ordered.mapInArrow(answer_partition, schema)

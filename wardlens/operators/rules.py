@@ -2,62 +2,54 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.codes import municipality_of
-from wardlens.operators.rulebook import compile_rules
+from wardlens.operators.rulebook import BLOCK, compile_rules, in_blocks
 
 
-def consult_rulebook(rows: DataFrame, rulebook: DataFrame) -> DataFrame:
-    """Add what the rules make of each row's ``municipio``, ``no_bairro`` and ``nu_endereco``.
+def _with_entries(registry: DataFrame, rulebook: DataFrame) -> DataFrame:
+    """Add each row's ``general`` and ``special`` entry, and the ``clean_name`` that they give.
 
-    ``clean_name`` is the resulting name and ``deleted`` tells whether a rule removes the row. A
-    traced rulebook also gives ``fired``. These are two stateless joins, so ``rows`` may be a
-    stream.
+    These are two stateless joins, so the registry may be a stream.
     """
-    traced = ["fired"] if "fired" in rulebook.columns else []
-    outcome = f"struct({', '.join(['name', *traced])})"
-    spelling = ["municipio", "spelling AS no_bairro"]
-    general = rulebook.where("number IS NULL").selectExpr(*spelling, f"{outcome} AS general")
-    special = rulebook.where("number IS NOT NULL").selectExpr(
-        *spelling, "number AS nu_endereco", f"{outcome} AS special"
+    general = rulebook.where("number IS NULL").selectExpr(
+        *BLOCK, "family", "spelling AS no_bairro", "struct(name, first AS position) AS general"
+    )
+    special = rulebook.where("number IS NOT NULL").select(F.struct("*").alias("special"))
+    overrides = F.expr(
+        """municipio = special.municipio AND block = special.block AND family = special.family
+        AND nu_endereco = special.number
+        AND general.position >= special.first AND general.position < special.end"""
+    )
+    clean_name = F.expr(
+        "if(general IS NULL, no_bairro, if(special IS NULL, general.name, special.name))"
     )
     return (
-        rows.join(general, ["municipio", "no_bairro"], "left")
-        .join(special, ["municipio", "no_bairro", "nu_endereco"], "left")
-        .withColumn("entry", F.coalesce("special", "general"))
-        .selectExpr(
-            *rows.columns,
-            "if(entry IS NULL, no_bairro, entry.name) AS clean_name",
-            "entry IS NOT NULL AND entry.name IS NULL AS deleted",
-            *(f"entry.{column}" for column in traced),
-        )
+        registry.withColumn("municipio", municipality_of())
+        .join(general, ["municipio", "no_bairro"], "left")
+        .join(special, overrides, "left")
+        .withColumn("clean_name", clean_name)
     )
 
 
 def judge_registry(registry: DataFrame, rulebook: DataFrame) -> DataFrame:
-    """Every registry row with its ``municipio`` and the columns of :func:`consult_rulebook`."""
-    return consult_rulebook(registry.withColumn("municipio", municipality_of()), rulebook)
-
-
-def entry_key() -> Column:
-    """What identifies a rulebook entry. Inside a struct, a null number joins like any other."""
-    return F.struct("municipio", "spelling", "number").alias("entry")
+    """Every registry row with its ``municipio``, its ``clean_name`` and whether it is ``deleted``."""
+    deleted = "general IS NOT NULL AND clean_name IS NULL AS deleted"
+    return _with_entries(registry, rulebook).selectExpr(
+        *registry.columns, "municipio", "clean_name", deleted
+    )
 
 
-def entries_taken(registry: DataFrame, rulebook: DataFrame) -> DataFrame:
-    """Each registry row's code and the key of the ``entry`` that it takes, if the rulebook has it.
+def ways_taken(registry: DataFrame, rulebook: DataFrame) -> DataFrame:
+    """For each row whose spelling the rules know: its code, block, ``way`` and ``clean_name``.
 
-    Counting rows by entry before looking at the rules that fire keeps a much-used spelling from
-    being multiplied by the length of its chain.
+    A way is the spelling, and the street number if a rule for that number fires.
     """
-    special = rulebook.selectExpr("municipio", "spelling", "number AS nu_endereco", "number")
-    return (
-        registry.withColumns({"municipio": municipality_of(), "spelling": F.col("no_bairro")})
-        .join(special, ["municipio", "spelling", "nu_endereco"], "left")
-        .select("co_unidade", entry_key())
-    )
+    way = "struct(no_bairro AS spelling, special.number) AS way"
+    known = _with_entries(registry, rulebook).where("general IS NOT NULL")
+    return known.selectExpr("co_unidade", *BLOCK, way, "clean_name")
 
 
 def apply_rulebook(registry: DataFrame, rulebook: DataFrame) -> DataFrame:
@@ -72,7 +64,7 @@ def apply_rulebook(registry: DataFrame, rulebook: DataFrame) -> DataFrame:
 
 def apply_ordered_rules(registry: DataFrame, rules: DataFrame) -> DataFrame:
     """The registry as it would be after running the rules on it one by one."""
-    return apply_rulebook(registry, compile_rules(rules))
+    return apply_rulebook(registry, compile_rules(in_blocks(rules)))
 
 
 def apply_aliases(registry: DataFrame, rules: DataFrame) -> DataFrame:

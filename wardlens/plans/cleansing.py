@@ -11,14 +11,8 @@ from wardlens.operators.facilities import mark_official
 from wardlens.operators.graphs import connected_components
 from wardlens.operators.joins import lookup, with_totals
 from wardlens.operators.relational import filter_municipality, sort_report, union_all
-from wardlens.operators.rulebook import compile_rules
-from wardlens.operators.rules import (
-    apply_aliases,
-    apply_qualified_aliases,
-    consult_rulebook,
-    entries_taken,
-    entry_key,
-)
+from wardlens.operators.rulebook import BLOCK, count_hits, list_chains, own_fates
+from wardlens.operators.rules import apply_aliases, apply_qualified_aliases, ways_taken
 from wardlens.operators.similarity import names_within_edits
 from wardlens.plans.study import Study
 from wardlens.sources.scratch import materialize, materialize_all
@@ -81,21 +75,23 @@ def rule_hit_counts(spark: SparkSession, source: str) -> DataFrame:
     Facilities whose rows all take the same way simply add up; only the others are told apart.
     """
     study = Study(spark, source)
-    rulebook = compile_rules(study.rules, trace=True)
-    ways = entries_taken(study.registry, rulebook).groupBy("co_unidade", "entry").count()
-    hits = (
-        with_totals(ways, ["co_unidade"], F.expr("max(count) = sum(count) AS is_single"))
-        .groupBy("entry", F.expr("if(is_single, NULL, co_unidade) AS shared"))
-        .agg(F.sum("count").alias("rows_hit"), F.count_if("is_single").alias("singles"))
-        .join(rulebook.select(entry_key(), "fired"), "entry")
-        .withColumn("seq", F.explode("fired"))
-        .groupBy("seq")
-        .agg(*sums("rows_hit"), F.expr("sum(singles) + count(DISTINCT shared) AS facilities_hit"))
-    )
-    rules = study.rules.selectExpr(
-        "seq", "co_municipio AS municipio", "bairro_destino IS NULL AS deletes"
+    taken = ways_taken(study.registry, study.rulebook).groupBy("co_unidade", *BLOCK, "way").count()
+    groups = (
+        taken.groupBy("co_unidade", *BLOCK)
+        .agg(F.expr("sort_array(collect_list(struct(way, count))) AS own"))
+        .selectExpr(
+            *BLOCK,
+            """inline(
+                transform(own, one -> struct(array(one.way) AS ways, one.count AS rows, 0 AS whole))
+                || array(struct(own.way AS ways, 0L AS rows, 1 AS whole))
+            )""",
+        )
+        .groupBy(*BLOCK, "ways")
+        .agg(*sums("rows"), F.sum("whole").alias("facilities"))
     )
-    return rules.join(hits, "seq", "left").fillna(0, ["rows_hit", "facilities_hit"])
+    deletes = study.rules.selectExpr("seq", "bairro_destino IS NULL AS deletes")
+    hits = count_hits(study.rule_blocks, groups).join(deletes, "seq")
+    return hits.select("seq", "municipio", "deletes", "rows_hit", "facilities_hit")
 
 
 def resolve_rule_chains(spark: SparkSession, source: str) -> DataFrame:
@@ -105,17 +101,14 @@ def resolve_rule_chains(spark: SparkSession, source: str) -> DataFrame:
     where the final name is not in the gazetteer, so that such facilities drop out of the reports.
     """
     study = Study(spark, source)
-    probes = study.rules.selectExpr(
-        "seq", "co_municipio AS municipio", "bairro_origem AS no_bairro", "nu_endereco"
-    )
-    outcomes = consult_rulebook(probes, compile_rules(study.rules, trace=True))
-    return mark_official(outcomes, study.neighbourhoods, "clean_name").selectExpr(
+    fates = own_fates(study.rule_blocks)
+    return mark_official(fates, study.neighbourhoods, "final_name").selectExpr(
         "seq",
         "municipio",
-        "size(fired) AS rules_fired",
-        "NOT array_contains(fired, seq) AS shadowed",
-        "clean_name AS final_name",
-        "if(deleted, 'deleted', if(is_official, 'known', 'unknown')) AS status",
+        "rules_fired",
+        "shadowed",
+        "final_name",
+        "if(final_name IS NULL, 'deleted', if(is_official, 'known', 'unknown')) AS status",
     )
 
 
@@ -125,14 +118,13 @@ def trace_cleaning_changes(spark: SparkSession, source: str) -> DataFrame:
     ``rules`` lists the rules that fire on the way, in order. ``clean_name`` is null for a deletion.
     """
     study = Study(spark, source)
-    rulebook = compile_rules(study.rules, trace=True)
-    taken = entries_taken(study.registry, rulebook).groupBy("entry").count()
-    changes = rulebook.where("size(fired) > 0").select("*", entry_key())
-    return taken.join(changes, "entry").selectExpr(
+    taken = ways_taken(study.registry, study.rulebook).groupBy(*BLOCK, "way", "clean_name").count()
+    changes = list_chains(study.rule_blocks, taken).where("size(fired) > 0")
+    return changes.selectExpr(
         "municipio",
         "spelling AS no_bairro",
         "array_join(fired, ' > ') AS rules",
-        "name AS clean_name",
+        "clean_name",
         "count AS row_count",
     )
 

@@ -1,20 +1,38 @@
-"""The one way in which warehouse tables are written, checked and published."""
+"""The one way in which warehouse tables are written, checked and published.
 
-from collections.abc import Collection, Mapping, Sequence
+Each dimension and each month of capacity is published with a fingerprint of what it was built from.
+A later load builds on the stored table while that fingerprint holds, and rebuilds it otherwise.
+"""
+
+from collections.abc import Collection, Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardlens.operators import facts
-from wardlens.operators.checks import require_integrity
-from wardlens.operators.dimensions import Dimension
+from wardlens.operators import dimensions, facts
+from wardlens.operators.checks import TableSize, require_integrity
 from wardlens.operators.joins import lookup_dimensions
-from wardlens.plans.study import Study
+from wardlens.plans.study import DIMENSION_SOURCES, Study
 from wardlens.sources import star
+from wardlens.sources.schemas import FACILITIES
 from wardlens.sources.scratch import run_together
-from wardlens.sources.store import SLICE, Release, Snapshot, Store
+from wardlens.sources.store import SLICE, WHOLE_TABLE, Release, Snapshot, Store
+
+# The slice of a dimension with the members that only stored facts still need.
+RETIRED = "retired"
+# The note that says which accreditation labels this warehouse recodes as unknown.
+UNKNOWN_OP = "unknown_op"
+
+Tables = dict[star.Table, DataFrame]
+
+
+class Loaded(NamedTuple):
+    """The rows of each table that a load wrote or built on, and their sizes as checked."""
 
-Loaded = dict[star.Table, DataFrame]
+    tables: Tables
+    sizes: dict[star.Table, TableSize]
 
 
 def rejected_table(dimension: star.Table) -> str:
@@ -22,13 +40,13 @@ def rejected_table(dimension: star.Table) -> str:
     return f"rejected_{dimension.name}"
 
 
-def with_parents(tables: Collection[star.Table]) -> list[star.Table]:
-    """The tables and all that they refer to, in loading order."""
+def dimensions_of(tables: Collection[star.Table]) -> list[star.Table]:
+    """The dimensions that are among the tables or that they refer to."""
     needed = set(tables)
     for table in reversed(star.TABLES):
         if table in needed:
             needed.update(table.parents.values())
-    return [table for table in star.TABLES if table in needed]
+    return [table for table in star.DIMENSIONS if table in needed]
 
 
 def stored_details(snapshot: Snapshot, months: Collection[str]) -> list[star.Table]:
@@ -36,88 +54,136 @@ def stored_details(snapshot: Snapshot, months: Collection[str]) -> list[star.Tab
     return [fact for fact in star.DETAIL_FACTS if set(months) & set(snapshot.slices(fact.name))]
 
 
-def write_dimensions(release: Release, dimensions: Mapping[star.Table, Dimension]) -> Loaded:
-    """Write the members of each dimension, and its rejected source rows aside."""
-    members = [partial(release.replace, table.name, d.members) for table, d in dimensions.items()]
-    rejects = [
-        partial(release.replace, rejected_table(table), d.rejected)
-        for table, d in dimensions.items()
-        if d.rejected is not None
-    ]
-    return dict(zip(dimensions, run_together(release.spark, members + rejects)))
+def is_current(snapshot: Snapshot, table: star.Table, part: str, fingerprint: str) -> bool:
+    """Whether a slice of the table is stored and was built from inputs with this fingerprint."""
+    built_from = snapshot.notes.get(_origin(table, part))
+    return part in snapshot.slices(table.name) and built_from == fingerprint
 
 
-def write_facts(
-    release: Release,
-    study: Study,
-    members: Loaded,
-    months: Sequence[str],
-    details: Collection[star.Table] = (),
-    dedupe: bool = False,
-) -> Loaded:
-    """Replace the months in the capacity fact, and in the detail facts asked for or stored.
+def _origin(table: star.Table, part: str) -> str:
+    return f"origin {table.name} {part}"
 
-    Stored details of these months are reloaded too, in the way they were loaded before, or they
-    might refer to capacity rows that are gone.
-    """
-    registry = study.in_scope(study.cleaned)
-    rows = facts.fact_capacity(registry, study.in_scope(study.beds), members, months)
-    stored = star.FACT_CAPACITY.conform(rows, f"competencia AS {SLICE}")
-    release.replace(star.FACT_CAPACITY.name, stored, months)
 
-    def write_detail(table: star.Table, month: str) -> None:
+def add_periods(release: Release, months: Collection[str]) -> DataFrame:
+    """Append the months that the time dimension lacks, and return the members of all of them."""
+    table = star.DIM_PERIODS
+    members = dimensions.dim_periods(dimensions.seed_periods(release.spark, months)).members
+    missing = members.join(release.read(table.name), "id", "left_anti")
+    if not release.paths(table.name) or not missing.isEmpty():
+        star.append_table(release, table, missing)
+    return release.read(table.name).where(F.format_string("%04d/%02d", "ano", "mes").isin(*months))
+
+
+def refresh_dimensions(
+    release: Release, study: Study, tables: Collection[star.Table], months: Collection[str]
+) -> Tables:
+    """Bring dimensions up to date with the sources, and return their current members.
+
+    One that is rebuilt also has its rejected source rows written aside.
+    """
+    origins = {table: study.fingerprint(*DIMENSION_SOURCES[table]) for table in tables}
+    from_registry = [table for table in tables if FACILITIES in DIMENSION_SOURCES[table]]
+    unknown_op = release.notes.get(UNKNOWN_OP, "<")
+
+    def refresh(table: star.Table) -> DataFrame:
+        if table is star.DIM_PERIODS:
+            return add_periods(release, months)
+        origin = origins[table] + (unknown_op if table is star.DIM_ACCREDITATIONS else "")
+        if not is_current(release, table, WHOLE_TABLE, origin):
+            if table in from_registry and len(from_registry) > 1:
+                study.keep_cleaned()
+            parts = zip((table.name, rejected_table(table)), study.dimension(table, unknown_op))
+            writes = [partial(release.replace, *part) for part in parts if part[1] is not None]
+            run_together(release.spark, writes)
+            release.notes[_origin(table, WHOLE_TABLE)] = origin
+        return release.read(table.name, [WHOLE_TABLE])
+
+    return dict(zip(tables, run_together(release.spark, [partial(refresh, t) for t in tables])))
+
+
+def write_capacity(
+    release: Release, study: Study, members: Tables, origins: Mapping[str, str]
+) -> Tables:
+    """Replace the months that ``origins`` has a fingerprint for, and return their new rows."""
+    fact, months = star.FACT_CAPACITY, list(origins)
+    rows = facts.fact_capacity(study.counted_rows(), study.in_scope(study.beds), members, months)
+    written = release.replace(fact.name, fact.conform(rows, f"competencia AS {SLICE}"), months)
+    release.notes.update({_origin(fact, month): origins[month] for month in months})
+    return {fact: written}
+
+
+def write_details(
+    release: Release, study: Study, members: Tables, due: Collection[tuple[star.Table, str]]
+) -> Tables:
+    """Replace some months of the detail facts, each in the way that its note asks for."""
+
+    def write(table: star.Table, month: str) -> None:
         capacity = release.read(star.FACT_CAPACITY.name, [month])
         coded = lookup_dimensions(capacity, {"id_estabelecimento": members[star.DIM_FACILITIES]})
         parents = facts.parent_facts(coded, registry)
-        option = f"dedupe {table.name} {month}"
-        if table in details:
-            release.notes[option] = dedupe
         if table is star.FACT_SERVICES:
             build, source, catalogue = facts.fact_services, study.services, star.DIM_SERVICES
         else:
             build, source = facts.fact_accreditations, study.accreditations
             catalogue = star.DIM_ACCREDITATIONS
-        detail = build(study.in_scope(source), parents, members[catalogue], release.notes[option])
+        dedupe = release.notes[_dedupe_note(table, month)]
+        detail = build(study.in_scope(source), parents, members[catalogue], dedupe)
         release.replace(table.name, detail, [month])
 
-    due = [(t, month) for month in months for t in {*details, *stored_details(release, [month])}]
-    run_together(release.spark, [partial(write_detail, *write) for write in due])
-    written = {star.FACT_CAPACITY, *(table for table, _ in due)}
-    return {table: release.read(table.name, months) for table in star.FACTS if table in written}
+    registry = study.counted_rows()
+    run_together(release.spark, [partial(write, *part) for part in due])
+    months = {month for _, month in due}
+    return {table: release.read(table.name, months) for table, _ in due}
+
+
+def _dedupe_note(table: star.Table, month: str) -> str:
+    return f"dedupe {table.name} {month}"
 
 
-def keep_members_in_use(release: Release, members: Loaded) -> None:
-    """Carry over members that the sources no longer yield but that stored facts still name."""
+def keep_members_in_use(release: Release, members: Tables) -> None:
+    """Carry over members that a rebuilt dimension has lost but that stored facts still name."""
     previous = release.previous
-    for fact in star.FACTS:
-        if set(release.paths(fact.name)).isdisjoint(previous.paths(fact.name)):
-            continue
+
+    def kept_any(table: star.Table) -> bool:
+        return not set(release.paths(table.name)).isdisjoint(previous.paths(table.name))
+
+    for fact in filter(kept_any, star.FACTS):
         for key, table in fact.parents.items():
-            if table in members:
+            if table in members and not kept_any(table):
                 retired = previous.read(table.name).join(members[table], "id", "left_anti")
                 in_use = release.read(fact.name).selectExpr(f"{key} AS id").distinct()
-                release.append(table.name, retired.join(in_use, "id", "left_semi"))
+                release.append(table.name, retired.join(in_use, "id", "left_semi"), [RETIRED])
 
 
 def stage(
     release: Release, study: Study, tables: Collection[star.Table], dedupe: bool = False
 ) -> Loaded:
-    """Write and check the study month's capacity fact, the given tables and all they refer to.
+    """Write the study month of the given facts, after whatever they refer to that is out of date.
 
-    Returns the rows just loaded into each table. Raises ``IntegrityError`` if they break a
-    declared constraint, which makes the release discard them.
+    If capacity rows are replaced, the month's stored details are reloaded too, in the way they
+    were loaded before. Raises ``IntegrityError`` if a declared constraint is broken, which makes
+    the release discard what it wrote.
     """
     star.create_warehouse(release)
+    capacity, month = star.FACT_CAPACITY, study.month
     details = [table for table in tables if table in star.DETAIL_FACTS]
-    tables = with_parents([star.FACT_CAPACITY, *tables, *stored_details(release, [study.month])])
-    study.keep_cleaned()
-    members = write_dimensions(
-        release, {table: study.dimension(table) for table in tables if table in star.DIMENSIONS}
-    )
-    loaded = members | write_facts(release, study, members, [study.month], details, dedupe)
-    require_integrity(loaded)
+    release.notes.update({_dedupe_note(table, month): dedupe for table in details})
+    dependants = stored_details(release, [month])
+
+    needed = dimensions_of([capacity, *tables, *dependants])
+    steps = [
+        partial(refresh_dimensions, release, study, needed, [month]),
+        partial(study.capacity_fingerprints, [month]),
+    ]
+    members, origins = run_together(release.spark, steps)
+    if capacity in tables or not is_current(release, capacity, month, origins[month]):
+        write_capacity(release, study, members, origins)
+        details = [table for table in star.DETAIL_FACTS if table in {*details, *dependants}]
+    loaded = members | {capacity: release.read(capacity.name, [month])}
+    loaded |= write_details(release, study, members, [(table, month) for table in details])
+    sizes = require_integrity(loaded)
     keep_members_in_use(release, members)
-    return loaded
+    return Loaded(loaded, sizes)
 
 
 def load(
@@ -128,11 +194,18 @@ def load(
         return stage(release, study, tables, dedupe)
 
 
-def load_dimensions(store: Store, dimensions: Mapping[star.Table, Dimension]) -> Loaded:
-    """Write, check and publish dimensions on their own, leaving the facts as they are."""
+def load_dimensions(
+    store: Store,
+    study: Study,
+    tables: Collection[star.Table],
+    months: Collection[str] = (),
+    **notes: str,
+) -> Tables:
+    """Refresh, check and publish dimensions on their own, leaving the facts as they are."""
     with store.release() as release:
         star.create_warehouse(release)
-        members = write_dimensions(release, dimensions)
+        release.notes.update(notes)
+        members = refresh_dimensions(release, study, tables, months)
         require_integrity(members)
         keep_members_in_use(release, members)
         return members

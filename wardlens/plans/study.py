@@ -1,23 +1,41 @@
 """The source tables of one folder and the derived tables that many jobs start from."""
 
+import hashlib
+import threading
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.defaults import STUDY_MONTH
-from wardlens.functions.months import parse_month
+from wardlens.functions.months import is_month, parse_month
 from wardlens.functions.sphere import valid_coordinates
 from wardlens.operators import dimensions, facilities
 from wardlens.operators.dimensions import Dimension
 from wardlens.operators.facts import fact_capacity
 from wardlens.operators.joins import lookup
 from wardlens.operators.relational import filter_municipality
-from wardlens.operators.rulebook import compile_rules
+from wardlens.operators.rulebook import compile_rules, in_blocks
 from wardlens.operators.rules import apply_rulebook
 from wardlens.sources import schemas, star
+from wardlens.sources.folders import Folder
 from wardlens.sources.registry import scan_registry
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import materialize, materialize_all
+
+_CLEANING_SOURCES = (schemas.FACILITIES, schemas.RULES)
+_TYPE_COLUMNS = ("tipo_estabelecimento", "tipo_prestador")
+
+# The source tables that each dimension is built from.
+DIMENSION_SOURCES = {
+    star.DIM_PERIODS: (),
+    star.DIM_LOCALITIES: (schemas.GAZETTEER,),
+    star.DIM_FACILITIES: _CLEANING_SOURCES,
+    star.DIM_FACILITY_TYPES: _CLEANING_SOURCES,
+    star.DIM_PROVIDER_TYPES: _CLEANING_SOURCES,
+    star.DIM_SERVICES: (schemas.SERVICES,),
+    star.DIM_ACCREDITATIONS: (schemas.ACCREDITATIONS,),
+}
 
 
 class Study:
@@ -39,13 +57,41 @@ class Study:
         self.source = source
         self.month = month
         self.municipality = municipality
+        self._inventories: dict[str, list] = {}
+        self._kept: tuple[DataFrame, DataFrame] | None = None
+        self._keeping = threading.Lock()
+
+    def fingerprint(self, *tables: str) -> str:
+        """A text that changes with the scope, and when a file of these source tables does.
+
+        A table is listed the first time it is asked for. Ask before reading it, so that a file
+        which arrives in between counts as a change the next time.
+        """
+        folder = Folder(self.spark.sparkContext, self.source)
+        for table in set(tables) - set(self._inventories):
+            self._inventories.setdefault(table, folder.inventory(f"{table}.parquet"))
+        listed = (self.municipality, [self._inventories[table] for table in tables])
+        return hashlib.sha256(repr(listed).encode()).hexdigest()
+
+    def capacity_fingerprints(self, months: Collection[str] | None = None) -> dict[str, str]:
+        """For each month, a text that changes with anything that its capacity rows rest on.
+
+        By default the months are the study month and all well-formed ones with bed reports. Bed
+        rows enter by content, so a late file changes only the months that it speaks of.
+        """
+        common = self.fingerprint(*_CLEANING_SOURCES, schemas.GAZETTEER)
+        wanted = is_month("competencia") if months is None else F.col("competencia").isin(*months)
+        content = F.xxhash64("co_unidade", "qt_exist", F.isnull("qt_exist"), "qt_sus")
+        sums = self.beds.where(wanted).groupBy("competencia").agg(F.sum(content.cast("decimal(20)")))
+        checksums = dict.fromkeys(months or [self.month], 0) | dict(sums.collect())
+        return {month: f"{common}:{checksum}" for month, checksum in sorted(checksums.items())}
 
     def _scan(self, table: str) -> DataFrame:
         return scan_registry(self.spark, self.source, table)
 
-    def in_scope(self, rows: DataFrame, code: str = "co_unidade") -> DataFrame:
+    def in_scope(self, rows: DataFrame, column: str | None = None) -> DataFrame:
         """The rows that belong to the studied municipality, or all if there is none."""
-        return filter_municipality(rows, self.municipality, code)
+        return filter_municipality(rows, self.municipality, column)
 
     @cached_property
     def registry(self) -> DataFrame:
@@ -95,10 +141,15 @@ class Study:
         totals = self.neighbourhoods.groupBy("municipio", "regiao_nome").sum("bairro_populacao")
         return totals.toDF("municipio", "regiao_nome", "populacao")
 
+    @cached_property
+    def rule_blocks(self) -> DataFrame:
+        """The rules, in blocks that do not affect each other."""
+        return in_blocks(self.rules)
+
     @cached_property
     def rulebook(self) -> DataFrame:
         """The compiled rules."""
-        return compile_rules(self.rules)
+        return compile_rules(self.rule_blocks)
 
     @cached_property
     def cleaned(self) -> DataFrame:
@@ -111,37 +162,78 @@ class Study:
         return facilities.leftover_spellings(self.cleaned, self.neighbourhoods)
 
     def keep_cleaned(self) -> None:
-        """Clean the registry once now, for a job that goes on to read it many times.
+        """Clean the registry once now, for a job that goes on to build several tables from it.
 
-        One municipality's rows are cheaper to clean again than the whole registry is to store.
+        Of the rows outside the studied municipality, only their types are needed and stored.
         """
-        if self.municipality is None:
-            self.cleaned = materialize(self.cleaned)
+        with self._keeping:
+            if self._kept is None and self.municipality is None:
+                self._kept = (materialize(self.cleaned),) * 2
+            elif self._kept is None:
+                types = self.cleaned.select(*_TYPE_COLUMNS).distinct()
+                self._kept = tuple(materialize_all(self.in_scope(self.cleaned), types))
+
+    def _scoped_rows(self) -> DataFrame:
+        return self._kept[0] if self._kept else self.in_scope(self.cleaned)
+
+    def _typed_rows(self) -> DataFrame:
+        return self._kept[1] if self._kept else self.cleaned
+
+    def counted_rows(self) -> DataFrame:
+        """The cleaned rows in scope as the facts take them, each with its number of ``copies``."""
+        return self._scoped_rows().withColumn("copies", F.lit(1))
 
-    def dimension(self, table: star.Table) -> Dimension:
-        """A dimension as the sources define it; the time dimension holds the study month."""
+    def dimension(self, table: star.Table, unknown_op: str = "<") -> Dimension:
+        """A dimension other than time, as the sources define it."""
         builders = {
-            star.DIM_PERIODS: lambda: dimensions.dim_periods(
-                dimensions.seed_periods(self.spark, [self.month])
-            ),
             star.DIM_LOCALITIES: lambda: dimensions.dim_localities(self.gazetteer),
-            star.DIM_FACILITIES: lambda: dimensions.dim_facilities(self.in_scope(self.cleaned)),
-            star.DIM_FACILITY_TYPES: lambda: dimensions.dim_facility_types(self.cleaned),
-            star.DIM_PROVIDER_TYPES: lambda: dimensions.dim_provider_types(self.cleaned),
+            star.DIM_FACILITIES: lambda: dimensions.dim_facilities(self._scoped_rows()),
+            star.DIM_FACILITY_TYPES: lambda: dimensions.dim_facility_types(self._typed_rows()),
+            star.DIM_PROVIDER_TYPES: lambda: dimensions.dim_provider_types(self._typed_rows()),
             star.DIM_SERVICES: lambda: dimensions.dim_services(self.services),
-            star.DIM_ACCREDITATIONS: lambda: dimensions.dim_accreditations(self.accreditations),
+            star.DIM_ACCREDITATIONS: lambda: dimensions.dim_accreditations(
+                self.accreditations, unknown_op
+            ),
         }
         return builders[table]()
 
     @cached_property
-    def capacity(self) -> DataFrame:
-        """The month's capacity rows with their dimensions' columns, straight from the sources."""
-        needed = set(star.FACT_CAPACITY.parents.values()) - {star.DIM_PERIODS}
-        members = {table: self.dimension(table).members for table in needed}
-        return fact_capacity(
-            self.in_scope(self.cleaned), self.in_scope(self.beds), members, [self.month]
+    def versions(self) -> DataFrame:
+        """What reports need of each distinct cleaned row, stored after one pass over the registry.
+
+        That is a number as its ``id``, its ``copies``, whether it ``fits`` the facility dimension,
+        and the columns that the capacity fact is grouped by.
+        """
+        constraints = star.DIM_FACILITIES.constraints.on_source(dimensions.FACILITY_SOURCES)
+        counted = self.in_scope(self.cleaned).groupBy(*schemas.FACILITY_COLUMNS).count()
+        return materialize(
+            counted.selectExpr(
+                "monotonically_increasing_id() AS id",
+                *("co_unidade", "no_bairro", *_TYPE_COLUMNS, "atende_sus"),
+                "count AS copies",
+                f"({constraints.breach()}) IS NULL AS fits",
+            )
         )
 
+    @cached_property
+    def capacity(self) -> DataFrame:
+        """The month's capacity rows with their dimensions' columns, straight from the sources.
+
+        Their keys hold within this study only.
+        """
+        typed = self.versions
+        if self.municipality is not None:
+            typed = materialize(self.cleaned.select(*_TYPE_COLUMNS).distinct())
+        members = {
+            star.DIM_LOCALITIES: dimensions.dim_localities(self.gazetteer).members,
+            star.DIM_FACILITIES: self.versions.where("fits").withColumnRenamed(
+                "co_unidade", "codigo_unidade"
+            ),
+            star.DIM_FACILITY_TYPES: dimensions.dim_facility_types(typed).members,
+            star.DIM_PROVIDER_TYPES: dimensions.dim_provider_types(typed).members,
+        }
+        return fact_capacity(self.versions, self.in_scope(self.beds), members, [self.month])
+
     def _newest(self, registry: DataFrame) -> DataFrame:
         versions = facilities.latest_versions(self.in_scope(registry))
         return facilities.with_beds(facilities.standardize(versions), self.beds, self.month)

@@ -2,8 +2,9 @@
 
 Every load is checked against the declared constraints and then published together with the tables
 it refers to, so a failed or stopped load changes nothing. Keys derive from content, so a rerun
-keeps them. Facts are stored by month, and a load replaces only its own. Without a ``warehouse``
-folder, the tables last as long as the application.
+keeps them. Facts are stored by month, and a load replaces only its own; it builds on the stored
+dimensions, and rewrites only those whose sources have changed. Without a ``warehouse`` folder, the
+tables last as long as the application.
 """
 
 from collections.abc import Sequence
@@ -16,8 +17,7 @@ from wardlens.defaults import STUDY_MONTH, STUDY_MUNICIPALITY
 from wardlens.functions.keys import surrogate_key
 from wardlens.functions.measures import sums
 from wardlens.operators import dimensions, reports
-from wardlens.operators.checks import measure_tables, require_integrity
-from wardlens.operators.dimensions import Dimension
+from wardlens.operators.checks import TableSize, require_integrity
 from wardlens.operators.facts import describe_capacity
 from wardlens.operators.joins import lookup, lookup_dimensions
 from wardlens.operators.relational import project_columns, repeat_rows
@@ -33,12 +33,14 @@ def build_warehouse(
 ) -> DataFrame:
     """Build, check and publish all ten tables for one month.
 
-    Returns each published table's rows, distinct keys and rows with a dangling foreign key.
+    Returns the rows, distinct keys and dangling rows that the check counted in each table. Other
+    months, and members that only they use, are neither read nor counted.
     """
-    store = Store(spark, warehouse)
-    loading.load(store, Study(spark, source, month), star.TABLES)
-    published = store.latest()
-    return measure_tables({table: published.read(table.name) for table in star.TABLES})
+    sizes = loading.load(Store(spark, warehouse), Study(spark, source, month), star.TABLES).sizes
+    rows = [F.struct(*map(F.lit, (table.name, *size))) for table, size in sizes.items()]
+    columns = ", ".join(["table_name string", *(f"{name} long" for name in TableSize._fields)])
+    listed = F.array(*(row.cast(f"struct<{columns}>") for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
 def run_city_study(
@@ -55,7 +57,7 @@ def run_city_study(
     with Store(spark, output).release() as release:
         for table in star.TABLES:
             release.withdraw(table.name)
-        loaded = loading.stage(release, Study(spark, source, month, municipality), star.TABLES)
+        loaded, _ = loading.stage(release, Study(spark, source, month, municipality), star.TABLES)
         capacity = materialize(describe_capacity(loaded[star.FACT_CAPACITY], loaded))
         localities = loaded[star.DIM_LOCALITIES].withColumnRenamed(
             "municipio_cod_correios", "municipio"
@@ -76,16 +78,8 @@ def run_city_study(
     )
 
 
-def _load_dimension(
-    study: Study, warehouse: str | None, table: star.Table, built: Dimension | None = None
-) -> DataFrame:
-    store = Store(study.spark, warehouse)
-    return loading.load_dimensions(store, {table: built or study.dimension(table)})[table]
-
-
-def _all_periods(study: Study) -> DataFrame:
-    seeded = dimensions.seed_periods(study.spark, [study.month])
-    return seeded.unionByName(dimensions.reported_periods(study.beds))
+def _load_dimension(study: Study, warehouse: str | None, table: star.Table, **options) -> DataFrame:
+    return loading.load_dimensions(Store(study.spark, warehouse), study, [table], **options)[table]
 
 
 def load_dim_periods(
@@ -93,8 +87,8 @@ def load_dim_periods(
 ) -> DataFrame:
     """Load the time dimension: the study month and every well-formed month with bed reports."""
     study = Study(spark, source, month)
-    built = dimensions.dim_periods(_all_periods(study))
-    return _load_dimension(study, warehouse, star.DIM_PERIODS, built)
+    months = {month, *(row.competencia for row in dimensions.reported_periods(study.beds).collect())}
+    return _load_dimension(study, warehouse, star.DIM_PERIODS, months=months)
 
 
 def load_dim_localities(
@@ -136,11 +130,10 @@ def load_dim_accreditations(
     """Load the accreditation dimension: one row per code and recoded label, ignoring case.
 
     Labels that sort before the not-found marker become "unknown"; with ``unknown_op`` set to
-    ``=``, only the marker does.
+    ``=``, only the marker does. Later loads into the same warehouse keep to that choice.
     """
     study = Study(spark, source)
-    built = dimensions.dim_accreditations(study.accreditations, unknown_op)
-    return _load_dimension(study, warehouse, star.DIM_ACCREDITATIONS, built)
+    return _load_dimension(study, warehouse, star.DIM_ACCREDITATIONS, unknown_op=unknown_op)
 
 
 def load_fact_capacity(
@@ -151,7 +144,7 @@ def load_fact_capacity(
     Returns the stored rows, with each key replaced by what it stands for.
     """
     fact = star.FACT_CAPACITY
-    loaded = loading.load(Store(spark, warehouse), Study(spark, source, month), [fact])
+    loaded, _ = loading.load(Store(spark, warehouse), Study(spark, source, month), [fact])
     return describe_capacity(loaded[fact], loaded).select(
         "id",
         "ano",
@@ -168,8 +161,11 @@ def load_fact_capacity(
 
 
 def _load_detail(study: Study, warehouse: str | None, table: star.Table, dedupe: bool) -> DataFrame:
-    loaded = loading.load(Store(study.spark, warehouse), study, [table], dedupe)
-    capacity = describe_capacity(loaded[star.FACT_CAPACITY], loaded)
+    loaded, _ = loading.load(Store(study.spark, warehouse), study, [table], dedupe)
+    naming = {"id_estabelecimento": star.DIM_FACILITIES, "id_localidade": star.DIM_LOCALITIES}
+    capacity = lookup_dimensions(
+        loaded[star.FACT_CAPACITY], {key: loaded[parent] for key, parent in naming.items()}
+    )
     described = loaded | {
         star.FACT_CAPACITY: capacity.select("id", "codigo_unidade", "bairro_cod_correios")
     }
@@ -215,25 +211,33 @@ def backfill_capacity_months(
     reload: Sequence[str] = (),
     months_per_release: int = 12,
 ) -> DataFrame:
-    """Load the capacity fact of every reported month that the warehouse does not hold yet.
+    """Load the capacity fact of every reported month that is missing or out of date.
 
-    Months are published a few at a time, so a stopped backfill goes on where it was. The months
-    in ``reload`` are loaded even if they are there. Returns the stored rows and beds of each
-    municipality and month.
+    A month is out of date if its bed rows, the registry, the rules or the gazetteer have changed
+    since it was loaded, or if it is named in ``reload``. Months are published a few at a time, so a
+    stopped backfill goes on where it was. Returns the stored rows and beds of each municipality
+    and month.
     """
     study, store, fact = Study(spark, source), Store(spark, warehouse), star.FACT_CAPACITY
-    months = {row.competencia for row in _all_periods(study).collect()}.union(reload)
-    due = sorted(months.difference(store.latest().slices(fact.name)).union(reload))
+    origins, stored = study.capacity_fingerprints(), store.latest()
+    if reload:
+        origins |= study.capacity_fingerprints(reload)
+    due = sorted(
+        month
+        for month, origin in origins.items()
+        if month in reload or not loading.is_current(stored, fact, month, origin)
+    )
     if due:
         study.keep_cleaned()
-        tables = loading.with_parents([fact, *loading.stored_details(store.latest(), due)])
-        built = {table: study.dimension(table) for table in tables if table in star.DIMENSIONS}
-        built[star.DIM_PERIODS] = dimensions.dim_periods(dimensions.seed_periods(spark, months))
-        members = loading.load_dimensions(store, built)
+        needed = loading.dimensions_of([fact, *loading.stored_details(stored, due)])
+        members = loading.load_dimensions(store, study, needed, origins)
         for first in range(0, len(due), months_per_release):
             with store.release() as release:
-                batch = due[first : first + months_per_release]
-                require_integrity(members | loading.write_facts(release, study, members, batch))
+                batch = {month: origins[month] for month in due[first : first + months_per_release]}
+                details = [(t, m) for m in batch for t in loading.stored_details(release, [m])]
+                written = loading.write_capacity(release, study, members, batch)
+                written |= loading.write_details(release, study, members, details)
+                require_integrity(members | written)
 
     published = store.latest()
     parents = {key: published.read(fact.parents[key].name) for key in ("id_tempo", "id_localidade")}
