@@ -97,14 +97,13 @@ def test_pairs_within_finds_each_close_pair_once(spark):
     assert rows_of(pairs, "a", "b") == list(map(tuple, expected))
 
 
-@pytest.mark.parametrize("crowd", [10, 10_000])
-def test_totals_within_are_exact_where_the_rim_cuts_a_crowd(spark, crowd):
+def test_totals_within_are_exact_where_the_rim_cuts_a_crowd(spark):
     rng = random.Random(6)
     centres = (CITY, DATE_LINE, POLE)
     origins = [spot for centre in centres for spot in scatter(rng, 60, centre, 0.03)]
     targets = [spot for centre in centres for spot in scatter(rng, 900, centre, 0.01)]
     weighted = points(spark, targets, "weight").withColumn("kind", F.expr("nullif(weight % 2, 0)"))
-    totals = totals_within(points(spark, origins, "id"), weighted, 2.0, ["weight"], ["kind"], crowd)
+    totals = totals_within(points(spark, origins, "id"), weighted, 2.0, ["weight"], ["kind"])
     expected = Counter()
     for origin, weight in np.argwhere(distances(origins, targets) <= 2):
         expected[origin, weight % 2] += weight

@@ -25,10 +25,7 @@ from wardlens.sources.scratch import materialize
 
 SPOT = ("latitude", "longitude")
 
-# More targets than this, all within the search distance of each other, are a crowd.
-CROWD = 1_000
-
-# The diagonal of the boxes in which a crowd is summed, as a share of the search distance.
+# The diagonal of the boxes in which targets are summed, as a share of the search distance.
 BOX_TO_REACH = 0.4
 
 _BITS_PER_AXIS = 21
@@ -82,27 +79,24 @@ def totals_within(
     distance_km: float,
     amounts: Sequence[str],
     each: Sequence[str] = (),
-    crowd: int = CROWD,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Sum the ``amounts`` of the targets at most ``distance_km`` from an origin, by ``each`` kind.
 
     An origin is identified by its columns other than ``point``, and gets no row if it reaches
-    nothing. If no place has more than ``crowd`` targets, each origin simply visits those near it.
-    Otherwise targets are first summed in small boxes: a box wholly in reach counts at once, and
-    only those that the rim cuts are opened. ``targets`` is read several times.
+    nothing. Only targets that share its ``within`` columns count. Targets are first summed in small
+    boxes: a box wholly in reach counts at once, and only those that the rim cuts are opened.
+    ``targets`` is read twice.
     """
     reach = chord_km(distance_km)
     identity = [column for column in origins.columns if column != "point"]
-    if targets.groupBy(_cube_number(reach)).count().where(f"count > {crowd}").isEmpty():
-        pairs = pairs_within(origins, targets, distance_km)
-        return pairs.groupBy(*identity, *each).agg(*sums(*amounts))
-
+    kinds = [*within, *each]
     # Inside a struct, a null kind is a key like any other.
-    spots = targets.withColumn("box", F.struct(_cube_number(reach * BOX_TO_REACH), *each))
-    boxes = spots.groupBy("box", *each).agg(*box_around("point", "point"), *sums(*amounts))
+    spots = targets.withColumn("box", F.struct(_cube_number(reach * BOX_TO_REACH), *kinds))
+    boxes = spots.groupBy("box", *kinds).agg(*box_around("point", "point"), *sums(*amounts))
     is_whole = f"{chord_to_far_corner('point', 'low', 'high')} <= {reach}D"
     reached = (
-        _boxes_within(origins, boxes, distance_km, BOX_TO_REACH)
+        _boxes_within(origins, boxes, distance_km, BOX_TO_REACH, within)
         .groupBy(*identity, "point", *each, F.expr(f"if({is_whole}, NULL, box) AS box"))
         .agg(F.struct(*sums(*amounts)).alias("whole"))
     )
@@ -146,12 +140,16 @@ def _cube_number(diagonal_km: float) -> Column:
 
 
 def _boxes_within(
-    origins: DataFrame, boxes: DataFrame, distance_km: float, box_to_reach: float
+    origins: DataFrame,
+    boxes: DataFrame,
+    distance_km: float,
+    box_to_reach: float,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Join origins with the boxes that come within the distance, given how large a box can be."""
     centre = ", ".join(f"(low.{axis} + high.{axis}) / 2 AS {axis}" for axis in AXES)
     centres = boxes.selectExpr("*", f"struct({centre}) AS point")
     # Every part of a box is within half its diagonal of the centre; the rest is a safety margin.
-    near = pairs_within(origins, centres, distance_km * (1.01 + box_to_reach / 2))
+    near = pairs_within(origins, centres, distance_km * (1.01 + box_to_reach / 2), within)
     gap = chord_to_box("point", "low", "high")
     return near.where(f"{gap} <= {chord_km(distance_km) + SLACK_KM}D")

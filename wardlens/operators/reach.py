@@ -7,7 +7,7 @@ from wardlens.functions.measures import per_10k, sum_positive, sums
 from wardlens.operators.joins import lookup
 from wardlens.operators.proximity import SPOT, by_spot, pairs_within, totals_within, with_point
 from wardlens.operators.relational import union_all
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import materialize, materialize_all
 
 
 def at_neighbourhoods(neighbourhoods: DataFrame, per_spot: DataFrame) -> DataFrame:
@@ -46,37 +46,39 @@ def greedy_sites(
     """Pick, one after another, the neighbourhoods that cover the most residents not yet covered.
 
     Residents are covered by SUS beds, or by a pick in their own municipality, within the distance.
-    All municipalities make their next pick in the same pass.
+    All municipalities make their next pick in the same pass. Gains are summed by boxes, and only a
+    winner is ever paired with its homes.
     """
-    spots = by_spot(
-        neighbourhoods,
-        F.min("bairro_cod_correios").alias("site"),
-        sum_positive("bairro_populacao").alias("residents"),
-        keys=["municipio"],
+    spots, hospitals = materialize_all(
+        by_spot(
+            neighbourhoods,
+            F.min("bairro_cod_correios").alias("site"),
+            sum_positive("bairro_populacao").alias("residents"),
+            keys=["municipio"],
+        ).drop(*SPOT),
+        hospital_spots(facilities),
     )
+    options = spots.drop("residents")
     homes = spots.where("residents > 0").withColumnRenamed("site", "home")
-    hospitals = materialize(hospital_spots(facilities))
     covered = totals_within(homes.select("home", "point"), hospitals, distance_km, ["hospitals"])
-    uncovered = homes.join(covered, "home", "left_anti")
-    options = pairs_within(spots.drop("residents"), uncovered, distance_km, ["municipio"])
-    options = materialize(options.select("municipio", "site", "home", "residents"))
-
-    # Every uncovered home is among its own options, which counts its residents exactly once.
-    own_residents = F.expr("sum(if(site = home, residents, 0)) AS own")
     picks = []
     for number in range(1, sites + 1):
-        remaining = options.join(union_all(picks), "home", "left_anti") if picks else options
-        best = (
-            remaining.groupBy("municipio", "site")
-            .agg(F.sum("residents").alias("gain"), own_residents)
+        homes = materialize(homes.join(covered.select("home"), "home", "left_anti"))
+        best = materialize(
+            totals_within(options, homes, distance_km, ["residents"], within=["municipio"])
             .groupBy("municipio")
-            .agg(
-                F.expr("min(struct(-gain, site)).site AS site"),
-                F.expr("max(gain) AS newly_covered"),
-                F.expr("sum(own) - max(gain) AS still_uncovered"),
+            .agg(F.expr("min(struct(-residents AS loss, site)) AS best"))
+            .selectExpr("municipio", "best.site", "-best.loss AS gain")
+        )
+        winners = options.join(best.select("site"), "site")
+        covered = pairs_within(winners, homes, distance_km, ["municipio"])
+        picks.append(
+            best.join(homes.groupBy("municipio").agg(*sums("residents")), "municipio").selectExpr(
+                "municipio",
+                f"{number} AS pick_number",
+                "site AS bairro_cod_correios",
+                "gain AS newly_covered",
+                "residents - gain AS still_uncovered",
             )
         )
-        newly_covered = options.join(best, ["municipio", "site"]).drop("residents")
-        picks.append(materialize(newly_covered.withColumn("pick_number", F.lit(number))))
-    described = ("site AS bairro_cod_correios", "newly_covered", "still_uncovered")
-    return union_all(picks).selectExpr("municipio", "pick_number", *described).distinct()
+    return union_all(picks)

@@ -8,10 +8,11 @@ from wardlens.functions.codes import municipality_of
 from wardlens.functions.constraints import fits
 from wardlens.functions.labels import is_flag, recode_unknown
 from wardlens.functions.months import is_month
-from wardlens.functions.sphere import chord, chord_km, point
+from wardlens.functions.sphere import chord, chord_km, valid_coordinates
 from wardlens.operators import checks, dimensions, facts
-from wardlens.operators.facilities import mark_official
+from wardlens.operators.facilities import latest_versions, mark_official, place
 from wardlens.operators.joins import lookup, with_totals
+from wardlens.operators.proximity import by_spot, totals_within, with_point
 from wardlens.operators.relational import project_columns, union_all
 from wardlens.operators.rules import judge_registry
 from wardlens.plans.study import Study
@@ -27,6 +28,7 @@ from wardlens.sources.schemas import (
     RULES,
     SERVICES,
 )
+from wardlens.sources.scratch import materialize
 from wardlens.sources.store import Store
 
 QUARANTINE_TABLE = "lost_registry_rows"
@@ -242,7 +244,7 @@ def detail_fact_inflation(spark: SparkSession, source: str) -> DataFrame:
     it writes with ``dedupe``. No repeat is expanded to find that out.
     """
     study = Study(spark, source)
-    parents = facts.parent_facts(study.capacity, study.cleaned)
+    parents = materialize(facts.parent_facts(study.capacity, study.versions))
     links = {
         star.FACT_SERVICES.name: facts.service_links(
             study.services, parents, study.dimension(star.DIM_SERVICES).members
@@ -259,33 +261,55 @@ def detail_fact_inflation(spark: SparkSession, source: str) -> DataFrame:
 
 
 def audit_coordinates(spark: SparkSession, source: str, distance_km: float = 25.0) -> DataFrame:
-    """Find the facilities whose point is far from their neighbourhood, and repair what can be.
+    """Judge every facility's coordinates as delivered, and list those that are not plausible.
 
-    The ``finding`` is ``swapped`` or ``wrong_sign`` if undoing that slip brings the point within
-    the distance, and then ``latitude`` and ``longitude`` hold the repair. Otherwise it is
-    ``misplaced``. Facilities that lack a valid point or a located neighbourhood are skipped.
+    A point is plausible within the distance of its neighbourhood's centre or, where there is none,
+    of any centre in its municipality. The ``finding`` is ``swapped`` or ``wrong_sign`` if undoing
+    that slip makes it so, and then ``latitude`` and ``longitude`` hold the repair. Otherwise it is
+    ``missing`` for a null or (0, 0), ``out_of_range``, ``unchecked`` if the municipality has no
+    centre to compare with, or ``misplaced``.
     """
     study = Study(spark, source)
-    centres = study.neighbourhoods.where("latitude IS NOT NULL").select(
-        "bairro_cod_correios", point().alias("centre")
+    newest = latest_versions(study.cleaned).withColumn("municipio", municipality_of())
+    own = with_point(study.neighbourhoods).selectExpr("bairro_cod_correios", "point AS centre")
+    facilities = materialize(
+        lookup(place(newest, study.neighbourhoods), own, ["bairro_cod_correios"]).selectExpr(
+            *("co_unidade", "municipio", "bairro_cod_correios", "centre"),
+            *("nu_latitude AS y", "nu_longitude AS x"),
+        )
+    )
+    slips = """stack(5,
+        1, 'plausible',  y,  x,
+        2, 'swapped',    x,  y,
+        3, 'wrong_sign', -y, -x,
+        4, 'wrong_sign', -y, x,
+        5, 'wrong_sign', y,  -x
+    ) AS (preference, finding, north, east)"""
+    readings = with_point(
+        facilities.selectExpr("*", slips).withColumns(valid_coordinates("north", "east"))
+    ).withColumn("reading", F.struct("preference", "finding", "latitude", "longitude"))
+
+    centres = by_spot(study.neighbourhoods, F.count("*").alias("centres"), keys=["municipio"])
+    adrift = readings.where("centre IS NULL").select("co_unidade", "reading", "municipio", "point")
+    fitting = [
+        readings.where(f"{chord('point', 'centre')} <= {chord_km(distance_km)}D"),
+        totals_within(adrift, centres, distance_km, ["centres"], within=["municipio"]),
+    ]
+    best = (
+        union_all(rows.select("co_unidade", "reading") for rows in fitting)
+        .groupBy("co_unidade")
+        .agg(F.min("reading").alias("best"))
     )
-    readings = """stack(6,
-        1, 'plausible',  latitude,  longitude,
-        2, 'swapped',    longitude, latitude,
-        3, 'wrong_sign', -latitude, -longitude,
-        4, 'wrong_sign', -latitude, longitude,
-        5, 'wrong_sign', latitude,  -longitude,
-        6, 'misplaced',  NULL,      NULL
-    ) AS (preference, finding, latitude, longitude)"""
+    located = centres.selectExpr("municipio", "true AS has_centre").distinct()
+    finding = """CASE
+        WHEN best IS NOT NULL THEN best.finding
+        WHEN y IS NULL OR x IS NULL OR (y = 0 AND x = 0) THEN 'missing'
+        WHEN abs(y) > 90 OR abs(x) > 180 THEN 'out_of_range'
+        WHEN has_centre IS NULL THEN 'unchecked'
+        ELSE 'misplaced'
+    END AS finding"""
     return (
-        study.placed.where("latitude IS NOT NULL")
-        .join(centres, "bairro_cod_correios")
-        .selectExpr("co_unidade", "bairro_cod_correios", "centre", readings)
-        .withColumn("point", point())
-        .where(f"latitude IS NULL OR {chord('point', 'centre')} <= {chord_km(distance_km)}D")
-        .groupBy("co_unidade", "bairro_cod_correios")
-        .agg(F.expr("min(struct(preference, finding, latitude, longitude)) AS best"))
-        .select("co_unidade", "bairro_cod_correios", "best.*")
+        lookup(facilities.join(best, "co_unidade", "left"), located, ["municipio"])
+        .selectExpr("co_unidade", "bairro_cod_correios", finding, "best.latitude", "best.longitude")
         .where("finding != 'plausible'")
-        .drop("preference")
     )
