@@ -5,9 +5,9 @@ import random
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.support import rows_of
-from wardlens.operators.similarity import names_within_edits
-from wardlens.plans import audits
+from tests.support import code, facility, neighbourhood, rows_of
+from wardlens.operators.similarity import names_within_edits, resembling_names
+from wardlens.plans import audits, cleansing
 from wardlens.sources.store import Store
 
 
@@ -46,3 +46,62 @@ def test_blocking_by_rare_trigrams_misses_no_close_name(spark):
     pairs = [(a, b, edit_distance(a, b)) for a in typed for b in official]
     expected = sorted(pair for pair in pairs if pair[2] <= 2)
     assert rows_of(found, "typed", "official", "edit_distance") == expected
+
+
+def test_blocking_misses_no_name_with_the_stated_overlap(spark):
+    rng = random.Random(6)
+    typed, official = (
+        {"".join(rng.choices("ABCDE", k=rng.randrange(60))) for _ in range(120)} for _ in range(2)
+    )
+    found = resembling_names(
+        spark.createDataFrame([("city", text) for text in typed], ["municipio", "typed"]),
+        spark.createDataFrame([("city", text) for text in official], ["municipio", "official"]),
+        40,
+    )
+    grams = {t: {f"  {t}  "[i : i + 3] for i in range(len(t) + 2)} for t in typed | official}
+    known = set().union(*(grams[name] for name in official))
+    due = {
+        (text, name)
+        for text in typed
+        for name in official
+        if 100 * len(grams[text] & grams[name]) >= 40 * len(grams[text] & known) > 0
+    }
+    assert len(due) > 100 and due <= set(rows_of(found, "typed", "official"))
+
+
+def test_every_point_is_judged_as_it_was_delivered(spark, source):
+    folder = source(
+        gazetteer=[neighbourhood(1, at=(19.4, -99.1)), neighbourhood(2, "Ilha", at=(21, -99.1))],
+        facilities=[
+            facility(0, at=(19.41, -99.1)),
+            facility(1, at=(-99.1, 19.4)),
+            facility(2, at=(194, -991)),
+            facility(3, at=(21, -99.1)),
+            facility(4, "Nowhere", (21, -99.1)),
+            facility(5, "Nowhere", (21, 99.1)),
+            facility(6, at=(0, 0)),
+            facility(code(7, "990001"), at=(5, 5)),
+        ],
+    )
+    findings = audits.audit_coordinates(spark, folder).selectExpr(
+        "int(right(co_unidade, 1))", "finding", "double(latitude)", "double(longitude)"
+    )
+    assert rows_of(findings) == [
+        (1, "swapped", 19.4, -99.1),
+        (2, "out_of_range", None, None),
+        (3, "misplaced", None, None),
+        (5, "wrong_sign", 21, -99.1),
+        (6, "missing", None, None),
+        (7, "unchecked", None, None),
+    ]
+
+
+def test_versions_that_tie_in_time_go_to_the_greatest_values_in_table_order(spark, source):
+    versions = [
+        facility(1, sent=None, co_cnes="9", no_fantasia="undated"),
+        facility(1, co_cnes=None, no_fantasia="zzz"),
+        facility(1, co_cnes="1", no_fantasia="Z"),
+        facility(1, co_cnes="1", no_fantasia="a"),
+    ]
+    current = cleansing.current_facilities(spark, source(facilities=versions))
+    assert rows_of(current, "no_fantasia") == [("a",)]

@@ -1,57 +1,98 @@
 """Predicts a facility's type from its names, provider, beds, services and accreditations.
 
-The model is multinomial naive Bayes over the common tokens: it is fitted in a single aggregation,
-and its size does not depend on the number of facilities. Facilities are split into folds, and each
-is predicted by a model fitted on the other folds.
+The model is multinomial naive Bayes, kept as a table of counts by token and type and applied by a
+join, so no token or type is too rare to be learnt. Most rare tokens are proper names that say
+nothing, so each token is weighted by the probability that it does tell types apart. Facilities are
+split into folds, and each is predicted from the counts of the other folds.
 """
 
-from functools import partial
-
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.text import words
-from wardlens.operators.relational import union_all
-from wardlens.sources.scratch import materialize, run_together
+from wardlens.operators.joins import lookup
+from wardlens.operators.relational import spread
+from wardlens.sources.scratch import materialize, materialize_all
 
 FOLDS = 3
-SMOOTHING = 0.3
 
-# Types and tokens of fewer facilities than this are misspellings and proper names, and are not
-# learnt. This also bounds the number of classes and the vocabulary.
-LEAST_SHARE = 0.002
+# Each type is credited with so many more tokens, in the proportions of all types together.
+SMOOTHING = 30.0
+
+# Before the counts are seen, about so many tokens of a vocabulary are expected to tell types apart.
+TELLING_TOKENS = 20.0
 
 
 def predict_types(facilities: DataFrame) -> DataFrame:
     """Each facility's ``known_type``, its ``predicted_type`` and a ``score`` between 0 and 1.
 
-    The facilities come with their lists of ``services`` and ``accreditations``.
+    The facilities come with their lists of ``services`` and ``accreditations``. One that shares no
+    token with any labelled facility of another fold gets the least type, with score 0.
     """
     described = materialize(_tokens(facilities))
     labelled = described.where("known_type IS NOT NULL")
-    common = (
-        labelled.groupBy("known_type")
-        .agg(F.count("*").alias("cases"), F.collect_set("fold").alias("folds"))
-        .where(F.col("cases") >= LEAST_SHARE * labelled.agg(F.count("*")).scalar())
-        .collect()
+    other_folds = f"explode(array_remove(sequence(0, {FOLDS - 1}), fold)) AS fold"
+    training = labelled.selectExpr("known_type AS type", "tokens", other_folds)
+    types, tokens = materialize_all(
+        training.groupBy("fold", "type").agg(
+            F.expr("count(*) AS cases"), F.expr("sum(size(tokens)) AS type_tokens")
+        ),
+        training.selectExpr("fold", "type", "explode(tokens) AS token")
+        .groupBy("fold", "token", "type")
+        .count(),
+    )
+    weighted = _weigh_tokens(tokens, types)
+
+    # A token adds evidence only to the types that have had it; the rest is the same for all types.
+    asked = described.selectExpr("co_unidade", "fold", "explode(tokens) AS token")
+    facility = Window.partitionBy("co_unidade")
+    evidence = (
+        spread(asked.join(weighted, ["fold", "token"]), "co_unidade")
+        .withColumn("length", F.sum("weight").over(facility))
+        .selectExpr("*", "inline(by_type)")
+        .groupBy("co_unidade", "fold", "length", "type")
+        .agg(F.expr("sum(weight * lift) AS evidence"))
+    )
+    log_odds = F.expr(f"ln(cases) + evidence - length * log1p(type_tokens / {SMOOTHING}D)")
+    best = (
+        evidence.join(types, ["fold", "type"])
+        .withColumn("odds", F.exp(log_odds - F.max(log_odds).over(facility)))
+        .groupBy("co_unidade")
+        .agg(F.expr("max(struct(odds, type)).type AS type"), F.expr("1 / sum(odds) AS score"))
+    )
+    return lookup(described, best, ["co_unidade"]).select(
+        "co_unidade",
+        "known_type",
+        F.coalesce("type", labelled.agg(F.min("known_type")).scalar()).alias("predicted_type"),
+        F.coalesce("score", F.lit(0.0)).alias("score"),
     )
-    counter = CountVectorizer(inputCol="tokens", outputCol="features", minDF=LEAST_SHARE)
-    vocabulary = counter.fit(described)
 
-    def predict(fold: int) -> DataFrame:
-        types = sorted(row.known_type for row in common if set(row.folds) - {fold})
-        in_fold = F.col("fold") == fold
-        if types:
-            training, rows = labelled.where(~in_fold), described.where(in_fold)
-            return _fit_and_predict(training, rows, types, vocabulary)
-        guess = {"predicted_type": labelled.agg(F.min("known_type")).scalar(), "score": F.lit(0.0)}
-        return described.where(in_fold).withColumns(guess)
 
-    folds = run_together(facilities.sparkSession, [partial(predict, f) for f in range(FOLDS)])
-    return union_all(f.select("co_unidade", "known_type", "predicted_type", "score") for f in folds)
+def _weigh_tokens(counts: DataFrame, types: DataFrame) -> DataFrame:
+    """Each token's ``weight``, and the ``lift`` that it gives each type which has had it.
+
+    The evidence for a token is how much better the type of each of its uses is predicted by its
+    other uses than by the sizes of the types.
+    """
+    token = Window.partitionBy("fold", "token")
+    totals = counts.groupBy("fold").agg(
+        F.sum("count").alias("all_tokens"), F.count_distinct("token").alias("vocabulary")
+    )
+    gain = f"""count * ln(
+        ((count - 1) * (all_tokens / type_tokens) + {SMOOTHING}D) / (uses - 1 + {SMOOTHING}D)
+    )"""
+    lift = f"log1p(count * (all_tokens / uses) / {SMOOTHING}D) AS lift"
+    return materialize(
+        counts.join(types, ["fold", "type"])
+        .transform(lookup, totals, ["fold"])
+        .withColumn("uses", F.sum("count").over(token))
+        .groupBy("fold", "token", "vocabulary")
+        .agg(
+            F.expr(f"1 / (1 + vocabulary / {TELLING_TOKENS}D * exp(-sum({gain}))) AS weight"),
+            F.expr(f"collect_list(struct(type, {lift})) AS by_type"),
+        )
+        .drop("vocabulary")
+    )
 
 
 def _tokens(facilities: DataFrame) -> DataFrame:
@@ -70,19 +111,6 @@ def _tokens(facilities: DataFrame) -> DataFrame:
     return facilities.select(
         "co_unidade",
         F.col("tipo_estabelecimento").alias("known_type"),
-        F.pmod(F.xxhash64("co_unidade"), F.lit(FOLDS)).alias("fold"),
+        F.pmod(F.xxhash64("co_unidade"), F.lit(FOLDS)).cast("int").alias("fold"),
         F.concat(words("no_fantasia"), words("no_razao_social"), traits, codes).alias("tokens"),
     )
-
-
-def _fit_and_predict(
-    training: DataFrame, rows: DataFrame, types: list[str], vocabulary: CountVectorizerModel
-) -> DataFrame:
-    examples = training.withColumn("label", F.array_position(F.lit(types), F.col("known_type")) - 1)
-    model = NaiveBayes(smoothing=SMOOTHING).fit(vocabulary.transform(examples.where("label >= 0")))
-    return model.transform(vocabulary.transform(rows)).withColumns(
-        {
-            "predicted_type": F.get(F.lit(types), F.col("prediction").cast("int")),
-            "score": F.array_max(vector_to_array(F.col("probability"))),
-        }
-    )
