@@ -13,6 +13,7 @@ from tests.support import (
     stop_at_release,
 )
 from wardlens.plans import deliveries
+from wardlens.plans.study import Study
 from wardlens.sources.store import Store
 
 
@@ -28,7 +29,7 @@ def test_an_upsert_keeps_keys_and_a_stop_leaves_the_old_table(spark, source, out
     stop_at_release(monkeypatch, 2)
     with pytest.raises(Stopped):
         deliveries.upsert_facilities(spark, folder, output)
-    old = Store(spark, output).read(deliveries.FACILITY_TABLE)
+    old = deliveries.FACILITY_TABLE.read(Store(spark, output).latest())
     assert rows_of(old, "co_unidade", "no_bairro") == [(code(1), "Old"), (code(2), "Centro")]
 
     merged = deliveries.upsert_facilities(spark, folder, output)
@@ -56,3 +57,21 @@ def test_bed_merging_resumes_and_takes_up_only_what_changed(spark, source, outpu
     assert_matches_definition(corrected, "merge_bed_corrections", folder)
     assert store.latest().paths(deliveries.BED_TABLE, ["2024/03"]) == march
     assert store.read(deliveries.REJECTED_BED_TABLE).count() == rejected + 1
+
+
+def test_a_small_nationwide_delivery_writes_only_what_it_changes(spark, source, output):
+    units = [code(i, str(100_000 + i)) for i in range(400)]
+    rows = [facility(unit) for unit in units]
+    rows += [facility(unit, "New", sent="2024-05-01") for unit in units[::10]]
+    registry, store = Study(spark, source(facilities=rows)).registry, Store(spark, output)
+
+    def stored_rows_after(delivery: str, number: int) -> int:
+        deliveries.merge_facility_delivery(store, registry.where(delivery), number)
+        return store.read(deliveries.FACILITY_TABLE.name).count()
+
+    assert stored_rows_after("no_bairro = 'Centro'", 1) == 400
+    assert stored_rows_after("no_bairro = 'New'", 2) == 440
+    assert stored_rows_after("no_bairro = 'New'", 2) == 440
+    # Once most stored rows would be superseded ones, the table is compacted.
+    assert stored_rows_after("true", 3) == 400
+    assert deliveries.FACILITY_TABLE.read(store.latest()).where("no_bairro = 'New'").count() == 40

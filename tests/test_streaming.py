@@ -60,6 +60,17 @@ def test_a_facility_that_moves_empties_its_old_group(spark, source, output):
     assert after(facility(1, "Nowhere", sent="2024-04-01")) == []
 
 
+def test_one_move_writes_one_membership_and_two_differences(spark, source, output):
+    gazetteer = [neighbourhood(i, f"B{i}", f"R{i}") for i in range(50)]
+    folder = source(gazetteer=gazetteer, facilities=[facility(i, f"B{i}") for i in range(50)])
+    registry.stream_region_provider_counts(spark, folder, output)
+    source(facilities=[facility(0, "B1", sent="2024-02-01")])
+    counts = registry.stream_region_provider_counts(spark, folder, output)
+    assert rows_of(counts, "regiao_nome", "facilities")[:2] == [("R1", 2), ("R10", 1)]
+    tables = (registry.MEMBERSHIP_TABLE, registry.COUNTS_TABLE)
+    assert [Store(spark, output).read(table.name).count() for table in tables] == [51, 52]
+
+
 def test_late_reports_raise_revise_and_withdraw_an_alert(spark, source, output):
     def after(*reports: dict) -> list[tuple]:
         alerts = beds.stream_bed_drop_alerts(spark, source(beds=list(reports)), output)

@@ -11,18 +11,17 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.codes import municipality_bucket
 from wardlens.functions.constraints import Constraints
 from wardlens.functions.keys import surrogate_key
 from wardlens.functions.months import is_month, month_index_of_date, month_label, utc_date
 from wardlens.operators.facilities import latest_versions
 from wardlens.operators.relational import greatest_row
+from wardlens.operators.upserts import KeyedTable
 from wardlens.plans.study import Study
 from wardlens.sources.schemas import BED_COLUMNS, FACILITY_COLUMNS
-from wardlens.sources.scratch import run_together
+from wardlens.sources.scratch import materialize, run_together
 from wardlens.sources.store import SLICE, Release, Store
 
-FACILITY_TABLE = "facilities"
 BED_TABLE = "bed_counts"
 REJECTED_BED_TABLE = "rejected_bed_rows"
 
@@ -31,26 +30,30 @@ BED_RANKING = ("dt_atualizacao", "qt_exist", "qt_sus")
 UNDATED = "undated"
 
 
-def merge_facility_delivery(store: Store, delivery: DataFrame, number: int) -> None:
-    """Merge registry rows into the stored table of each facility's newest version.
-
-    The table also keeps the numbers of the first and the last delivery that named the facility.
-    """
-    key = surrogate_key(FACILITY_TABLE, "co_unidade")
-
-    def newest(versions: DataFrame) -> DataFrame:
-        winners = latest_versions(
-            versions,
-            F.min("first_delivery").alias("first_delivery"),
-            F.max("last_delivery").alias("last_delivery"),
-        )
-        return winners.select(key.alias("id"), *FACILITY_COLUMNS, "first_delivery", "last_delivery")
-
-    changes = delivery.where("co_unidade IS NOT NULL").withColumns(
-        {"id": key, "first_delivery": F.lit(number), "last_delivery": F.lit(number)}
+def _newest_facilities(versions: DataFrame) -> DataFrame:
+    winners = latest_versions(
+        versions,
+        F.min("first_delivery").alias("first_delivery"),
+        F.max("last_delivery").alias("last_delivery"),
     )
+    key = surrogate_key("facilities", "co_unidade").alias("id")
+    return winners.select(key, *FACILITY_COLUMNS, "first_delivery", "last_delivery")
+
+
+# Each facility's newest version, and the numbers of the first and the last delivery that named it.
+FACILITY_TABLE = KeyedTable("facilities", ["co_unidade"], _newest_facilities)
+
+
+def merge_facility_delivery(store: Store, delivery: DataFrame, number: int) -> None:
+    """Merge registry rows into the facility table, writing only the facilities that they change."""
+    numbers = dict.fromkeys(("first_delivery", "last_delivery"), F.lit(number))
+    changes = _newest_facilities(delivery.withColumns(numbers))
     with store.release() as release:
-        release.merge(FACILITY_TABLE, changes, municipality_bucket(), newest)
+        if FACILITY_TABLE.name in release:
+            changes = materialize(changes)
+            stored = materialize(FACILITY_TABLE.read(release, among=changes))
+            changes = _newest_facilities(stored.unionByName(changes)).subtract(stored)
+        FACILITY_TABLE.add(release, changes)
 
 
 def upsert_facilities(
@@ -66,7 +69,7 @@ def upsert_facilities(
     is_newer = recorded >= start.replace(tzinfo=start.tzinfo or timezone.utc)
     merge_facility_delivery(store, registry.where(recorded.isNull() | ~is_newer), 1)
     merge_facility_delivery(store, registry.where(is_newer), 2)
-    return store.read(FACILITY_TABLE).selectExpr(
+    return FACILITY_TABLE.read(store.latest()).selectExpr(
         "id",
         *FACILITY_COLUMNS,
         """CASE

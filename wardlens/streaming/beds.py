@@ -4,7 +4,7 @@ Reports arrive up to many months late and every one of them counts, so none of t
 watermark. Their tables are sliced by month instead, and a batch rewrites only the months it names.
 """
 
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from wardlens.operators.joins import lookup
 from wardlens.plans.study import Study
 from wardlens.sources.registry import stream_registry
 from wardlens.sources.schemas import BED_COLUMNS, BEDS
-from wardlens.sources.scratch import materialize, materialize_all, run_together
+from wardlens.sources.scratch import materialize, run_together
 from wardlens.sources.store import SLICE, Release, Store, slice_names
 from wardlens.streaming.sink import drain_into
 
@@ -40,23 +40,26 @@ def stream_region_beds(spark: SparkSession, source: str, output: str | None = No
     """
     study, store = Study(spark, source), Store(spark, output)
     region = ["municipio", "regiao_nome"]
-    places, populations = materialize_all(
-        study.placed.select("co_unidade", *region), study.region_populations
-    )
+
+    @cache
+    def places() -> DataFrame:
+        return materialize(study.placed.select("co_unidade", *region))
+
+    def judge(batch: DataFrame) -> DataFrame:
+        reason = F.when(~is_dated_report(), "facility or month is missing or malformed").when(
+            F.isnull("regiao_nome"), "facility has no known region"
+        )
+        return batch.join(places(), "co_unidade", "left").withColumn("reason", reason)
 
     def with_rate(totals: DataFrame) -> DataFrame:
         rate = per_10k("leitos_sus").alias("leitos_sus_per_10k")
-        return lookup(totals, populations, region).select(*totals.columns, rate)
+        return lookup(totals, study.region_populations, region).select(*totals.columns, rate)
 
     def add_up(totals: DataFrame) -> DataFrame:
         months = totals.groupBy(*region, "competencia")
         return with_rate(months.agg(*sums("bed_rows", "leitos", "leitos_sus")))
 
-    def add_reports(release: Release, batch: DataFrame) -> None:
-        reason = F.when(~is_dated_report(), "facility or month is missing or malformed").when(
-            F.isnull("regiao_nome"), "facility has no known region"
-        )
-        reports = batch.join(places, "co_unidade", "left").withColumn("reason", reason)
+    def add_reports(release: Release, reports: DataFrame) -> None:
         added = materialize(
             reports.where("reason IS NULL")
             .groupBy(*region, "competencia")
@@ -70,7 +73,8 @@ def stream_region_beds(spark: SparkSession, source: str, output: str | None = No
         ]
         run_together(spark, writes)
 
-    drain_into(store, REGION_BEDS_TABLE, stream_registry(spark, source, BEDS), add_reports)
+    arrivals = stream_registry(spark, source, BEDS)
+    drain_into(store, REGION_BEDS_TABLE, arrivals, add_reports, prepare=judge)
     return store.read(REGION_BEDS_TABLE)
 
 

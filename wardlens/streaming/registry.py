@@ -5,20 +5,34 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.codes import municipality_bucket
-from wardlens.operators.facilities import latest_versions, mark_official, place, standardize
+from wardlens.functions.measures import sums
+from wardlens.operators.facilities import VERSION_RANKING, mark_official, place, standardize
 from wardlens.operators.relational import greatest_row, union_all
 from wardlens.operators.rules import apply_rulebook, judge_registry
+from wardlens.operators.upserts import KeyedTable
 from wardlens.plans.study import Study
 from wardlens.sources.registry import stream_registry
 from wardlens.sources.schemas import FACILITIES, FACILITY_COLUMNS
-from wardlens.sources.scratch import run_together
-from wardlens.sources.store import SLICE, Release, Store
-from wardlens.streaming.sink import drain_into, relay
+from wardlens.sources.scratch import materialize, run_together
+from wardlens.sources.store import Release, Store
+from wardlens.streaming.sink import drain_into
 
 ROUTE_TABLES = {route: f"{route}_registry_rows" for route in ("accepted", "deleted", "quarantined")}
-MEMBERSHIP_TABLE = "facility_groups"
-COUNTS_TABLE = "live_region_provider_counts"
+
+_GROUP = ["municipio", "regiao_nome", "tipo_prestador"]
+
+
+def _newest_membership(versions: DataFrame) -> DataFrame:
+    return greatest_row(versions, ["co_unidade"], ["version", "batch", *_GROUP, "atende_sus"])
+
+
+def _net_counts(differences: DataFrame) -> DataFrame:
+    totals = differences.groupBy(*_GROUP).agg(*sums("facilities", "sus_facilities"))
+    return totals.where("facilities != 0 OR sus_facilities != 0")
+
+
+MEMBERSHIP_TABLE = KeyedTable("facility_groups", ["co_unidade"], _newest_membership)
+COUNTS_TABLE = KeyedTable("live_region_provider_counts", _GROUP, _net_counts)
 
 
 def stream_clean_registry(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -58,32 +72,30 @@ def stream_region_provider_counts(
 ) -> DataFrame:
     """Keep the facility counts of each region and provider type current as updates arrive.
 
-    The stream's state holds each facility's newest version, so an old one that arrives late
-    changes nothing. A newer one moves the facility to its new group, and the affected slices are
-    recounted, which also removes the groups that it left empty.
+    A table holds each facility's newest version and its group, so an old version that arrives late
+    changes nothing. A newer one counts -1 for the old group and +1 for the new, and a group that
+    nets to nothing disappears. A batch thus writes rows in proportion to the facilities it names.
     """
     study, store = Study(spark, source), Store(spark, output)
-    group = ["municipio", "regiao_nome", "tipo_prestador"]
-    membership = ["batch", *group, "atende_sus"]
-
-    def recount(release: Release, versions: DataFrame) -> None:
-        moves = (
-            place(standardize(versions), study.neighbourhoods)
-            .withColumn("batch", F.lit(release.notes[COUNTS_TABLE]).cast("long"))
-            .select("co_unidade", *membership)
-        )
-        newest = partial(greatest_row, keys=["co_unidade"], ranking=membership)
-        slices = release.merge(MEMBERSHIP_TABLE, moves, municipality_bucket(), newest)
-        counts = (
-            release.read(MEMBERSHIP_TABLE, slices)
-            .dropna(subset=group)
-            .groupBy(*group)
-            .agg(F.count("*").alias("facilities"), F.count_if("atende_sus").alias("sus_facilities"))
-            .withColumn(SLICE, municipality_bucket("municipio"))
-        )
-        release.replace(COUNTS_TABLE, counts.hint("rebalance", SLICE), slices)
 
-    arrivals = stream_registry(spark, source, FACILITIES)
-    cleaned = relay(store, "cleaned_updates", apply_rulebook(arrivals, study.rulebook))
-    drain_into(store, COUNTS_TABLE, latest_versions(cleaned), recount, "update")
-    return store.read(COUNTS_TABLE)
+    def signed(members: DataFrame, sign: int) -> DataFrame:
+        counts = (f"{sign}L AS facilities", f"if(atende_sus, {sign}L, 0L) AS sus_facilities")
+        return members.dropna(subset=_GROUP).selectExpr(*_GROUP, *counts)
+
+    def move_facilities(release: Release, rows: DataFrame) -> None:
+        batch = F.lit(release.notes[COUNTS_TABLE.name]).cast("long")
+        arrived = _newest_membership(rows.withColumn("batch", batch))
+        release.create(MEMBERSHIP_TABLE.name, arrived.schema)
+        before = materialize(MEMBERSHIP_TABLE.read(release, among=rows))
+        after = materialize(_newest_membership(before.unionByName(arrived)))
+        differences = _net_counts(signed(after, 1).unionByName(signed(before, -1)))
+        changes = ((MEMBERSHIP_TABLE, after), (COUNTS_TABLE, differences))
+        run_together(spark, [partial(table.add, release, change) for table, change in changes])
+
+    arrivals = stream_registry(spark, source, FACILITIES).where("co_unidade IS NOT NULL")
+    cleaned = apply_rulebook(arrivals, study.rulebook)
+    ranked = cleaned.withColumn("version", F.struct(*VERSION_RANKING))
+    placed = place(standardize(ranked), study.neighbourhoods)
+    members = placed.select("co_unidade", "version", *_GROUP, "atende_sus")
+    drain_into(store, COUNTS_TABLE.name, members, move_facilities)
+    return COUNTS_TABLE.read(store.latest())

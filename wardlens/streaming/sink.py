@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from wardlens.sources.scratch import materialize
 from wardlens.sources.store import Release, Store
@@ -15,41 +14,26 @@ def drain_into(
     stream: DataFrame,
     apply_batch: Callable[[Release, DataFrame], None],
     output_mode: str = "append",
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> None:
     """Process the files that have arrived since the last run, one release per micro-batch.
 
     Spark replays a batch that was cut off by a stop. The batch's number is published in the same
     release as its effects, as the note ``name``, so a replay of one that had already been
     published is skipped. The stream's checkpoint lives in the store's folder, since neither is of
-    use without the other.
+    use without the other. ``prepare`` is for steps that should cost nothing when no file is new.
     """
 
     def publish(batch: DataFrame, number: int) -> None:
-        if output_mode == "update":
-            # State advances only if the batch is computed, once, even when it is then skipped. In
-            # the caller's session it also regains adaptive execution, which stateful streams lack.
-            batch = materialize(batch, reader=store.spark)
+        # Computed once, however many tables it goes to; state advances only if it is, even when it
+        # is then skipped. In the caller's session it also has adaptive execution.
+        batch = materialize(prepare(batch), reader=store.spark)
         if number > store.latest().notes.get(name, -1):
             with store.release() as release:
                 release.notes[name] = number
                 apply_batch(release, batch)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)
-    _run_until_caught_up(writer, store, name)
-
-
-def relay(store: Store, name: str, stream: DataFrame) -> DataFrame:
-    """Run a stateless stream into files in the store's folder, and return those as a new stream.
-
-    Joins belong before a relay and state after it: a stateful stream runs without adaptive
-    execution, so a hot key in one of its joins could not be split.
-    """
-    path = f"{store.uri}/_relays/{name}"
-    _run_until_caught_up(stream.writeStream.format("parquet").option("path", path), store, name)
-    return store.spark.readStream.schema(stream.schema).parquet(path)
-
-
-def _run_until_caught_up(writer: DataStreamWriter, store: Store, name: str) -> None:
     checkpoint = f"{store.uri}/_checkpoints/{name}"
     query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     try:
