@@ -81,7 +81,15 @@ def test_the_region_layer_holds_the_decoded_rings(spark, source, output):
     layers.region_map_layer(spark, folder, output)
     ring = [[1, 2], [3, 2], [3, 3], [1, 3], [1, 2]]
     layer = layers.read_layer(Store(spark, output), layers.REGION_LAYER, CITY)
-    assert layer.first().coordinates == [ring, ring[::-1]]
+    assert layer.first().outline == [(0, "shell", ring), (2, "shell", ring[::-1])]
+
+
+def test_the_region_layer_puts_a_shell_before_its_hole(spark, source, output):
+    arcs = [square(2, 2, 6), square(0, 0, 10), square(4, 4, 2), [[20, 0], [1, 0]]]
+    folder = source(maps=documents(one_polygon(arcs, [[0], [3], [2], [1]])))
+    layers.region_map_layer(spark, folder, output)
+    outline = layers.read_layer(Store(spark, output), layers.REGION_LAYER, CITY).first().outline
+    assert [ring[:2] for ring in outline] == [(3, "shell"), (0, "hole"), (2, "shell"), (1, "open")]
 
 
 def test_one_municipality_is_read_from_part_of_the_point_layer(spark, source, output):

@@ -1,13 +1,13 @@
 """What the plans look like when nothing is small enough to broadcast and one key is hot."""
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import code, facility, neighbourhood, rule, sample_folder
+from tests.support import code, facility, neighbourhood, rows_of, rule, sample_folder
 from wardlens.operators.facilities import place
 from wardlens.operators.joins import with_totals
-from wardlens.plans import availability, beds, cleansing, regions
+from wardlens.plans import access, audits, availability, beds, boundaries, cleansing, regions
 from wardlens.plans.study import Study
 
 
@@ -75,3 +75,47 @@ def test_filters_and_projections_reach_the_scan(spark, configure):
 def test_a_ranking_is_cut_short_before_it_is_shuffled(spark, as_if_large):
     plan = plan_of(availability.underserved_neighbourhoods(spark, sample_folder("sf0.001")))
     assert "row_number(), 5, Partial" in plan
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[tuple[DataFrame, str]]:
+    """Every DataFrame that is written to Parquet from now on, with its path."""
+    writes, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        writes.append((writer._df, path))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return writes
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (regions.region_provider_counts, "estabelecimentos"),
+        (regions.region_provider_profile, "estabelecimentos"),
+        (audits.detail_fact_inflation, "estabelecimentos"),
+        (boundaries.boundary_vertices, "malhas_regioes"),
+        (boundaries.region_adjacency, "malhas_regioes"),
+    ],
+)
+def test_a_costly_source_is_scanned_once(spark, configure, written, job, table):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    steps = [job(spark, sample_folder("sf0.001")), *(rows for rows, _ in written)]
+    assert sum(plan_of(rows).count(f"/{table}.parquet") for rows in steps) == 1
+
+
+def test_a_code_with_thousands_of_versions_is_expanded_by_many_tasks(spark, source, as_if_large):
+    rows = [facility(1, f"B{i % 100}", no_fantasia=str(i)) for i in range(3_000)]
+    gazetteer = [neighbourhood(i, f"B{i}") for i in range(100)]
+    capacity = Study(spark, source(facilities=rows, gazetteer=gazetteer)).capacity
+    per_task = [count for _, count in capacity.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 100 * 3_000 and max(per_task) <= sum(per_task) / 8
+
+
+def test_siting_in_a_dense_city_stores_no_pairs(spark, source, written):
+    spots = [(10 + i // 100 * 2e-5, 20 + i % 100 * 2e-5) for i in range(20_000)]
+    folder = source(gazetteer=[neighbourhood(i, residents=1, at=at) for i, at in enumerate(spots)])
+    assert rows_of(access.site_new_facilities(spark, folder).drop("municipio")) == [(1, 0, 20_000, 0)]
+    assert max(spark.read.parquet(path).count() for _, path in written) == 20_000

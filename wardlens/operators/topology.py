@@ -4,14 +4,17 @@ Only parsing handles a document as a whole. Everything after it is keyed by arc
 very large map is decoded by many tasks.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import computed_once
+from wardlens.operators.containment import enclosing_rings
 from wardlens.operators.relational import spread
+from wardlens.sources.scratch import materialize
 
 POLYGON = ("doc_id", "object_name", "feature_index")
 RING = (*POLYGON, "ring_index")
+EDGE_ENDS = ("x1", "y1", "x2", "y2")
 
 # The properties in which a polygon names and describes its region.
 NAME_PROPERTY = "Nome da Região"
@@ -44,7 +47,8 @@ def distinct_maps(maps: DataFrame) -> DataFrame:
 def parse_maps(maps: DataFrame) -> DataFrame:
     """One row per document: whether it is ``readable``, and its objects, arcs and ``grid``.
 
-    The grid holds the scale and shift that turn whole-numbered positions into coordinates.
+    The grid holds the scale and shift that turn whole-numbered positions into coordinates. The
+    result is stored, so no map is parsed twice; only an unreadable one keeps its ``topojson``.
     """
     # Spark ignores whatever follows a JSON value; inside a list, that has to be JSON as well.
     listed = F.concat(F.lit("["), "topojson", F.lit(", null]"))
@@ -53,7 +57,7 @@ def parse_maps(maps: DataFrame) -> DataFrame:
         size(parsed) = 2 AND document.objects IS NOT NULL
         AND {_is_pair("document.transform.scale")} AND {_is_pair("document.transform.translate")}
         AND forall(flatten(document.arcs), delta -> {_is_pair("delta")})"""
-    return (
+    documents = (
         spread(maps, "doc_id")
         .withColumn("parsed", computed_once(parsed))
         .withColumn("document", F.get("parsed", 0))
@@ -72,6 +76,7 @@ def parse_maps(maps: DataFrame) -> DataFrame:
             ) AS grid""",
         )
     )
+    return materialize(documents.withColumn("topojson", F.expr("if(readable, NULL, topojson)")))
 
 
 def decoded(position: str, axis: str) -> str:
@@ -187,8 +192,8 @@ def ring_states(documents: DataFrame) -> DataFrame:
     return _ring_positions(documents).groupBy(*RING).agg(F.expr(state).alias("state"))
 
 
-def closed_edges(documents: DataFrame) -> DataFrame:
-    """One row per edge of a closed ring, from ``x1``, ``y1`` to ``x2``, ``y2``.
+def closed_edges(corners: DataFrame) -> DataFrame:
+    """From :func:`vertices`, each edge of a closed ring: from ``x1``, ``y1`` to ``x2``, ``y2``.
 
     ``x0`` and ``y0`` are the ring's first vertex. All are whole-numbered positions on the grid.
     """
@@ -205,13 +210,34 @@ def closed_edges(documents: DataFrame) -> DataFrame:
         ]
     size = F.count("*").over(whole).alias("vertices")
     return (
-        vertices(documents)
-        .select(*RING, "municipio", "regiao_nome", "grid", *ends, size)
+        corners.select(*RING, "municipio", "regiao_nome", "grid", *ends, size)
         .where("x1 IS NOT NULL AND vertices >= 4 AND x0 = x_last AND y0 = y_last")
         .drop("x_last", "y_last", "vertices")
     )
 
 
+def closed_rings(edges: DataFrame, *measures: Column) -> DataFrame:
+    """Each closed ring's ``area``, whether it ``is_hole``, and any other aggregates of its edges.
+
+    Ring order and direction say nothing: a hole is a ring that starts inside an odd number of its
+    polygon's others. Areas are summed exactly on the map's whole-numbered grid before they are
+    scaled. ``edges`` is read several times.
+    """
+    twice_area = "abs(sum(CAST(x1 + x2 - 2 * x0 AS decimal(19, 0)) * (y2 - y1)))"
+    area = F.expr(f"double({twice_area}) / 2 * max(abs(grid.scale_x * grid.scale_y)) AS area")
+    rings = edges.groupBy(*RING, "x0", "y0").agg(area, *measures)
+    starts = rings.selectExpr(*RING, "double(x0) AS x", "double(y0) AS y")
+    others = edges.selectExpr(
+        *POLYGON, "ring_index AS outer_ring", *(f"double({end}) AS {end}" for end in EDGE_ENDS)
+    )
+    holes = (
+        enclosing_rings(starts, others, POLYGON, ["outer_ring"])
+        .groupBy(*RING)
+        .agg(F.expr("count(*) % 2 = 1 AS is_hole"))
+    )
+    return rings.join(holes, list(RING), "left").fillna({"is_hole": False})
+
+
 def borders(documents: DataFrame) -> DataFrame:
     """The pairs of region names whose polygons share arcs, with the number and length of these.
 
@@ -241,15 +267,28 @@ def borders(documents: DataFrame) -> DataFrame:
 
 
 def outlines(documents: DataFrame) -> DataFrame:
-    """Each polygon's ``vertex_count`` and ``coordinates``: rings of [x, y] pairs, as in GeoJSON.
+    """Each polygon's ``vertex_count`` and its ``outline``, the rings in the order to paint them.
 
-    A polygon is part of one source row, so its coordinates fit in one row as well.
+    A ring has its ``ring_index``, its ``role`` and its ``coordinates`` as [x, y] pairs. The role is
+    ``shell``, ``hole`` or ``open``. Larger rings come first, so a hole follows the shell around it.
+    A polygon is part of one source row, so its outline fits in one row as well.
     """
-    in_order = "sort_array(collect_list(struct(vertex_index, array(x, y) AS pair))).pair AS ring"
-    rings = vertices(documents).groupBy(*RING).agg(F.expr(in_order))
-    return rings.groupBy(*POLYGON).agg(
-        F.expr("sum(size(ring)) AS vertex_count"),
-        F.expr("sort_array(collect_list(struct(ring_index, ring))).ring AS coordinates"),
+    corners = materialize(vertices(documents))
+    in_order = "sort_array(collect_list(struct(vertex_index, array(x, y) AS pair))).pair"
+    ring = """struct(
+        ring_index,
+        CASE WHEN is_hole THEN 'hole' WHEN NOT is_hole THEN 'shell' ELSE 'open' END AS role,
+        coordinates
+    ) AS ring"""
+    return (
+        corners.groupBy(*RING)
+        .agg(F.expr(in_order).alias("coordinates"))
+        .join(closed_rings(materialize(closed_edges(corners))), list(RING), "left")
+        .groupBy(*POLYGON)
+        .agg(
+            F.expr("sum(size(coordinates)) AS vertex_count"),
+            F.expr(f"sort_array(collect_list(struct(coalesce(-area, 1), {ring}))).ring AS outline"),
+        )
     )
 
 

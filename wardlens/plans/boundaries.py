@@ -6,15 +6,13 @@ from pyspark.sql import functions as F
 from wardlens.operators import topology
 from wardlens.operators.containment import enclosing_rings
 from wardlens.operators.joins import lookup
-from wardlens.operators.topology import POLYGON, RING, decoded
+from wardlens.operators.topology import EDGE_ENDS, POLYGON, RING, decoded
 from wardlens.plans.study import Study
 from wardlens.sources.scratch import materialize, materialize_all
 from wardlens.sources.store import Store
 
 UNREADABLE_TABLE = "unreadable_maps"
 
-_EDGE_ENDS = ("x1", "y1", "x2", "y2")
-
 
 def _documents(spark: SparkSession, source: str) -> DataFrame:
     return topology.parse_maps(Study(spark, source).maps)
@@ -48,37 +46,22 @@ def boundary_measures(spark: SparkSession, source: str) -> DataFrame:
     """Measure each polygon's area, perimeter and extent, and find its outline and holes.
 
     Ring order and direction say nothing here: the outline is the largest closed ring, and a hole
-    is one that starts inside an odd number of the others. Areas are summed exactly on the map's
-    whole-numbered grid before they are scaled.
+    is one that starts inside an odd number of the others.
     """
-    edges = materialize(topology.closed_edges(_documents(spark, source)))
+    edges = materialize(topology.closed_edges(topology.vertices(_documents(spark, source))))
     extent = [(end, axis) for end in ("min", "max") for axis in "xy"]
-    twice_area = "abs(sum(CAST(x1 + x2 - 2 * x0 AS decimal(19, 0)) * (y2 - y1)))"
-    rings = edges.groupBy(*RING, "x0", "y0").agg(
-        F.expr(f"double({twice_area}) / 2 * max(abs(grid.scale_x * grid.scale_y)) AS area"),
+    rings = topology.closed_rings(
+        edges,
         F.expr("sum(hypot((x2 - x1) * grid.scale_x, (y2 - y1) * grid.scale_y)) AS length"),
         *(F.expr(f"{end}({decoded(axis + '1', axis)}) AS {end}_{axis}") for end, axis in extent),
     )
-    starts = rings.selectExpr(*RING, "double(x0) AS x", "double(y0) AS y")
-    others = edges.selectExpr(
-        *POLYGON, "ring_index AS outer_ring", *(f"double({end}) AS {end}" for end in _EDGE_ENDS)
-    )
-    holes = (
-        enclosing_rings(starts, others, POLYGON, ["outer_ring"])
-        .groupBy(*RING)
-        .agg(F.expr("count(*) % 2 = 1 AS is_hole"))
-    )
-    return (
-        rings.join(holes, list(RING), "left")
-        .groupBy(*POLYGON)
-        .agg(
-            F.expr("int(count(*)) AS closed_rings"),
-            F.expr("int(count_if(is_hole)) AS holes"),
-            F.expr("min(struct(-area, ring_index)).ring_index AS outline_ring"),
-            F.expr("sum(if(is_hole, -area, area)) AS area"),
-            F.expr("sum(length) AS perimeter"),
-            *(F.expr(f"{end}({end}_{axis}) AS {end}_{axis}") for end, axis in extent),
-        )
+    return rings.groupBy(*POLYGON).agg(
+        F.expr("int(count(*)) AS closed_rings"),
+        F.expr("int(count_if(is_hole)) AS holes"),
+        F.expr("min(struct(-area, ring_index)).ring_index AS outline_ring"),
+        F.expr("sum(if(is_hole, -area, area)) AS area"),
+        F.expr("sum(length) AS perimeter"),
+        *(F.expr(f"{end}({end}_{axis}) AS {end}_{axis}") for end, axis in extent),
     )
 
 
@@ -90,7 +73,7 @@ def audit_boundaries(spark: SparkSession, source: str) -> DataFrame:
     """
     study = Study(spark, source)
     region = ["municipio", "regiao_nome"]
-    documents = materialize(topology.parse_maps(study.maps).drop("topojson"))
+    documents = topology.parse_maps(study.maps)
     features = topology.polygons(documents)
     regions = study.neighbourhoods.selectExpr(*region, "true AS known").distinct()
 
@@ -127,7 +110,7 @@ def locate_facilities_in_regions(spark: SparkSession, source: str) -> DataFrame:
     """
     study = Study(spark, source)
     documents = topology.parse_maps(topology.distinct_maps(study.maps))
-    ends = [f"{decoded(end, end[0])} AS {end}" for end in _EDGE_ENDS]
+    ends = [f"{decoded(end, end[0])} AS {end}" for end in EDGE_ENDS]
     facilities, edges, mapped = materialize_all(
         study.current.selectExpr(
             "co_unidade",
@@ -136,7 +119,7 @@ def locate_facilities_in_regions(spark: SparkSession, source: str) -> DataFrame:
             "double(longitude) AS x",
             "double(latitude) AS y",
         ),
-        topology.closed_edges(documents)
+        topology.closed_edges(topology.vertices(documents))
         .where("regiao_nome IS NOT NULL")
         .selectExpr("municipio", "regiao_nome", *RING, *ends),
         topology.polygons(documents)

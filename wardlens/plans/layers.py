@@ -43,8 +43,8 @@ def region_map_layer(
 ) -> DataFrame:
     """Publish every region polygon with its decoded rings and its region's measures.
 
-    Returns the layer without the coordinates. A polygon whose name is no known region stays, with
-    no capacity rows and null measures.
+    The stored ``outline`` marks each ring as shell or hole, ready to draw; the returned rows leave
+    it out. A polygon whose name is no known region stays, with no capacity rows and null measures.
     """
     study = Study(spark, source, month)
     region = ["municipio", "regiao_nome"]
@@ -66,10 +66,10 @@ def region_map_layer(
         "capacity_rows",
         "leitos",
         "leitos_sus",
-        "coordinates",
+        "outline",
     )
     layer = layer.fillna(0, ["vertex_count", "capacity_rows"])
-    return _publish_layer(Store(spark, output), REGION_LAYER, layer).drop("coordinates")
+    return _publish_layer(Store(spark, output), REGION_LAYER, layer).drop("outline")
 
 
 def facility_map_points(
