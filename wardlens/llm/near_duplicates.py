@@ -28,8 +28,8 @@ from wardlens.operators.relational import spread
 from wardlens.sources.scratch import materialize, materialize_all
 
 # A block holds about so many shingles, where each node counts for a signature's worth more.
-BLOCK_SHINGLES = 500_000
-# Up to so many row keys, of 24 bytes each, are broadcast rather than shuffling the texts.
+BLOCK_SHINGLES = 120_000
+# Up to so many rows of keys, of about 30 bytes each, are broadcast rather than shuffling texts.
 BROADCAST_KEYS = 2_000_000
 
 _ROW_KEY = ["id_key", "text_key"]
@@ -102,13 +102,16 @@ def _broadcast_if_small(keys: DataFrame) -> DataFrame:
 def _grouped(docs: DataFrame, likeness: Likeness, block_shingles: int) -> DataFrame:
     """Each row's key, ``doc_id`` and ``n_shingles``, and the standing of its group's ``first``."""
     rows = materialize(_sketch(docs, likeness).withColumn("row", F.monotonically_increasing_id()))
-    sets = materialize(
+    nodes = materialize(
         rows.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.min("row").alias("node"), F.min(_standing()).alias("first"))
+        .agg(
+            F.min("row").alias("node"),
+            F.min(_standing()).alias("first"),
+            F.first("buckets").alias("buckets"),
+        )
     )
-    nodes = rows.withColumnRenamed("row", "node").join(sets, "node", "left_semi")
-    shared = materialize(_shared_buckets(nodes))
+    sets, shared = nodes.drop("buckets"), materialize(_shared_buckets(nodes))
     if not shared.isEmpty():
         components = _components(docs, rows, shared, likeness, block_shingles)
         linked = lookup(sets, components, ["node"]).withColumn(
@@ -269,8 +272,8 @@ def _confirm(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
             moved = roots != components
             yield pa.record_batch({"node": components[moved], "other": roots[moved]})
 
-    dealt = spread(tiles.join(texts, "node"), "tile").sortWithinPartitions("tile", "side", "node")
-    return map_batches(dealt, confirm, "node long, other long")
+    dealt = spread(texts.join(_broadcast_if_small(tiles), "node"), "tile")
+    return map_batches(dealt.sortWithinPartitions("tile", "node"), confirm, "node long, other long")
 
 
 def unite_similar(
