@@ -1,4 +1,4 @@
-"""Each dimension load has the right members and rejects, keeps its keys, and survives later loads."""
+"""Each dimension has the right members and rejects, keeps its keys, and survives later loads."""
 
 import pytest
 
@@ -35,21 +35,21 @@ TABLES = {
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "column", "members", "rejects"),
+    ("name", "table", "column", "members", "rejects"),
     [
-        (warehouse.load_dim_periods, star.DIM_PERIODS, "mes", [3, 12], None),
-        (warehouse.load_dim_localities, star.DIM_LOCALITIES, "bairro_nome", ["Centro"], 1),
-        (warehouse.load_dim_facilities, star.DIM_FACILITIES, "codigo_unidade", [code(1), code(2)], 1),
-        (warehouse.load_dim_facility_types, star.DIM_FACILITY_TYPES, "nome", ["POSTO", "UPA"], None),
-        (warehouse.load_dim_provider_types, star.DIM_PROVIDER_TYPES, "nome", ["PÚBLICO"], None),
-        (warehouse.load_dim_services, star.DIM_SERVICES, "codigo", ["0A"], 1),
-        (warehouse.load_dim_accreditations, star.DIM_ACCREDITATIONS, "codigo", ["1", "2"], 0),
+        ("load_dim_periods", star.DIM_PERIODS, "mes", [3, 12], None),
+        ("load_dim_localities", star.DIM_LOCALITIES, "bairro_nome", ["Centro"], 1),
+        ("load_dim_facilities", star.DIM_FACILITIES, "codigo_unidade", [code(1), code(2)], 1),
+        ("load_dim_facility_types", star.DIM_FACILITY_TYPES, "nome", ["POSTO", "UPA"], None),
+        ("load_dim_provider_types", star.DIM_PROVIDER_TYPES, "nome", ["PÚBLICO"], None),
+        ("load_dim_services", star.DIM_SERVICES, "codigo", ["0A"], 1),
+        ("load_dim_accreditations", star.DIM_ACCREDITATIONS, "codigo", ["1", "2"], 0),
     ],
 )
 def test_a_stop_publishes_nothing_and_a_rebuild_keeps_the_keys(
-    spark, source, output, monkeypatch, job, table, column, members, rejects
+    spark, source, output, monkeypatch, name, table, column, members, rejects
 ):
-    folder, store = source(**TABLES), Store(spark, output)
+    job, folder, store = getattr(warehouse, name), source(**TABLES), Store(spark, output)
     stop_at_release(monkeypatch, 1)
     with pytest.raises(Stopped):
         job(spark, folder, output)

@@ -84,7 +84,7 @@ def test_a_type_that_only_one_facility_has_is_not_predicted_for_it(spark, source
 
 def test_a_rare_type_is_learnt_among_many_common_ones(spark, source):
     kinds = ["POSTO", "FARMACIA", "CLINICA", "HOSPITAL"] * 5_000 + ["HEMOCENTRO"] * 35
-    rows = [facility(i, no_fantasia=kind, tipo_estabelecimento=kind) for i, kind in enumerate(kinds)]
+    rows = [facility(i, no_fantasia=k, tipo_estabelecimento=k) for i, k in enumerate(kinds)]
     imputed = predictions.impute_facility_type(spark, source(facilities=rows))
     rare = imputed.where("'hemocentro' IN (known_type, predicted_type)")
     assert rows_of(rare, "known_type", "predicted_type") == [("hemocentro", "hemocentro")] * 35

@@ -117,5 +117,6 @@ def test_a_code_with_thousands_of_versions_is_expanded_by_many_tasks(spark, sour
 def test_siting_in_a_dense_city_stores_no_pairs(spark, source, written):
     spots = [(10 + i // 100 * 2e-5, 20 + i % 100 * 2e-5) for i in range(20_000)]
     folder = source(gazetteer=[neighbourhood(i, residents=1, at=at) for i, at in enumerate(spots)])
-    assert rows_of(access.site_new_facilities(spark, folder).drop("municipio")) == [(1, 0, 20_000, 0)]
+    picks = access.site_new_facilities(spark, folder)
+    assert rows_of(picks.drop("municipio")) == [(1, 0, 20_000, 0)]
     assert max(spark.read.parquet(path).count() for _, path in written) == 20_000

@@ -216,11 +216,13 @@ def test_a_backfill_reloads_what_changed_and_nothing_else(spark, source, output)
 def test_a_build_counts_only_its_own_month(spark, source, output, tables):
     folder = source(**tables)
     warehouse.load_fact_capacity(spark, folder, output, "2024/02")
-    counts = dict(rows_of(warehouse.build_warehouse(spark, folder, output), "table_name", "row_count"))
+    summary = warehouse.build_warehouse(spark, folder, output)
+    counts = dict(rows_of(summary, "table_name", "row_count"))
     assert (counts[star.DIM_PERIODS.name], counts[star.FACT_CAPACITY.name]) == (1, 4)
     assert Store(spark, output).read(star.FACT_CAPACITY.name).count() == 8
 
 
 def test_a_city_does_not_take_in_one_whose_code_merely_starts_alike(spark, source):
-    folder = source(gazetteer=[neighbourhood(1), neighbourhood(2, municipio_cod_correios=CITY + "2")])
+    longer = neighbourhood(2, municipio_cod_correios=CITY + "2")
+    folder = source(gazetteer=[neighbourhood(1), longer])
     assert rows_of(regions.region_profile(spark, folder, CITY), "municipio") == [(CITY,)]

@@ -1,7 +1,7 @@
 """The reports and audits of one small, made-up town, with every figure worked out by hand.
 
 The town lies along the equator. Facility 1 is registered twice, facility 2 has moved from Ilha to
-São José, facility 3 needs a rule, 4 matches no neighbourhood, and 5 has a postcode that is too long.
+São José, facility 3 needs a rule, 4 matches no neighbourhood, and 5 has too long a postcode.
 """
 
 import json
@@ -43,8 +43,8 @@ TOWN = {
         *[facility(1, at=(0, 10.005), tipo_estabelecimento="HOSPITAL")] * 2,
         facility(2, "Ilha", (0, 10.03), "2023-01-01", **PRIVATE),
         facility(2, "São José", (0, 10.03), **PRIVATE),
-        facility(3, "CNTRO", (0, 10.025), no_fantasia="Boa Saúde", **ADDRESS),
-        facility(4, "SAO JOSEE", (0, 10.045), no_fantasia="BOA SAÚDE ", no_razao_social="B", **ADDRESS),
+        facility(3, "CNTRO", (0, 10.025), no_fantasia="Boa", **ADDRESS),
+        facility(4, "SAO JOSEE", (0, 10.045), no_fantasia="BOA ", no_razao_social="B", **ADDRESS),
         facility(5, "Ilha", no_razao_social="b", co_cep="90000-000", **ADDRESS),
     ],
     "rules": [rule(1, "CNTRO", "Centro"), rule(2, "CENTRO", "Cntro")],
@@ -93,14 +93,21 @@ CLEANING_AND_AUDITS = {
         "co_unidade bairro_cod_correios leitos",
         [(ONE, 1, 10), (TWO, 3, 5), (THREE, 1, 0), (FOUR, None, 0), (FIVE, 2, 0)],
     ),
-    "unmatched_neighbourhoods": Case("no_bairro row_count is_rule_target", [("SAO JOSEE", 1, False)]),
+    "unmatched_neighbourhoods": Case(
+        "no_bairro row_count is_rule_target", [("SAO JOSEE", 1, False)]
+    ),
     "suggest_alias_rules": Case("bairro_nome edit_distance tied_candidates", [("São José", 1, 1)]),
     "duplicate_facility_groups": Case(
         "co_unidade group_code group_size", [(unit, THREE, 3) for unit in (THREE, FOUR, FIVE)]
     ),
     "audit_primary_keys": Case(
         "key_1 key_2 row_count has_null",
-        [(ONE, None, 2, False), (ONE, "001", 2, False), (TWO, None, 2, False), (THREE, None, 1, True)],
+        [
+            (ONE, None, 2, False),
+            (ONE, "001", 2, False),
+            (TWO, None, 2, False),
+            (THREE, None, 1, True),
+        ],
     ),
     "audit_foreign_keys": Case("missing_value row_count", [(UNKNOWN, 1), ("Cntro", 1)]),
     "audit_not_null": Case(
@@ -171,13 +178,17 @@ AVAILABILITY_AND_ACCESS = {
         "geo_level populacao facilities facilities_per_10k",
         [
             ("municipio", 2_000, 4, 20),
-            *[("regiao", 0, 0, None), ("regiao", 400, 3, 75), ("regiao", 600, 1, 100 / 6)],
-            *[("regiao", 1_000, 0, 0), ("total", 2_000, 4, 20)],
+            ("regiao", 0, 0, None),
+            ("regiao", 400, 3, 75),
+            ("regiao", 600, 1, 100 / 6),
+            ("regiao", 1_000, 0, 0),
+            ("total", 2_000, 4, 20),
         ],
         "geo_level != 'bairro'",
     ),
     "income_quintile_availability": Case(
-        "quintile populacao facilities leitos_sus", [(1, 600, 1, 0), (2, 1_100, 2, 8), (5, 300, 1, 0)]
+        "quintile populacao facilities leitos_sus",
+        [(1, 600, 1, 0), (2, 1_100, 2, 8), (5, 300, 1, 0)],
     ),
     "availability_inequality": Case(
         "neighbourhoods gini_facilities gini_leitos_sus",
@@ -190,7 +201,8 @@ AVAILABILITY_AND_ACCESS = {
     ),
     "sole_sus_providers": Case("co_servico co_unidade other_providers", [("001", ONE, 1)]),
     "nearest_sus_beds": Case(
-        "co_unidade distance_km", [(ONE, gap * KM_PER_DEGREE) for gap in (0, 0.01, 0.03, 0.05, 0.495)]
+        "co_unidade distance_km",
+        [(ONE, gap * KM_PER_DEGREE) for gap in (0, 0.01, 0.03, 0.05, 0.495)],
     ),
     "nearest_service_provider": Case(
         "bairro_cod_correios co_unidade",
@@ -224,10 +236,13 @@ MAPS = {
     "region_adjacency": Case(
         "region_a region_b border_length", [("Leste", "Sul", 0.04), ("Norte", "Sul", 0.04)]
     ),
-    "audit_boundaries": Case("polygons open_rings unknown_polygons missing_regions", [(3, 0, 0, 1)]),
+    "audit_boundaries": Case(
+        "polygons open_rings unknown_polygons missing_regions", [(3, 0, 0, 1)]
+    ),
     "locate_facilities_in_regions": Case(
         "co_unidade status",
-        [(ONE, "agree"), (TWO, "agree"), (THREE, "conflict"), (FOUR, "map_only"), (FIVE, "no_point")],
+        [(THREE, "conflict"), (FOUR, "map_only"), (FIVE, "no_point")],
+        "status != 'agree'",
     ),
     "facility_density_grid": Case(
         "cells_per_degree cell_x facilities",

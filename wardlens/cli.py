@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,13 +40,14 @@ def sql(spark: SparkSession, source: str, query: str, warehouse: str | None = No
     return spark.sql(query)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand for each job, described by the job's own docstring, and one for SQL."""
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """One subcommand per job, described by its docstring; by default the registry's, and SQL."""
     parser = argparse.ArgumentParser(prog="wardlens", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in {**jobs(), "sql": sql}.items():
+    for name, job in (offered or {**jobs(), "sql": sql}).items():
         text = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=text.split("\n")[0], description=text)
+        summary = text.split("\n")[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=text)
         command.set_defaults(job=job)
         command.add_argument("source", help="folder that holds the source tables")
         _add_parameters(command, job)
@@ -55,9 +56,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None
+) -> None:
     """Run the job that the arguments name, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered).parse_args(arguments))
     job, destination, file_format = (options.pop(key) for key in ("job", "save", "format"))
     result = job(build_session(), **options)
     if destination:

@@ -53,10 +53,9 @@ def in_blocks(rules: DataFrame, rules_per_block: int = RULES_PER_BLOCK) -> DataF
     large = own.groupBy("municipio").agg(parts).where("parts > 1")
     if large.isEmpty():
         return own.withColumn("block", F.lit(0).cast("long"))
-    named = lookup(own, large, ["municipio"]).withColumn("node", F.xxhash64("municipio", "spelling"))
-    links = named.where("parts > 1 AND target IS NOT NULL").withColumn(
-        "other", F.xxhash64("municipio", "target")
-    )
+    ends = {"node": F.xxhash64("municipio", "spelling"), "other": F.xxhash64("municipio", "target")}
+    named = lookup(own, large, ["municipio"]).withColumns(ends)
+    links = named.where("parts > 1 AND target IS NOT NULL")
     block = "coalesce(pmod(coalesce(component, node), parts), 0) AS block"
     return lookup(named, connected_components(links), ["node"]).selectExpr(*own.columns, block)
 
@@ -68,7 +67,7 @@ def compile_rules(blocks: DataFrame) -> DataFrame:
 
 
 def own_fates(blocks: DataFrame) -> DataFrame:
-    """For a row with each rule's own spelling and number: what becomes of it, and by which rules."""
+    """What becomes of a row that has each rule's own spelling and number."""
     columns = "seq long, final_name string, rules_fired int, shadowed boolean"
     return _ask(blocks, lambda forest, _: forest.own_fates(), columns)
 
@@ -119,9 +118,12 @@ def _ask(
     schema = StructType.fromDDL(f"municipio string, block long, {columns}")
     rule_fields = slice(len(BLOCK), len(BLOCK) + len(Rule._fields))
 
+    def is_rule(row: tuple) -> bool:
+        return row[rule_fields.start] is not None
+
     def answers(rows: Iterator[tuple]) -> Iterator[tuple]:
         for block, own in itertools.groupby(rows, lambda row: row[: len(BLOCK)]):
-            parts = (part for _, part in itertools.groupby(own, lambda row: row[len(BLOCK)] is None))
+            parts = (part for _, part in itertools.groupby(own, is_rule))
             forest = RuleForest(Rule(*row[rule_fields]) for row in next(parts))
             for answer in question(forest, (row[rule_fields.stop :] for row in next(parts, ()))):
                 yield block + answer

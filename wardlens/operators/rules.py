@@ -35,7 +35,7 @@ def _with_entries(registry: DataFrame, rulebook: DataFrame) -> DataFrame:
 
 
 def judge_registry(registry: DataFrame, rulebook: DataFrame) -> DataFrame:
-    """Every registry row with its ``municipio``, its ``clean_name`` and whether it is ``deleted``."""
+    """Every registry row with its ``municipio``, ``clean_name`` and whether it is ``deleted``."""
     deleted = "general IS NOT NULL AND clean_name IS NULL AS deleted"
     return _with_entries(registry, rulebook).selectExpr(
         *registry.columns, "municipio", "clean_name", deleted

@@ -82,9 +82,10 @@ class Study:
         common = self.fingerprint(*_CLEANING_SOURCES, schemas.GAZETTEER)
         wanted = is_month("competencia") if months is None else F.col("competencia").isin(*months)
         content = F.xxhash64("co_unidade", "qt_exist", F.isnull("qt_exist"), "qt_sus")
-        sums = self.beds.where(wanted).groupBy("competencia").agg(F.sum(content.cast("decimal(20)")))
+        checksum = F.sum(content.cast("decimal(20,0)"))
+        sums = self.beds.where(wanted).groupBy("competencia").agg(checksum)
         checksums = dict.fromkeys(months or [self.month], 0) | dict(sums.collect())
-        return {month: f"{common}:{checksum}" for month, checksum in sorted(checksums.items())}
+        return {month: f"{common}:{beds}" for month, beds in sorted(checksums.items())}
 
     def _scan(self, table: str) -> DataFrame:
         return scan_registry(self.spark, self.source, table)

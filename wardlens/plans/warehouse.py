@@ -87,7 +87,8 @@ def load_dim_periods(
 ) -> DataFrame:
     """Load the time dimension: the study month and every well-formed month with bed reports."""
     study = Study(spark, source, month)
-    months = {month, *(row.competencia for row in dimensions.reported_periods(study.beds).collect())}
+    reported = dimensions.reported_periods(study.beds).collect()
+    months = {month, *(row.competencia for row in reported)}
     return _load_dimension(study, warehouse, star.DIM_PERIODS, months=months)
 
 
