@@ -73,7 +73,7 @@ def test_the_posterior_of_a_worked_example(spark, model):
 
 def test_addresses_and_markup_are_taken_apart(spark):
     rows = [
-        ("HTTPS://me:pw@A.b.Example.co.uk.:80/p?q=//x", "<script>'</p>'</script>a&amp;<!-- <b> -->b"),
+        ("HTTPS://me:pw@A.b.Example.co.uk.:80/?//x", "<script>'</p>'</script>a&amp;<!-- <b> -->b"),
         ("localhost/path", "<nav>menu</nav>1 < 2<style>never closed"),
         ("http:///", "<" * 50_000),
     ]

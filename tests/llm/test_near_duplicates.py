@@ -69,7 +69,8 @@ def test_odd_rows_and_the_exact_threshold(spark):
     rows += [(30, " ".join(counted)), (31, " ".join(counted[:19])), (32, " ".join(counted[4:]))]
     found = rows_of(near_duplicate_groups(with_clashes(documents(spark, rows)), Likeness(3, 85)))
     assert found == all_pairs(rows, Likeness(3, 85))
-    assert {(21, 1, 20, False), (23, 1, 23, True), (31, 17, 30, False), (32, 16, 32, True)} < {*found}
+    assert {(21, 1, 20, False), (23, 1, 23, True)} < set(found)
+    assert {(31, 17, 30, False), (32, 16, 32, True)} < set(found)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):

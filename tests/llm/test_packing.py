@@ -60,8 +60,9 @@ def test_odd_documents_can_be_read_back_from_the_sequences(spark):
     placed = place_pieces(cut_pieces(docs, tokenizer_file(jobs.TOKENIZER), 2, 128), 128)
     sequences = {row.sequence_id: row for row in assemble_sequences(placed, 9, 128).collect()}
 
+    tokens = {number: unpack(row.ids) for number, row in sequences.items()}
     read_back = [
-        (p.doc_id, p.start, p.doc_tokens, unpack(sequences[p.sequence_id].ids)[p.offset :][: p.length])
+        (p.doc_id, p.start, p.doc_tokens, tokens[p.sequence_id][p.offset : p.offset + p.length])
         for p in placed.collect()
     ]
     encoded = plain_ids([text for _, text in rows], 2)

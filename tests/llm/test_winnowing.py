@@ -64,8 +64,8 @@ def test_likeness_follows_the_shared_share_even_without_spaces(spark):
     x, y, z = ("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(2_000)) for _ in range(3))
     pairs = [(a, a), (a, b), (f"{a} {b}", f"{a} {c}"), (x + y, z[1:] + x), (None, ""), (None, a)]
     alike = likeness(winnow(F.col("one")), winnow(F.col("other")))
-    found = [row[0] for row in spark.createDataFrame(pairs, ["one", "other"]).select(alike).collect()]
-    assert found == pytest.approx([1, 0, 1 / 3, 1 / 3, 1, 0], abs=0.03)
+    found = spark.createDataFrame(pairs, ["one", "other"]).select(alike).collect()
+    assert [row[0] for row in found] == pytest.approx([1, 0, 1 / 3, 1 / 3, 1, 0], abs=0.03)
 
 
 def test_odd_rows_need_neither_python_nor_a_shuffle(spark, output):

@@ -14,7 +14,7 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
 
     For any three units, the cross product of their sizes with (1, 1, 1) spans the null space of the
     two constraints. The triple moves along it, forwards or backwards, until it meets a face of the
-    unit cube, with odds that leave each unit's expectation as it was. Disjoint triples move at once.
+    unit cube, with odds that keep each unit's expectation. Disjoint triples move at once.
     """
     chances = chances.astype(float)
     while len(undecided := np.flatnonzero((chances > 0) & (chances < 1))) > LANDING_UNITS:

@@ -13,24 +13,25 @@ from wardlens.llm.neighbours import nearest_neighbours
 from wardlens.llm.repeated_spans import remove_repeated_spans
 from wardlens.llm.token_files import read_token_files, write_token_files
 from wardlens.llm.tokenization import tokenizer_file
+from wardlens.llm.winnowing import fingerprint_documents
 from wardlens.sources.scratch import scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
 
 
-def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One table of the folder, stored as a file or a directory."""
-    return spark.read.parquet(f"{source}/{table}.parquet")
+    return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def toxicity_model(spark: SparkSession, source: str) -> toxicity.ToxicityModel:
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """The toxicity model, fitted to the labels of the two thirds that are not held out."""
-    labels = _training_labels(spark, source, "toxic", _fold(3, 1))
-    return toxicity.train_toxicity(read_table(spark, source, "documents"), labels)
+    labels = _training_labels(spark, folder, "toxic", _fold(3, 1))
+    return toxicity.train_toxicity(read_table(spark, folder, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's toxicity, and whether its label was held out so that it can test the model."""
+    """Each document's toxicity, and whether its label was held out to test the model."""
     docs = read_table(spark, source, "documents")
     scored = toxicity.score_toxicity(docs, toxicity_model(spark, source))
     return scored.select("doc_id", _fold(3, 1), "score", "predicted")
@@ -68,6 +69,11 @@ def repeated_span_report(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's winnowed marks, with the positions at which they were taken."""
+    return fingerprint_documents(read_table(spark, source, "documents")).select("doc_id", "marks")
+
+
 def mix_documents(docs: DataFrame, words: Column) -> DataFrame:
     """The production mixture: weights 3, 1, 2 in turn, 150% of all words, two passes at most."""
     return mixing.mix_sources(docs, words, (3, 1, 2), budget=1.5, max_repeats=2)
@@ -95,6 +101,15 @@ def packed_pieces(spark: SparkSession, source: str, tokenizers: str | None = Non
     return pack_documents(read_table(spark, source, "documents"), tokenizers)
 
 
+def training_sequences(
+    spark: SparkSession, source: str, tokenizers: str | None = None
+) -> DataFrame:
+    """All documents' token ids, packed and padded into training sequences."""
+    docs = read_table(spark, source, "documents")
+    pieces = packing.cut_pieces(docs, tokenizer_file(TOKENIZER, tokenizers), end_id=2)
+    return packing.assemble_sequences(packing.place_pieces(pieces))
+
+
 def token_file_index(
     spark: SparkSession, source: str, output: str | None = None, tokenizers: str | None = None
 ) -> DataFrame:

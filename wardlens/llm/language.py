@@ -191,7 +191,8 @@ def _smoothed(group_votes: Column, above: Column) -> Column:
 
 def _favoured(joint: Column, languages: list[str], hint: Column, odds: float) -> Column:
     """Multiply the probability of the hinted language, if there is one, by ``odds``."""
-    return F.zip_with(joint, F.lit(languages), lambda p, x: F.when(x == hint, p * odds).otherwise(p))
+    factors = F.array(*(F.when(hint == language, odds).otherwise(1.0) for language in languages))
+    return F.zip_with(joint, factors, lambda a, b: a * b)
 
 
 def _total(values: Column) -> Column:

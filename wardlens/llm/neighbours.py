@@ -166,7 +166,7 @@ def _best_matches(
     k: int,
     reach: int | None = None,
 ) -> pa.Table:
-    """Each query's ``k`` nearest rows, among those within ``reach`` of its place if one is given."""
+    """Each query's ``k`` nearest rows; given a ``reach``, of those that near to its place."""
     query_ids, row_ids = np.asarray(queries["vec_id"]), np.asarray(rows["vec_id"])
     asked, held = (_directions(_matrix(side["embedding"], dimensions)) for side in (queries, rows))
     found = [(query_ids[:0], row_ids[:0], np.zeros(0))]

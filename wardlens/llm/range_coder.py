@@ -149,7 +149,8 @@ def encode_ids(ids: np.ndarray) -> bytes:
             carried = carried[words[carried] == 0]
         narrow = np.flatnonzero(width < 1 << 32)
         cells, settled = cursor.take(narrow), low.take(narrow)
-        words[cells], low[narrow], cursor[narrow] = settled >> _WORD, settled << _WORD, cells + lanes
+        words[cells], cursor[narrow] = settled >> _WORD, cells + lanes
+        low[narrow] = settled << _WORD
         width[narrow] <<= _WORD
     words[cursor], words[cursor + lanes] = low >> _WORD, low
 

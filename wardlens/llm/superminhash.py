@@ -45,7 +45,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of ``SLOTS`` values per set; two rows agree in a slot as often as the sets overlap."""
+    """One row of ``SLOTS`` values per set; two rows agree as much as their sets overlap."""
     result = np.empty((len(sets), SLOTS), np.uint32)
     # Sets of like size stop at about the same rank, so they are signed together.
     sizes = np.array([len(values) for values in sets], np.int64)

@@ -1,9 +1,9 @@
 """Fingerprints documents by winnowing, with Spark's own functions only.
 
-The method is that of Schleimer, Wilkerson and Aiken (2003), over words. Every run of ``gram`` tokens
-is hashed, and of every ``window`` consecutive hashes the least is kept, the rightmost of equals,
-with its position. Two texts that share ``gram + window - 1`` tokens in a row therefore share a
-mark, and a shared run of fewer than ``gram`` tokens leaves none.
+The method is that of Schleimer, Wilkerson and Aiken (2003), over words. Every run of ``gram``
+tokens is hashed, and of every ``window`` consecutive hashes the least is kept, the rightmost of
+equals, with its position. Two texts that share ``gram + window - 1`` tokens in a row therefore
+share a mark, and a shared run of fewer than ``gram`` tokens leaves none.
 
 All steps are element-wise over whole arrays, so the work is linear in the length of a text.
 """
@@ -83,7 +83,7 @@ def select_minima(hashes: Column, window: int) -> Column:
 
 
 def likeness(marks: Column, other: Column) -> Column:
-    """The Jaccard similarity of the hashes of two results of :func:`winnow`; 1 if both are empty."""
+    """The Jaccard similarity of the hashes of two :func:`winnow` results; 1 if both are empty."""
 
     def compare(sets: Column) -> Column:
         shared = F.size(F.array_intersect(sets[0], sets[1]))
