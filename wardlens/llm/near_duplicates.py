@@ -230,22 +230,40 @@ def _tiles_across_components(
     """A tile for every two blocks that hold nodes of one bucket but of different components.
 
     A node goes only to the tiles in which it has such a partner. A heavy component has blocks of
-    its own, which therefore need not meet each other.
+    its own, and the nodes of a bucket's heaviest component look only at the blocks that hold
+    outsiders, so a huge group never meets itself.
     """
-    weighed = with_totals(placed, ["component"], F.sum("weight").alias("component_weight"))
-    heavy = F.col("component_weight") > block_shingles / 2
+    weighed = with_totals(placed, ["component"], F.sum("weight").alias("mass"))
+    heavy = F.col("mass") > block_shingles / 2
     clans = weighed.withColumns(
         {"heavy": heavy, "clan": F.when(heavy, F.col("component")).otherwise(F.col("leaders")[0])}
     )
     blocks = _in_blocks(clans, ["heavy", "clan"], block_shingles)
     members = materialize(
-        shared.select("bucket", "node").join(blocks.select("node", "component", "block"), "node")
+        shared.join(blocks, "node").select("bucket", "node", "component", "mass", "block")
     )
-    present = members.groupBy("bucket", F.col("block").alias("other")).agg(
-        F.min("component").alias("lowest"), F.max("component").alias("highest")
+    unsettled = (
+        members.groupBy("bucket")
+        .agg(
+            F.expr("max(struct(mass, component)).component AS heaviest"),
+            F.expr("min(component) < max(component) AS divided"),
+        )
+        .where("divided")
+    )
+    undecided = lookup(members, unsettled, ["bucket"], "inner").withColumn(
+        "outsider", F.expr("component != heaviest")
+    )
+    present = (
+        undecided.groupBy("bucket", F.col("block").alias("other"))
+        .agg(
+            F.min("component").alias("lowest"),
+            F.max("component").alias("highest"),
+            F.expr("if(bool_or(outsider), array(true, false), array(true)) AS sought_by"),
+        )
+        .withColumn("outsider", F.explode("sought_by"))
     )
     return (
-        lookup(members, present, ["bucket"], "inner")
+        lookup(undecided, present, ["bucket", "outsider"], "inner")
         .where("component != lowest OR component != highest")
         .selectExpr(
             "xxhash64(least(block, other), greatest(block, other)) AS tile",
