@@ -67,11 +67,10 @@ def write_token_files(
             )
             written += tokens
 
-    # The last key lets even the copies of one row be divided between shards.
-    order = [F.asc_nulls_last("doc_id"), "digest", "row"]
+    order = [F.asc_nulls_last("doc_id"), "digest"]
     ordered = (
         docs.select(F.col("doc_id").cast("long"), whole_text())
-        .withColumns({"digest": F.xxhash64("text"), "row": F.monotonically_increasing_id()})
+        .withColumn("digest", F.xxhash64("text"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select("doc_id", "text")
