@@ -7,13 +7,14 @@ multiplied back in afterwards, so they are never shuffled one by one.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.codes import municipality_of
 from wardlens.functions.keys import surrogate_key
+from wardlens.functions.measures import sums
 from wardlens.operators.beds import join_period_left
-from wardlens.operators.dimensions import stamp_period
+from wardlens.operators.dimensions import FACILITY_SOURCES, stamp_period
 from wardlens.operators.joins import join_case_insensitive, lookup, lookup_dimensions
 from wardlens.operators.relational import decode_flags, repeat_rows, spread
 from wardlens.sources import star
@@ -27,6 +28,7 @@ _TYPE_COLUMNS = {
     "tipo_estabelecimento": star.DIM_FACILITY_TYPES,
     "tipo_prestador": star.DIM_PROVIDER_TYPES,
 }
+_GROUP = ("co_unidade", "bairro_nome", *_TYPE_COLUMNS, "atende_sus")
 _PARENT_KEY = "id_estabelecimento_capacidade"
 
 
@@ -35,38 +37,83 @@ def fact_capacity(
 ) -> DataFrame:
     """One row per month, locality, facility version, both types and raw SUS flag.
 
-    Each registry row says in ``copies`` how many it stands for. Those that find no locality,
-    version or type vanish. A facility without bed rows stays, with null beds. Besides its keys,
-    each row has its month, code, locality and types, so a report can use it directly and no key is
-    even computed.
+    Registry rows that find no locality, version or type vanish. A facility without bed rows stays,
+    with null beds.
     """
-    rows = registry.groupBy(
-        "co_unidade",
-        F.col("no_bairro").alias("bairro_nome"),
-        *(F.lower(column).alias(column) for column in _TYPE_COLUMNS),
-        "atende_sus",
-    ).agg(F.sum("copies").alias("copies"))
-
-    localities = dimensions[star.DIM_LOCALITIES].withColumnsRenamed(
-        {"id": "id_localidade", "municipio_cod_correios": "municipio"}
-    )
-    rows = rows.withColumn("municipio", municipality_of())
-    rows = rows.join(localities, ["municipio", "bairro_nome"])
+    rows = _in_localities(_groups(registry).count(), dimensions[star.DIM_LOCALITIES])
     for column, table in _TYPE_COLUMNS.items():
         members = dimensions[table].withColumnRenamed("id", f"id_{column}")
-        matched = join_case_insensitive(rows, members, column, "nome")
-        rows = matched.drop(column).withColumnRenamed("nome", column)
-
+        rows = join_case_insensitive(rows, members, column, "nome").drop("nome")
     rows = _with_versions(join_period_left(rows, beds, months), dimensions[star.DIM_FACILITIES])
-    keyed = stamp_period(rows, months).withColumns(
-        {
-            "id": surrogate_key(star.FACT_CAPACITY.name, *star.FACT_CAPACITY.parents, "atende_sus"),
-            "leitos": F.expr("leitos * copies"),
-            "leitos_sus": F.expr("leitos_sus * copies"),
-        }
+    key = surrogate_key(star.FACT_CAPACITY.name, *star.FACT_CAPACITY.parents, "atende_sus")
+    return _finished(stamp_period(rows, months), key)
+
+
+def summarise_registry(registry: DataFrame) -> DataFrame:
+    """All that reports need of the cleaned registry, from one pass over it.
+
+    That is one row for each group of the capacity fact, with its ``count`` of registry rows, the
+    least spelling of each type, and the ``versions`` and ``registry_rows`` of its facility.
+    """
+    breach = star.DIM_FACILITIES.constraints.on_source(FACILITY_SOURCES).breach()
+    facility = Window.partitionBy("co_unidade")
+    return (
+        _groups(registry.groupBy(*registry.columns).count())
+        .agg(
+            *sums("count"),
+            F.count_if(F.expr(breach).isNull()).alias("versions"),
+            *(F.min(column).alias(f"least_{column}") for column in _TYPE_COLUMNS),
+        )
+        .withColumns(
+            {
+                "versions": F.sum("versions").over(facility),
+                "registry_rows": F.sum("count").over(facility),
+            }
+        )
+    )
+
+
+def unstored_capacity(
+    summary: DataFrame, beds: DataFrame, localities: DataFrame, month: str
+) -> DataFrame:
+    """The rows of :func:`fact_capacity` for a report, from :func:`summarise_registry`.
+
+    They have their locality's columns and both types' names in place of keys, so no dimension of
+    facilities is built. ``id`` tells them apart, but is no UUID.
+    """
+    rows = _in_localities(summary, localities)
+    for column in _TYPE_COLUMNS:
+        names = summary.groupBy(column).agg(F.min(f"least_{column}").alias("nome"))
+        rows = lookup(rows.where(F.col(column) != ""), names, [column], "inner")
+        rows = rows.drop(column).withColumnRenamed("nome", column)
+    totals = (
+        beds.where(F.col("competencia") == month)
+        .groupBy("co_unidade")
+        .agg(F.sum("qt_exist").alias("leitos"), F.sum("qt_sus").alias("leitos_sus"))
+    )
+    repeated = repeat_rows(rows.join(totals, "co_unidade", "left"), "versions", *_GROUP[:2])
+    return _finished(repeated, F.struct("bairro_cod_correios", *_GROUP, "copy"))
+
+
+def _groups(registry: DataFrame) -> GroupedData:
+    """The registry grouped by code, neighbourhood, lower-cased types and raw SUS flag."""
+    types = (F.lower(column).alias(column) for column in _TYPE_COLUMNS)
+    name = F.col("no_bairro").alias("bairro_nome")
+    return registry.groupBy("co_unidade", name, *types, "atende_sus")
+
+
+def _in_localities(groups: DataFrame, localities: DataFrame) -> DataFrame:
+    renamed = {"id": "id_localidade", "municipio_cod_correios": "municipio"}
+    return groups.withColumn("municipio", municipality_of()).join(
+        localities.withColumnsRenamed(renamed), ["municipio", "bairro_nome"]
     )
-    renamed = keyed.withColumnRenamed("co_unidade", "codigo_unidade").drop("copies")
-    return decode_flags(renamed, ["atende_sus"])
+
+
+def _finished(rows: DataFrame, key: Column) -> DataFrame:
+    """Key the rows, and count a facility's beds once for each registry row of the group."""
+    beds = {column: F.expr(f"{column} * count") for column in ("leitos", "leitos_sus")}
+    keyed = rows.withColumns({"id": key, **beds}).withColumnRenamed("co_unidade", "codigo_unidade")
+    return decode_flags(keyed, ["atende_sus"]).drop("count")
 
 
 def _with_versions(rows: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -108,18 +155,21 @@ def describe_capacity(fact: DataFrame, dimensions: Members) -> DataFrame:
     )
 
 
-def parent_facts(capacity: DataFrame, registry: DataFrame) -> DataFrame:
-    """Each capacity row's key, with its facility's code and number of ``registry_rows``."""
-    repeats = registry.groupBy("co_unidade").agg(F.sum("copies").alias("registry_rows"))
-    parents = capacity.selectExpr("codigo_unidade AS co_unidade", f"id AS {_PARENT_KEY}")
-    return lookup(parents, repeats, ["co_unidade"], "inner")
+def with_registry_rows(capacity: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add the number of ``registry_rows`` that each capacity row's facility has."""
+    repeats = registry.groupBy("co_unidade").count().toDF("codigo_unidade", "registry_rows")
+    return lookup(capacity, repeats, ["codigo_unidade"], "inner")
 
 
 def attach_parent_fact(details: DataFrame, parents: DataFrame) -> DataFrame:
     """Pair each distinct detail row with its facility's capacity rows.
 
-    ``copies`` says how many times a join of the raw rows would have produced the pair.
+    These come with their facility's code and ``registry_rows``. ``copies`` says how many times a
+    join of the raw rows would have produced the pair.
     """
+    parents = parents.selectExpr(
+        "codigo_unidade AS co_unidade", f"id AS {_PARENT_KEY}", "registry_rows"
+    )
     counted = details.groupBy(*details.columns).agg(F.count("*").alias("copies"))
     return (
         lookup(counted, parents, ["co_unidade"], "inner")

@@ -84,18 +84,19 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys, *keys[:1])
 
 
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, copies: str, *keys: str) -> DataFrame:
     """Repeat each row as often as its ``copies`` column says, numbering them in ``copy``.
 
     A row is first cut into chunks that are spread over all partitions, so that one with millions
-    of copies is not expanded by a single task.
+    of copies is not expanded by a single task. Naming the ``keys`` that tell rows apart lets the
+    optimiser drop other columns that turn out not to be needed.
     """
     chunks = rows.where(f"{copies} > 0").selectExpr(
         "*", f"explode(sequence(1L, {copies}, {COPIES_PER_CHUNK}L)) AS first_copy"
     )
     last_copy = f"least(first_copy + {COPIES_PER_CHUNK - 1}, {copies})"
     return (
-        spread(chunks, *chunks.columns)
+        spread(chunks, *(keys or rows.columns), "first_copy")
         .selectExpr("*", f"explode(sequence(first_copy, {last_copy})) AS copy")
         .drop("first_copy", copies)
     )

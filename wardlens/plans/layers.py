@@ -10,7 +10,7 @@ from wardlens.operators import topology
 from wardlens.operators.facilities import SUPPLY, supply_measures, with_code_lists
 from wardlens.operators.reports import profile_measures
 from wardlens.plans.study import Study
-from wardlens.sources.scratch import run_together
+from wardlens.sources.scratch import materialize, run_together
 from wardlens.sources.store import SLICE, Store
 
 REGION_LAYER = "region_map_layer"
@@ -50,17 +50,19 @@ def region_map_layer(
     study = Study(spark, source, month)
     region = ["municipio", "regiao_nome"]
 
+    def measure() -> DataFrame:
+        capacity = study.capacity.groupBy(*region).agg(
+            F.count("*").alias("capacity_rows"), *sums("leitos", "leitos_sus")
+        )
+        profiles = study.neighbourhoods.groupBy(*region).agg(*profile_measures())
+        return materialize(profiles.join(capacity, region, "left"))
+
     def decode() -> DataFrame:
         documents = topology.parse_maps(study.maps)
         outlines = topology.outlines(documents)
         return topology.polygons(documents).join(outlines, list(topology.POLYGON), "left")
 
-    shapes, rows = run_together(spark, [decode, lambda: study.capacity])
-    capacity = rows.groupBy(*region).agg(
-        F.count("*").alias("capacity_rows"), *sums("leitos", "leitos_sus")
-    )
-    profiles = study.neighbourhoods.groupBy(*region).agg(*profile_measures())
-    layer = topology.attach_boundaries(profiles.join(capacity, region, "left"), shapes).select(
+    layer = topology.attach_boundaries(*run_together(spark, [measure, decode])).select(
         *topology.POLYGON,
         *region,
         "vertex_count",

@@ -16,7 +16,6 @@ from wardlens.operators.checks import TableSize, require_integrity
 from wardlens.operators.joins import lookup_dimensions
 from wardlens.plans.study import DIMENSION_SOURCES, Study
 from wardlens.sources import star
-from wardlens.sources.schemas import FACILITIES
 from wardlens.sources.scratch import run_together
 from wardlens.sources.store import SLICE, WHOLE_TABLE, Release, Snapshot, Store
 
@@ -82,7 +81,6 @@ def refresh_dimensions(
     One that is rebuilt also has its rejected source rows written aside.
     """
     origins = {table: study.fingerprint(*DIMENSION_SOURCES[table]) for table in tables}
-    from_registry = [table for table in tables if FACILITIES in DIMENSION_SOURCES[table]]
     unknown_op = release.notes.get(UNKNOWN_OP, "<")
 
     def refresh(table: star.Table) -> DataFrame:
@@ -90,8 +88,6 @@ def refresh_dimensions(
             return add_periods(release, months)
         origin = origins[table] + (unknown_op if table is star.DIM_ACCREDITATIONS else "")
         if not is_current(release, table, WHOLE_TABLE, origin):
-            if table in from_registry and len(from_registry) > 1:
-                study.keep_cleaned()
             parts = zip((table.name, rejected_table(table)), study.dimension(table, unknown_op))
             writes = [partial(release.replace, *part) for part in parts if part[1] is not None]
             run_together(release.spark, writes)
@@ -106,7 +102,7 @@ def write_capacity(
 ) -> Tables:
     """Replace the months that ``origins`` has a fingerprint for, and return their new rows."""
     fact, months = star.FACT_CAPACITY, list(origins)
-    rows = facts.fact_capacity(study.counted_rows(), study.in_scope(study.beds), members, months)
+    rows = facts.fact_capacity(study.fact_rows, study.in_scope(study.beds), members, months)
     written = release.replace(fact.name, fact.conform(rows, f"competencia AS {SLICE}"), months)
     release.notes.update({_origin(fact, month): origins[month] for month in months})
     return {fact: written}
@@ -120,7 +116,7 @@ def write_details(
     def write(table: star.Table, month: str) -> None:
         capacity = release.read(star.FACT_CAPACITY.name, [month])
         coded = lookup_dimensions(capacity, {"id_estabelecimento": members[star.DIM_FACILITIES]})
-        parents = facts.parent_facts(coded, registry)
+        parents = facts.with_registry_rows(coded, study.fact_rows)
         if table is star.FACT_SERVICES:
             build, source, catalogue = facts.fact_services, study.services, star.DIM_SERVICES
         else:
@@ -130,7 +126,6 @@ def write_details(
         detail = build(study.in_scope(source), parents, members[catalogue], dedupe)
         release.replace(table.name, detail, [month])
 
-    registry = study.counted_rows()
     run_together(release.spark, [partial(write, *part) for part in due])
     months = {month for _, month in due}
     return {table: release.read(table.name, months) for table, _ in due}

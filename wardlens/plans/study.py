@@ -2,8 +2,8 @@
 
 import hashlib
 import threading
-from collections.abc import Collection
-from functools import cached_property
+from collections.abc import Callable, Collection
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from wardlens.functions.months import is_month, parse_month
 from wardlens.functions.sphere import valid_coordinates
 from wardlens.operators import dimensions, facilities
 from wardlens.operators.dimensions import Dimension
-from wardlens.operators.facts import fact_capacity
+from wardlens.operators.facts import summarise_registry, unstored_capacity
 from wardlens.operators.joins import lookup
 from wardlens.operators.relational import filter_municipality
 from wardlens.operators.rulebook import compile_rules, in_blocks
@@ -38,6 +38,17 @@ DIMENSION_SOURCES = {
 }
 
 
+def _once(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """A function that calls ``build`` the first time only, even if several threads ask at once."""
+    lock, cached = threading.Lock(), cache(build)
+
+    def result() -> DataFrame:
+        with lock:
+            return cached()
+
+    return result
+
+
 class Study:
     """Everything derived from one source folder for one month, built on first use.
 
@@ -58,8 +69,9 @@ class Study:
         self.month = month
         self.municipality = municipality
         self._inventories: dict[str, list] = {}
-        self._kept: tuple[DataFrame, DataFrame] | None = None
-        self._keeping = threading.Lock()
+        # Loads build several tables side by side, and what these share is stored only once.
+        self._compile = _once(lambda: compile_rules(self.rule_blocks))
+        self._store_fact_rows = _once(lambda: materialize(self._select_fact_rows()))
 
     def fingerprint(self, *tables: str) -> str:
         """A text that changes with the scope, and when a file of these source tables does.
@@ -150,7 +162,7 @@ class Study:
     @cached_property
     def rulebook(self) -> DataFrame:
         """The compiled rules."""
-        return compile_rules(self.rule_blocks)
+        return self._compile()
 
     @cached_property
     def cleaned(self) -> DataFrame:
@@ -162,35 +174,28 @@ class Study:
         """The spellings that match no neighbourhood even after the rules."""
         return facilities.leftover_spellings(self.cleaned, self.neighbourhoods)
 
-    def keep_cleaned(self) -> None:
-        """Clean the registry once now, for a job that goes on to build several tables from it.
+    @property
+    def fact_rows(self) -> DataFrame:
+        """The few columns of the cleaned registry that the facts and type dimensions rest on.
 
-        Of the rows outside the studied municipality, only their types are needed and stored.
+        Of the rows outside the studied municipality, only the types are kept.
         """
-        with self._keeping:
-            if self._kept is None and self.municipality is None:
-                self._kept = (materialize(self.cleaned),) * 2
-            elif self._kept is None:
-                types = self.cleaned.select(*_TYPE_COLUMNS).distinct()
-                self._kept = tuple(materialize_all(self.in_scope(self.cleaned), types))
+        return self._store_fact_rows()
 
-    def _scoped_rows(self) -> DataFrame:
-        return self._kept[0] if self._kept else self.in_scope(self.cleaned)
-
-    def _typed_rows(self) -> DataFrame:
-        return self._kept[1] if self._kept else self.cleaned
-
-    def counted_rows(self) -> DataFrame:
-        """The cleaned rows in scope as the facts take them, each with its number of ``copies``."""
-        return self._scoped_rows().withColumn("copies", F.lit(1))
+    def _select_fact_rows(self) -> DataFrame:
+        rows = self.cleaned.select("co_unidade", "no_bairro", *_TYPE_COLUMNS, "atende_sus")
+        if self.municipality is None:
+            return rows
+        types = rows.select(*_TYPE_COLUMNS).distinct()
+        return self.in_scope(rows).unionByName(types, allowMissingColumns=True)
 
     def dimension(self, table: star.Table, unknown_op: str = "<") -> Dimension:
         """A dimension other than time, as the sources define it."""
         builders = {
             star.DIM_LOCALITIES: lambda: dimensions.dim_localities(self.gazetteer),
-            star.DIM_FACILITIES: lambda: dimensions.dim_facilities(self._scoped_rows()),
-            star.DIM_FACILITY_TYPES: lambda: dimensions.dim_facility_types(self._typed_rows()),
-            star.DIM_PROVIDER_TYPES: lambda: dimensions.dim_provider_types(self._typed_rows()),
+            star.DIM_FACILITIES: lambda: dimensions.dim_facilities(self.in_scope(self.cleaned)),
+            star.DIM_FACILITY_TYPES: lambda: dimensions.dim_facility_types(self.fact_rows),
+            star.DIM_PROVIDER_TYPES: lambda: dimensions.dim_provider_types(self.fact_rows),
             star.DIM_SERVICES: lambda: dimensions.dim_services(self.services),
             star.DIM_ACCREDITATIONS: lambda: dimensions.dim_accreditations(
                 self.accreditations, unknown_op
@@ -198,42 +203,15 @@ class Study:
         }
         return builders[table]()
 
-    @cached_property
-    def versions(self) -> DataFrame:
-        """What reports need of each distinct cleaned row, stored after one pass over the registry.
-
-        That is a number as its ``id``, its ``copies``, whether it ``fits`` the facility dimension,
-        and the columns that the capacity fact is grouped by.
-        """
-        constraints = star.DIM_FACILITIES.constraints.on_source(dimensions.FACILITY_SOURCES)
-        counted = self.in_scope(self.cleaned).groupBy(*schemas.FACILITY_COLUMNS).count()
-        return materialize(
-            counted.selectExpr(
-                "monotonically_increasing_id() AS id",
-                *("co_unidade", "no_bairro", *_TYPE_COLUMNS, "atende_sus"),
-                "count AS copies",
-                f"({constraints.breach()}) IS NULL AS fits",
-            )
-        )
-
     @cached_property
     def capacity(self) -> DataFrame:
-        """The month's capacity rows with their dimensions' columns, straight from the sources.
+        """The month's capacity rows with their dimensions' columns, after one scan of the registry.
 
-        Their keys hold within this study only.
+        Types are named by their least spelling anywhere, so a city's summary covers the country.
         """
-        typed = self.versions
-        if self.municipality is not None:
-            typed = materialize(self.cleaned.select(*_TYPE_COLUMNS).distinct())
-        members = {
-            star.DIM_LOCALITIES: dimensions.dim_localities(self.gazetteer).members,
-            star.DIM_FACILITIES: self.versions.where("fits").withColumnRenamed(
-                "co_unidade", "codigo_unidade"
-            ),
-            star.DIM_FACILITY_TYPES: dimensions.dim_facility_types(typed).members,
-            star.DIM_PROVIDER_TYPES: dimensions.dim_provider_types(typed).members,
-        }
-        return fact_capacity(self.versions, self.in_scope(self.beds), members, [self.month])
+        summary = materialize(summarise_registry(self.cleaned))
+        localities = self.dimension(star.DIM_LOCALITIES).members
+        return unstored_capacity(summary, self.in_scope(self.beds), localities, self.month)
 
     def _newest(self, registry: DataFrame) -> DataFrame:
         versions = facilities.latest_versions(self.in_scope(registry))

@@ -229,7 +229,6 @@ def backfill_capacity_months(
         if month in reload or not loading.is_current(stored, fact, month, origin)
     )
     if due:
-        study.keep_cleaned()
         needed = loading.dimensions_of([fact, *loading.stored_details(stored, due)])
         members = loading.load_dimensions(store, study, needed, origins)
         for first in range(0, len(due), months_per_release):
