@@ -229,49 +229,51 @@ def _tiles_across_components(
 ) -> DataFrame:
     """A tile for every two blocks that hold nodes of one bucket but of different components.
 
-    A node goes only to the tiles in which it has such a partner. A heavy component has blocks of
-    its own, and the nodes of a bucket's heaviest component look only at the blocks that hold
-    outsiders, so a huge group never meets itself.
+    A heavy component has blocks of its own, and the outsiders around it share blocks. Only a block
+    with outsiders looks for partners, so a huge group meets a few such blocks, and never itself.
+    Blocks are paired bucket by bucket, and each brings only its nodes of the buckets they share.
     """
     weighed = with_totals(placed, ["component"], F.sum("weight").alias("mass"))
-    heavy = F.col("mass") > block_shingles / 2
-    clans = weighed.withColumns(
-        {"heavy": heavy, "clan": F.when(heavy, F.col("component")).otherwise(F.col("leaders")[0])}
-    )
-    blocks = _in_blocks(clans, ["heavy", "clan"], block_shingles)
-    members = materialize(
-        shared.join(blocks, "node").select("bucket", "node", "component", "mass", "block")
-    )
+    members = shared.drop("leaders").join(weighed.drop("leaders", *_ROW_KEY), "node")
     unsettled = (
         members.groupBy("bucket")
         .agg(
-            F.expr("max(struct(mass, component)).component AS heaviest"),
+            F.expr("max(struct(mass, component)) AS heaviest"),
             F.expr("min(component) < max(component) AS divided"),
         )
         .where("divided")
     )
-    undecided = lookup(members, unsettled, ["bucket"], "inner").withColumn(
-        "outsider", F.expr("component != heaviest")
+    undecided = materialize(lookup(members, unsettled, ["bucket"], "inner"))
+
+    heavy = F.col("mass") > block_shingles / 2
+    clan = F.when(heavy, F.col("component")).otherwise(F.max("heaviest")["component"])
+    clans = undecided.groupBy("node", "component", "weight", "mass").agg(
+        heavy.alias("heavy"), clan.alias("clan")
     )
+    blocks = _in_blocks(clans, ["heavy", "clan"], block_shingles).select("node", "block")
     present = (
-        undecided.groupBy("bucket", F.col("block").alias("other"))
+        undecided.join(blocks, "node")
+        .groupBy("bucket", "block")
         .agg(
-            F.min("component").alias("lowest"),
-            F.max("component").alias("highest"),
-            F.expr("if(bool_or(outsider), array(true, false), array(true)) AS sought_by"),
+            F.expr("collect_list(node) AS nodes"),
+            F.expr("if(min(component) = max(component), min(component), NULL) AS sole"),
+            F.expr("bool_or(component != heaviest.component) AS has_outsiders"),
         )
-        .withColumn("outsider", F.explode("sought_by"))
     )
+    seats = """stack(2,
+        int(a.block > b.block) - int(a.block < b.block), a.nodes,
+        int(b.block > a.block) - int(b.block < a.block), b.nodes
+    ) AS (side, nodes)"""
     return (
-        lookup(undecided, present, ["bucket", "outsider"], "inner")
-        .where("component != lowest OR component != highest")
-        .selectExpr(
-            "xxhash64(least(block, other), greatest(block, other)) AS tile",
-            "node",
-            "component",
-            "CASE WHEN block < other THEN -1 WHEN block > other THEN 1 ELSE 0 END AS side",
-        )
-        .distinct()
+        present.where("has_outsiders")
+        .alias("a")
+        .join(present.alias("b"), "bucket")
+        .where("coalesce(a.sole != b.sole, true) AND (a.block <= b.block OR NOT b.has_outsiders)")
+        .selectExpr("xxhash64(least(a.block, b.block), greatest(a.block, b.block)) AS tile", seats)
+        .groupBy("tile", "side")
+        .agg(F.expr("array_distinct(flatten(collect_list(nodes))) AS nodes"))
+        .selectExpr("tile", "side", "explode(nodes) AS node")
+        .join(placed.select("node", "component"), "node")
     )
 
 
@@ -279,7 +281,7 @@ def _confirm(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
     """Links, as ``node`` and ``other``, between the components that the tiles show to be one."""
 
     def confirm(batches: Batches) -> Batches:
-        for batch in WholeGroups("tile", 2 << 20).regroup(batches):
+        for batch in WholeGroups("tile").regroup(batches):
             sets = shingle_sets(batch["text"], likeness.words)
             signed = signatures(sets).astype(np.uint8)
             components, sides = np.asarray(batch["component"]), np.asarray(batch["side"])
