@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import binary_rows, ranges
 from wardlens.llm.pack_plan import Pattern, plan_packing
-from wardlens.llm.tokenization import encoder_for, share_tokenizer
+from wardlens.llm.tokenization import ENCODED_BYTES, encoder_for, share_tokenizer
 from wardlens.llm.workers import Batches, map_batches, text_slices, whole_text
 from wardlens.operators.running import running_total
 from wardlens.sources.scratch import materialize
@@ -33,7 +33,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDO
     definition = share_tokenizer(docs.sparkSession, tokenizer)
 
     def cut(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, ENCODED_BYTES):
             ids, offsets = encoder_for(definition.value).encode(batch["text"], end_id)
             tokens = np.diff(offsets)
             pieces = -(-tokens // window)

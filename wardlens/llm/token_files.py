@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import binary_rows, offsets_of
 from wardlens.llm.range_coder import decode_ids, encode_ids
-from wardlens.llm.tokenization import Encoder, encoder_for, share_tokenizer
+from wardlens.llm.tokenization import ENCODED_BYTES, Encoder, encoder_for, share_tokenizer
 from wardlens.llm.workers import Batches, map_batches, text_slices, whole_text
 
 BLOCK_IDS = 2 << 20
@@ -52,7 +52,7 @@ def write_token_files(
 ) -> None:
     """Write each document's ids and ``end_id`` to a new folder, in ascending ``doc_id`` order.
 
-    A block is closed after the document that brings it to about ``block_ids``; no document is
+    A block is closed soon after it has reached ``block_ids`` ids, and no document is ever
     split. A null or empty text is the end id alone. Null ids come last, and rows that share an id
     are all written, in an order fixed by their texts. Other columns are not stored.
     """
@@ -146,7 +146,7 @@ def _fill_blocks(
         held.clear()
         return pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(ids)
 
-    for batch in text_slices(batches, block_ids):
+    for batch in text_slices(batches, min(ENCODED_BYTES, 2 * block_ids)):
         ids, offsets = encoder.encode(batch["text"], end_id)
         held.append((batch["doc_id"], np.diff(offsets), ids))
         if sum(len(part[2]) for part in held) >= block_ids:

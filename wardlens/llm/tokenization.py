@@ -15,7 +15,9 @@ from tokenizers import Tokenizer
 from wardlens.llm.arrays import flat_bytes
 from wardlens.llm.words import split_words
 
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 48 << 20
+# Each call goes through the whole cache once, so it is given this much text.
+ENCODED_BYTES = 3 << 20
 
 # The letters of Latin-1, and the punctuation that may close a word without being part of it.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))

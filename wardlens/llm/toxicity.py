@@ -5,6 +5,7 @@ the bag of its character n-grams, so a misspelling that was never seen still sha
 vectors with the word it disguises.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -104,7 +105,7 @@ def fit(texts: pa.Array, labels: np.ndarray, vectors: int = 2_048, seed: int = 0
     if not classes.all():
         return ToxicityModel(np.zeros(0, int), np.zeros((0, DIMENSIONS)), weights, biases)
 
-    buckets, evidence, shares = _telling_buckets(_bags(texts), labels, vectors)
+    buckets, evidence, shares = _telling_buckets(texts, labels, vectors)
     scales = (evidence / 4) ** 2 * np.sqrt(len(labels) / np.einsum("ij,ij->j", shares, shares))
     shares *= scales.astype(np.float32)
     embeddings = np.zeros((len(buckets), DIMENSIONS), np.float32)
@@ -130,27 +131,25 @@ def fit(texts: pa.Array, labels: np.ndarray, vectors: int = 2_048, seed: int = 0
     return ToxicityModel(buckets, embeddings * scales[:, None], weights, biases)
 
 
-def _bags(texts: pa.Array) -> list[Bag]:
+def _bags(texts: pa.Array) -> Iterator[Bag]:
     """For each text, its distinct n-gram buckets and the weight of each in the text's average."""
-    bags = []
-    for part in slices(byte_lengths(texts), 1 << 20):
+    for part in slices(byte_lengths(texts)):
         words = split_words(pc.utf8_lower(texts[part]))
         buckets, offsets = SUBWORDS.of(words.vocabulary)
         for start, end in zip(words.offsets, words.offsets[1:]):
             codes = words.codes[start:end]
             grams = buckets[ranges(offsets[codes], offsets[codes + 1] - offsets[codes])]
             distinct, counts = np.unique(grams, return_counts=True)
-            bags.append((distinct, (counts / (len(grams) + PADDING)).astype(np.float32)))
-    return bags
+            yield distinct, (counts / (len(grams) + PADDING)).astype(np.float32)
 
 
 def _telling_buckets(
-    bags: list[Bag], labels: np.ndarray, count: int
+    texts: pa.Array, labels: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The buckets most correlated with the label, their z-scores, and their weights by text."""
     covariance, variance = np.zeros((2, SUBWORDS.buckets), np.float32)
     spread = float(labels.var())
-    for (buckets, weights), deviation in zip(bags, (labels - labels.mean()).tolist()):
+    for (buckets, weights), deviation in zip(_bags(texts), (labels - labels.mean()).tolist()):
         np.add.at(covariance, buckets, deviation * np.sqrt(weights))
         np.add.at(variance, buckets, (deviation**2 + spread) / 2 * weights)
     seen = np.flatnonzero(variance)
@@ -159,7 +158,7 @@ def _telling_buckets(
 
     columns = np.full(SUBWORDS.buckets, len(best), np.int32)
     columns[seen[best]] = np.arange(len(best))
-    shares = np.zeros((len(bags), len(best) + 1), np.float32)
-    for row, (buckets, weights) in zip(shares, bags):
+    shares = np.zeros((len(texts), len(best) + 1), np.float32)
+    for row, (buckets, weights) in zip(shares, _bags(texts)):
         row[columns[buckets]] = weights
     return seen[best], evidence[best], shares[:, :-1]

@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 
 from wardlens.sources.shipping import ship_library
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` with a function of this library."""
+    """``mapInArrow`` with a function of this library; its worker hands memory back afterwards."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+
+    def task(batches: Batches) -> Batches:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(task, schema)
 
 
 def text_function(
@@ -28,8 +33,9 @@ def text_function(
     ship_library(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
-        return pa.concat_arrays([work(texts[part]) for part in slices(byte_lengths(texts))])
+        results = [work(texts[part].fill_null("")) for part in slices(byte_lengths(texts))]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     return lambda text: F.arrow_udf(apply, returns)(F.make_valid_utf8(text))
 
@@ -65,7 +71,7 @@ class WholeGroups:
     groups in one call.
     """
 
-    def __init__(self, key: str, limit: int):
+    def __init__(self, key: str, limit: int = SLICE_BYTES):
         self._key, self._limit = key, limit
         self._held: list[pa.RecordBatch] = []
         self._size = 0
