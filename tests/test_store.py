@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Stopped, rows_of, stop_at_release
-from wardlens.sources.scratch import materialize, shared_folder
+from wardlens.sources.scratch import materialize, materialize_all, materialize_result, shared_folder
 from wardlens.sources.store import SLICE, Store
 
 
@@ -88,6 +88,18 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in name for name in files)
 
 
+def test_a_stored_result_outlives_its_steps_and_spares_its_input(spark):
+    given, steps = materialize(spark.range(3)), []
+
+    def build():
+        steps.extend(materialize_all(given, given))
+        return steps[0].union(steps[1])
+
+    assert materialize_result(spark, build).count() == 2 * given.count() == 6
+    files = [Path(name.removeprefix("file://")) for step in steps for name in step.inputFiles()]
+    assert files and files[0].parents[1].exists() and not any(file.exists() for file in files)
+
+
 def test_without_a_checkpoint_folder_the_shared_warehouse_serves():
     context = SimpleNamespace(getCheckpointDir=lambda: None)
     settings = {"spark.sql.warehouse.dir": "hdfs://cluster/warehouse"}

@@ -2,8 +2,10 @@
 
 import functools
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import SparkContext, inheritable_thread_target
@@ -15,6 +17,8 @@ CONCURRENT_WRITES = 8
 
 Result = TypeVar("Result")
 
+_short_lived: ContextVar[Folder | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder; where it names none, a folder in its SQL warehouse."""
@@ -35,6 +39,19 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_application_folder(spark.sparkContext, shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` makes inside the block as soon as it ends."""
+    context = spark.sparkContext
+    folder = Folder(context, _application_folder(context, shared_folder(spark)))
+    outer = _short_lived.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        folder.discard_reserved()
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, into a scratch table, and return that table.
 
@@ -42,16 +59,26 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     table lets later steps prune columns and tells the planner its true size, which is what
     decides whether it may be broadcast. ``reader`` hands the table over to another session.
     """
-    spark = reader or rows.sparkSession
-    path = scratch_path(spark)
+    spark, folder = reader or rows.sparkSession, _short_lived.get()
+    path = f"{folder.uri}/{folder.reserve('')}" if folder else scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and remove the intermediate tables that it made on the way."""
+    path = scratch_path(spark)
+    with short_lived_tables(spark):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions side by side, so that small ones leave no core idle."""
     with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [action.result() for action in running]
 
 

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import materialize, short_lived_tables
 from wardlens.sources.store import Release, Store
 
 
@@ -25,13 +25,15 @@ def drain_into(
     """
 
     def publish(batch: DataFrame, number: int) -> None:
-        # Computed once, however many tables it goes to; state advances only if it is, even when it
-        # is then skipped. In the caller's session it also has adaptive execution.
-        batch = materialize(prepare(batch), reader=store.spark)
-        if number > store.latest().notes.get(name, -1):
-            with store.release() as release:
-                release.notes[name] = number
-                apply_batch(release, batch)
+        prepared = prepare(batch)
+        with short_lived_tables(store.spark):
+            # Computed once, however many tables it goes to; state advances only if it is, even
+            # when it is then skipped. In the caller's session it also has adaptive execution.
+            rows = materialize(prepared, reader=store.spark)
+            if number > store.latest().notes.get(name, -1):
+                with store.release() as release:
+                    release.notes[name] = number
+                    apply_batch(release, rows)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)
     checkpoint = f"{store.uri}/_checkpoints/{name}"
