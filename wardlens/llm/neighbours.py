@@ -33,7 +33,7 @@ _MATCHES = "query_id long, vec_id long, score double"
 
 @dataclass(frozen=True)
 class CurveIndex:
-    """The usable ``vectors``, and their ``entries`` with a ``place`` along every ``curve``."""
+    """The usable ``vectors``, and ``entries`` with each id's ``place`` along every ``curve``."""
 
     vectors: DataFrame
     entries: DataFrame
@@ -64,14 +64,12 @@ def build_index(
         for batch in batches:
             directions = _directions(_matrix(batch["embedding"], dimensions))
             keys = np.column_stack([curve.keys(directions) for curve in fitted])
-            yield batch.append_column("keys", list_rows(keys))
+            yield pa.record_batch({"vec_id": batch["vec_id"], "keys": list_rows(keys)})
 
-    schema = f"vec_id long, embedding {dict(vectors.dtypes)['embedding']}, keys array<long>"
-    keyed = map_batches(vectors, add_keys, schema).selectExpr(
-        "vec_id", "embedding", "posexplode(keys) AS (curve, key)"
-    )
-    ranked = running_total(keyed, ["curve"], ["key", "vec_id"], F.lit(1))
-    entries = ranked.selectExpr("curve", "before AS place", "vec_id", "embedding")
+    keyed = materialize(map_batches(vectors, add_keys, "vec_id long, keys array<long>"))
+    along_curves = keyed.selectExpr("vec_id", "posexplode(keys) AS (curve, key)")
+    ranked = running_total(along_curves, ["curve"], ["key", "vec_id"], F.lit(1))
+    entries = ranked.selectExpr("curve", "before AS place", "vec_id")
     return CurveIndex(vectors, materialize(entries), size, dimensions)
 
 
@@ -111,13 +109,13 @@ def search(
     whose windows touch it, so even equal vectors are spread over many tasks.
     """
     dimensions, last_place = index.dimensions, index.size - 1
-    queries = index.entries.where(is_query)
-    touching = index.vectors.where(is_query).count() * (2 * reach + 1) // max(index.size, 1)
+    queries = index.vectors.where(is_query)
+    touching = queries.count() * (2 * reach + 1) // max(index.size, 1)
     shares = 1 + touching // segment_rows
-    members = index.entries.selectExpr(
+    members = index.entries.join(index.vectors, "vec_id").selectExpr(
         "*", f"place DIV {segment_rows} AS segment", f"explode(sequence(1L, {shares})) AS share"
     )
-    visits = queries.selectExpr(
+    visits = index.entries.join(queries, "vec_id").selectExpr(
         "*",
         f"explode(sequence(greatest(place - {reach}, 0) DIV {segment_rows},"
         f" least(place + {reach}, {last_place}) DIV {segment_rows})) AS segment",
