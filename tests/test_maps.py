@@ -2,8 +2,11 @@
 
 import json
 
+import pytest
+
 from tests.awkward import awkward_tables, square_map
-from tests.support import CITY, rows_of
+from tests.support import CITY, rows_of, sample_folder
+from wardlens.operators.topology import POLYGON
 from wardlens.plans import boundaries, layers
 from wardlens.sources.store import Store
 
@@ -15,12 +18,12 @@ def documents(*texts: str) -> list[dict]:
     ]
 
 
-def one_polygon(arcs: list, rings: list) -> str:
+def one_polygon(arcs: list, rings: list, scale: tuple = (0.5, 0.25)) -> str:
     return json.dumps(
         {
             "objects": {"o": {"geometries": [{"type": "Polygon", "arcs": rings}]}},
             "arcs": arcs,
-            "transform": {"scale": [0.5, 0.25], "translate": [1, 2]},
+            "transform": {"scale": scale, "translate": [1, 2]},
         }
     )
 
@@ -97,3 +100,60 @@ def test_one_municipality_is_read_from_part_of_the_point_layer(spark, source, ou
     city = layers.read_layer(Store(spark, output), layers.POINT_LAYER, CITY)
     assert rows_of(city) == rows_of(everything.where(everything.municipio == CITY))
     assert 0 < len(city.inputFiles()) < len(everything.inputFiles())
+
+
+def signed_area(ring: list) -> float:
+    points = [(x - ring[0][0], y - ring[0][1]) for x, y in ring]
+    return sum(x1 * y2 - x2 * y1 for (x1, y1), (x2, y2) in zip(points, points[1:])) / 2
+
+
+def exported_features(spark, output: str) -> dict[tuple, dict]:
+    lines = spark.read.text(Store(spark, output).latest().paths(layers.GEOJSON_LAYER))
+    features = [json.loads(line) for (line,) in lines.collect()]
+    return {tuple(feature["properties"][key] for key in POLYGON): feature for feature in features}
+
+
+def test_each_exported_hole_follows_its_smallest_shell_and_runs_against_it(spark, source, output):
+    flat = [[30, 0], [1, 0], [2, 0], [-3, 0]]
+    arcs = [square(6, 6, 2), square(2, 2, 12), square(0, 0, 16), square(4, 4, 8), flat]
+    rings = [[0], [-2], [-3], [3], [4]]
+    maps = documents(one_polygon(arcs, rings, (1, 1)), one_polygon(arcs, rings, (1, -1)))
+    exported = layers.export_region_geojson(spark, source(maps=maps), output)
+    assert rows_of(exported.where("doc_id = '00'"), "ring_index", "role", "shell_ring") == [
+        (0, "hole", 3),
+        (1, "hole", 2),
+        (2, "shell", 2),
+        (3, "shell", 3),
+        (4, "shell", 4),
+    ]
+    features = exported_features(spark, output)
+    assert len(features) == Store(spark, output).read(layers.GEOJSON_LAYER).count() == 2
+    for feature in features.values():
+        parts, properties = feature["geometry"]["coordinates"], feature["properties"]
+        assert (feature["type"], feature["geometry"]["type"]) == ("Feature", "MultiPolygon")
+        assert (properties["municipio"], properties["regiao_descricao"]) == (CITY, None)
+        assert [list(map(signed_area, part)) for part in parts] == [[256, -144], [64, -4], [0]]
+        assert parts[2] == [[[31, 2], [32, 2], [34, 2], [31, 2]]]
+
+
+def test_what_cannot_be_drawn_is_set_aside(spark, source, output):
+    crossing = [square(4, 4, -4), square(2, 2, 4), [[20, 0], [1, 0]]]
+    folder = source(maps=documents(one_polygon(crossing, [[0], [1], [2], [9]]), "{"))
+    exported = layers.export_region_geojson(spark, folder, output)
+    assert rows_of(exported, "role", "shell_ring") == [("hole", None)] * 2
+    assert not exported_features(spark, output)
+    store = Store(spark, output)
+    rejected = rows_of(store.read(layers.REJECTED_RING_TABLE), "ring_index", "reason")
+    assert rejected == list(enumerate(["no_shell", "no_shell", "open", "broken"]))
+    assert rows_of(store.read(boundaries.UNREADABLE_TABLE), "doc_id") == [("01",)]
+
+
+def test_the_signed_areas_of_a_feature_add_up_to_its_measured_area(spark, output):
+    folder = sample_folder("sf0.01")
+    layers.export_region_geojson(spark, folder, output)
+    areas = {
+        key: sum(signed_area(ring) for part in feature["geometry"]["coordinates"] for ring in part)
+        for key, feature in exported_features(spark, output).items()
+    }
+    measured = rows_of(boundaries.boundary_measures(spark, folder), *POLYGON, "area")
+    assert areas and areas == pytest.approx({row[:-1]: row[-1] for row in measured})

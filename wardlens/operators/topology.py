@@ -79,6 +79,11 @@ def parse_maps(maps: DataFrame) -> DataFrame:
     return materialize(documents.withColumn("topojson", F.expr("if(readable, NULL, topojson)")))
 
 
+def unreadable(documents: DataFrame) -> DataFrame:
+    """The documents that are cut short, or lack their objects, arcs or transform, as delivered."""
+    return documents.where("NOT readable").select("doc_id", "municipio", "topojson")
+
+
 def decoded(position: str, axis: str) -> str:
     """SQL for the coordinate of a whole-numbered position along ``x`` or ``y``."""
     return f"{position} * grid.scale_{axis} + grid.shift_{axis}"
@@ -216,28 +221,49 @@ def closed_edges(corners: DataFrame) -> DataFrame:
     )
 
 
-def closed_rings(edges: DataFrame, *measures: Column) -> DataFrame:
-    """Each closed ring's ``area``, whether it ``is_hole``, and any other aggregates of its edges.
+def measure_rings(edges: DataFrame, *measures: Column) -> DataFrame:
+    """Each closed ring's ``area``, its ``signed_area``, and any other aggregates of its edges.
 
-    Ring order and direction say nothing: a hole is a ring that starts inside an odd number of its
-    polygon's others. Areas are summed exactly on the map's whole-numbered grid before they are
-    scaled. ``edges`` is read several times.
+    The sign is positive if the decoded ring runs counter-clockwise. Areas are summed exactly on the
+    map's whole-numbered grid before they are scaled.
     """
-    twice_area = "abs(sum(CAST(x1 + x2 - 2 * x0 AS decimal(19, 0)) * (y2 - y1)))"
-    area = F.expr(f"double({twice_area}) / 2 * max(abs(grid.scale_x * grid.scale_y)) AS area")
-    rings = edges.groupBy(*RING, "x0", "y0").agg(area, *measures)
+    twice_area = "sum(CAST(x1 + x2 - 2 * x0 AS decimal(19, 0)) * (y2 - y1))"
+    signed = F.expr(f"double({twice_area}) / 2 * max(grid.scale_x * grid.scale_y) AS signed_area")
+    rings = edges.groupBy(*RING, "x0", "y0").agg(signed, *measures)
+    return rings.withColumn("area", F.abs("signed_area"))
+
+
+def enclosures(rings: DataFrame, edges: DataFrame) -> DataFrame:
+    """Pair each measured ring with every ``outer_ring`` of its polygon that it starts inside."""
     starts = rings.selectExpr(*RING, "double(x0) AS x", "double(y0) AS y")
     others = edges.selectExpr(
         *POLYGON, "ring_index AS outer_ring", *(f"double({end}) AS {end}" for end in EDGE_ENDS)
     )
-    holes = (
-        enclosing_rings(starts, others, POLYGON, ["outer_ring"])
-        .groupBy(*RING)
-        .agg(F.expr("count(*) % 2 = 1 AS is_hole"))
-    )
+    return enclosing_rings(starts, others, POLYGON, ["outer_ring"]).drop("x", "y")
+
+
+def mark_holes(rings: DataFrame, enclosed: DataFrame) -> DataFrame:
+    """Add ``is_hole``: whether the ring has an odd number of :func:`enclosures`."""
+    holes = enclosed.groupBy(*RING).agg(F.expr("count(*) % 2 = 1 AS is_hole"))
     return rings.join(holes, list(RING), "left").fillna({"is_hole": False})
 
 
+def closed_rings(edges: DataFrame, *measures: Column) -> DataFrame:
+    """Each closed ring's ``area``, whether it ``is_hole``, and any other aggregates of its edges.
+
+    Ring order and direction say nothing: a hole is a ring that starts inside an odd number of its
+    polygon's others. ``edges`` is read several times.
+    """
+    rings = measure_rings(edges, *measures)
+    return mark_holes(rings, enclosures(rings, edges))
+
+
+def ring_coordinates(corners: DataFrame) -> DataFrame:
+    """From :func:`vertices`, the ``coordinates`` of each ring as [x, y] pairs in order."""
+    in_order = "sort_array(collect_list(struct(vertex_index, array(x, y) AS pair))).pair"
+    return corners.groupBy(*RING).agg(F.expr(in_order).alias("coordinates"))
+
+
 def borders(documents: DataFrame) -> DataFrame:
     """The pairs of region names whose polygons share arcs, with the number and length of these.
 
@@ -274,15 +300,13 @@ def outlines(documents: DataFrame) -> DataFrame:
     A polygon is part of one source row, so its outline fits in one row as well.
     """
     corners = materialize(vertices(documents))
-    in_order = "sort_array(collect_list(struct(vertex_index, array(x, y) AS pair))).pair"
     ring = """struct(
         ring_index,
         CASE WHEN is_hole THEN 'hole' WHEN NOT is_hole THEN 'shell' ELSE 'open' END AS role,
         coordinates
     ) AS ring"""
     return (
-        corners.groupBy(*RING)
-        .agg(F.expr(in_order).alias("coordinates"))
+        ring_coordinates(corners)
         .join(closed_rings(materialize(closed_edges(corners))), list(RING), "left")
         .groupBy(*POLYGON)
         .agg(

@@ -24,8 +24,7 @@ def boundary_features(spark: SparkSession, source: str, output: str | None = Non
     Documents that are cut short, or lack their objects, arcs or transform, are published aside.
     """
     documents = _documents(spark, source)
-    unreadable = documents.where("NOT readable").select("doc_id", "municipio", "topojson")
-    Store(spark, output).publish(UNREADABLE_TABLE, unreadable)
+    Store(spark, output).publish(UNREADABLE_TABLE, topology.unreadable(documents))
     return topology.polygons(documents)
 
 

@@ -1,20 +1,25 @@
 """Jobs that prepare map layers for a dashboard."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.defaults import STUDY_MONTH
 from wardlens.functions.codes import MUNICIPALITY_BUCKETS, bucket_name, municipality_bucket
 from wardlens.functions.measures import sums
-from wardlens.operators import topology
+from wardlens.operators import geojson, topology
 from wardlens.operators.facilities import SUPPLY, supply_measures, with_code_lists
 from wardlens.operators.reports import profile_measures
+from wardlens.plans.boundaries import UNREADABLE_TABLE
 from wardlens.plans.study import Study
 from wardlens.sources.scratch import materialize, run_together
 from wardlens.sources.store import SLICE, Store
 
 REGION_LAYER = "region_map_layer"
 POINT_LAYER = "facility_map_points"
+GEOJSON_LAYER = "region_geojson"
+REJECTED_RING_TABLE = "rejected_rings"
 
 # Each zoom level's cells nest exactly in those of the one before.
 CELLS_PER_DEGREE = [1, 10, 100]
@@ -78,6 +83,30 @@ def region_map_layer(
     return _publish_layer(Store(spark, output), REGION_LAYER, layer).drop("outline")
 
 
+def export_region_geojson(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Publish the region maps as GeoJSON text, one MultiPolygon feature per line.
+
+    Returns each closed ring with its role, its shell and its correctly wound coordinates.
+    Unreadable documents, open or broken rings and holes without a shell are published aside.
+    """
+    documents = topology.parse_maps(Study(spark, source).maps)
+    polygons = topology.polygons(documents).select(*geojson.PROPERTIES)
+    rings = materialize(geojson.wound_rings(documents))
+    unclosed = topology.ring_states(documents).where("state != 'closed'")
+    strays = rings.where("shell_ring IS NULL").selectExpr(*topology.RING, "'no_shell' AS state")
+    rejected = unclosed.unionByName(strays).withColumnRenamed("state", "reason")
+    with Store(spark, output).release() as release:
+        writes = [
+            partial(release.replace_text, GEOJSON_LAYER, geojson.features(rings, polygons)),
+            partial(release.replace, REJECTED_RING_TABLE, rejected),
+            partial(release.replace, UNREADABLE_TABLE, topology.unreadable(documents)),
+        ]
+        run_together(spark, writes)
+    return rings.join(polygons, list(topology.POLYGON)).select(
+        *topology.RING, "municipio", "regiao_nome", "role", "shell_ring", "coordinates"
+    )
+
+
 def facility_map_points(
     spark: SparkSession, source: str, output: str | None = None, month: str = STUDY_MONTH
 ) -> DataFrame:

@@ -59,7 +59,7 @@ class Snapshot:
         return sorted(self._tables[table]["slices"]) if table in self else []
 
     def paths(self, table: str, slices: Slices = None) -> list[str]:
-        """The Parquet folders that hold the table, or some slices of it."""
+        """The folders that hold the table, or some slices of it."""
         return [
             f"{self._folder.uri}/{path}"
             for name in self.slices(table)
@@ -72,11 +72,8 @@ class Snapshot:
         if table not in self:
             raise LookupError(f"no table {table} has been published in {self._folder.uri}")
         schema = StructType.fromJson(self._tables[table]["schema"])
-        return self._scan(schema, self.paths(table, slices))
-
-    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(schema).parquet(*paths)
+        if paths := self.paths(table, slices):
+            return self.spark.read.load(paths, self._tables[table].get("format", "parquet"), schema)
         return self.spark.range(0).select(
             *(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
         )
@@ -112,6 +109,14 @@ class Release(Snapshot):
         self._tables[table]["slices"].update(written)
         return self.read(table, written)
 
+    def replace_text(self, table: str, lines: DataFrame) -> None:
+        """Write one column in place of the table as plain text, for tools that read no Parquet."""
+        path = self._folder.reserve(f"{table}/")
+        lines.write.text(f"{self._folder.uri}/{path}")
+        self.withdraw(table)
+        self.create(table, lines.schema)
+        self._tables[table].update(format="text", slices={WHOLE_TABLE: [path]})
+
     def append(self, table: str, rows: DataFrame, slices: Slices = None) -> None:
         """Write the rows in addition to those that the table holds; ``slices`` as above."""
         written = self._write(table, rows, slices)
