@@ -1,5 +1,6 @@
 """The month, city and facility that jobs study unless they are given others."""
 
 STUDY_MONTH = "2024/03"
+NEXT_MONTH = "2024/04"
 STUDY_MUNICIPALITY = "431490"
 STUDY_FACILITY = "4314900000001"

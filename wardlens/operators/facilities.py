@@ -1,5 +1,7 @@
 """Reduces the registry to one current row per facility and attaches what is known about it."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,12 @@ VERSION_RANKING = (
 )
 
 
+def is_recorded_before(day: str) -> Column:
+    """Whether a registry row is older than a UTC day; one without a time is. Never null."""
+    recorded, start = F.col("dt_atualizacao"), datetime.fromisoformat(day)
+    return recorded.isNull() | (recorded < start.replace(tzinfo=start.tzinfo or timezone.utc))
+
+
 def latest_versions(registry: DataFrame, *totals: Column) -> DataFrame:
     """The winning row of each facility code, and any ``totals`` over all its rows."""
     coded = registry.where("co_unidade IS NOT NULL")

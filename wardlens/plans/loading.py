@@ -15,7 +15,7 @@ from wardlens.operators import dimensions, facts
 from wardlens.operators.checks import TableSize, require_integrity
 from wardlens.operators.joins import lookup_dimensions
 from wardlens.plans.study import DIMENSION_SOURCES, Study
-from wardlens.sources import star
+from wardlens.sources import schemas, star
 from wardlens.sources.scratch import run_together
 from wardlens.sources.store import SLICE, WHOLE_TABLE, Release, Snapshot, Store
 
@@ -63,6 +63,22 @@ def _origin(table: star.Table, part: str) -> str:
     return f"origin {table.name} {part}"
 
 
+def _unknown_op(snapshot: Snapshot) -> str:
+    return snapshot.notes.get(UNKNOWN_OP, "<")
+
+
+def _dimension_origins(
+    snapshot: Snapshot, study: Study, tables: Collection[star.Table]
+) -> dict[star.Table, str]:
+    options = {star.DIM_ACCREDITATIONS: _unknown_op(snapshot)}
+    return {t: study.fingerprint(*DIMENSION_SOURCES[t]) + options.get(t, "") for t in tables}
+
+
+def added_with(month: str) -> str:
+    """The slice of a dimension with the members that came when this month was appended."""
+    return f"added {month}"
+
+
 def add_periods(release: Release, months: Collection[str]) -> DataFrame:
     """Append the months that the time dimension lacks, and return the members of all of them."""
     table = star.DIM_PERIODS
@@ -80,23 +96,45 @@ def refresh_dimensions(
 
     One that is rebuilt also has its rejected source rows written aside.
     """
-    origins = {table: study.fingerprint(*DIMENSION_SOURCES[table]) for table in tables}
-    unknown_op = release.notes.get(UNKNOWN_OP, "<")
+    origins, unknown_op = _dimension_origins(release, study, tables), _unknown_op(release)
 
     def refresh(table: star.Table) -> DataFrame:
         if table is star.DIM_PERIODS:
             return add_periods(release, months)
-        origin = origins[table] + (unknown_op if table is star.DIM_ACCREDITATIONS else "")
-        if not is_current(release, table, WHOLE_TABLE, origin):
+        if not is_current(release, table, WHOLE_TABLE, origins[table]):
             parts = zip((table.name, rejected_table(table)), study.dimension(table, unknown_op))
             writes = [partial(release.replace, *part) for part in parts if part[1] is not None]
             run_together(release.spark, writes)
-            release.notes[_origin(table, WHOLE_TABLE)] = origin
+            release.notes[_origin(table, WHOLE_TABLE)] = origins[table]
         return release.read(table.name, [WHOLE_TABLE])
 
     return dict(zip(tables, run_together(release.spark, [partial(refresh, t) for t in tables])))
 
 
+def extend_dimensions(release: Release, study: Study) -> Tables:
+    """Append the members that each dimension lacks, and return all that it then holds.
+
+    Stored members keep their files, and so their keys and spellings. Rejected source rows are
+    written aside. A dimension that was built from these very sources is not read from them again.
+    """
+    origins = _dimension_origins(release, study, star.DIMENSIONS)
+
+    def extend(table: star.Table) -> DataFrame:
+        if table is star.DIM_PERIODS:
+            return add_periods(release, [study.month])
+        if not is_current(release, table, WHOLE_TABLE, origins[table]):
+            members, rejected = study.dimension(table, _unknown_op(release))
+            missing = members.join(release.read(table.name), "id", "left_anti")
+            writes = [partial(release.append, table.name, missing, [added_with(study.month)])]
+            if rejected is not None:
+                writes.append(partial(release.replace, rejected_table(table), rejected))
+            run_together(release.spark, writes)
+        return release.read(table.name)
+
+    extended = run_together(release.spark, [partial(extend, t) for t in star.DIMENSIONS])
+    return dict(zip(star.DIMENSIONS, extended))
+
+
 def write_capacity(
     release: Release, study: Study, members: Tables, origins: Mapping[str, str]
 ) -> Tables:
@@ -189,6 +227,28 @@ def load(
         return stage(release, study, tables, dedupe)
 
 
+def append_month(store: Store, study: Study) -> None:
+    """Publish the study month's new members and its three facts together, after checking them.
+
+    If the month was appended from the same files before, nothing is written. Its fingerprint is
+    one that no other load computes, as these facts may name members that the sources have lost.
+    """
+    month, stored = study.month, store.latest()
+    sources = _dimension_origins(stored, study, star.DIMENSIONS).values()
+    origin = ":".join(["appended", study.fingerprint(schemas.BEDS), *dict.fromkeys(sources)])
+    if is_current(stored, star.FACT_CAPACITY, month, origin):
+        return
+    with store.release() as release:
+        star.create_warehouse(release)
+        details = [(table, month) for table in star.DETAIL_FACTS]
+        for detail in details:
+            release.notes.setdefault(_dedupe_note(*detail), False)
+        members = extend_dimensions(release, study)
+        written = write_capacity(release, study, members, {month: origin})
+        written |= write_details(release, study, members, details)
+        require_integrity(members | written)
+
+
 def load_dimensions(
     store: Store,
     study: Study,

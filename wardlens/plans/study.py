@@ -21,7 +21,7 @@ from wardlens.operators.rules import apply_rulebook
 from wardlens.sources import schemas, star
 from wardlens.sources.folders import Folder
 from wardlens.sources.registry import scan_registry
-from wardlens.sources.scratch import materialize, materialize_all
+from wardlens.sources.scratch import materialize
 
 _CLEANING_SOURCES = (schemas.FACILITIES, schemas.RULES)
 _TYPE_COLUMNS = ("tipo_estabelecimento", "tipo_prestador")
@@ -53,7 +53,8 @@ class Study:
     """Everything derived from one source folder for one month, built on first use.
 
     With a ``municipality``, the rules, the gazetteer and the facility dimension, and therefore
-    the facts, cover that municipality alone. The other dimensions cover the whole registry.
+    the facts, cover that municipality alone. The other dimensions cover the whole registry. With
+    a ``cutoff``, the registry is taken as it stood before that UTC day.
     """
 
     def __init__(
@@ -62,12 +63,14 @@ class Study:
         source: str,
         month: str = STUDY_MONTH,
         municipality: str | None = None,
+        cutoff: str | None = None,
     ):
         parse_month(month)
         self.spark = spark
         self.source = source
         self.month = month
         self.municipality = municipality
+        self.cutoff = cutoff
         self._inventories: dict[str, list] = {}
         # Loads build several tables side by side, and what these share is stored only once.
         self._compile = _once(lambda: compile_rules(self.rule_blocks))
@@ -83,6 +86,8 @@ class Study:
         for table in set(tables) - set(self._inventories):
             self._inventories.setdefault(table, folder.inventory(f"{table}.parquet"))
         listed = (self.municipality, [self._inventories[table] for table in tables])
+        if self.cutoff and schemas.FACILITIES in tables:
+            listed += (self.cutoff,)
         return hashlib.sha256(repr(listed).encode()).hexdigest()
 
     def capacity_fingerprints(self, months: Collection[str] | None = None) -> dict[str, str]:
@@ -108,8 +113,9 @@ class Study:
 
     @cached_property
     def registry(self) -> DataFrame:
-        """The facility registry as delivered."""
-        return self._scan(schemas.FACILITIES)
+        """The facility registry as delivered, up to the cutoff if there is one."""
+        rows = self._scan(schemas.FACILITIES)
+        return rows.where(facilities.is_recorded_before(self.cutoff)) if self.cutoff else rows
 
     @cached_property
     def beds(self) -> DataFrame:

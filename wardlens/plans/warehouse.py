@@ -10,10 +10,11 @@ tables last as long as the application.
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.defaults import STUDY_MONTH, STUDY_MUNICIPALITY
+from wardlens.defaults import NEXT_MONTH, STUDY_MONTH, STUDY_MUNICIPALITY
+from wardlens.functions.codes import municipality_of
 from wardlens.functions.keys import surrogate_key
 from wardlens.functions.measures import sums
 from wardlens.operators import dimensions, reports
@@ -27,22 +28,81 @@ from wardlens.sources import star
 from wardlens.sources.scratch import materialize, run_together
 from wardlens.sources.store import Store
 
+_DETAIL_COUNTS = {
+    "service_rows": star.FACT_SERVICES,
+    "accreditation_rows": star.FACT_ACCREDITATIONS,
+}
+
 
 def build_warehouse(
-    spark: SparkSession, source: str, warehouse: str | None = None, month: str = STUDY_MONTH
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    month: str = STUDY_MONTH,
+    cutoff: str | None = None,
 ) -> DataFrame:
     """Build, check and publish all ten tables for one month.
 
     Returns the rows, distinct keys and dangling rows that the check counted in each table. Other
-    months, and members that only they use, are neither read nor counted.
+    months, and members that only they use, are neither read nor counted. With a ``cutoff``, the
+    registry is taken as it stood before that UTC day.
     """
-    sizes = loading.load(Store(spark, warehouse), Study(spark, source, month), star.TABLES).sizes
+    study = Study(spark, source, month, cutoff=cutoff)
+    sizes = loading.load(Store(spark, warehouse), study, star.TABLES).sizes
     rows = [F.struct(*map(F.lit, (table.name, *size))) for table, size in sizes.items()]
     columns = ", ".join(["table_name string", *(f"{name} long" for name in TableSize._fields)])
     listed = F.array(*(row.cast(f"struct<{columns}>") for row in rows))
     return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
+def append_warehouse_month(
+    spark: SparkSession, source: str, warehouse: str | None = None, month: str = NEXT_MONTH
+) -> DataFrame:
+    """Add a month to a stored warehouse: the members it lacks, and the three facts.
+
+    The facts are matched against the stored dimensions. Stored members and other months stay as
+    they are, and a rerun replaces this month only if its sources have changed. A named folder must
+    hold a warehouse already.
+
+    Returns the capacity rows, beds and detail rows of each stored month, municipality and provider
+    type, and in ``new_member_rows`` the capacity rows of facility versions that this month brought.
+    """
+    store = Store(spark, warehouse)
+    if warehouse and star.FACT_CAPACITY.name not in store.latest():
+        raise LookupError(f"no warehouse has been published in {warehouse}")
+    loading.append_month(store, Study(spark, source, month))
+
+    published = store.latest()
+    stored = {table: published.read(table.name) for table in star.TABLES}
+    added = published.read(star.DIM_FACILITIES.name, [loading.added_with(month)])
+    facilities = (
+        stored[star.DIM_FACILITIES]
+        .select("id", municipality_of("codigo_unidade").alias("municipio"))
+        .join(added.selectExpr("id", "true AS is_new"), "id", "left")
+    )
+    parents = {
+        "id_estabelecimento": facilities,
+        "id_tempo": stored[star.DIM_PERIODS],
+        "id_tipo_prestador": stored[star.DIM_PROVIDER_TYPES].toDF("id", "tipo_prestador"),
+    }
+    return (
+        lookup_dimensions(_with_detail_counts(stored[star.FACT_CAPACITY], stored), parents)
+        .groupBy("ano", "mes", "municipio", "tipo_prestador")
+        .agg(*_capacity_totals(), F.count("is_new").alias("new_member_rows"))
+    )
+
+
+def _with_detail_counts(capacity: DataFrame, tables: loading.Tables) -> DataFrame:
+    for name, table in _DETAIL_COUNTS.items():
+        counts = tables[table].groupBy("id_estabelecimento_capacidade").count().toDF("id", name)
+        capacity = capacity.join(counts, "id", "left").fillna(0, [name])
+    return capacity
+
+
+def _capacity_totals() -> list[Column]:
+    return [F.count("*").alias("capacity_rows"), *sums("leitos", "leitos_sus", *_DETAIL_COUNTS)]
+
+
 def run_city_study(
     spark: SparkSession,
     source: str,
@@ -69,12 +129,10 @@ def run_city_study(
         }
         run_together(spark, [partial(release.replace, *report) for report in written.items()])
 
-    details = {"service_rows": star.FACT_SERVICES, "accreditation_rows": star.FACT_ACCREDITATIONS}
-    for name, table in details.items():
-        counts = loaded[table].groupBy("id_estabelecimento_capacidade").count().toDF("id", name)
-        capacity = capacity.join(counts, "id", "left").fillna(0, [name])
-    return capacity.groupBy("regiao_nome", "regiao_descricao", "tipo_prestador").agg(
-        F.count("*").alias("capacity_rows"), *sums("leitos", "leitos_sus", *details)
+    return (
+        _with_detail_counts(capacity, loaded)
+        .groupBy("regiao_nome", "regiao_descricao", "tipo_prestador")
+        .agg(*_capacity_totals())
     )
 
 
