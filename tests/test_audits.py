@@ -1,11 +1,13 @@
 """Audits and rule suggestions, beyond what their SQL definitions can show."""
 
 import random
+from statistics import median
 
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.support import code, facility, neighbourhood, rows_of
+from tests.support import bed_row, code, facility, neighbourhood, rows_of
+from wardlens.operators.beds import with_usual_beds
 from wardlens.operators.similarity import names_within_edits, resembling_names
 from wardlens.plans import audits, cleansing
 from wardlens.sources.store import Store
@@ -105,3 +107,39 @@ def test_versions_that_tie_in_time_go_to_the_greatest_values_in_table_order(spar
     ]
     current = cleansing.current_facilities(spark, source(facilities=versions))
     assert rows_of(current, "no_fantasia") == [("a",)]
+
+
+def test_bed_counts_are_judged_by_their_corrections_and_their_other_months(spark, source):
+    beds = [
+        *[bed_row(1, 4, 4, "2024/01")] * 2,
+        bed_row(1, 9_999, 0, "2024/02"),
+        bed_row(1, 5, 0, "2024/02", sent="2024-05-01"),
+        bed_row(1, 46, 50, "2024/03"),
+        bed_row(1, -1, None, "2024/04"),
+        bed_row(1, 0, 1, kind="02"),
+        bed_row(2, 3, 0, "2024/01"),
+        bed_row(2, 30, 0, "2024/02"),
+        bed_row(3, -1, 0, "2024/13"),
+        bed_row(3, -1, 0, kind=None),
+    ]
+    assert rows_of(audits.audit_bed_counts(spark, source(beds=beds))) == [
+        (code(1), "2024/03", "01", "spike", 46, 50, 4.5),
+        (code(1), "2024/03", "01", "sus_exceeds_total", 46, 50, 4.5),
+        (code(1), "2024/03", "02", "sus_exceeds_total", 0, 1, None),
+        (code(1), "2024/04", "01", "missing", -1, None, 5),
+        (code(1), "2024/04", "01", "negative", -1, None, 5),
+    ]
+
+
+def test_usual_beds_are_the_median_of_all_other_months(spark):
+    rng = random.Random(0)
+    choices = [None, -2, 0, 1, 1, 2, 3, 5, 8, 2**31 - 1]
+    series = [rng.choices(choices, k=rng.randint(1, 8)) for _ in range(300)]
+    expected = []
+    for unit, counts in enumerate(series):
+        for month, count in enumerate(counts):
+            others = [c for c in counts[:month] + counts[month + 1 :] if c and c > 0]
+            expected.append((unit, month, 1, count, median(others) if others else None))
+    schema = "co_unidade int, competencia int, co_leito int, qt_exist int"
+    counts = spark.createDataFrame([row[:-1] for row in expected], schema)
+    assert rows_of(with_usual_beds(counts)) == expected

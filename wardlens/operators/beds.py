@@ -2,14 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.codes import municipality_of
 from wardlens.functions.measures import sum_positive
 from wardlens.functions.months import is_month, month_index, parse_month
 from wardlens.operators.joins import lookup
-from wardlens.operators.relational import spread
+from wardlens.operators.relational import greatest_row, spread
+from wardlens.sources.schemas import BED_COLUMNS
+
+BED_KEY = ("co_unidade", "competencia", "co_leito")
+BED_RANKING = ("dt_atualizacao", "qt_exist", "qt_sus")
 
 
 def is_dated_report() -> Column:
@@ -38,6 +42,37 @@ def municipal_months(beds: DataFrame) -> DataFrame:
     )
 
 
+def corrected_counts(beds: DataFrame) -> DataFrame:
+    """The last report of each facility, month and kind of bed; ties go to the greater counts."""
+    return greatest_row(beds, BED_KEY, BED_RANKING).select(*BED_COLUMNS)
+
+
+def with_usual_beds(counts: DataFrame) -> DataFrame:
+    """Add ``usual_beds`` to :func:`corrected_counts`: the median positive count of other months.
+
+    A series has one row per month. Leaving one count out moves its median by half a place at most,
+    so the three counts in its middle serve all its rows, and months are never paired.
+    """
+    series = Window.partitionBy("co_unidade", "co_leito")
+    size = F.count("beds").over(series)
+    place = F.row_number().over(series.orderBy(F.asc_nulls_last("beds"))) - F.floor(size / 2)
+    middle = {
+        name: F.max(F.when(F.col("place") == number, F.col("beds"))).over(series)
+        for number, name in enumerate(("below", "centre", "above"))
+    }
+    lower, upper = "if(below < beds, below, centre)", "if(centre < beds, centre, above)"
+    median = f"""CASE
+        WHEN beds IS NULL THEN if(is_odd, centre, (below + centre) / 2)
+        ELSE if(is_odd, ({lower} + {upper}) / 2, {lower})
+    END"""
+    return (
+        counts.withColumn("beds", F.expr("if(qt_exist > 0, double(qt_exist), NULL)"))
+        .withColumns({"place": place, "is_odd": size % 2 == 1})
+        .withColumns(middle)
+        .selectExpr(*counts.columns, f"{median} AS usual_beds")
+    )
+
+
 def bed_rows_of(beds: DataFrame, facility: str, month: str) -> DataFrame:
     """One facility's raw rows for one month. Both tests reach the Parquet scan."""
     return beds.where((F.col("co_unidade") == facility) & (F.col("competencia") == month))

@@ -10,6 +10,7 @@ from wardlens.functions.labels import is_flag, recode_unknown
 from wardlens.functions.months import is_month
 from wardlens.functions.sphere import chord, chord_km, valid_coordinates
 from wardlens.operators import checks, dimensions, facts
+from wardlens.operators.beds import BED_KEY, corrected_counts, is_dated_report, with_usual_beds
 from wardlens.operators.facilities import latest_versions, mark_official, place
 from wardlens.operators.joins import lookup, with_totals
 from wardlens.operators.proximity import by_spot, totals_within, with_point
@@ -313,3 +314,24 @@ def audit_coordinates(spark: SparkSession, source: str, distance_km: float = 25.
         .selectExpr("co_unidade", "bairro_cod_correios", finding, "best.latitude", "best.longitude")
         .where("finding != 'plausible'")
     )
+
+
+def audit_bed_counts(spark: SparkSession, source: str, spike_factor: float = 10.0) -> DataFrame:
+    """Find impossible or implausible bed counts that no later correction has put right.
+
+    Each facility, month and kind of bed is judged by its last report, and gets one row per
+    ``fault``: a count is ``missing`` or ``negative``, ``sus_exceeds_total``, or the total is a
+    ``spike`` of over ``spike_factor`` times ``usual_beds``, the median of its other months.
+    """
+    reports = Study(spark, source).beds.where(is_dated_report() & F.isnotnull("co_leito"))
+    total, sus = F.col("qt_exist"), F.col("qt_sus")
+    faults = {
+        "missing": total.isNull() | sus.isNull(),
+        "negative": (total < 0) | (sus < 0),
+        "sus_exceeds_total": (total >= 0) & (sus > total),
+        "spike": total > spike_factor * F.col("usual_beds"),
+    }
+    found = F.array_compact(F.array(*(F.when(test, fault) for fault, test in faults.items())))
+    return with_usual_beds(corrected_counts(reports)).select(
+        *BED_KEY, F.explode(found).alias("fault"), total, sus, "usual_beds"
+    )

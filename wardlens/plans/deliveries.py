@@ -5,7 +5,6 @@ changes nothing, and each is one release, so a stop leaves either the old table
 """
 
 import operator
-from datetime import datetime, timezone
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -14,8 +13,8 @@ from pyspark.sql import functions as F
 from wardlens.functions.constraints import Constraints
 from wardlens.functions.keys import surrogate_key
 from wardlens.functions.months import is_month, month_index_of_date, month_label, utc_date
-from wardlens.operators.facilities import latest_versions
-from wardlens.operators.relational import greatest_row
+from wardlens.operators.beds import BED_KEY, corrected_counts
+from wardlens.operators.facilities import is_recorded_before, latest_versions
 from wardlens.operators.upserts import KeyedTable
 from wardlens.plans.study import Study
 from wardlens.sources.schemas import BED_COLUMNS, FACILITY_COLUMNS
@@ -25,8 +24,6 @@ from wardlens.sources.store import SLICE, Release, Store
 BED_TABLE = "bed_counts"
 REJECTED_BED_TABLE = "rejected_bed_rows"
 
-BED_KEY = ("co_unidade", "competencia", "co_leito")
-BED_RANKING = ("dt_atualizacao", "qt_exist", "qt_sus")
 UNDATED = "undated"
 
 
@@ -65,10 +62,8 @@ def upsert_facilities(
     ``updated`` it or left it ``kept``. Rows without a time belong to the first delivery.
     """
     registry, store = Study(spark, source).registry, Store(spark, output)
-    recorded, start = F.col("dt_atualizacao"), datetime.fromisoformat(cutoff)
-    is_newer = recorded >= start.replace(tzinfo=start.tzinfo or timezone.utc)
-    merge_facility_delivery(store, registry.where(recorded.isNull() | ~is_newer), 1)
-    merge_facility_delivery(store, registry.where(is_newer), 2)
+    merge_facility_delivery(store, registry.where(is_recorded_before(cutoff)), 1)
+    merge_facility_delivery(store, registry.where(~is_recorded_before(cutoff)), 2)
     return FACILITY_TABLE.read(store.latest()).selectExpr(
         "id",
         *FACILITY_COLUMNS,
@@ -91,12 +86,8 @@ def merge_bed_deliveries(release: Release, beds: DataFrame, deliveries: list[str
     )
     accepted = rows.where("reason IS NULL").select(*BED_COLUMNS)
     rejected = rows.where("reason IS NOT NULL").withColumn(SLICE, F.col("delivery"))
-
-    def newest(reports: DataFrame) -> DataFrame:
-        return greatest_row(reports, BED_KEY, BED_RANKING).select(*BED_COLUMNS)
-
     writes = [
-        partial(release.merge, BED_TABLE, accepted, F.col("competencia"), newest),
+        partial(release.merge, BED_TABLE, accepted, F.col("competencia"), corrected_counts),
         partial(release.replace, REJECTED_BED_TABLE, rejected.hint("rebalance", SLICE), deliveries),
     ]
     run_together(release.spark, writes)
