@@ -14,6 +14,7 @@ from wardlens.plans import (
     boundaries,
     cleansing,
     deliveries,
+    history,
     indicator,
     layers,
     predictions,
@@ -26,6 +27,7 @@ from wardlens.streaming import registry as registry_streams
 JOB_MODULES = (
     warehouse,
     deliveries,
+    history,
     cleansing,
     audits,
     regions,

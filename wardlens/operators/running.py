@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from wardlens.sources.scratch import materialize
 
 
+def in_ranges(rows: DataFrame, order: Sequence[str], **columns: Column) -> DataFrame:
+    """Cut the ordered rows into ranges of about equal size; add their ``_range`` and ``columns``.
+
+    Range bounds come from a sample, so they are fixed by writing the rows out.
+    """
+    numbered = {"_range": F.spark_partition_id(), **columns}
+    return materialize(rows.repartitionByRange(*order).withColumns(numbered))
+
+
 def running_total(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str], amount: Column
 ) -> DataFrame:
@@ -15,14 +24,10 @@ def running_total(
 
     A plain window would sort each group in a single task. Here the rows are cut into ranges of
     about equal size, whatever the groups are; each range is summed on its own, and then offset by
-    the totals of the ranges before it. Range bounds come from a sample, so they are fixed by
-    writing the rows out. The group columns must not be null, and ``order`` must leave no ties.
+    the totals of the ranges before it. The group columns must not be null, and ``order`` must
+    leave no ties.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*groups, *order).withColumns(
-            {"_range": F.spark_partition_id(), "_amount": amount}
-        )
-    )
+    ranged = in_ranges(rows, [*groups, *order], _amount=amount)
     group = Window.partitionBy(*groups)
     offsets = (
         ranged.groupBy(*groups, "_range")
