@@ -60,3 +60,44 @@ SELECT doc_id, n_bytes, count(*) FILTER (gone) AS n_removed, count(*) FILTER (op
 FROM encoded LEFT JOIN edged USING (doc_id)
 GROUP BY doc_id, n_bytes
 """
+
+TOP_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]'
+    )), '[^\x20\x09]+') AS words
+    FROM documents
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+), frequent AS (
+    SELECT lang, words, count(*) AS a
+    FROM (
+        SELECT lang, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
+        FROM pieces, range(1, 5) sizes(size)
+    )
+    GROUP BY ALL HAVING count(*) >= 30
+), scored AS (
+    SELECT lang, cuts.words, cuts.a, first.a AS l, rest.a AS r,
+        (2000000 * cuts.a::HUGEINT // (first.a + rest.a))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM frequent) cuts
+    JOIN frequent first USING (lang) JOIN frequent rest USING (lang)
+    WHERE first.words = cuts.words[:k] AND rest.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY lang, cuts.words ORDER BY score, k) = 1
+), inside AS (
+    SELECT lang, words[i:j] AS words, a AS around
+    FROM frequent, range(1, 5) firsts(i), range(1, 5) lasts(j)
+    WHERE i < j AND j <= len(frequent.words) AND j - i + 1 < len(frequent.words)
+)
+SELECT lang,
+    row_number() OVER (
+        PARTITION BY lang ORDER BY score DESC, a DESC, array_to_string(words, ' ')
+    ) AS rank,
+    array_to_string(words, ' ') AS phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang)
+WHERE NOT EXISTS (
+    FROM inside
+    WHERE inside.lang = scored.lang AND inside.words = scored.words AND 100 * around >= 80 * a
+)
+QUALIFY rank <= 2000
+"""

@@ -4,10 +4,14 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 toxic), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html).
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm import language, mixing, packing, quality, toxicity
+from wardlens.llm import best_fit, language, mixing, packing, quality, toxicity
+from wardlens.llm.collocations import best_collocations, mine_collocations
+from wardlens.llm.merkle import build_manifest
 from wardlens.llm.near_duplicates import Likeness, near_duplicate_groups
 from wardlens.llm.neighbours import nearest_neighbours
 from wardlens.llm.repeated_spans import remove_repeated_spans
@@ -110,6 +114,34 @@ def training_sequences(
     return packing.assemble_sequences(packing.place_pieces(pieces))
 
 
+def best_fit_pieces(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
+    """The layout of all documents in as few sequences as possible, and each piece's checksum."""
+    docs = read_table(spark, source, "documents")
+    pieces = best_fit.numbered_pieces(docs, tokenizer_file(TOKENIZER, tokenizers), end_id=1)
+    return best_fit.seat_pieces(
+        pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32")
+    )
+
+
+def top_collocations(spark: SparkSession, source: str, count: int = 2_000) -> DataFrame:
+    """Each language's tightest phrases of two to four words, among those that occur 30 times."""
+    best = best_collocations(mine_collocations(read_table(spark, source, "documents")), count)
+    return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def audit_documents(docs: DataFrame, presented: Mapping[str, Column] | None = None) -> DataFrame:
+    """Each document's digests in the manifest, and whether it verifies as it is ``presented``."""
+    proof = "sha2(array_join(proof.siblings, ''), 256) AS proof_sha256"
+    audited = build_manifest(docs, presented).audit()
+    return audited.selectExpr("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def manifest_proofs(spark: SparkSession, source: str) -> DataFrame:
+    """The Merkle manifest of all documents: the root, and each one's leaf and proof."""
+    manifest = build_manifest(read_table(spark, source, "documents"))
+    return manifest.audit().select("doc_id", "leaf", "subroot", "root", "proof")
+
+
 def token_file_index(
     spark: SparkSession, source: str, output: str | None = None, tokenizers: str | None = None
 ) -> DataFrame:
