@@ -5,6 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A row is compared with about so many intervals at most in one join of ``lookup_interval``.
+INTERVALS_PER_PAGE = 256
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join in a form whose hot keys adaptive execution can split over many tasks.
@@ -21,6 +24,32 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(keyed, matches, how).drop(*renamed.values())
 
 
+def lookup_interval(
+    rows: DataFrame, intervals: DataFrame, on: Sequence[str], position: str, longest: int
+) -> DataFrame:
+    """Add the ``found`` of the interval that holds each row's position; null if none does.
+
+    Intervals run from ``first`` to just before ``end``, are at most ``longest``, and do not overlap
+    those with the same ``on`` columns, in which nulls are equal. Each is filed under one or two
+    pages that are a fixed multiple of the shortest length in its class, and a row looks at its own
+    page of each class. That is one stateless join per class, however many intervals a key has.
+    """
+    found, shortest = [], 1
+    while shortest <= longest or not found:
+        page, name = shortest * INTERVALS_PER_PAGE, f"_interval_{shortest}"
+        filed = intervals.where(f"end - first BETWEEN {shortest} AND {page - 1}").selectExpr(
+            f"struct(*) AS {name}",
+            f"explode(sequence(first DIV {page}, (end - 1) DIV {page})) AS _page",
+        )
+        tests = [f"{key} <=> {name}.{key}" for key in on] + [
+            f"{position} DIV {page} = _page",
+            f"{position} >= {name}.first AND {position} < {name}.end",
+        ]
+        rows = rows.join(filed, F.expr(" AND ".join(tests)), "left").drop("_page")
+        found, shortest = [*found, name], page
+    return rows.withColumn("found", F.coalesce(*(f"{name}.found" for name in found))).drop(*found)
+
+
 def with_totals(rows: DataFrame, groups: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group without gathering the group, as a window would."""
     return lookup(rows, rows.groupBy(*groups).agg(*totals), groups)

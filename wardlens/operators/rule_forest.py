@@ -7,11 +7,24 @@ it aside; it then climbs on from that rule's firing. In depth-first order, the n
 an *exit* first are a few stretches of positions, however many spellings lead there.
 """
 
-from bisect import bisect_right
+import itertools
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import cached_property
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from wardlens.sources.shipping import ship_library
+
+BLOCK = ["municipio", "block"]
+
+_ROWS_PER_BATCH = 10_000
+
 
 class Rule(NamedTuple):
     """A null ``number`` matches any street number, and a null ``target`` deletes the row."""
@@ -23,7 +36,7 @@ class Rule(NamedTuple):
 
 
 class RuleForest:
-    """The forest of some rules of one municipality, given in ascending ``seq``."""
+    """The forest of consecutive rules of one municipality, given in ascending ``seq``."""
 
     def __init__(self, rules: Iterable[Rule]):
         self._parent: list[int | None] = []
@@ -41,6 +54,7 @@ class RuleForest:
             earlier, joined = self._wait(waiting, rule.target), self._new_node()
             waiting[rule.target] = self._parent[earlier] = self._parent[firing] = joined
 
+        self.first_seq = next(iter(self._rules.values())).seq
         self._spans = _spans(self._parent)
         self._final_names = {node: name for name, node in waiting.items()}
         self._root, self._firings = list(range(len(self._parent))), [0] * len(self._parent)
@@ -51,26 +65,31 @@ class RuleForest:
         self._link_exits()
 
     def entries(self) -> Iterator[tuple]:
-        """The rulebook's rows: spelling, number, family, first, end and name."""
+        """The rulebook's rows: spelling, number, family, first, end and name.
+
+        Only leaves take up positions. A block that deletes rows has a leaf for the null spelling.
+        """
+        leaves = sorted(self._spans[leaf].start for leaf in self._leaves.values())
         for spelling, leaf in self._leaves.items():
-            if spelling is not None:
-                first, root = self._spans[leaf].start, self._root[leaf]
-                yield spelling, None, root, first, first + 1, self._final_names[root]
+            first = bisect_left(leaves, self._spans[leaf].start)
+            yield spelling, None, self._final_names[self._root[leaf]], first, first + 1, None
         for number, (starts, exits) in self._stretches.items():
+            starts = [bisect_left(leaves, start) for start in starts]
             for first, end, exit in zip(starts, starts[1:], exits):
                 if exit is not None and first < end:
-                    family = self._root[self._source[exit]]
+                    family = self._final_names[self._root[self._source[exit]]]
                     yield None, number, family, first, end, self._detours[exit][0]
 
-    def own_fates(self) -> Iterator[tuple]:
-        """For a row just like each rule's own: seq, final name, firings, and if it is shadowed."""
-        later_exits = _spans(self._next_exit)
-        for firing, rule in self._rules.items():
-            leaf = self._leaves[rule.spelling]
-            exit = self._first_exit(leaf, rule.number)
-            spans, start = (self._spans, leaf) if rule.number is None else (later_exits, exit)
-            fires = start is not None and spans[start].start in spans[firing]
-            yield rule.seq, *self._outcome(leaf, exit), not fires
+    def fate(self, spelling: str, number: str | None, seq: int) -> tuple[str | None, int, bool]:
+        """A row's final name, its number of firings, and whether the rule ``seq`` is among them.
+
+        That rule must have the row's street number, or lie in another block.
+        """
+        leaf, firing = self._leaves[spelling], self._firing_of.get(seq)
+        exit = self._first_exit(leaf, number)
+        spans, start = (self._spans, leaf) if number is None else (self._later_exits, exit)
+        fires = None not in (start, firing) and spans[start].start in spans[firing]
+        return *self._outcome(leaf, exit), fires
 
     def chain(self, spelling: str, number: str | None) -> Iterator[int]:
         """The ``seq`` of each rule that fires on a row, in order."""
@@ -84,7 +103,7 @@ class RuleForest:
             else:
                 node = self._parent[node]
 
-    def carry(self, amounts: Iterable[tuple[str, str | None, int]]) -> dict[int, int]:
+    def carry(self, amounts: Mapping[tuple[str, str | None], int]) -> dict[int, int]:
         """By ``seq``, the sum of the amounts that pass each rule from their spelling and number."""
         climbing, leaving = [0] * len(self._parent), [0] * len(self._parent)
 
@@ -94,7 +113,7 @@ class RuleForest:
                 climbing[self._source[exit]] -= amount
                 leaving[exit] += amount
 
-        for spelling, number, amount in amounts:
+        for (spelling, number), amount in amounts.items():
             leaf = self._leaves[spelling]
             send(leaf, self._first_exit(leaf, number), amount)
         for node, parent in enumerate(self._parent):
@@ -103,6 +122,14 @@ class RuleForest:
                 climbing[parent] += climbing[node]
         return {rule.seq: climbing[firing] for firing, rule in self._rules.items()}
 
+    @cached_property
+    def _firing_of(self) -> dict[int, int]:
+        return {rule.seq: firing for firing, rule in self._rules.items()}
+
+    @cached_property
+    def _later_exits(self) -> list[range]:
+        return _spans(self._next_exit)
+
     def _new_node(self) -> int:
         self._parent.append(None)
         return len(self._parent) - 1
@@ -138,6 +165,38 @@ class RuleForest:
         return name, self._firings[node] + more
 
 
+Question = Callable[[RuleForest, Iterator[tuple]], Iterable[tuple]]
+
+
+def ask_forests(ordered: DataFrame, question: Question, columns: str) -> DataFrame:
+    """Put a question to the forest of each block, and return the block and ``columns`` of answers.
+
+    A block's rows lie together: first its rules in order, then any rows with a null ``seq``, whose
+    further columns are handed to the question. Rules take effect one after another, hence Python.
+    """
+    ship_library(ordered.sparkSession)
+    schema = StructType.fromDDL(f"municipio string, block long, {columns}")
+    leading = [*BLOCK, *Rule._fields]
+
+    def is_rule(row: tuple) -> bool:
+        return row[len(BLOCK)] is not None
+
+    def answers(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for block, own in itertools.groupby(rows, lambda row: row[: len(BLOCK)]):
+            parts = (part for _, part in itertools.groupby(own, is_rule))
+            forest = RuleForest(Rule(*row[len(BLOCK) : len(leading)]) for row in next(parts))
+            for answer in question(forest, (row[len(leading) :] for row in next(parts, ()))):
+                yield block + answer
+
+    def answer_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = answers(row for batch in batches for row in zip(*batch.to_pydict().values()))
+        while chunk := list(itertools.islice(found, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*chunk)), schema=to_arrow_schema(schema))
+
+    others = [column for column in ordered.columns if column not in leading]
+    return ordered.select(*leading, *others).mapInArrow(answer_partition, schema)
+
+
 def _spans(parents: list[int | None]) -> list[range]:
     """The depth-first positions of each node's subtree, its own first. Parents follow children."""
     above = [len(parents) if parent is None else parent for parent in parents]

@@ -1,140 +1,193 @@
-"""Compiles an ordered list of name-fixing rules into a lookup table, and follows their chains.
+"""Compiles an ordered list of name-fixing rules into a lookup table.
 
 A rule belongs to a municipality, matches one spelling and perhaps one street number, and either
 renames the neighbourhood or deletes the row. Rules are tried once each, in ascending ``seq``, so
 a later rule sees an earlier one's result, and cycles end.
 
 The *rulebook* says where all the rules together take a row, in at most four entries per rule. A
-general entry gives a ``spelling`` its outcome for any street number, and a position ``first`` in a
-``family``. A special entry overrides that for one ``number`` and the positions from ``first`` up to
-``end``. The outcome is a ``name``, null if the row is deleted. Compiling reads only the rules, so
-the registry is scanned once however long the chains are.
+general entry sends a ``spelling`` to the name of its ``family``, null for a deletion, and gives it
+a position ``first`` there. A special entry sends the positions from ``first`` up to ``end`` to
+another ``name`` if the row has its ``number``. Compiling reads only the rules, so the registry is
+scanned once however long the chains are.
+
+The list is cut into *blocks* of consecutive rules, whatever names they connect, and each is
+compiled on its own. An outcome of one block is then a pointer into the next. Pointer jumping
+replaces it with the outcome it points at, for all entries at once. Each pass doubles the blocks that
+an entry has seen, until it has seen all those of its municipality.
 """
 
-import itertools
-from collections import Counter
-from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from wardlens.operators.graphs import connected_components
-from wardlens.operators.joins import lookup
-from wardlens.operators.relational import spread
-from wardlens.operators.rule_forest import Rule, RuleForest
+from wardlens.operators.joins import lookup, lookup_interval
+from wardlens.operators.rule_forest import BLOCK, RuleForest, ask_forests
+from wardlens.operators.running import running_total, with_following
 from wardlens.sources.scratch import materialize
-from wardlens.sources.shipping import ship_library
 
 RULES_PER_BLOCK = 100_000
 
-BLOCK = ["municipio", "block"]
-_ROWS_PER_BATCH = 10_000
+_ENTRY = "spelling string, number string, family string, first long, end long, name string"
 
-Question = Callable[[RuleForest, Iterator[tuple]], Iterator[tuple]]
+# What happens at one position of a family, in this order.
+_CLOSES, _OPENS, _LEAF = range(3)
 
 
-def in_blocks(rules: DataFrame, rules_per_block: int = RULES_PER_BLOCK) -> DataFrame:
-    """The rules with a ``municipio`` and a ``block``, such that no row passes between blocks.
+@dataclass(frozen=True)
+class Rulebook:
+    """The ``entries`` of each block, the ``longest`` of which covers so many positions.
 
-    A municipality with more than ``rules_per_block`` rules is dealt out to several blocks, by the
-    groups of names that its rules connect.
+    If the blocks are joined ones, blocks 2n and 2n + 1 of the ``finer`` book make up block n. The
+    finest book lists in ``blocks`` the ``first_seq`` of each, unless no municipality has several.
     """
-    own = rules.selectExpr(
+
+    entries: DataFrame
+    longest: int
+    finer: "Rulebook | None" = None
+    blocks: DataFrame | None = None
+
+    def resolve(self, rows: DataFrame, on: list[str], spelling: str, number: str) -> DataFrame:
+        """Add the ``outcome`` of each row's spelling and number in the entries that it is ``on``.
+
+        ``is_known`` says whether they mention the spelling, and ``is_diverted`` whether a rule for
+        the number fires. These are stateless joins, so the rows may be a stream.
+        """
+        general = self.entries.where("number IS NULL").selectExpr(
+            *on, f"spelling AS {spelling}", "family AS _family", "first AS _position"
+        )
+        special = self.entries.where("number IS NOT NULL").selectExpr(
+            *on, "family AS _family", f"number AS {number}", "first", "end", "struct(name) AS found"
+        )
+        placed = rows.join(general, [*on, spelling], "left")
+        keys = [*on, "_family", number]
+        return lookup_interval(placed, special, keys, "_position", self.longest).selectExpr(
+            *rows.columns,
+            "_position IS NOT NULL AS is_known",
+            "found IS NOT NULL AS is_diverted",
+            f"if(_position IS NULL, {spelling}, if(found IS NULL, _family, found.name)) AS outcome",
+        )
+
+
+def own_columns(rules: DataFrame) -> DataFrame:
+    """The source's rules under the column names that forests use."""
+    return rules.selectExpr(
         "co_municipio AS municipio",
         "seq",
         "bairro_origem AS spelling",
         "nu_endereco AS number",
         "bairro_destino AS target",
     )
-    parts = F.ceil(F.count("*") / rules_per_block).alias("parts")
-    large = own.groupBy("municipio").agg(parts).where("parts > 1")
-    if large.isEmpty():
-        return own.withColumn("block", F.lit(0).cast("long"))
-    ends = {"node": F.xxhash64("municipio", "spelling"), "other": F.xxhash64("municipio", "target")}
-    named = lookup(own, large, ["municipio"]).withColumns(ends)
-    links = named.where("parts > 1 AND target IS NOT NULL")
-    block = "coalesce(pmod(coalesce(component, node), parts), 0) AS block"
-    return lookup(named, connected_components(links), ["node"]).selectExpr(*own.columns, block)
-
-
-def compile_rules(blocks: DataFrame) -> DataFrame:
-    """The rulebook of rules that are :func:`in_blocks`."""
-    columns = "spelling string, number string, family int, first int, end int, name string"
-    return materialize(_ask(blocks, lambda forest, _: forest.entries(), columns))
-
 
-def own_fates(blocks: DataFrame) -> DataFrame:
-    """What becomes of a row that has each rule's own spelling and number."""
-    columns = "seq long, final_name string, rules_fired int, shadowed boolean"
-    return _ask(blocks, lambda forest, _: forest.own_fates(), columns)
 
+def compile_rules(rules: DataFrame, rules_per_block: int = RULES_PER_BLOCK) -> Rulebook:
+    """The rulebook, in which each municipality is one block. No task holds more than one block."""
+    ordered = (
+        own_columns(rules)
+        .repartitionByRange("municipio", "seq")
+        .sortWithinPartitions("municipio", "seq")
+        .withColumn("block", F.expr(f"monotonically_increasing_id() DIV {rules_per_block}"))
+    )
 
-def list_chains(blocks: DataFrame, ways: DataFrame) -> DataFrame:
-    """Add the rules ``fired`` to rows of a block, a ``way``, a ``clean_name`` and a ``count``."""
-
-    def chains(forest: RuleForest, asked: Iterator[tuple]) -> Iterator[tuple]:
-        return ((way["spelling"], list(forest.chain(**way)), *rest) for way, *rest in asked)
+    def entries_of(forest: RuleForest, _) -> list[tuple]:
+        return [(*entry, forest.first_seq) for entry in forest.entries()]
 
-    asked = ways.select(*BLOCK, "way", "clean_name", "count")
-    columns = "spelling string, fired array<long>, clean_name string, count long"
-    return _ask(blocks, chains, columns, asked)
+    entries = materialize(ask_forests(ordered, entries_of, f"{_ENTRY}, first_seq long"))
+    is_cut, longest = (
+        entries.groupBy("municipio")
+        .agg(F.expr("min(block) < max(block) AS is_cut"), F.expr("max(end - first) AS longest"))
+        .agg(F.max("is_cut"), F.coalesce(F.max("longest"), F.lit(1)))
+        .first()
+    )
+    if not is_cut:
+        return Rulebook(entries.withColumn("block", F.expr("0L")), longest)
+
+    own = Window.partitionBy("municipio")
+    blocks = materialize(
+        entries.select("municipio", "first_seq")
+        .distinct()
+        .withColumn("block", F.row_number().over(own.orderBy("first_seq")).cast("long") - 1)
+        .withColumn("last_block", F.count("*").over(own) - 1)
+    )
+    numbered = entries.drop("block").join(blocks, ["municipio", "first_seq"]).drop("first_seq")
+    book = Rulebook(materialize(numbered), longest, blocks=blocks)
+    for _ in range(blocks.agg(F.max("block")).first()[0].bit_length()):
+        book = _jump(book)
+    return book
 
 
-def count_hits(blocks: DataFrame, groups: DataFrame) -> DataFrame:
-    """The ``rows_hit`` and ``facilities_hit`` of each rule.
+def _jump(book: Rulebook) -> Rulebook:
+    """Join each even block with the next. Municipalities that are one block are not rewritten.
 
-    ``groups`` lists ``ways`` with the ``rows`` that take each and the ``facilities`` that take just
-    these. Counts are carried along the forest; only for several ways at once are chains listed.
+    A family of the earlier block is grafted in behind the later block's entry for its name, whose
+    other positions move up to make room. Its special entries jump on to where the later block
+    takes their outcome, and cut holes into those of the later block that now surround them.
     """
+    cut = book.entries.where("last_block > 0")
+    earlier, later = (
+        cut.where(f"block % 2 = {half}").withColumns(
+            {column: F.expr(f"{column} DIV 2") for column in ("block", "last_block")}
+        )
+        for half in (0, 1)
+    )
+    widths = earlier.groupBy(F.expr(f"{_tree('family')} AS graft")).agg(
+        F.expr("max(end) + 1 AS width")
+    )
+    hosts = _marks(later).selectExpr("*", f"if(kind = {_LEAF}, {_tree('spelling')}, NULL) AS graft")
+    room = F.expr("coalesce(width, 0)")
+    shifted = running_total(
+        lookup(hosts, widths, ["graft"]), ["tree"], ["at", "kind", "number"], room
+    ).withColumn("at", F.expr("at + before"))
+
+    hooks = shifted.where("width > 0").selectExpr("graft AS tree", "struct(tree, at) AS hook")
+    grafted = lookup(_marks(earlier), hooks, ["tree"]).withColumns(
+        {"tree": F.expr("coalesce(hook.tree, tree)"), "at": F.expr("coalesce(hook.at + 1, 0) + at")}
+    )
+    columns = _marks(earlier).columns
+    marks = materialize(
+        grafted.select(*columns, F.lit(0).alias("half")).union(shifted.select(*columns, F.lit(1)))
+    )
 
-    def hits(forest: RuleForest, asked: Iterator[tuple]) -> Iterator[tuple]:
-        rows, singles, shared = [], [], Counter()
-        for ways, row_count, facilities in asked:
-            starts = [(way["spelling"], way["number"]) for way in ways]
-            if len(starts) == 1:
-                rows.append((*starts[0], row_count))
-                singles.append((*starts[0], facilities))
-            else:
-                for seq in {seq for start in starts for seq in forest.chain(*start)}:
-                    shared[seq] += facilities
-        alone = forest.carry(singles)
-        return ((seq, hit, alone[seq] + shared[seq]) for seq, hit in forest.carry(rows).items())
-
-    asked = groups.select(*BLOCK, "ways", "rows", "facilities")
-    return _ask(blocks, hits, "seq long, rows_hit long, facilities_hit long", asked)
-
-
-def _ask(
-    blocks: DataFrame, question: Question, columns: str, asked: DataFrame | None = None
-) -> DataFrame:
-    """Put a question to the forest of each block, with the block's rows of ``asked``.
-
-    Rules take effect one after another, hence Python.
-    """
-    ship_library(blocks.sparkSession)
-    schema = StructType.fromDDL(f"municipio string, block long, {columns}")
-    rule_fields = slice(len(BLOCK), len(BLOCK) + len(Rule._fields))
-
-    def is_rule(row: tuple) -> bool:
-        return row[rule_fields.start] is not None
-
-    def answers(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for block, own in itertools.groupby(rows, lambda row: row[: len(BLOCK)]):
-            parts = (part for _, part in itertools.groupby(own, is_rule))
-            forest = RuleForest(Rule(*row[rule_fields]) for row in next(parts))
-            for answer in question(forest, (row[rule_fields.stop :] for row in next(parts, ()))):
-                yield block + answer
-
-    def answer_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = answers(row for batch in batches for row in zip(*batch.to_pydict().values()))
-        while chunk := list(itertools.islice(found, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), schema=to_arrow_schema(schema))
-
-    rows = blocks.select(*BLOCK, *Rule._fields)
-    if asked is not None:
-        rows = rows.unionByName(asked, allowMissingColumns=True)
-    ordered = spread(rows, *BLOCK).sortWithinPartitions(*BLOCK, F.asc_nulls_last("seq"))
-    return ordered.mapInArrow(answer_partition, schema)
+    general = (
+        marks.where(f"kind = {_LEAF}")
+        .groupBy(*BLOCK, "last_block", "spelling")
+        .agg(F.expr("min_by(struct(tree.name AS family, at AS first, at + 1 AS end), half) AS own"))
+        .select(*BLOCK, "last_block", "spelling", "own.*")
+    )
+    bounds = marks.where(f"kind != {_LEAF}").withColumn("fires", F.col("kind") == _OPENS)
+    jumped = (
+        Rulebook(later, book.longest)
+        .resolve(bounds.where("half = 0"), BLOCK, "name", "number")
+        .withColumns({"name": F.col("outcome"), "fires": F.expr("fires OR is_diverted")})
+    )
+    bounds = jumped.select(*bounds.columns).union(bounds.where("half = 1"))
+    special = (
+        with_following(materialize(bounds), ["tree", "number"], ["at", "kind"], "at")
+        .where("fires AND at < following")
+        .selectExpr(
+            *(*BLOCK, "last_block", "number", "name"),
+            *("tree.name AS family", "at AS first", "following AS end"),
+        )
+    )
+    joined = materialize(general.unionByName(special, allowMissingColumns=True))
+    longest = max(book.longest, joined.agg(F.expr("max(end - first)")).first()[0])
+    return Rulebook(book.entries.where("last_block = 0").unionByName(joined), longest, book)
+
+
+def _tree(name: str) -> str:
+    """A key for a block's family of that name. Inside a struct, null is a name like any other."""
+    return f"struct(municipio, block, {name} AS name)"
+
+
+def _marks(entries: DataFrame) -> DataFrame:
+    """Entries as marks ``at`` positions of a ``tree``: a leaf, or where a ``name`` begins to hold."""
+    marks = f"""inline(if(
+        number IS NULL,
+        array(struct(first AS at, {_LEAF} AS kind, family AS name)),
+        array(
+            struct(first AS at, {_OPENS} AS kind, name),
+            struct(end AS at, {_CLOSES} AS kind, family AS name)
+        )
+    ))"""
+    tree = f"{_tree('family')} AS tree"
+    return entries.selectExpr(*BLOCK, "last_block", tree, "spelling", "number", marks)

@@ -6,53 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.codes import municipality_of
-from wardlens.operators.rulebook import BLOCK, compile_rules, in_blocks
+from wardlens.operators.rulebook import Rulebook, compile_rules
 
 
-def _with_entries(registry: DataFrame, rulebook: DataFrame) -> DataFrame:
-    """Add each row's ``general`` and ``special`` entry, and the ``clean_name`` that they give.
-
-    These are two stateless joins, so the registry may be a stream.
-    """
-    general = rulebook.where("number IS NULL").selectExpr(
-        *BLOCK, "family", "spelling AS no_bairro", "struct(name, first AS position) AS general"
-    )
-    special = rulebook.where("number IS NOT NULL").select(F.struct("*").alias("special"))
-    overrides = F.expr(
-        """municipio = special.municipio AND block = special.block AND family = special.family
-        AND nu_endereco = special.number
-        AND general.position >= special.first AND general.position < special.end"""
-    )
-    clean_name = F.expr(
-        "if(general IS NULL, no_bairro, if(special IS NULL, general.name, special.name))"
-    )
-    return (
-        registry.withColumn("municipio", municipality_of())
-        .join(general, ["municipio", "no_bairro"], "left")
-        .join(special, overrides, "left")
-        .withColumn("clean_name", clean_name)
-    )
+def _resolved(registry: DataFrame, rulebook: Rulebook) -> DataFrame:
+    rows = registry.withColumn("municipio", municipality_of())
+    return rulebook.resolve(rows, ["municipio"], "no_bairro", "nu_endereco")
 
 
-def judge_registry(registry: DataFrame, rulebook: DataFrame) -> DataFrame:
+def judge_registry(registry: DataFrame, rulebook: Rulebook) -> DataFrame:
     """Every registry row with its ``municipio``, ``clean_name`` and whether it is ``deleted``."""
-    deleted = "general IS NOT NULL AND clean_name IS NULL AS deleted"
-    return _with_entries(registry, rulebook).selectExpr(
-        *registry.columns, "municipio", "clean_name", deleted
+    deleted = "is_known AND outcome IS NULL AS deleted"
+    return _resolved(registry, rulebook).selectExpr(
+        *registry.columns, "municipio", "outcome AS clean_name", deleted
     )
 
 
-def ways_taken(registry: DataFrame, rulebook: DataFrame) -> DataFrame:
-    """For each row whose spelling the rules know: its code, block, ``way`` and ``clean_name``.
+def ways_taken(registry: DataFrame, rulebook: Rulebook) -> DataFrame:
+    """For each row whose spelling the rules know: its code, ``way`` and ``clean_name``.
 
     A way is the spelling, and the street number if a rule for that number fires.
     """
-    way = "struct(no_bairro AS spelling, special.number) AS way"
-    known = _with_entries(registry, rulebook).where("general IS NOT NULL")
-    return known.selectExpr("co_unidade", *BLOCK, way, "clean_name")
+    way = "struct(no_bairro AS spelling, if(is_diverted, nu_endereco, NULL) AS number) AS way"
+    known = _resolved(registry, rulebook).where("is_known")
+    return known.selectExpr("co_unidade", "municipio", way, "outcome AS clean_name")
 
 
-def apply_rulebook(registry: DataFrame, rulebook: DataFrame) -> DataFrame:
+def apply_rulebook(registry: DataFrame, rulebook: Rulebook) -> DataFrame:
     """The registry with its names fixed and without the rows that a rule deletes."""
     return (
         judge_registry(registry, rulebook)
@@ -64,7 +44,7 @@ def apply_rulebook(registry: DataFrame, rulebook: DataFrame) -> DataFrame:
 
 def apply_ordered_rules(registry: DataFrame, rules: DataFrame) -> DataFrame:
     """The registry as it would be after running the rules on it one by one."""
-    return apply_rulebook(registry, compile_rules(in_blocks(rules)))
+    return apply_rulebook(registry, compile_rules(rules))
 
 
 def apply_aliases(registry: DataFrame, rules: DataFrame) -> DataFrame:

@@ -46,3 +46,27 @@ def running_total(
         .withColumn("before", F.col("before") + so_far - F.col("_amount"))
         .drop("_range", "_amount")
     )
+
+
+def with_following(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], column: str
+) -> DataFrame:
+    """Add ``following``, the column's value in the group's next row; null in its last row.
+
+    Like :func:`running_total` this works range by range. Neither the group columns nor ``column``
+    may be null.
+    """
+    ranged, part = in_ranges(rows, [*groups, *order]), [*groups, "_range"]
+    across = Window.partitionBy(*groups).orderBy("_range")
+    next_openings = (
+        ranged.groupBy(*part)
+        .agg(F.min_by(column, F.struct(*order)).alias("_opening"))
+        .select(*part, F.lead("_opening").over(across).alias("following"))
+        .where("following IS NOT NULL")
+    )
+    in_range = F.lead(column).over(Window.partitionBy(*part).orderBy(*order))
+    return (
+        ranged.join(next_openings, part, "left")
+        .withColumn("following", F.coalesce(in_range, "following"))
+        .drop("_range")
+    )

@@ -11,7 +11,7 @@ from wardlens.operators.facilities import mark_official
 from wardlens.operators.graphs import connected_components
 from wardlens.operators.joins import lookup, with_totals
 from wardlens.operators.relational import filter_municipality, sort_report, union_all
-from wardlens.operators.rulebook import BLOCK, count_hits, list_chains, own_fates
+from wardlens.operators.rule_chains import count_hits, list_chains, own_fates
 from wardlens.operators.rules import apply_aliases, apply_qualified_aliases, ways_taken
 from wardlens.operators.similarity import names_within_edits
 from wardlens.plans.study import Study
@@ -70,27 +70,11 @@ def list_neighbourhoods(
 
 
 def rule_hit_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Count the rows and facilities on which each rule fires, exposing rules that never do.
-
-    Facilities whose rows all take the same way simply add up; only the others are told apart.
-    """
+    """Count the rows and facilities on which each rule fires, exposing rules that never do."""
     study = Study(spark, source)
-    taken = ways_taken(study.registry, study.rulebook).groupBy("co_unidade", *BLOCK, "way").count()
-    groups = (
-        taken.groupBy("co_unidade", *BLOCK)
-        .agg(F.expr("sort_array(collect_list(struct(way, count))) AS own"))
-        .selectExpr(
-            *BLOCK,
-            """inline(
-                transform(own, one -> struct(array(one.way) AS ways, one.count AS rows, 0 AS whole))
-                || array(struct(own.way AS ways, 0L AS rows, 1 AS whole))
-            )""",
-        )
-        .groupBy(*BLOCK, "ways")
-        .agg(*sums("rows"), F.sum("whole").alias("facilities"))
-    )
+    taken = ways_taken(study.registry, study.rulebook).groupBy("co_unidade", "municipio", "way")
     deletes = study.rules.selectExpr("seq", "bairro_destino IS NULL AS deletes")
-    hits = count_hits(study.rule_blocks, groups).join(deletes, "seq")
+    hits = count_hits(study.rules, study.rulebook, taken.count()).join(deletes, "seq")
     return hits.select("seq", "municipio", "deletes", "rows_hit", "facilities_hit")
 
 
@@ -101,7 +85,7 @@ def resolve_rule_chains(spark: SparkSession, source: str) -> DataFrame:
     where the final name is not in the gazetteer, so that such facilities drop out of the reports.
     """
     study = Study(spark, source)
-    fates = own_fates(study.rule_blocks)
+    fates = own_fates(study.rules, study.rulebook)
     return mark_official(fates, study.neighbourhoods, "final_name").selectExpr(
         "seq",
         "municipio",
@@ -118,11 +102,11 @@ def trace_cleaning_changes(spark: SparkSession, source: str) -> DataFrame:
     ``rules`` lists the rules that fire on the way, in order. ``clean_name`` is null for a deletion.
     """
     study = Study(spark, source)
-    taken = ways_taken(study.registry, study.rulebook).groupBy(*BLOCK, "way", "clean_name").count()
-    changes = list_chains(study.rule_blocks, taken).where("size(fired) > 0")
+    taken = ways_taken(study.registry, study.rulebook).groupBy("municipio", "way", "clean_name")
+    changes = list_chains(study.rules, study.rulebook, taken.count()).where("size(fired) > 0")
     return changes.selectExpr(
         "municipio",
-        "spelling AS no_bairro",
+        "way.spelling AS no_bairro",
         "array_join(fired, ' > ') AS rules",
         "clean_name",
         "count AS row_count",

@@ -16,7 +16,7 @@ from wardlens.operators.dimensions import Dimension
 from wardlens.operators.facts import summarise_registry, unstored_capacity
 from wardlens.operators.joins import lookup
 from wardlens.operators.relational import filter_municipality
-from wardlens.operators.rulebook import compile_rules, in_blocks
+from wardlens.operators.rulebook import Rulebook, compile_rules
 from wardlens.operators.rules import apply_rulebook
 from wardlens.sources import schemas, star
 from wardlens.sources.folders import Folder
@@ -73,7 +73,7 @@ class Study:
         self.cutoff = cutoff
         self._inventories: dict[str, list] = {}
         # Loads build several tables side by side, and what these share is stored only once.
-        self._compile = _once(lambda: compile_rules(self.rule_blocks))
+        self._compile = _once(lambda: compile_rules(self.rules))
         self._store_fact_rows = _once(lambda: materialize(self._select_fact_rows()))
 
     def fingerprint(self, *tables: str) -> str:
@@ -161,12 +161,7 @@ class Study:
         return totals.toDF("municipio", "regiao_nome", "populacao")
 
     @cached_property
-    def rule_blocks(self) -> DataFrame:
-        """The rules, in blocks that do not affect each other."""
-        return in_blocks(self.rules)
-
-    @cached_property
-    def rulebook(self) -> DataFrame:
+    def rulebook(self) -> Rulebook:
         """The compiled rules."""
         return self._compile()
 
