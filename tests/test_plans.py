@@ -4,7 +4,17 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import code, facility, neighbourhood, rows_of, rule, sample_folder
+from tests.support import (
+    accreditation,
+    code,
+    facility,
+    neighbourhood,
+    rows_of,
+    rule,
+    sample_folder,
+    service,
+)
+from wardlens.operators import facts
 from wardlens.operators.facilities import place
 from wardlens.operators.joins import with_totals
 from wardlens.plans import access, audits, availability, beds, boundaries, cleansing, regions
@@ -120,3 +130,23 @@ def test_siting_in_a_dense_city_stores_no_pairs(spark, source, written):
     picks = access.site_new_facilities(spark, folder)
     assert rows_of(picks.drop("municipio")) == [(1, 0, 20_000, 0)]
     assert max(spark.read.parquet(path).count() for _, path in written) == 20_000
+
+
+def test_both_detail_facts_join_the_parents_where_they_lie(spark, source, as_if_large):
+    """A third of the capacity rows belong to one facility."""
+    capacity = spark.range(9_000).selectExpr(
+        "string(id) AS id",
+        "format_string('431490%07d', if(id % 3 = 0, 0, id)) AS codigo_unidade",
+        "if(id % 3 = 0, 3000, 1) AS registry_rows",
+    )
+    parents = facts.bucket_parents(capacity)
+    per_bucket = parents.rows.groupBy(F.input_file_name()).count()
+    assert max(count for _, count in per_bucket.collect()) <= 9_000 / 16
+
+    details = {"services": [service(0), service(1)], "accreditations": [accreditation(0)] * 2}
+    study = Study(spark, source(**details))
+    for rows, pairs in ((study.services, 3_001), (study.accreditations, 3_000)):
+        attached = facts.attach_parent_fact(rows, parents)
+        plan = final_plan_of(attached)
+        shuffles = [line for line in plan.splitlines() if "Exchange" in line and "lane#" in line]
+        assert "Bucketed: true" in plan and len(shuffles) == 1 and attached.count() == pairs

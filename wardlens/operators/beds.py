@@ -1,6 +1,6 @@
 """Selects and sums the monthly bed reports."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.codes import municipality_of
 from wardlens.functions.measures import sum_positive
 from wardlens.functions.months import is_month, month_index, parse_month
+from wardlens.operators.changes import checksum, row_digest
 from wardlens.operators.joins import lookup
 from wardlens.operators.relational import greatest_row, spread
 from wardlens.sources.schemas import BED_COLUMNS
@@ -92,6 +93,17 @@ def bed_totals(beds: DataFrame) -> DataFrame:
     )
 
 
+def bed_checksums(beds: DataFrame, months: Collection[str] | None = None) -> dict[str, int]:
+    """A checksum of the counts in each of the months that has rows; by default, well-formed ones.
+
+    The checksum of two sets of rows together is the sum of theirs.
+    """
+    wanted = is_month("competencia") if months is None else F.col("competencia").isin(*months)
+    counts = checksum(row_digest(["co_unidade", "qt_exist", "qt_sus"]))
+    sums = beds.where(wanted).groupBy("competencia").agg(counts).collect()
+    return {month: int(total) for month, total in sums}
+
+
 def facility_bed_total(beds: DataFrame, facility: str, month: str) -> DataFrame:
     """One facility's totals for one month; no row if it reported nothing."""
     return bed_totals(bed_rows_of(beds, facility, month))

@@ -3,11 +3,14 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardlens.operators.relational import union_all
-from wardlens.sources.star import Table
+from wardlens.sources.scratch import materialize
+from wardlens.sources.star import TABLES, Table
+
+Tables = Mapping[Table, DataFrame]
 
 
 class IntegrityError(Exception):
@@ -86,56 +89,117 @@ def check_column_types(rows: DataFrame, tests: Mapping[str, Column]) -> DataFram
     )
 
 
-def _table_name(tables: Mapping[Table, DataFrame]) -> Column:
+def _table_name() -> Column:
     """The name of table number ``position``. Numbers are what gets shuffled, as they are short."""
-    return F.get(F.lit([table.name for table in tables]), "position").alias("table_name")
-
+    names = ", ".join(f"'{table.name}'" for table in TABLES)
+    return F.expr(f"elt(position + 1, {names}) AS table_name")
 
-def _census(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """Count keys and rows by table and ``problem``, which is null for the sound ones.
 
-    The parents of each table must be among them. Every row states the key it defines, the keys it
-    uses and any row constraint it breaks. One scan and one aggregation then test everything, and a
-    key that most rows use shrinks to one row per task before the shuffle.
-    """
-    position = {table: number for number, table in enumerate(tables)}
+def _statements(tables: Tables) -> DataFrame:
+    """What every row states: the key it defines, the keys it uses and any constraint it breaks."""
     statements = []
     for table, rows in tables.items():
         made = [
-            f"{position[table]}, {table.constraints.breach()}, true, 0",
-            f"{position[table]}, id, false, 1",
-            *(f"{position[parent]}, {key}, false, 0" for key, parent in table.parents.items()),
+            f"{TABLES.index(table)}, {table.constraints.breach()}, true, 0",
+            f"{TABLES.index(table)}, id, false, 1",
+            *(f"{TABLES.index(parent)}, {key}, false, 0" for key, parent in table.parents.items()),
         ]
         stacked = f"stack({len(made)}, {', '.join(made)}) AS (position, text, is_breach, defines)"
         statements.append(rows.selectExpr(stacked))
+    return union_all(statements)
+
+
+def _mentions(rows: DataFrame, column: str, table: Table) -> DataFrame:
+    """The statements that one column makes about a table's keys: ``id`` defines, others use."""
+    position, defines = TABLES.index(table), int(column == "id")
+    return rows.selectExpr(
+        f"{position} AS position", f"{column} AS text", "false AS is_breach", f"{defines} AS defines"
+    )
+
+
+def _uses(tables: Tables, parent: Table) -> list[DataFrame]:
+    return [
+        _mentions(rows, key, parent)
+        for table, rows in tables.items()
+        for key, named in table.parents.items()
+        if named is parent
+    ]
+
+
+def _census(statements: DataFrame) -> DataFrame:
+    """Count keys and rows by table and ``problem``, which is null for the sound ones.
+
+    One aggregation tests everything, and a key that most rows use shrinks to one row per task
+    before the shuffle.
+    """
     problem = """CASE
         WHEN is_breach THEN text
         WHEN definitions = 0 THEN 'id is referred to but absent'
         WHEN definitions > 1 THEN 'id is repeated'
     END"""
     return (
-        union_all(statements)
-        .where("text IS NOT NULL")
+        statements.where("text IS NOT NULL")
         .groupBy("position", "text", "is_breach")
         .agg(F.sum("defines").alias("definitions"), F.count("*").alias("mentions"))
-        .groupBy(_table_name(tables), F.expr(problem).alias("problem"))
+        .groupBy(_table_name(), F.expr(problem).alias("problem"))
         .agg(F.expr("sum(if(is_breach, mentions, 1)) AS cases"), F.sum("definitions").alias("rows"))
     )
 
 
-def star_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """Count the breaches of every constraint declared on the tables, by table and ``problem``."""
-    return _census(tables).where("problem IS NOT NULL").drop("rows")
+def _require_no_problem(statements: DataFrame) -> list[Row]:
+    counts = _census(statements).collect()
+    findings = sorted(f"{name}: {problem} ({n})" for name, problem, n, _ in counts if problem)
+    if findings:
+        raise IntegrityError("; ".join(findings))
+    return counts
+
 
+def star_violations(tables: Tables) -> DataFrame:
+    """Count the breaches of every constraint declared on the tables, by table and ``problem``.
 
-def require_integrity(tables: Mapping[Table, DataFrame]) -> dict[Table, TableSize]:
+    The parents of each table must be among them.
+    """
+    return _census(_statements(tables)).where("problem IS NOT NULL").drop("rows")
+
+
+def require_integrity(tables: Tables) -> dict[Table, TableSize]:
     """The size of each table, from the one pass that checks all their constraints.
 
     Raises :class:`IntegrityError`, naming each broken constraint, unless all of them hold.
     """
-    counts = _census(tables).collect()
-    findings = sorted(f"{name}: {problem} ({n})" for name, problem, n, _ in counts if problem)
-    if findings:
-        raise IntegrityError("; ".join(findings))
+    counts = _require_no_problem(_statements(tables))
     sizes = {name: TableSize(rows, keys) for name, _, keys, rows in counts}
     return {table: sizes.get(table.name, TableSize()) for table in tables}
+
+
+def change_statements(added: Tables, kept: Tables, removed: Tables) -> list[DataFrame]:
+    """All that ``added`` rows state, and what the ``kept`` ones state about the keys in question.
+
+    Those are the keys that added rows define or use, and those of ``removed`` rows. They are stored
+    as hashes, so Spark knows how few they are and can send them to the scan of the kept rows. Of
+    these, only the ones that match go on to be shuffled.
+    """
+    asked, answering = [], []
+    for table in TABLES:
+        own = [_mentions(rows[table], "id", table) for rows in (added, removed) if table in rows]
+        questions = own + _uses(added, table)
+        answers = _uses(kept, table) if table in removed else []
+        if questions and table in kept:
+            answers.append(_mentions(kept[table], "id", table))
+        if answers:
+            asked, answering = asked + questions, answering + answers
+    statements = [_statements(added)] if added else []
+    if answering:
+        key = F.xxhash64("position", "text")
+        keys = materialize(union_all(asked).select(key.alias("key")).distinct())
+        statements.append(union_all(answering).join(keys, key == F.col("key"), "left_semi"))
+    return statements
+
+
+def require_sound_changes(added: Tables, kept: Tables, removed: Tables) -> None:
+    """Like :func:`require_integrity` on the added and kept rows together, if all was sound before.
+
+    The work that is shuffled grows with the change, not with what is stored.
+    """
+    if statements := change_statements(added, kept, removed):
+        _require_no_problem(union_all(statements))

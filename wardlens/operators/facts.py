@@ -6,6 +6,7 @@ multiplied back in afterwards, so they are never shuffled one by one.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -19,8 +20,14 @@ from wardlens.operators.joins import join_case_insensitive, lookup, lookup_dimen
 from wardlens.operators.relational import decode_flags, repeat_rows, spread
 from wardlens.sources import star
 from wardlens.sources.schemas import CARE_FLAGS
+from wardlens.sources.scratch import materialize, materialize_bucketed
 
 VERSIONS_PER_LANE = 50
+# A capacity row's details are stored together, but for those that come more often than this.
+COPIES_KEPT_TOGETHER = 100
+
+# The dimensions in which the capacity fact looks its keys up. A month's key is computed instead.
+MATCHED_DIMENSIONS = (star.DIM_LOCALITIES, star.DIM_FACILITIES, *star.TYPE_DIMENSIONS)
 
 Members = Mapping[star.Table, DataFrame]
 
@@ -113,7 +120,7 @@ def _finished(rows: DataFrame, key: Column) -> DataFrame:
     """Key the rows, and count a facility's beds once for each registry row of the group."""
     beds = {column: F.expr(f"{column} * count") for column in ("leitos", "leitos_sus")}
     keyed = rows.withColumns({"id": key, **beds}).withColumnRenamed("co_unidade", "codigo_unidade")
-    return decode_flags(keyed, ["atende_sus"]).drop("count")
+    return decode_flags(keyed, ["atende_sus"]).withColumnRenamed("count", "repeticoes")
 
 
 def _with_versions(rows: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -155,31 +162,63 @@ def describe_capacity(fact: DataFrame, dimensions: Members) -> DataFrame:
     )
 
 
-def with_registry_rows(capacity: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add the number of ``registry_rows`` that each capacity row's facility has."""
+class Parents(NamedTuple):
+    """Capacity ``rows`` in buckets by facility and lane, and the ``crowded`` facilities' lanes.
+
+    Both detail facts join the same buckets, and neither shuffles them. A bucket cannot be split
+    later, so a facility with many registry rows is dealt out to several lanes beforehand.
+    """
+
+    rows: DataFrame
+    crowded: DataFrame
+
+
+def bucket_parents(capacity: DataFrame) -> Parents:
+    """Store capacity rows that have their facility's code and its number of ``registry_rows``."""
+    lanes = f"ceil(registry_rows / {VERSIONS_PER_LANE})"
+    dealt = capacity.withColumn("lane", F.expr(f"1 + pmod(xxhash64(id), {lanes})"))
+    rows = materialize_bucketed(dealt, "codigo_unidade", "lane")
+    crowded = rows.where(f"registry_rows > {VERSIONS_PER_LANE}").selectExpr(
+        "codigo_unidade AS co_unidade", f"{lanes} AS lanes"
+    )
+    return Parents(rows, materialize(crowded.distinct()))
+
+
+def parents_of(capacity: DataFrame, facilities: DataFrame, registry: DataFrame) -> Parents:
+    """:func:`bucket_parents` for stored capacity rows, which keep their ``id_localidade``."""
+    coded = lookup_dimensions(capacity, {"id_estabelecimento": facilities})
     repeats = registry.groupBy("co_unidade").count().toDF("codigo_unidade", "registry_rows")
-    return lookup(capacity, repeats, ["codigo_unidade"], "inner")
+    rows = coded.select("id", "id_localidade", "codigo_unidade")
+    return bucket_parents(lookup(rows, repeats, ["codigo_unidade"], "inner"))
 
 
-def attach_parent_fact(details: DataFrame, parents: DataFrame) -> DataFrame:
+def attach_parent_fact(details: DataFrame, parents: Parents) -> DataFrame:
     """Pair each distinct detail row with its facility's capacity rows.
 
-    These come with their facility's code and ``registry_rows``. ``copies`` says how many times a
-    join of the raw rows would have produced the pair.
+    ``copies`` says how many times a join of the raw rows would have produced the pair.
     """
-    parents = parents.selectExpr(
-        "codigo_unidade AS co_unidade", f"id AS {_PARENT_KEY}", "registry_rows"
+    rows = parents.rows.selectExpr(
+        "codigo_unidade AS co_unidade", "lane", f"id AS {_PARENT_KEY}", "registry_rows"
     )
     counted = details.groupBy(*details.columns).agg(F.count("*").alias("copies"))
     return (
-        lookup(counted, parents, ["co_unidade"], "inner")
-        .withColumn("copies", F.expr("copies * registry_rows"))
-        .drop("registry_rows")
+        lookup(counted, parents.crowded, ["co_unidade"])
+        .withColumn("lane", F.expr("explode(sequence(1L, coalesce(lanes, 1)))"))
+        .join(rows, ["co_unidade", "lane"])
+        .selectExpr(*details.columns, _PARENT_KEY, "copies * registry_rows AS copies")
     )
 
 
+def with_detail_counts(capacity: DataFrame, details: Members) -> DataFrame:
+    """Add how many rows of each detail fact refer to each capacity row."""
+    for name, table in star.DETAIL_COUNTS.items():
+        counts = details[table].groupBy(_PARENT_KEY).count().toDF("id", name)
+        capacity = capacity.join(counts, "id", "left").fillna(0, [name])
+    return capacity
+
+
 def _links(
-    table: star.Table, details: DataFrame, parents: DataFrame, members: DataFrame
+    table: star.Table, details: DataFrame, parents: Parents, members: DataFrame
 ) -> DataFrame:
     """Link details, which have a lower-cased ``code``, to capacity rows and dimension members."""
     (member_key,) = set(table.parents) - {_PARENT_KEY}
@@ -188,7 +227,7 @@ def _links(
     return links.select("co_unidade", *table.fields, "copies")
 
 
-def service_links(services: DataFrame, parents: DataFrame, members: DataFrame) -> DataFrame:
+def service_links(services: DataFrame, parents: Parents, members: DataFrame) -> DataFrame:
     """The distinct rows of the services fact, each with its facility and number of ``copies``."""
     details = services.selectExpr(
         "co_unidade", "lower(co_servico) AS code", "ds_servico_especializado", *CARE_FLAGS
@@ -196,27 +235,30 @@ def service_links(services: DataFrame, parents: DataFrame, members: DataFrame) -
     return _links(star.FACT_SERVICES, decode_flags(details, CARE_FLAGS), parents, members)
 
 
-def accreditation_links(held: DataFrame, parents: DataFrame, members: DataFrame) -> DataFrame:
+def accreditation_links(held: DataFrame, parents: Parents, members: DataFrame) -> DataFrame:
     """The distinct rows of the accreditations fact, like :func:`service_links`."""
     details = held.selectExpr("co_unidade", "lower(co_habilitacao) AS code")
     return _links(star.FACT_ACCREDITATIONS, details, parents, members)
 
 
 def _detail_fact(table: star.Table, links: DataFrame, dedupe: bool) -> DataFrame:
-    links = links.drop("co_unidade")
-    rows = links.withColumn("copy", F.lit(1)) if dedupe else repeat_rows(links, "copies")
+    if dedupe:
+        rows = links.withColumn("copy", F.lit(1))
+    else:
+        apart = F.when(F.col("copies") > COPIES_KEPT_TOGETHER, F.xxhash64(*table.fields))
+        rows = repeat_rows(links.withColumn("apart", apart), "copies", _PARENT_KEY, "apart")
     return table.conform(rows.withColumn("id", surrogate_key(table.name, *table.fields, "copy")))
 
 
 def fact_services(
-    services: DataFrame, parents: DataFrame, members: DataFrame, dedupe: bool = False
+    services: DataFrame, parents: Parents, members: DataFrame, dedupe: bool = False
 ) -> DataFrame:
     """Link capacity rows to their facility's services; ``dedupe`` keeps equal rows only once."""
     return _detail_fact(star.FACT_SERVICES, service_links(services, parents, members), dedupe)
 
 
 def fact_accreditations(
-    held: DataFrame, parents: DataFrame, members: DataFrame, dedupe: bool = False
+    held: DataFrame, parents: Parents, members: DataFrame, dedupe: bool = False
 ) -> DataFrame:
     """Link capacity rows to their facility's accreditations; ``dedupe`` as for services."""
     links = accreditation_links(held, parents, members)

@@ -10,14 +10,14 @@ from wardlens.sources.scratch import materialize
 PROPERTIES = ("municipio", "regiao_nome", "regiao_descricao", *POLYGON)
 
 
-def wound_rings(documents: DataFrame) -> DataFrame:
+def wound_rings(decoded: DataFrame) -> DataFrame:
     """Each closed ring's ``role``, the ``shell_ring`` it belongs to, and its ``coordinates``.
 
     A hole belongs to the smallest shell around it; where rings cross there may be none. Shells are
-    turned counter-clockwise and holes clockwise, and a ring without area stays as it is.
+    turned counter-clockwise and holes clockwise, and a ring without area stays as it is. The
+    ``decoded`` rings are read several times.
     """
-    corners = materialize(topology.vertices(documents))
-    edges = materialize(topology.closed_edges(corners))
+    edges = topology.closed_edges(decoded)
     measured = topology.measure_rings(edges)
     enclosed = materialize(topology.enclosures(measured, edges))
     rings = materialize(topology.mark_holes(measured, enclosed))
@@ -29,7 +29,7 @@ def wound_rings(documents: DataFrame) -> DataFrame:
     )
     is_backwards = "if(is_hole, signed_area > 0, signed_area < 0)"
     return (
-        topology.ring_coordinates(corners)
+        topology.ring_coordinates(decoded)
         .join(rings.join(tightest, list(RING), "left"), list(RING))
         .selectExpr(
             *RING,

@@ -81,22 +81,30 @@ def _first_month_from(instant: str) -> Column:
     return month_index_of_date(utc_date(just_before)) + 1
 
 
+def as_months_began(monthly: DataFrame, periods: DataFrame) -> DataFrame:
+    """Give each row of a facility and ``month`` the columns of the period that held at its start.
+
+    Only periods in which some month starts take part, so however often a facility changes, the
+    calendar bounds both sides of its join.
+    """
+    spans = periods.withColumns(
+        {"since": _first_month_from("valid_from"), "until": _first_month_from("valid_to")}
+    ).where("coalesce(since < until, true)")
+    return (
+        monthly.join(spans, "co_unidade")
+        .where("coalesce(month >= since, true) AND coalesce(month < until, true)")
+        .drop("since", "until")
+    )
+
+
 def with_bed_months(periods: DataFrame, beds: DataFrame) -> DataFrame:
     """Add the reported ``bed_months`` that start in each period, and their ``sus_bed_months``.
 
-    Only periods in which some month starts meet the reports, so however often a facility changes,
-    the calendar bounds both sides of its join. ``periods`` is read twice.
+    ``periods`` is read twice.
     """
     key = ["co_unidade", "version"]
-    spans = periods.select(
-        *key,
-        _first_month_from("valid_from").alias("since"),
-        _first_month_from("valid_to").alias("until"),
-    ).where("coalesce(since < until, true)")
     credited = (
-        facility_months(beds, sum_positive("qt_sus").alias("sus_beds"))
-        .join(spans, "co_unidade")
-        .where("coalesce(month >= since, true) AND coalesce(month < until, true)")
+        as_months_began(facility_months(beds, sum_positive("qt_sus").alias("sus_beds")), periods)
         .groupBy(*key)
         .agg(F.count("*").alias("bed_months"), F.sum("sus_beds").alias("sus_bed_months"))
     )

@@ -123,101 +123,81 @@ def arc_uses(features: DataFrame) -> DataFrame:
 
     A ring without steps keeps one row, whose step is null.
     """
+    details = ["municipio", "regiao_nome", "ring_count"]
     return (
-        features.selectExpr(
-            *POLYGON, "municipio", "regiao_nome", "posexplode(rings) AS (ring_index, ring)"
-        )
-        .selectExpr(*RING, "municipio", "regiao_nome", "posexplode_outer(ring) AS (step, listed)")
+        features.selectExpr(*POLYGON, *details, "posexplode(rings) AS (ring_index, ring)")
+        .selectExpr(*RING, *details, "posexplode_outer(ring) AS (step, listed)")
         .selectExpr("*", "if(listed < 0, ~listed, listed) AS arc", "listed < 0 AS backwards")
         .drop("listed")
     )
 
 
-def _ring_positions(documents: DataFrame) -> DataFrame:
-    """The positions ``qx``, ``qy`` along every ring, numbered in ``vertex_index`` if they count.
+def _running_sums(values: str) -> str:
+    """SQL for an array's running sums. Each pass adds what lies twice as far back as the last."""
+    strides = f"transform(sequence(0, length(bin(size({values}))) - 1), bit -> shiftleft(1, bit))"
+    added = "transform(sums, (sum, at) -> sum + coalesce(get(sums, at - stride), 0))"
+    return f"aggregate({strides}, {values}, (sums, stride) -> {added})"
 
-    The first position of each later arc does not count, nor does any of a ``broken`` ring.
-    """
-    ring = Window.partitionBy(*RING)
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    along_ring = ring.orderBy("step").rowsBetween(*so_far)
-    along_arc = Window.partitionBy(*RING, "step").orderBy("position").rowsBetween(*so_far)
-    added = F.expr("greatest(size(deltas) - int(step > 0), 0)")
-    return (
-        arc_uses(polygons(documents))
-        .join(arcs(documents), ["doc_id", "arc"], "left")
-        .withColumns(
-            {
-                "broken": F.expr("bool_or(step IS NOT NULL AND deltas IS NULL)").over(ring),
-                "added": added,
-                "added_so_far": F.sum(added).over(along_ring),
-                "positions": F.size("deltas"),
-            }
-        )
-        .selectExpr("*", "posexplode_outer(deltas) AS (position, delta)")
-        .withColumn("to_go", F.expr("if(backwards, position, positions - 1 - position)"))
-        .select(
-            *RING,
-            "municipio",
-            "regiao_nome",
-            "grid",
-            "broken",
-            F.expr(
-                "if(broken OR to_go >= added, NULL, int(added_so_far - 1 - to_go)) AS vertex_index"
-            ),
-            F.expr("sum(delta[0])").over(along_arc).alias("qx"),
-            F.expr("sum(delta[1])").over(along_arc).alias("qy"),
-        )
-    )
 
-
-def vertices(documents: DataFrame) -> DataFrame:
-    """One row per vertex of a ring that is not broken, with its coordinates ``x`` and ``y``."""
-    return (
-        _ring_positions(documents)
-        .where("vertex_index IS NOT NULL")
-        .selectExpr("*", f"{decoded('qx', 'x')} AS x", f"{decoded('qy', 'y')} AS y")
-        .drop("broken")
-    )
+def decoded_arcs(documents: DataFrame) -> DataFrame:
+    """Each arc's positions ``xs`` and ``ys`` on the grid, summed once however many rings use it."""
+    axes = [f"transform(deltas, delta -> delta[{i}]) AS d{axis}" for i, axis in enumerate("xy")]
+    key = ["doc_id", "arc", "grid"]
+    summed = [f"{_running_sums('d' + axis)} AS {axis}s" for axis in "xy"]
+    return arcs(documents).selectExpr(*key, *axes).selectExpr(*key, *summed)
 
 
-def ring_states(documents: DataFrame) -> DataFrame:
-    """Each ring's ``state``.
+def decoded_rings(documents: DataFrame) -> DataFrame:
+    """One row per ring: its positions ``xs`` and ``ys``, its ``state``, and its polygon's details.
 
-    It is ``broken`` if it names a missing arc, ``closed`` if it has at least four vertices and
-    ends where it began, and ``open`` otherwise.
+    A ring is its arcs end to end, less the first position of each later one, so only arcs are
+    sorted and never vertices. It is ``broken``, and has no positions, if it names a missing arc;
+    ``closed`` if it has at least four vertices and ends where it began; and ``open`` otherwise.
     """
+    stretches = [
+        f"slice(if(backwards, reverse({a}), {a}), 1 + int(step > 0), size({a})) AS {a}"
+        for a in ("xs", "ys")
+    ]
+    part = f"if(xs IS NULL, NULL, struct(step, {', '.join(stretches)}))"
     state = """CASE
-        WHEN bool_or(broken) THEN 'broken'
-        WHEN count(vertex_index) >= 4
-            AND min_by(qx, vertex_index) = max_by(qx, vertex_index)
-            AND min_by(qy, vertex_index) = max_by(qy, vertex_index) THEN 'closed'
+        WHEN broken THEN 'broken'
+        WHEN size(xs) < 4 THEN 'open'
+        WHEN xs[0] = element_at(xs, -1) AND ys[0] = element_at(ys, -1) THEN 'closed'
         ELSE 'open'
-    END"""
-    return _ring_positions(documents).groupBy(*RING).agg(F.expr(state).alias("state"))
+    END AS state"""
+    details = [*RING, "municipio", "regiao_nome", "ring_count"]
+    return (
+        arc_uses(polygons(documents))
+        .join(decoded_arcs(documents), ["doc_id", "arc"], "left")
+        .groupBy(*details)
+        .agg(
+            F.expr("bool_or(step IS NOT NULL AND xs IS NULL) AS broken"),
+            F.expr("any_value(grid, true) AS grid"),
+            F.expr(f"sort_array(collect_list({part})) AS parts"),
+        )
+        .withColumns({a: F.expr(f"if(broken, NULL, flatten(parts.{a}))") for a in ("xs", "ys")})
+        .selectExpr(*details, "grid", "xs", "ys", state)
+    )
+
+
+def vertices(rings: DataFrame) -> DataFrame:
+    """One row per vertex of :func:`decoded_rings`, with its coordinates ``x`` and ``y``."""
+    listed = rings.selectExpr(*RING, "grid", "posexplode(arrays_zip(xs, ys)) AS (vertex_index, at)")
+    coordinates = [f"{decoded(f'at.{axis}s', axis)} AS {axis}" for axis in "xy"]
+    return listed.selectExpr(*RING, "vertex_index", *coordinates)
 
 
-def closed_edges(corners: DataFrame) -> DataFrame:
-    """From :func:`vertices`, each edge of a closed ring: from ``x1``, ``y1`` to ``x2``, ``y2``.
+def closed_edges(rings: DataFrame) -> DataFrame:
+    """Each edge of those :func:`decoded_rings` that are closed: from ``x1``, ``y1`` to ``x2``, ``y2``.
 
     ``x0`` and ``y0`` are the ring's first vertex. All are whole-numbered positions on the grid.
     """
-    along = Window.partitionBy(*RING).orderBy("vertex_index")
-    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ends = []
-    for axis in "xy":
-        position = F.col(f"q{axis}")
-        ends += [
-            F.first(position).over(whole).alias(f"{axis}0"),
-            F.lag(position).over(along).alias(f"{axis}1"),
-            position.alias(f"{axis}2"),
-            F.last(position).over(whole).alias(f"{axis}_last"),
-        ]
-    size = F.count("*").over(whole).alias("vertices")
+    ends = ", ".join(f"slice({axis}s, {start}, size(xs) - 1)" for axis, start in EDGE_ENDS)
+    shared = [*RING, "municipio", "regiao_nome", "grid"]
     return (
-        corners.select(*RING, "municipio", "regiao_nome", "grid", *ends, size)
-        .where("x1 IS NOT NULL AND vertices >= 4 AND x0 = x_last AND y0 = y_last")
-        .drop("x_last", "y_last", "vertices")
+        rings.where("state = 'closed'")
+        .selectExpr(*shared, "xs", "ys", "get(xs, 0) AS x0", "get(ys, 0) AS y0")
+        .selectExpr(*shared, "x0", "y0", f"inline(arrays_zip({ends})) AS ({', '.join(EDGE_ENDS)})")
     )
 
 
@@ -258,10 +238,10 @@ def closed_rings(edges: DataFrame, *measures: Column) -> DataFrame:
     return mark_holes(rings, enclosures(rings, edges))
 
 
-def ring_coordinates(corners: DataFrame) -> DataFrame:
-    """From :func:`vertices`, the ``coordinates`` of each ring as [x, y] pairs in order."""
-    in_order = "sort_array(collect_list(struct(vertex_index, array(x, y) AS pair))).pair"
-    return corners.groupBy(*RING).agg(F.expr(in_order).alias("coordinates"))
+def ring_coordinates(rings: DataFrame) -> DataFrame:
+    """The ``coordinates`` of those :func:`decoded_rings` that have any, as [x, y] pairs in order."""
+    pairs = f"zip_with(xs, ys, (x, y) -> array({decoded('x', 'x')}, {decoded('y', 'y')}))"
+    return rings.where("size(xs) > 0").selectExpr(*RING, "state", f"{pairs} AS coordinates")
 
 
 def borders(documents: DataFrame) -> DataFrame:
@@ -299,15 +279,17 @@ def outlines(documents: DataFrame) -> DataFrame:
     ``shell``, ``hole`` or ``open``. Larger rings come first, so a hole follows the shell around it.
     A polygon is part of one source row, so its outline fits in one row as well.
     """
-    corners = materialize(vertices(documents))
+    rings = materialize(decoded_rings(documents))
+    # A polygon's only ring is its shell, so it need be neither measured nor searched for.
+    nested = closed_rings(closed_edges(rings.where("ring_count > 1")))
     ring = """struct(
         ring_index,
-        CASE WHEN is_hole THEN 'hole' WHEN NOT is_hole THEN 'shell' ELSE 'open' END AS role,
+        CASE WHEN is_hole THEN 'hole' WHEN state = 'closed' THEN 'shell' ELSE 'open' END AS role,
         coordinates
     ) AS ring"""
     return (
-        ring_coordinates(corners)
-        .join(closed_rings(materialize(closed_edges(corners))), list(RING), "left")
+        ring_coordinates(rings)
+        .join(nested, list(RING), "left")
         .groupBy(*POLYGON)
         .agg(
             F.expr("sum(size(coordinates)) AS vertex_count"),

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from wardlens.sources.lookups import Keys
 from wardlens.sources.store import Release, Snapshot
 
 # A table is compacted once it has so many folders, or twice the rows of its last compaction.
@@ -23,14 +24,18 @@ class KeyedTable:
     combine: Callable[[DataFrame], DataFrame]
 
     def read(self, snapshot: Snapshot, among: DataFrame | None = None) -> DataFrame:
-        """One row per key, or per key that the rows ``among`` have."""
+        """One row per key, or per key whose first column has a value that the rows ``among`` have.
+
+        For a few values, only the row groups that hold them are read.
+        """
         rows = snapshot.read(self.name)
         if among is not None:
-            rows = rows.join(among.select(*self.key), list(self.key), "left_semi")
+            rows = Keys(among.select(self.key[0])).pick(rows, self.key[0])
         return self.combine(rows)
 
     def add(self, release: Release, changes: DataFrame) -> None:
         """Append changes that have one row per key, and compact the table if it is time to."""
+        release.create(self.name, changes.schema, lookup_key=self.key[0])
         release.append(self.name, changes)
         note, folders = f"compacted rows {self.name}", len(release.paths(self.name))
         stored = release.read(self.name).count()

@@ -1,4 +1,7 @@
-"""Indicators of how far residents are from care. Distances are great-circle."""
+"""Indicators of how far residents are from care. Distances are great-circle.
+
+A job that is given ``points``, the output folder of ``geocode_facilities``, places facilities there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +21,11 @@ from wardlens.sources.scratch import materialize
 _NEIGHBOURHOOD = ("bairro_cod_correios", "municipio")
 
 
-def nearest_sus_beds(spark: SparkSession, source: str, month: str = STUDY_MONTH) -> DataFrame:
+def nearest_sus_beds(
+    spark: SparkSession, source: str, month: str = STUDY_MONTH, points: str | None = None
+) -> DataFrame:
     """Find each neighbourhood's nearest facility with SUS beds, wherever and however far it is."""
-    study = Study(spark, source, month)
+    study = Study(spark, source, month, points=points)
     homes = with_point(study.neighbourhoods).select(*_NEIGHBOURHOOD, "point")
     first_on_spot = F.expr("min(struct(co_unidade, leitos_sus)) AS target")
     hospitals = by_spot(study.hospitals, first_on_spot)
@@ -33,9 +38,11 @@ def nearest_sus_beds(spark: SparkSession, source: str, month: str = STUDY_MONTH)
     )
 
 
-def nearest_service_provider(spark: SparkSession, source: str) -> DataFrame:
+def nearest_service_provider(
+    spark: SparkSession, source: str, points: str | None = None
+) -> DataFrame:
     """For each neighbourhood and service, find the municipality's nearest SUS provider of it."""
-    study = Study(spark, source)
+    study = Study(spark, source, points=points)
     providers = lookup(public_offers(study.services), study.latest, ["co_unidade"], "inner")
     found = nearest(
         with_point(study.neighbourhoods).select(*_NEIGHBOURHOOD, "point"),
@@ -49,10 +56,14 @@ def nearest_service_provider(spark: SparkSession, source: str) -> DataFrame:
 
 
 def facilities_within_reach(
-    spark: SparkSession, source: str, month: str = STUDY_MONTH, distance_km: float = 2.0
+    spark: SparkSession,
+    source: str,
+    month: str = STUDY_MONTH,
+    distance_km: float = 2.0,
+    points: str | None = None,
 ) -> DataFrame:
     """Count the facilities, kinds of facility and beds within a distance of each neighbourhood."""
-    study = Study(spark, source, month)
+    study = Study(spark, source, month, points=points)
     kind = ["tipo_estabelecimento"]
     supply = materialize(by_spot(study.latest, *supply_measures(), keys=kind))
     nearby = (
@@ -66,10 +77,14 @@ def facilities_within_reach(
 
 
 def catchment_bed_access(
-    spark: SparkSession, source: str, month: str = STUDY_MONTH, distance_km: float = 10.0
+    spark: SparkSession,
+    source: str,
+    month: str = STUDY_MONTH,
+    distance_km: float = 10.0,
+    points: str | None = None,
 ) -> DataFrame:
     """Score each neighbourhood's access to SUS beds, sharing a hospital among all who reach it."""
-    study = Study(spark, source, month)
+    study = Study(spark, source, month, points=points)
     inhabited = study.neighbourhoods.where("bairro_populacao > 0")
     access = reach.catchment_access(inhabited, study.hospitals, distance_km)
     scores = ["hospitals", "access_per_10k"]
@@ -136,11 +151,12 @@ def site_new_facilities(
     month: str = STUDY_MONTH,
     distance_km: float = 2.0,
     sites: int = 5,
+    points: str | None = None,
 ) -> DataFrame:
     """Propose the sites in each municipality that bring the most residents close to SUS beds.
 
     Each pick covers as many of the remaining residents as one site can. A municipality gets fewer
     than ``sites`` picks if nobody is left uncovered.
     """
-    study = Study(spark, source, month)
+    study = Study(spark, source, month, points=points)
     return reach.greedy_sites(study.neighbourhoods, study.hospitals, distance_km, sites)

@@ -245,7 +245,7 @@ def detail_fact_inflation(spark: SparkSession, source: str) -> DataFrame:
     it writes with ``dedupe``. No repeat is expanded to find that out.
     """
     study = Study(spark, source)
-    parents = materialize(study.capacity.select("id", "codigo_unidade", "registry_rows"))
+    parents = facts.bucket_parents(study.capacity.select("id", "codigo_unidade", "registry_rows"))
     links = {
         star.FACT_SERVICES.name: facts.service_links(
             study.services, parents, study.dimension(star.DIM_SERVICES).members

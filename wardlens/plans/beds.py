@@ -10,6 +10,10 @@ from wardlens.functions.months import month_label, previous_month
 from wardlens.operators import beds
 from wardlens.operators.relational import sort_report
 from wardlens.plans.study import Study
+from wardlens.sources.schemas import BEDS
+from wardlens.sources.store import Store
+
+BEDS_BY_FACILITY_TABLE = "bed_rows_by_facility"
 
 SIZE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -18,10 +22,28 @@ QUANTILE_ACCURACY = 2_000
 
 
 def lookup_bed_rows(
-    spark: SparkSession, source: str, facility: str = STUDY_FACILITY, month: str = STUDY_MONTH
+    spark: SparkSession,
+    source: str,
+    facility: str = STUDY_FACILITY,
+    month: str = STUDY_MONTH,
+    output: str | None = None,
 ) -> DataFrame:
-    """Look up one facility's raw bed rows for one month, to trace a reported figure."""
-    return beds.bed_rows_of(Study(spark, source).beds, facility, month)
+    """Look up one facility's raw bed rows for one month, to trace a reported figure.
+
+    The source is in order of arrival, so a facility is all over it. For repeated lookups, name an
+    ``output`` folder: it keeps a copy laid out by facility, renewed when the source has changed,
+    of which a lookup reads about one row group.
+    """
+    study = Study(spark, source)
+    if output is None:
+        return beds.bed_rows_of(study.beds, facility, month)
+    store, fingerprint = Store(spark, output), study.fingerprint(BEDS)
+    if store.latest().notes.get(BEDS_BY_FACILITY_TABLE) != fingerprint:
+        with store.release() as release:
+            release.notes[BEDS_BY_FACILITY_TABLE] = fingerprint
+            release.create(BEDS_BY_FACILITY_TABLE, study.beds.schema, lookup_key="co_unidade")
+            release.replace(BEDS_BY_FACILITY_TABLE, study.beds.hint("rebalance", "co_unidade"))
+    return beds.bed_rows_of(store.read(BEDS_BY_FACILITY_TABLE), facility, month)
 
 
 def facility_month_bed_totals(

@@ -33,7 +33,7 @@ def boundary_vertices(spark: SparkSession, source: str) -> DataFrame:
 
     A ring that names a missing arc gives no rows; an open ring is given as it is.
     """
-    return topology.vertices(_documents(spark, source)).select(*RING, "vertex_index", "x", "y")
+    return topology.vertices(topology.decoded_rings(_documents(spark, source)))
 
 
 def region_adjacency(spark: SparkSession, source: str) -> DataFrame:
@@ -47,7 +47,7 @@ def boundary_measures(spark: SparkSession, source: str) -> DataFrame:
     Ring order and direction say nothing here: the outline is the largest closed ring, and a hole
     is one that starts inside an odd number of the others.
     """
-    edges = materialize(topology.closed_edges(topology.vertices(_documents(spark, source))))
+    edges = topology.closed_edges(materialize(topology.decoded_rings(_documents(spark, source))))
     extent = [(end, axis) for end in ("min", "max") for axis in "xy"]
     rings = topology.closed_rings(
         edges,
@@ -82,7 +82,7 @@ def audit_boundaries(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.expr("count(*) AS polygons"), F.expr("count_if(isnull(known)) AS unknown_polygons"))
     )
     damage = (
-        topology.ring_states(documents)
+        topology.decoded_rings(documents)
         .groupBy("doc_id")
         .agg(*(F.expr(f"count_if(state = '{s}') AS {s}_rings") for s in ("broken", "open")))
     )
@@ -118,7 +118,7 @@ def locate_facilities_in_regions(spark: SparkSession, source: str) -> DataFrame:
             "double(longitude) AS x",
             "double(latitude) AS y",
         ),
-        topology.closed_edges(topology.vertices(documents))
+        topology.closed_edges(topology.decoded_rings(documents))
         .where("regiao_nome IS NOT NULL")
         .selectExpr("municipio", "regiao_nome", *RING, *ends),
         topology.polygons(documents)

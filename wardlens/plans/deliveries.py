@@ -116,7 +116,7 @@ def merge_bed_corrections(
     due = sorted(d for d in deliveries.collect() if d.fingerprint != merged.get(d.name))
     if BED_TABLE not in store.latest():
         with store.release() as release:
-            release.create(BED_TABLE, raw.schema)
+            release.create(BED_TABLE, raw.schema, lookup_key="co_unidade")
     for first in range(0, len(due), deliveries_per_release):
         batch = due[first : first + deliveries_per_release]
         with store.release() as release:

@@ -1,4 +1,7 @@
-"""Jobs that prepare map layers for a dashboard."""
+"""Jobs that prepare map layers for a dashboard.
+
+A job that is given ``points``, the output folder of ``geocode_facilities``, places facilities there.
+"""
 
 from functools import partial
 
@@ -91,8 +94,9 @@ def export_region_geojson(spark: SparkSession, source: str, output: str | None =
     """
     documents = topology.parse_maps(Study(spark, source).maps)
     polygons = topology.polygons(documents).select(*geojson.PROPERTIES)
-    rings = materialize(geojson.wound_rings(documents))
-    unclosed = topology.ring_states(documents).where("state != 'closed'")
+    decoded = materialize(topology.decoded_rings(documents))
+    rings = materialize(geojson.wound_rings(decoded))
+    unclosed = decoded.where("state != 'closed'").select(*topology.RING, "state")
     strays = rings.where("shell_ring IS NULL").selectExpr(*topology.RING, "'no_shell' AS state")
     rejected = unclosed.unionByName(strays).withColumnRenamed("state", "reason")
     with Store(spark, output).release() as release:
@@ -108,10 +112,14 @@ def export_region_geojson(spark: SparkSession, source: str, output: str | None =
 
 
 def facility_map_points(
-    spark: SparkSession, source: str, output: str | None = None, month: str = STUDY_MONTH
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    month: str = STUDY_MONTH,
+    points: str | None = None,
 ) -> DataFrame:
     """Publish one map point per facility, with its beds and its service and accreditation codes."""
-    study = Study(spark, source, month)
+    study = Study(spark, source, month, points=points)
     located = study.current.where("latitude IS NOT NULL").select(
         "co_unidade",
         "municipio",
@@ -128,7 +136,9 @@ def facility_map_points(
     return _publish_layer(Store(spark, output), POINT_LAYER, points)
 
 
-def facility_density_grid(spark: SparkSession, source: str, month: str = STUDY_MONTH) -> DataFrame:
+def facility_density_grid(
+    spark: SparkSession, source: str, month: str = STUDY_MONTH, points: str | None = None
+) -> DataFrame:
     """Sum facilities and beds into grid cells at three zoom levels, for heat maps.
 
     Facilities are counted into the finest cells only; the coarser levels add those cells up.
@@ -138,7 +148,7 @@ def facility_density_grid(spark: SparkSession, source: str, month: str = STUDY_M
     fine = [F.expr(f"int(floor({axis} * {finest})) AS {cell}") for cell, axis in axes.items()]
     zoomed = [F.expr(f"int(floor({c} * cells_per_degree / {finest})) AS {c}") for c in axes]
     return (
-        Study(spark, source, month)
+        Study(spark, source, month, points=points)
         .latest.where("latitude IS NOT NULL")
         .groupBy(*fine)
         .agg(*supply_measures())

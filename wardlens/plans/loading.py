@@ -1,37 +1,38 @@
 """The one way in which warehouse tables are written, checked and published.
 
-Each dimension and each month of capacity is published with a fingerprint of what it was built from.
-A later load builds on the stored table while that fingerprint holds, and rebuilds it otherwise.
+Every load of facts first merges into the dimensions the members that they lack, and rewrites none
+that they hold. Only a load that is asked for a dimension itself rebuilds it. Dimensions and months
+are published with fingerprints of what they were built from, so that later loads skip what has not
+changed, and the cleaned registry behind each month is kept as a *ledger* to compare with.
 """
 
 from collections.abc import Collection, Mapping
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators import dimensions, facts
-from wardlens.operators.checks import TableSize, require_integrity
-from wardlens.operators.joins import lookup_dimensions
-from wardlens.plans.study import DIMENSION_SOURCES, Study
+from wardlens.operators.checks import TableSize, require_integrity, require_sound_changes
+from wardlens.operators.members import current_members, lapsed_table, merge_members, rebuild_members
+from wardlens.operators.relational import union_all
+from wardlens.plans.study import DIMENSION_SOURCES, Origin, Study
 from wardlens.sources import schemas, star
-from wardlens.sources.scratch import run_together
-from wardlens.sources.store import SLICE, WHOLE_TABLE, Release, Snapshot, Store
+from wardlens.sources.scratch import once, run_together
+from wardlens.sources.store import SLICE, Release, Snapshot, Store
 
-# The slice of a dimension with the members that only stored facts still need.
-RETIRED = "retired"
+# The cleaned registry as facts need it, with one slice for each state that a month was loaded from.
+LEDGER = "loaded_registry"
 # The note that says which accreditation labels this warehouse recodes as unknown.
 UNKNOWN_OP = "unknown_op"
 
-Tables = dict[star.Table, DataFrame]
-
-
-class Loaded(NamedTuple):
-    """The rows of each table that a load wrote or built on, and their sizes as checked."""
+# The dimension that each detail fact links capacity rows to.
+CATALOGUES = {
+    star.FACT_SERVICES: star.DIM_SERVICES,
+    star.FACT_ACCREDITATIONS: star.DIM_ACCREDITATIONS,
+}
 
-    tables: Tables
-    sizes: dict[star.Table, TableSize]
+Tables = dict[star.Table, DataFrame]
 
 
 def rejected_table(dimension: star.Table) -> str:
@@ -39,6 +40,23 @@ def rejected_table(dimension: star.Table) -> str:
     return f"rejected_{dimension.name}"
 
 
+def require_warehouse(store: Store) -> Snapshot:
+    """The newest release of a store that must hold a warehouse already."""
+    if star.FACT_CAPACITY.name not in (snapshot := store.latest()):
+        raise LookupError(f"no warehouse has been published in {store.uri}")
+    return snapshot
+
+
+def withdraw_warehouse(release: Release) -> None:
+    """Leave an earlier warehouse out of the release, with all that was noted about it."""
+    for month in release.slices(star.FACT_CAPACITY.name):
+        release.notes.pop(month, None)
+    for table in star.TABLES:
+        release.notes.pop(table.name, None)
+        release.withdraw(table.name)
+        release.withdraw(lapsed_table(table))
+
+
 def dimensions_of(tables: Collection[star.Table]) -> list[star.Table]:
     """The dimensions that are among the tables or that they refer to."""
     needed = set(tables)
@@ -53,214 +71,272 @@ def stored_details(snapshot: Snapshot, months: Collection[str]) -> list[star.Tab
     return [fact for fact in star.DETAIL_FACTS if set(months) & set(snapshot.slices(fact.name))]
 
 
-def is_current(snapshot: Snapshot, table: star.Table, part: str, fingerprint: str) -> bool:
-    """Whether a slice of the table is stored and was built from inputs with this fingerprint."""
-    built_from = snapshot.notes.get(_origin(table, part))
-    return part in snapshot.slices(table.name) and built_from == fingerprint
-
+def notes_on(snapshot: Snapshot, subject: str) -> dict:
+    """What is noted about a month or a dimension. Changes to a release's notes are published."""
+    return snapshot.notes.setdefault(subject, {})
 
-def _origin(table: star.Table, part: str) -> str:
-    return f"origin {table.name} {part}"
 
+def origin_of(snapshot: Snapshot, month: str) -> Origin | None:
+    """What the month's capacity rows were built from; None if that is not known."""
+    noted = notes_on(snapshot, month).get("origin")
+    return noted and Origin(*noted)
 
-def _unknown_op(snapshot: Snapshot) -> str:
-    return snapshot.notes.get(UNKNOWN_OP, "<")
 
+def check_changes(release: Release, removed: Tables | None = None) -> None:
+    """Hold the rows that the release adds, and those it ``removed``, against the ones it keeps.
 
-def _dimension_origins(
-    snapshot: Snapshot, study: Study, tables: Collection[star.Table]
-) -> dict[star.Table, str]:
-    options = {star.DIM_ACCREDITATIONS: _unknown_op(snapshot)}
-    return {t: study.fingerprint(*DIMENSION_SOURCES[t]) + options.get(t, "") for t in tables}
-
-
-def added_with(month: str) -> str:
-    """The slice of a dimension with the members that came when this month was appended."""
-    return f"added {month}"
-
-
-def add_periods(release: Release, months: Collection[str]) -> DataFrame:
-    """Append the months that the time dimension lacks, and return the members of all of them."""
-    table = star.DIM_PERIODS
-    members = dimensions.dim_periods(dimensions.seed_periods(release.spark, months)).members
-    missing = members.join(release.read(table.name), "id", "left_anti")
-    if not release.paths(table.name) or not missing.isEmpty():
-        star.append_table(release, table, missing)
-    return release.read(table.name).where(F.format_string("%04d/%02d", "ano", "mes").isin(*months))
-
-
-def refresh_dimensions(
-    release: Release, study: Study, tables: Collection[star.Table], months: Collection[str]
-) -> Tables:
-    """Bring dimensions up to date with the sources, and return their current members.
-
-    One that is rebuilt also has its rejected source rows written aside.
+    A fact's keys include its month, so the facts of other months are not read at all.
     """
-    origins, unknown_op = _dimension_origins(release, study, tables), _unknown_op(release)
-
-    def refresh(table: star.Table) -> DataFrame:
-        if table is star.DIM_PERIODS:
-            return add_periods(release, months)
-        if not is_current(release, table, WHOLE_TABLE, origins[table]):
-            parts = zip((table.name, rejected_table(table)), study.dimension(table, unknown_op))
-            writes = [partial(release.replace, *part) for part in parts if part[1] is not None]
-            run_together(release.spark, writes)
-            release.notes[_origin(table, WHOLE_TABLE)] = origins[table]
-        return release.read(table.name, [WHOLE_TABLE])
+    added = {t: rows for t in star.TABLES if (rows := release.added(t.name)) is not None}
+    months = {month for fact in star.FACTS for month in release.changed_slices(fact.name)}
+    kept = {t: release.kept(t.name, months if t in star.FACTS else None) for t in star.TABLES}
+    kept = {table: rows for table, rows in kept.items() if rows is not None}
+    require_sound_changes(added, kept, removed or {})
 
-    return dict(zip(tables, run_together(release.spark, [partial(refresh, t) for t in tables])))
 
+class Load:
+    """The steps by which one release takes a study's sources into a warehouse."""
 
-def extend_dimensions(release: Release, study: Study) -> Tables:
-    """Append the members that each dimension lacks, and return all that it then holds.
-
-    Stored members keep their files, and so their keys and spellings. Rejected source rows are
-    written aside. A dimension that was built from these very sources is not read from them again.
-    """
-    origins = _dimension_origins(release, study, star.DIMENSIONS)
-
-    def extend(table: star.Table) -> DataFrame:
-        if table is star.DIM_PERIODS:
-            return add_periods(release, [study.month])
-        if not is_current(release, table, WHOLE_TABLE, origins[table]):
-            members, rejected = study.dimension(table, _unknown_op(release))
-            missing = members.join(release.read(table.name), "id", "left_anti")
-            writes = [partial(release.append, table.name, missing, [added_with(study.month)])]
-            if rejected is not None:
-                writes.append(partial(release.replace, rejected_table(table), rejected))
-            run_together(release.spark, writes)
-        return release.read(table.name)
-
-    extended = run_together(release.spark, [partial(extend, t) for t in star.DIMENSIONS])
-    return dict(zip(star.DIMENSIONS, extended))
-
-
-def write_capacity(
-    release: Release, study: Study, members: Tables, origins: Mapping[str, str]
-) -> Tables:
-    """Replace the months that ``origins`` has a fingerprint for, and return their new rows."""
-    fact, months = star.FACT_CAPACITY, list(origins)
-    rows = facts.fact_capacity(study.fact_rows, study.in_scope(study.beds), members, months)
-    written = release.replace(fact.name, fact.conform(rows, f"competencia AS {SLICE}"), months)
-    release.notes.update({_origin(fact, month): origins[month] for month in months})
-    return {fact: written}
-
-
-def write_details(
-    release: Release, study: Study, members: Tables, due: Collection[tuple[star.Table, str]]
-) -> Tables:
-    """Replace some months of the detail facts, each in the way that its note asks for."""
-
-    def write(table: star.Table, month: str) -> None:
-        capacity = release.read(star.FACT_CAPACITY.name, [month])
-        coded = lookup_dimensions(capacity, {"id_estabelecimento": members[star.DIM_FACILITIES]})
-        parents = facts.with_registry_rows(coded, study.fact_rows)
-        if table is star.FACT_SERVICES:
-            build, source, catalogue = facts.fact_services, study.services, star.DIM_SERVICES
+    def __init__(self, release: Release, study: Study):
+        star.create_warehouse(release)
+        self.release, self.study, self.spark = release, study, release.spark
+        self.parents: dict[str, facts.Parents] = {}
+        # Several tables are built side by side, and the ledger that they share is stored once.
+        self.ledger = once(self._store_ledger)
+
+    def _store_ledger(self) -> DataFrame:
+        state = self.study.registry_state
+        if state not in self.release.slices(LEDGER):
+            self.release.replace(LEDGER, self.study.fact_rows, [state])
+        return self.release.read(LEDGER, [state])
+
+    def drop_unused_ledgers(self) -> None:
+        """Leave out the states of the registry that no stored month rests on any more."""
+        months = self.release.slices(star.FACT_CAPACITY.name)
+        used = {origin.registry for month in months if (origin := origin_of(self.release, month))}
+        self.release.withdraw(LEDGER, set(self.release.slices(LEDGER)) - used)
+
+    def add_periods(self, months: Collection[str]) -> None:
+        """Append the months that the time dimension lacks."""
+        table = star.DIM_PERIODS
+        missing = dimensions.dim_periods(dimensions.seed_periods(self.spark, months)).members
+        if self.release.paths(table.name):
+            missing = missing.join(self.release.read(table.name), "id", "left_anti")
+            if missing.isEmpty():
+                return
+        star.append_table(self.release, table, missing)
+
+    def update_dimensions(
+        self,
+        tables: Collection[star.Table],
+        months: Collection[str],
+        rebuild: bool = False,
+        with_facts: bool = True,
+    ) -> None:
+        """Merge new members into the dimensions, or ``rebuild`` them, and set rejected rows aside.
+
+        Unless the load comes ``with_facts`` of the study month, new members belong to no month. A
+        dimension that has already seen these very sources is not read from them again.
+        """
+        self.study.fingerprint(*(source for t in tables for source in DIMENSION_SOURCES[t]))
+        month = self.study.month if with_facts else None
+        steps = [
+            partial(self.add_periods, months)
+            if table is star.DIM_PERIODS
+            else partial(self._update_dimension, table, month, rebuild)
+            for table in tables
+        ]
+        run_together(self.spark, steps)
+
+    def _update_dimension(self, table: star.Table, month: str | None, rebuild: bool) -> None:
+        release, notes = self.release, notes_on(self.release, table.name)
+        unknown_op = release.notes.get(UNKNOWN_OP, "<")
+        origin = self.study.fingerprint(*DIMENSION_SOURCES[table])
+        origin += unknown_op if table is star.DIM_ACCREDITATIONS else ""
+        if notes.get("origin") == origin and (notes["as_defined"] or not rebuild):
+            return
+        notes.update(origin=origin, as_defined=rebuild or not release.paths(table.name))
+
+        registry = self.ledger() if month and table in star.TYPE_DIMENSIONS else None
+        defined, rejected = self.study.dimension(table, unknown_op, registry)
+        if rebuild:
+            in_use = self._keys_in_use(table, month)
+            writes = [partial(rebuild_members, release, table, defined, in_use, month)]
         else:
-            build, source = facts.fact_accreditations, study.accreditations
-            catalogue = star.DIM_ACCREDITATIONS
-        dedupe = release.notes[_dedupe_note(table, month)]
-        detail = build(study.in_scope(source), parents, members[catalogue], dedupe)
-        release.replace(table.name, detail, [month])
-
-    run_together(release.spark, [partial(write, *part) for part in due])
-    months = {month for _, month in due}
-    return {table: release.read(table.name, months) for table, _ in due}
-
-
-def _dedupe_note(table: star.Table, month: str) -> str:
-    return f"dedupe {table.name} {month}"
-
-
-def keep_members_in_use(release: Release, members: Tables) -> None:
-    """Carry over members that a rebuilt dimension has lost but that stored facts still name."""
-    previous = release.previous
-
-    def kept_any(table: star.Table) -> bool:
-        return not set(release.paths(table.name)).isdisjoint(previous.paths(table.name))
-
-    for fact in filter(kept_any, star.FACTS):
-        for key, table in fact.parents.items():
-            if table in members and not kept_any(table):
-                retired = previous.read(table.name).join(members[table], "id", "left_anti")
-                in_use = release.read(fact.name).selectExpr(f"{key} AS id").distinct()
-                release.append(table.name, retired.join(in_use, "id", "left_semi"), [RETIRED])
-
+            writes = [partial(merge_members, release, table, defined, month)]
+        if rejected is not None:
+            writes.append(partial(release.replace, rejected_table(table), rejected))
+        run_together(self.spark, writes)
+
+    def _keys_in_use(self, dimension: star.Table, replaced_month: str | None) -> DataFrame:
+        return union_all(
+            self.release.read(fact.name, set(self.release.slices(fact.name)) - {replaced_month})
+            .select(key)
+            .toDF("id")
+            for fact in star.FACTS
+            for key, parent in fact.parents.items()
+            if parent is dimension
+        )
+
+    def current(self, dimension: star.Table, months: Collection[str]) -> DataFrame:
+        """The stored members that the sources define; of the time dimension, those months."""
+        members = current_members(self.release, dimension)
+        if dimension is not star.DIM_PERIODS:
+            return members
+        return members.where(F.format_string("%04d/%02d", "ano", "mes").isin(*months))
+
+    def _is_appended(self, month: str) -> bool:
+        return notes_on(self.release, month).get("appended", False)
+
+    def _matchable(self, dimension: star.Table, is_appended: bool) -> DataFrame:
+        """The members that facts may name: all for an appended month, however it is reloaded."""
+        if is_appended:
+            return self.release.read(dimension.name)
+        if dimension is star.DIM_LOCALITIES:
+            # A stored neighbourhood keeps the name it came with, and may have been renamed since.
+            return self.study.dimension(dimension).members
+        return current_members(self.release, dimension)
+
+    def write_capacity(self, origins: Mapping[str, Origin]) -> None:
+        """Replace the capacity rows of the months that have an origin here."""
+        fact, beds = star.FACT_CAPACITY, self.study.in_scope(self.study.beds)
+        for is_appended in {self._is_appended(month) for month in origins}:
+            months = [month for month in origins if self._is_appended(month) == is_appended]
+            members = {t: self._matchable(t, is_appended) for t in facts.MATCHED_DIMENSIONS}
+            rows = facts.fact_capacity(self.ledger(), beds, members, months)
+            self.release.replace(fact.name, fact.conform(rows, f"competencia AS {SLICE}"), months)
+        for month, origin in origins.items():
+            notes_on(self.release, month).update(origin=origin, deliveries=[], appended_from=None)
+        self.drop_unused_ledgers()
+
+    def detail_source(self, table: star.Table) -> DataFrame:
+        """The source rows of a detail fact."""
+        study = self.study
+        return study.in_scope(study.services if table is star.FACT_SERVICES else study.accreditations)
+
+    def details(
+        self, table: star.Table, month: str, source: DataFrame, parents: facts.Parents
+    ) -> DataFrame:
+        """Rows of a detail fact, made in the way that is noted for the month."""
+        build = facts.fact_services if table is star.FACT_SERVICES else facts.fact_accreditations
+        members = self._matchable(CATALOGUES[table], self._is_appended(month))
+        dedupe = notes_on(self.release, month).get(f"dedupe {table.name}", False)
+        return build(source, parents, members, dedupe)
+
+    def write_details(self, tables: Collection[star.Table], month: str) -> None:
+        """Replace a month of the detail facts, which share one table of its :attr:`parents`."""
+        if not tables:
+            return
+        capacity = self.release.read(star.FACT_CAPACITY.name, [month])
+        facilities = self.release.read(star.DIM_FACILITIES.name)
+        self.parents[month] = facts.parents_of(capacity, facilities, self.ledger())
+        notes_on(self.release, month).update(appended_from=None)
+
+        def write(table: star.Table) -> None:
+            rows = self.details(table, month, self.detail_source(table), self.parents[month])
+            self.release.replace(table.name, rows, [month])
+
+        run_together(self.spark, [partial(write, table) for table in tables])
+
+    def stage(
+        self, tables: Collection[star.Table], dedupe: bool | None = False, rebuild: bool = False
+    ) -> None:
+        """Write the study month of some facts, after whatever they refer to that is out of date.
+
+        If capacity rows are replaced, the month's stored details are reloaded too. These, and with
+        a ``dedupe`` of None all details, are loaded in the way they were before.
+        """
+        capacity, month = star.FACT_CAPACITY, self.study.month
+        details = [table for table in tables if table in star.DETAIL_FACTS]
+        if dedupe is not None:
+            notes_on(self.release, month).update({f"dedupe {t.name}": dedupe for t in details})
+        dependants = stored_details(self.release, [month])
+
+        needed = dimensions_of([capacity, *tables, *dependants])
+        steps = [
+            partial(self.update_dimensions, needed, [month], rebuild),
+            partial(self.study.capacity_origins, [month]),
+        ]
+        _, origins = run_together(self.spark, steps)
+        if capacity in tables or origin_of(self.release, month) != origins[month]:
+            self.write_capacity(origins)
+            details = [table for table in star.DETAIL_FACTS if table in {*details, *dependants}]
+        self.write_details(details, month)
+
+    def build(self) -> tuple[Tables, dict[star.Table, TableSize]]:
+        """Rebuild all ten tables for the study month, and check them whole; return them as checked.
+
+        Raises ``IntegrityError`` if a declared constraint is broken, which makes the release
+        discard what it wrote.
+        """
+        month = self.study.month
+        notes_on(self.release, month).update(appended=False)
+        self.stage(star.FACTS, rebuild=True)
+        tables = {table: self.current(table, [month]) for table in star.DIMENSIONS}
+        tables |= {fact: self.release.read(fact.name, [month]) for fact in star.FACTS}
+        return tables, require_integrity(tables)
+
+
+def build(store: Store, study: Study) -> dict[star.Table, TableSize]:
+    """:meth:`Load.build` the warehouse and publish it."""
+    with store.release() as release:
+        return Load(release, study).build()[1]
 
-def stage(
-    release: Release, study: Study, tables: Collection[star.Table], dedupe: bool = False
-) -> Loaded:
-    """Write the study month of the given facts, after whatever they refer to that is out of date.
 
-    If capacity rows are replaced, the month's stored details are reloaded too, in the way they
-    were loaded before. Raises ``IntegrityError`` if a declared constraint is broken, which makes
-    the release discard what it wrote.
-    """
-    star.create_warehouse(release)
-    capacity, month = star.FACT_CAPACITY, study.month
-    details = [table for table in tables if table in star.DETAIL_FACTS]
-    release.notes.update({_dedupe_note(table, month): dedupe for table in details})
-    dependants = stored_details(release, [month])
-
-    needed = dimensions_of([capacity, *tables, *dependants])
-    steps = [
-        partial(refresh_dimensions, release, study, needed, [month]),
-        partial(study.capacity_fingerprints, [month]),
-    ]
-    members, origins = run_together(release.spark, steps)
-    if capacity in tables or not is_current(release, capacity, month, origins[month]):
-        write_capacity(release, study, members, origins)
-        details = [table for table in star.DETAIL_FACTS if table in {*details, *dependants}]
-    loaded = members | {capacity: release.read(capacity.name, [month])}
-    loaded |= write_details(release, study, members, [(table, month) for table in details])
-    sizes = require_integrity(loaded)
-    keep_members_in_use(release, members)
-    return Loaded(loaded, sizes)
-
-
-def load(
-    store: Store, study: Study, tables: Collection[star.Table], dedupe: bool = False
-) -> Loaded:
-    """:func:`stage` the tables and publish them all together."""
+def load_fact(store: Store, study: Study, fact: star.Table, dedupe: bool = False) -> Load:
+    """:meth:`Load.stage` one fact, check what that wrote, and publish it all together."""
     with store.release() as release:
-        return stage(release, study, tables, dedupe)
+        load = Load(release, study)
+        load.stage([fact], dedupe)
+        check_changes(release)
+        return load
 
 
 def append_month(store: Store, study: Study) -> None:
     """Publish the study month's new members and its three facts together, after checking them.
 
-    If the month was appended from the same files before, nothing is written. Its fingerprint is
-    one that no other load computes, as these facts may name members that the sources have lost.
+    If the month stands as it was appended from these same files, nothing is written.
     """
-    month, stored = study.month, store.latest()
-    sources = _dimension_origins(stored, study, star.DIMENSIONS).values()
-    origin = ":".join(["appended", study.fingerprint(schemas.BEDS), *dict.fromkeys(sources)])
-    if is_current(stored, star.FACT_CAPACITY, month, origin):
+    sources = study.fingerprint(*(table for table in schemas.SCHEMAS if table != schemas.MAPS))
+    if notes_on(store.latest(), study.month).get("appended_from") == sources:
         return
     with store.release() as release:
-        star.create_warehouse(release)
-        details = [(table, month) for table in star.DETAIL_FACTS]
-        for detail in details:
-            release.notes.setdefault(_dedupe_note(*detail), False)
-        members = extend_dimensions(release, study)
-        written = write_capacity(release, study, members, {month: origin})
-        written |= write_details(release, study, members, details)
-        require_integrity(members | written)
-
-
-def load_dimensions(
-    store: Store,
-    study: Study,
-    tables: Collection[star.Table],
-    months: Collection[str] = (),
-    **notes: str,
-) -> Tables:
-    """Refresh, check and publish dimensions on their own, leaving the facts as they are."""
+        notes_on(release, study.month).update(appended=True)
+        Load(release, study).stage(star.FACTS, dedupe=None)
+        notes_on(release, study.month).update(appended_from=sources)
+        check_changes(release)
+
+
+def backfill(
+    store: Store, study: Study, reload: Collection[str] = (), months_per_release: int = 12
+) -> None:
+    """Load the capacity of the months to ``reload`` and of all that are missing or out of date."""
+    origins, stored = study.capacity_origins(), store.latest()
+    if reload:
+        origins |= study.capacity_origins(reload)
+    due = sorted(m for m, origin in origins.items() if m in reload or origin_of(stored, m) != origin)
+    if not due:
+        return
+    with store.release() as release:
+        needed = dimensions_of([star.FACT_CAPACITY, *stored_details(stored, due)])
+        Load(release, study).update_dimensions(needed, origins)
+        check_changes(release)
+    for first in range(0, len(due), months_per_release):
+        with store.release() as release:
+            load, batch = Load(release, study), due[first : first + months_per_release]
+            load.write_capacity({month: origins[month] for month in batch})
+            for month in batch:
+                load.write_details(stored_details(release, [month]), month)
+            check_changes(release)
+
+
+def load_dimension(
+    store: Store, study: Study, table: star.Table, months: Collection[str] = (), **notes: str
+) -> DataFrame:
+    """Rebuild, check and publish one dimension, leaving the facts as they are; return its members."""
     with store.release() as release:
-        star.create_warehouse(release)
         release.notes.update(notes)
-        members = refresh_dimensions(release, study, tables, months)
-        require_integrity(members)
-        keep_members_in_use(release, members)
-        return members
+        load = Load(release, study)
+        load.update_dimensions([table], months, rebuild=True, with_facts=False)
+        check_changes(release)
+        return load.current(table, months)

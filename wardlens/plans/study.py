@@ -2,26 +2,30 @@
 
 import hashlib
 import threading
-from collections.abc import Callable, Collection
-from functools import cache, cached_property
+from collections.abc import Collection, Mapping
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.defaults import STUDY_MONTH
-from wardlens.functions.months import is_month, parse_month
+from wardlens.functions.months import parse_month
 from wardlens.functions.sphere import valid_coordinates
 from wardlens.operators import dimensions, facilities
+from wardlens.operators.beds import bed_checksums
+from wardlens.operators.changes import checksum, row_digest
 from wardlens.operators.dimensions import Dimension
 from wardlens.operators.facts import summarise_registry, unstored_capacity
+from wardlens.operators.geocoding import POINTS_TABLE, with_found_points
 from wardlens.operators.joins import lookup
 from wardlens.operators.relational import filter_municipality
 from wardlens.operators.rulebook import Rulebook, compile_rules
 from wardlens.operators.rules import apply_rulebook
 from wardlens.sources import schemas, star
-from wardlens.sources.folders import Folder
-from wardlens.sources.registry import scan_registry
-from wardlens.sources.scratch import materialize
+from wardlens.sources.registry import fingerprint_files, scan_registry
+from wardlens.sources.scratch import materialize, once
+from wardlens.sources.store import Store
 
 _CLEANING_SOURCES = (schemas.FACILITIES, schemas.RULES)
 _TYPE_COLUMNS = ("tipo_estabelecimento", "tipo_prestador")
@@ -38,15 +42,12 @@ DIMENSION_SOURCES = {
 }
 
 
-def _once(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
-    """A function that calls ``build`` the first time only, even if several threads ask at once."""
-    lock, cached = threading.Lock(), cache(build)
+class Origin(NamedTuple):
+    """Fingerprints of all that a month's capacity rows rest on; ``beds`` is None if not known."""
 
-    def result() -> DataFrame:
-        with lock:
-            return cached()
-
-    return result
+    registry: str
+    gazetteer: int
+    beds: int | None
 
 
 class Study:
@@ -54,7 +55,9 @@ class Study:
 
     With a ``municipality``, the rules, the gazetteer and the facility dimension, and therefore
     the facts, cover that municipality alone. The other dimensions cover the whole registry. With
-    a ``cutoff``, the registry is taken as it stood before that UTC day.
+    a ``cutoff``, the registry is taken as it stood before that UTC day. ``elsewhere`` names the
+    folder of each table that is not to be read from ``source``. With ``points``, a folder that
+    geocoding has published to, facilities have the points found there instead of their own.
     """
 
     def __init__(
@@ -64,6 +67,8 @@ class Study:
         month: str = STUDY_MONTH,
         municipality: str | None = None,
         cutoff: str | None = None,
+        elsewhere: Mapping[str, str] | None = None,
+        points: str | None = None,
     ):
         parse_month(month)
         self.spark = spark
@@ -71,10 +76,12 @@ class Study:
         self.month = month
         self.municipality = municipality
         self.cutoff = cutoff
-        self._inventories: dict[str, list] = {}
-        # Loads build several tables side by side, and what these share is stored only once.
-        self._compile = _once(lambda: compile_rules(self.rules))
-        self._store_fact_rows = _once(lambda: materialize(self._select_fact_rows()))
+        self.points = points
+        self._folders = dict.fromkeys(schemas.SCHEMAS, source) | dict(elsewhere or {})
+        self._file_prints: dict[str, str] = {}
+        self._listing = threading.Lock()
+        # Loads build several tables side by side, and the rules are compiled for them only once.
+        self._compile = once(lambda: compile_rules(self.rules))
 
     def fingerprint(self, *tables: str) -> str:
         """A text that changes with the scope, and when a file of these source tables does.
@@ -82,30 +89,37 @@ class Study:
         A table is listed the first time it is asked for. Ask before reading it, so that a file
         which arrives in between counts as a change the next time.
         """
-        folder = Folder(self.spark.sparkContext, self.source)
-        for table in set(tables) - set(self._inventories):
-            self._inventories.setdefault(table, folder.inventory(f"{table}.parquet"))
-        listed = (self.municipality, [self._inventories[table] for table in tables])
+        with self._listing:
+            if unlisted := {t: self._folders[t] for t in tables if t not in self._file_prints}:
+                self._file_prints |= fingerprint_files(self.spark, unlisted)
+        listed = (self.municipality, [self._file_prints[table] for table in tables])
         if self.cutoff and schemas.FACILITIES in tables:
             listed += (self.cutoff,)
         return hashlib.sha256(repr(listed).encode()).hexdigest()
 
-    def capacity_fingerprints(self, months: Collection[str] | None = None) -> dict[str, str]:
-        """For each month, a text that changes with anything that its capacity rows rest on.
+    @property
+    def registry_state(self) -> str:
+        """The :meth:`fingerprint` of what the cleaned registry is made from."""
+        return self.fingerprint(*_CLEANING_SOURCES)
+
+    def capacity_origins(self, months: Collection[str] | None = None) -> dict[str, Origin]:
+        """The origin that each month's capacity rows would have if they were loaded now.
 
         By default the months are the study month and all well-formed ones with bed reports. Bed
-        rows enter by content, so a late file changes only the months that it speaks of.
+        rows enter by content, so a late file changes only the months that it speaks of. So do the
+        neighbourhoods' names, so that new population figures change none.
         """
-        common = self.fingerprint(*_CLEANING_SOURCES, schemas.GAZETTEER)
-        wanted = is_month("competencia") if months is None else F.col("competencia").isin(*months)
-        content = F.xxhash64("co_unidade", "qt_exist", F.isnull("qt_exist"), "qt_sus")
-        checksum = F.sum(content.cast("decimal(20,0)"))
-        sums = self.beds.where(wanted).groupBy("competencia").agg(checksum)
-        checksums = dict.fromkeys(months or [self.month], 0) | dict(sums.collect())
-        return {month: f"{common}:{beds}" for month, beds in sorted(checksums.items())}
+        checksums = dict.fromkeys(months or [self.month], 0) | bed_checksums(self.beds, months)
+        shared = self.registry_state, self._names_checksum
+        return {month: Origin(*shared, beds) for month, beds in sorted(checksums.items())}
+
+    @cached_property
+    def _names_checksum(self) -> int:
+        names = checksum(row_digest(["id", "municipio_cod_correios", "bairro_nome"]))
+        return int(self.dimension(star.DIM_LOCALITIES).members.agg(names).first()[0] or 0)
 
     def _scan(self, table: str) -> DataFrame:
-        return scan_registry(self.spark, self.source, table)
+        return scan_registry(self.spark, self._folders[table], table)
 
     def in_scope(self, rows: DataFrame, column: str | None = None) -> DataFrame:
         """The rows that belong to the studied municipality, or all if there is none."""
@@ -175,28 +189,35 @@ class Study:
         """The spellings that match no neighbourhood even after the rules."""
         return facilities.leftover_spellings(self.cleaned, self.neighbourhoods)
 
-    @property
+    @cached_property
     def fact_rows(self) -> DataFrame:
-        """The few columns of the cleaned registry that the facts and type dimensions rest on.
+        """The few columns of the cleaned registry that facts rest on, and each row's ``digest``.
 
         Of the rows outside the studied municipality, only the types are kept.
         """
-        return self._store_fact_rows()
-
-    def _select_fact_rows(self) -> DataFrame:
-        rows = self.cleaned.select("co_unidade", "no_bairro", *_TYPE_COLUMNS, "atende_sus")
+        digest = row_digest(schemas.FACILITY_COLUMNS).alias("digest")
+        rows = self.cleaned.select("co_unidade", "no_bairro", *_TYPE_COLUMNS, "atende_sus", digest)
         if self.municipality is None:
             return rows
         types = rows.select(*_TYPE_COLUMNS).distinct()
         return self.in_scope(rows).unionByName(types, allowMissingColumns=True)
 
-    def dimension(self, table: star.Table, unknown_op: str = "<") -> Dimension:
-        """A dimension other than time, as the sources define it."""
+    def dimension(
+        self, table: star.Table, unknown_op: str = "<", fact_rows: DataFrame | None = None
+    ) -> Dimension:
+        """A dimension other than time, as the sources define it.
+
+        A stored copy of :attr:`fact_rows` spares the type dimensions a pass over the registry.
+        """
+
+        def typed() -> DataFrame:
+            return self.cleaned if fact_rows is None else fact_rows
+
         builders = {
             star.DIM_LOCALITIES: lambda: dimensions.dim_localities(self.gazetteer),
             star.DIM_FACILITIES: lambda: dimensions.dim_facilities(self.in_scope(self.cleaned)),
-            star.DIM_FACILITY_TYPES: lambda: dimensions.dim_facility_types(self.fact_rows),
-            star.DIM_PROVIDER_TYPES: lambda: dimensions.dim_provider_types(self.fact_rows),
+            star.DIM_FACILITY_TYPES: lambda: dimensions.dim_facility_types(typed()),
+            star.DIM_PROVIDER_TYPES: lambda: dimensions.dim_provider_types(typed()),
             star.DIM_SERVICES: lambda: dimensions.dim_services(self.services),
             star.DIM_ACCREDITATIONS: lambda: dimensions.dim_accreditations(
                 self.accreditations, unknown_op
@@ -215,8 +236,10 @@ class Study:
         return unstored_capacity(summary, self.in_scope(self.beds), localities, self.month)
 
     def _newest(self, registry: DataFrame) -> DataFrame:
-        versions = facilities.latest_versions(self.in_scope(registry))
-        return facilities.with_beds(facilities.standardize(versions), self.beds, self.month)
+        versions = facilities.standardize(facilities.latest_versions(self.in_scope(registry)))
+        if self.points:
+            versions = with_found_points(versions, Store(self.spark, self.points).read(POINTS_TABLE))
+        return facilities.with_beds(versions, self.beds, self.month)
 
     @cached_property
     def latest(self) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Every load is checked against the declared constraints and then published together with the tables
 it refers to, so a failed or stopped load changes nothing. Keys derive from content, so a rerun
-keeps them. Facts are stored by month, and a load replaces only its own; it builds on the stored
-dimensions, and rewrites only those whose sources have changed. Without a ``warehouse`` folder, the
-tables last as long as the application.
+keeps them. Facts are stored by month, and a load replaces only its own. It adds to the dimensions
+the members that they lack and leaves the stored ones alone; those take new values only from their
+own loads and from a whole build. Without a ``warehouse`` folder, the tables last as long as the
+application.
 """
 
 from collections.abc import Sequence
@@ -17,22 +18,18 @@ from wardlens.defaults import NEXT_MONTH, STUDY_MONTH, STUDY_MUNICIPALITY
 from wardlens.functions.codes import municipality_of
 from wardlens.functions.keys import surrogate_key
 from wardlens.functions.measures import sums
-from wardlens.operators import dimensions, reports
-from wardlens.operators.checks import TableSize, require_integrity
-from wardlens.operators.facts import describe_capacity
+from wardlens.operators import dimensions, members, reports
+from wardlens.operators.checks import TableSize
+from wardlens.operators.facts import describe_capacity, with_detail_counts
 from wardlens.operators.joins import lookup, lookup_dimensions
 from wardlens.operators.relational import project_columns, repeat_rows
 from wardlens.plans import loading
 from wardlens.plans.study import Study
 from wardlens.sources import star
+from wardlens.sources.lookups import Keys
 from wardlens.sources.scratch import materialize, run_together
 from wardlens.sources.store import Store
 
-_DETAIL_COUNTS = {
-    "service_rows": star.FACT_SERVICES,
-    "accreditation_rows": star.FACT_ACCREDITATIONS,
-}
-
 
 def build_warehouse(
     spark: SparkSession,
@@ -48,7 +45,7 @@ def build_warehouse(
     registry is taken as it stood before that UTC day.
     """
     study = Study(spark, source, month, cutoff=cutoff)
-    sizes = loading.load(Store(spark, warehouse), study, star.TABLES).sizes
+    sizes = loading.build(Store(spark, warehouse), study)
     rows = [F.struct(*map(F.lit, (table.name, *size))) for table, size in sizes.items()]
     columns = ", ".join(["table_name string", *(f"{name} long" for name in TableSize._fields)])
     listed = F.array(*(row.cast(f"struct<{columns}>") for row in rows))
@@ -65,42 +62,33 @@ def append_warehouse_month(
     hold a warehouse already.
 
     Returns the capacity rows, beds and detail rows of each stored month, municipality and provider
-    type, and in ``new_member_rows`` the capacity rows of facility versions that this month brought.
+    type. ``new_member_rows`` counts the capacity rows whose facility version their month added.
     """
     store = Store(spark, warehouse)
-    if warehouse and star.FACT_CAPACITY.name not in store.latest():
-        raise LookupError(f"no warehouse has been published in {warehouse}")
+    if warehouse:
+        loading.require_warehouse(store)
     loading.append_month(store, Study(spark, source, month))
 
     published = store.latest()
     stored = {table: published.read(table.name) for table in star.TABLES}
-    added = published.read(star.DIM_FACILITIES.name, [loading.added_with(month)])
-    facilities = (
-        stored[star.DIM_FACILITIES]
-        .select("id", municipality_of("codigo_unidade").alias("municipio"))
-        .join(added.selectExpr("id", "true AS is_new"), "id", "left")
+    facilities = members.with_provenance(published, star.DIM_FACILITIES).select(
+        "id", municipality_of("codigo_unidade").alias("municipio"), "arrival", "first_month"
     )
     parents = {
         "id_estabelecimento": facilities,
         "id_tempo": stored[star.DIM_PERIODS],
         "id_tipo_prestador": stored[star.DIM_PROVIDER_TYPES].toDF("id", "tipo_prestador"),
     }
+    is_new = f"arrival = '{members.ADDED}' AND first_month = format_string('%04d/%02d', ano, mes)"
     return (
-        lookup_dimensions(_with_detail_counts(stored[star.FACT_CAPACITY], stored), parents)
+        lookup_dimensions(with_detail_counts(stored[star.FACT_CAPACITY], stored), parents)
         .groupBy("ano", "mes", "municipio", "tipo_prestador")
-        .agg(*_capacity_totals(), F.count("is_new").alias("new_member_rows"))
+        .agg(*_capacity_totals(), F.count_if(F.expr(is_new)).alias("new_member_rows"))
     )
 
 
-def _with_detail_counts(capacity: DataFrame, tables: loading.Tables) -> DataFrame:
-    for name, table in _DETAIL_COUNTS.items():
-        counts = tables[table].groupBy("id_estabelecimento_capacidade").count().toDF("id", name)
-        capacity = capacity.join(counts, "id", "left").fillna(0, [name])
-    return capacity
-
-
 def _capacity_totals() -> list[Column]:
-    return [F.count("*").alias("capacity_rows"), *sums("leitos", "leitos_sus", *_DETAIL_COUNTS)]
+    return [F.count("*").alias("capacity_rows"), *sums("leitos", "leitos_sus", *star.DETAIL_COUNTS)]
 
 
 def run_city_study(
@@ -115,9 +103,8 @@ def run_city_study(
     Returns the capacity rows, beds and detail rows of each region and provider type.
     """
     with Store(spark, output).release() as release:
-        for table in star.TABLES:
-            release.withdraw(table.name)
-        loaded, _ = loading.stage(release, Study(spark, source, month, municipality), star.TABLES)
+        loading.withdraw_warehouse(release)
+        loaded, _ = loading.Load(release, Study(spark, source, month, municipality)).build()
         capacity = materialize(describe_capacity(loaded[star.FACT_CAPACITY], loaded))
         localities = loaded[star.DIM_LOCALITIES].withColumnRenamed(
             "municipio_cod_correios", "municipio"
@@ -130,14 +117,14 @@ def run_city_study(
         run_together(spark, [partial(release.replace, *report) for report in written.items()])
 
     return (
-        _with_detail_counts(capacity, loaded)
+        with_detail_counts(capacity, loaded)
         .groupBy("regiao_nome", "regiao_descricao", "tipo_prestador")
         .agg(*_capacity_totals())
     )
 
 
 def _load_dimension(study: Study, warehouse: str | None, table: star.Table, **options) -> DataFrame:
-    return loading.load_dimensions(Store(study.spark, warehouse), study, [table], **options)[table]
+    return loading.load_dimension(Store(study.spark, warehouse), study, table, **options)
 
 
 def load_dim_periods(
@@ -203,8 +190,9 @@ def load_fact_capacity(
     Returns the stored rows, with each key replaced by what it stands for.
     """
     fact = star.FACT_CAPACITY
-    loaded, _ = loading.load(Store(spark, warehouse), Study(spark, source, month), [fact])
-    return describe_capacity(loaded[fact], loaded).select(
+    stored = loading.load_fact(Store(spark, warehouse), Study(spark, source, month), fact).release
+    named = {table: stored.read(table.name) for table in fact.parents.values()}
+    return describe_capacity(stored.read(fact.name, [month]), named).select(
         "id",
         "ano",
         "mes",
@@ -220,17 +208,15 @@ def load_fact_capacity(
 
 
 def _load_detail(study: Study, warehouse: str | None, table: star.Table, dedupe: bool) -> DataFrame:
-    loaded, _ = loading.load(Store(study.spark, warehouse), study, [table], dedupe)
-    naming = {"id_estabelecimento": star.DIM_FACILITIES, "id_localidade": star.DIM_LOCALITIES}
-    capacity = lookup_dimensions(
-        loaded[star.FACT_CAPACITY], {key: loaded[parent] for key, parent in naming.items()}
-    )
-    described = loaded | {
-        star.FACT_CAPACITY: capacity.select("id", "codigo_unidade", "bairro_cod_correios")
+    load = loading.load_fact(Store(study.spark, warehouse), study, table, dedupe)
+    localities = {"id_localidade": load.release.read(star.DIM_LOCALITIES.name)}
+    capacity = lookup_dimensions(load.parents[study.month].rows, localities)
+    parents = {
+        key: capacity if parent is star.FACT_CAPACITY else load.release.read(parent.name)
+        for key, parent in table.parents.items()
     }
-    parents = {key: described[parent] for key, parent in table.parents.items()}
     own = [name for name in table.fields if name not in parents]
-    return lookup_dimensions(loaded[table], parents).select(
+    return lookup_dimensions(load.release.read(table.name, [study.month]), parents).select(
         "id", "codigo_unidade", "bairro_cod_correios", "codigo", "descricao", *own
     )
 
@@ -277,25 +263,8 @@ def backfill_capacity_months(
     stopped backfill goes on where it was. Returns the stored rows and beds of each municipality
     and month.
     """
-    study, store, fact = Study(spark, source), Store(spark, warehouse), star.FACT_CAPACITY
-    origins, stored = study.capacity_fingerprints(), store.latest()
-    if reload:
-        origins |= study.capacity_fingerprints(reload)
-    due = sorted(
-        month
-        for month, origin in origins.items()
-        if month in reload or not loading.is_current(stored, fact, month, origin)
-    )
-    if due:
-        needed = loading.dimensions_of([fact, *loading.stored_details(stored, due)])
-        members = loading.load_dimensions(store, study, needed, origins)
-        for first in range(0, len(due), months_per_release):
-            with store.release() as release:
-                batch = {month: origins[month] for month in due[first : first + months_per_release]}
-                details = [(t, m) for m in batch for t in loading.stored_details(release, [m])]
-                written = loading.write_capacity(release, study, members, batch)
-                written |= loading.write_details(release, study, members, details)
-                require_integrity(members | written)
+    store, fact = Store(spark, warehouse), star.FACT_CAPACITY
+    loading.backfill(store, Study(spark, source), reload, months_per_release)
 
     published = store.latest()
     parents = {key: published.read(fact.parents[key].name) for key in ("id_tempo", "id_localidade")}
@@ -321,14 +290,15 @@ def match_loaded_facilities(
     """Preview a reload: each distinct cleaned row, once per dimension row that has its code.
 
     Compares with the dimension stored in ``warehouse``, or else with the one that a load would
-    build. Nothing is written.
+    build. A source of a few facilities reads only their row groups of it. Nothing is written.
     """
     study, table = Study(spark, source), star.DIM_FACILITIES
     if warehouse:
-        members = Store(spark, warehouse).read(table.name)
+        codes = Keys(study.registry.select("co_unidade"))
+        versions = codes.pick(Store(spark, warehouse).read(table.name), table.lookup_key)
     else:
-        members = study.dimension(table).members
-    loaded = members.groupBy("codigo_unidade").count().toDF("co_unidade", "matches")
+        versions = study.dimension(table).members
+    loaded = versions.groupBy("codigo_unidade").count().toDF("co_unidade", "matches")
     matched = lookup(study.cleaned.distinct(), loaded, ["co_unidade"], "inner")
     key = {"id": surrogate_key("reload", *dimensions.VERSION_PARTS, "copy")}
     pairs = project_columns(repeat_rows(matched, "matches"), dimensions.FACILITY_SOURCES, key)

@@ -24,14 +24,6 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(path))
 
-    def inventory(self, name: str) -> list[tuple[str, int, int]]:
-        """The path, size and modification time of a file, or of each file under a subfolder."""
-        files, found = self._files.listFiles(self._path(name), True), []
-        while files.hasNext():
-            file = files.next()
-            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
-        return sorted(found)
-
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._path(name))

@@ -1,8 +1,11 @@
 """Reads the source tables, each stored as ``<folder>/<table>.parquet``: a file or a directory."""
 
+import functools
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlens.sources.schemas import SCHEMAS
 
@@ -18,6 +21,29 @@ def scan_registry(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
 
 
+def list_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """The ``table``, ``path``, ``length`` and time of each file of tables, given their folders.
+
+    Spark lists the files, in parallel where there are many folders, and opens none of them.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listings = [
+        reader.load(f"{folder}/{table}.parquet").selectExpr(
+            f"'{table}' AS table", "path", "length", "modificationTime"
+        )
+        for table, folder in folders.items()
+    ]
+    return functools.reduce(lambda files, more: files.union(more), listings)
+
+
+def fingerprint_files(spark: SparkSession, folders: Mapping[str, str]) -> dict[str, str]:
+    """For each table, a text that changes when one of its files is added, removed or changed."""
+    digest = "CAST(xxhash64(path, length, modificationTime) AS decimal(20, 0))"
+    summary = F.expr(f"concat_ws(':', count(*), sum({digest}))")
+    found = list_files(spark, folders).groupBy("table").agg(summary).collect()
+    return dict.fromkeys(folders, "no files") | dict(found)
+
+
 def stream_registry(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import functools
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -59,12 +60,32 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     table lets later steps prune columns and tells the planner its true size, which is what
     decides whether it may be broadcast. ``reader`` hands the table over to another session.
     """
-    spark, folder = reader or rows.sparkSession, _short_lived.get()
-    path = f"{folder.uri}/{folder.reserve('')}" if folder else scratch_path(spark)
+    spark = reader or rows.sparkSession
+    path = _table_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_bucketed(rows: DataFrame, *keys: str) -> DataFrame:
+    """:func:`materialize` in buckets by the keys, so that joins on them never shuffle this table.
+
+    Only the catalogue can say that files are bucketed, so the table has a name there for a moment.
+    """
+    spark, name = rows.sparkSession, f"wardlens_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer.saveAsTable(name, "parquet", path=_table_path(spark))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _table_path(spark: SparkSession) -> str:
+    folder = _short_lived.get()
+    return f"{folder.uri}/{folder.reserve('')}" if folder else scratch_path(spark)
+
+
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``build`` returns, and remove the intermediate tables that it made on the way."""
     path = scratch_path(spark)
@@ -82,6 +103,17 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
         return [action.result() for action in running]
 
 
+def once(build: Callable[[], Result]) -> Callable[[], Result]:
+    """A function that calls ``build`` the first time only, even if several threads ask at once."""
+    lock, cached = threading.Lock(), functools.cache(build)
+
+    def result() -> Result:
+        with lock:
+            return cached()
+
+    return result
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """:func:`materialize` several independent DataFrames at once."""
     writes = [functools.partial(materialize, rows) for rows in tables]

@@ -23,10 +23,14 @@ class Field:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A warehouse table. Besides its fields it has the primary key ``id``, a UUID."""
+    """A warehouse table. Besides its fields it has the primary key ``id``, a UUID.
+
+    Its files are laid out for finding the rows of a few values of ``lookup_key``.
+    """
 
     name: str
     fields: Mapping[str, Field] = field(repr=False)
+    lookup_key: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -85,6 +89,7 @@ DIM_FACILITIES = Table(
         "latitude": Field(DEGREES),
         "longitude": Field(DEGREES),
     },
+    lookup_key="codigo_unidade",
 )
 DIM_FACILITY_TYPES = Table("dim_tipos_estabelecimentos", {"nome": Field(required=True)})
 DIM_PROVIDER_TYPES = Table("dim_tipos_prestadores", {"nome": Field(required=True)})
@@ -116,7 +121,10 @@ FACT_CAPACITY = Table(
         "leitos": Field(LongType()),
         "leitos_sus": Field(LongType()),
         "atende_sus": Field(BooleanType()),
+        # The registry rows behind the row, and so how many times each bed report counts in it.
+        "repeticoes": Field(LongType()),
     },
+    lookup_key="id_estabelecimento",
 )
 FACT_SERVICES = Table(
     "fact_estabelecimentos_servicos",
@@ -126,6 +134,7 @@ FACT_SERVICES = Table(
         "ds_servico_especializado": Field(),
         **dict.fromkeys(CARE_FLAGS, Field(BooleanType())),
     },
+    lookup_key="id_estabelecimento_capacidade",
 )
 FACT_ACCREDITATIONS = Table(
     "fact_estabelecimentos_habilitacoes",
@@ -133,6 +142,7 @@ FACT_ACCREDITATIONS = Table(
         "id_estabelecimento_capacidade": Field(required=True, parent=FACT_CAPACITY),
         "id_habilitacao": Field(parent=DIM_ACCREDITATIONS),
     },
+    lookup_key="id_estabelecimento_capacidade",
 )
 
 DIMENSIONS = (
@@ -144,7 +154,10 @@ DIMENSIONS = (
     DIM_SERVICES,
     DIM_ACCREDITATIONS,
 )
+TYPE_DIMENSIONS = (DIM_FACILITY_TYPES, DIM_PROVIDER_TYPES)
 DETAIL_FACTS = (FACT_SERVICES, FACT_ACCREDITATIONS)
+# The names under which reports count the rows of the detail facts.
+DETAIL_COUNTS = {"service_rows": FACT_SERVICES, "accreditation_rows": FACT_ACCREDITATIONS}
 FACTS = (FACT_CAPACITY, *DETAIL_FACTS)
 TABLES = (*DIMENSIONS, *FACTS)
 
@@ -152,7 +165,7 @@ TABLES = (*DIMENSIONS, *FACTS)
 def create_warehouse(release: Release) -> None:
     """Declare those of the ten typed tables that do not exist yet."""
     for table in TABLES:
-        release.create(table.name, table.schema)
+        release.create(table.name, table.schema, table.lookup_key)
 
 
 def append_table(release: Release, table: Table, rows: DataFrame) -> None:

@@ -9,24 +9,27 @@ point leaves the previous release in place::
     <folder>/_releases/0000000001.json
 
 A table may be cut into slices, such as months, so that a release rewrites only the slices it
-changes. A folder takes one writer at a time; a writer that finds itself overtaken fails.
+changes; to remove a few rows, it rewrites only their files and lists those as superseded. A folder
+takes one writer at a time; a writer that finds itself overtaken fails.
 """
 
 import copy
 import json
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlens.sources.folders import Folder
+from wardlens.sources.lookups import lookup_options
 from wardlens.sources.scratch import scratch_path
 
 RELEASES = "_releases"
 SLICE = "slice"
+FILE = "file"
 WHOLE_TABLE = "all"
 
 Slices = Collection[str] | None
@@ -67,15 +70,36 @@ class Snapshot:
             for path in self._tables[table]["slices"][name]
         ]
 
-    def read(self, table: str, slices: Slices = None) -> DataFrame:
-        """The table, or some slices of it; the files of other slices are not even listed."""
+    def read(self, table: str, slices: Slices = None, located: bool = False) -> DataFrame:
+        """The table, or some slices of it; the files of other slices are not even listed.
+
+        If ``located``, each row also says in which ``slice`` and ``file`` it lies.
+        """
         if table not in self:
             raise LookupError(f"no table {table} has been published in {self._folder.uri}")
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        if paths := self.paths(table, slices):
-            return self.spark.read.load(paths, self._tables[table].get("format", "parquet"), schema)
-        return self.spark.range(0).select(
-            *(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        return self._load(table, self.paths(table, slices), located)
+
+    def _load(self, table: str, paths: list[str], located: bool = False) -> DataFrame:
+        entry = self._tables[table]
+        schema = StructType.fromJson(entry["schema"])
+        if not paths:
+            fields = schema.add(FILE, "string").add(SLICE, "string") if located else schema
+            return self.spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
+        rows = self.spark.read.load(paths, entry.get("format", "parquet"), schema)
+        # Tests of this name are settled while planning, so files that fail them are never opened.
+        file = "substring_index(_metadata.file_path, '/', -2)"
+        if superseded := [name for own in entry.get("superseded", {}).values() for name in own]:
+            rows = rows.where(~F.expr(file).isin(superseded))
+        if not located:
+            return rows
+        folders = {
+            quote(path.rpartition("/")[2], safe="="): name
+            for name, own in entry["slices"].items()
+            for path in own
+        }
+        slice_of = F.from_json(F.lit(json.dumps(folders)), "map<string, string>")
+        return rows.withColumn(FILE, F.expr(file)).withColumn(
+            SLICE, slice_of[F.substring_index(FILE, "/", 1)]
         )
 
 
@@ -88,24 +112,34 @@ class Release(Snapshot):
     def __init__(self, spark: SparkSession, folder: Folder, manifest: dict):
         super().__init__(spark, folder, manifest)
         self.previous = Snapshot(spark, folder, copy.deepcopy(manifest))
+        self._carried_over: set[str] = set()
 
-    def create(self, table: str, schema: StructType) -> None:
-        """Declare an empty table, unless the table exists."""
-        self._tables.setdefault(table, {"schema": schema.jsonValue(), "slices": {}})
+    def create(self, table: str, schema: StructType, lookup_key: str | None = None) -> None:
+        """Declare an empty table, unless the table exists.
 
-    def withdraw(self, table: str) -> None:
-        """Leave the table out of this release. Its files stay, for readers of earlier ones."""
-        self._tables.pop(table, None)
+        Whatever is written to it from now on is laid out for looking rows up by ``lookup_key``.
+        """
+        entry = self._tables.setdefault(table, {"schema": schema.jsonValue(), "slices": {}})
+        if lookup_key:
+            entry["lookup_key"] = lookup_key
+
+    def withdraw(self, table: str, slices: Slices = None) -> None:
+        """Leave the table, or some slices, out of this release. The files stay, for earlier ones."""
+        if slices is None:
+            self._tables.pop(table, None)
+        for name in slices or ():
+            self._tables[table]["slices"].pop(name, None)
+            self._tables[table].get("superseded", {}).pop(name, None)
 
     def replace(self, table: str, rows: DataFrame, slices: Slices = None) -> DataFrame:
         """Write the rows in place of the table, or of the named slices; return them as written.
 
         If several slices are named, each row says in the column ``slice`` where it belongs.
         """
-        written = self._write(table, rows, slices)
-        if slices is None:
-            self.withdraw(table)
-        self.create(table, rows.drop(SLICE).schema)
+        written, key = self._write(table, rows, slices), self._lookup_key(table)
+        if table in self:
+            self.withdraw(table, slices)
+        self.create(table, rows.drop(SLICE).schema, key)
         self._tables[table]["slices"].update(written)
         return self.read(table, written)
 
@@ -124,6 +158,50 @@ class Release(Snapshot):
         for name, paths in written.items():
             self._tables[table]["slices"].setdefault(name, []).extend(paths)
 
+    def remove(self, table: str, rows: DataFrame) -> list[str]:
+        """Take out rows that were read ``located``, by their ``id``, and return their slices.
+
+        The other rows of their files are carried over to new files; no further file is touched.
+        """
+        files = rows.select(SLICE, FILE).distinct().collect()
+        slices, before = sorted({name for name, _ in files}), set(self.paths(table))
+        others = (
+            self.read(table, slices, located=True)
+            .where(F.col(FILE).isin([file for _, file in files]))
+            .join(rows.select("id"), "id", "left_anti")
+        )
+        self.append(table, others.hint("rebalance", FILE).drop(FILE), slices)
+        self._carried_over.update(set(self.paths(table)) - before)
+        for name, file in files:
+            self._tables[table].setdefault("superseded", {}).setdefault(name, []).append(file)
+        return slices
+
+    def added(self, table: str, slices: Slices = None) -> DataFrame | None:
+        """The rows that this release has put into the table; None if it has written none."""
+        paths = [path for path in self.paths(table, slices) if path not in self._kept_paths(table)]
+        return self._load(table, paths) if paths else None
+
+    def kept(self, table: str, slices: Slices = None) -> DataFrame | None:
+        """The rows that the table had before this release and still has; None if it has none."""
+        paths = [path for path in self.paths(table, slices) if path in self._kept_paths(table)]
+        return self._load(table, paths) if paths else None
+
+    def changed_slices(self, table: str) -> set[str]:
+        """The slices that this release has written to or removed rows from."""
+        entries = self._tables[table], self.previous._tables.get(table, {})
+        return {
+            name
+            for name in self.slices(table)
+            for part in ("slices", "superseded")
+            if entries[0].get(part, {}).get(name) != entries[1].get(part, {}).get(name)
+        }
+
+    def _kept_paths(self, table: str) -> set[str]:
+        return self._carried_over.union(self.previous.paths(table))
+
+    def _lookup_key(self, table: str) -> str | None:
+        return self._tables.get(table, {}).get("lookup_key")
+
     def merge(
         self,
         table: str,
@@ -146,11 +224,14 @@ class Release(Snapshot):
         names = [WHOLE_TABLE] if slices is None else list(slices)
         if not names:
             return {}
-        path = self._folder.reserve(f"{table}/")
+        path, options = self._folder.reserve(f"{table}/"), {}
+        if key := self._lookup_key(table):
+            rows = rows.sortWithinPartitions([SLICE, key] if len(names) > 1 else key)
+            options = lookup_options(key)
         if len(names) == 1:
-            rows.drop(SLICE).write.parquet(f"{self._folder.uri}/{path}")
+            rows.drop(SLICE).write.options(**options).parquet(f"{self._folder.uri}/{path}")
             return {names[0]: [path]}
-        rows.write.partitionBy(SLICE).parquet(f"{self._folder.uri}/{path}")
+        rows.write.options(**options).partitionBy(SLICE).parquet(f"{self._folder.uri}/{path}")
         written = {name: [] for name in names}
         for entry in self._folder.names(path):
             if entry.startswith(f"{SLICE}="):
