@@ -13,7 +13,9 @@ from wardlens.plans import (
     beds,
     boundaries,
     cleansing,
+    corrections,
     deliveries,
+    geocoding,
     history,
     indicator,
     layers,
@@ -26,9 +28,11 @@ from wardlens.streaming import registry as registry_streams
 
 JOB_MODULES = (
     warehouse,
+    corrections,
     deliveries,
     history,
     cleansing,
+    geocoding,
     audits,
     regions,
     beds,

@@ -1,12 +1,27 @@
-"""The job that keeps what each facility was at any time, beside what it is now."""
+"""Jobs that keep what each facility was at any time, and what that meant for each region."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from wardlens.operators.history import recorded_states, validity_periods, with_bed_months
+from wardlens.functions.measures import per_10k, ratio, sum_positive, sums, zero_if_null
+from wardlens.functions.months import index_of
+from wardlens.operators import history
+from wardlens.operators.beds import corrected_counts, facility_months
+from wardlens.operators.dimensions import reported_periods
+from wardlens.operators.joins import lookup
+from wardlens.operators.nearest import nearest
+from wardlens.operators.proximity import by_spot, with_point
 from wardlens.plans.study import Study
+from wardlens.sources.scratch import materialize
 from wardlens.sources.store import Store
 
 HISTORY_TABLE = "facility_history"
+REGION_ACCESS_TABLE = "region_access_by_month"
+
+# Residents have access if public beds are at most this far away.
+ACCESS_KM = 2
+
+_REGION = ["municipio", "regiao_nome"]
 
 
 def facility_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -17,5 +32,79 @@ def facility_history(spark: SparkSession, source: str, output: str | None = None
     the version that held when it began, in UTC. A rerun replaces the table.
     """
     study = Study(spark, source)
-    periods = validity_periods(recorded_states(study.cleaned, study.neighbourhoods))
-    return Store(spark, output).publish(HISTORY_TABLE, with_bed_months(periods, study.beds))
+    periods = history.validity_periods(history.recorded_states(study.cleaned, study.neighbourhoods))
+    return Store(spark, output).publish(HISTORY_TABLE, history.with_bed_months(periods, study.beds))
+
+
+def monitor_region_access(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Publish each region's SUS beds and its residents' distance to any, for every reported month.
+
+    A facility counts where it was when the month began, with that month's corrected beds; nothing
+    is carried forward. Residents lose access if beds were within 2 km in the calendar month before
+    and no longer are; that is null if the month before was not reported. A rerun replaces the table.
+    """
+    study = Study(spark, source)
+    reported = (month for (month,) in reported_periods(study.beds).collect())
+    months = sorted(map(index_of, {study.month, *reported}))
+    every_month, hospitals = F.explode(F.lit(months)), _hospitals_by_month(study)
+
+    residents = study.neighbourhoods.groupBy(*_REGION).agg(
+        sum_positive("bairro_populacao").alias("populacao")
+    )
+    beds = (
+        lookup(hospitals, study.neighbourhoods.select("bairro_cod_correios", *_REGION), ["bairro_cod_correios"])
+        .groupBy(*_REGION, "month")
+        .agg(*sums("leitos_sus"))
+    )
+    homes = with_point(study.neighbourhoods.where("bairro_populacao > 0"))
+    homes = homes.selectExpr(*_REGION, "bairro_cod_correios", "bairro_populacao AS residents", "point")
+    access = _access_by_month(homes.withColumn("month", every_month), hospitals)
+    has_previous = (F.col("month") - 1).isin(months)
+    series = (
+        residents.withColumn("month", every_month)
+        .join(beds, [*_REGION, "month"], "left")
+        .join(access, [*_REGION, "month"], "left")
+        .fillna(0, ["leitos_sus", "residents_within_2km"])
+        .select(
+            *_REGION,
+            F.expr("int(month DIV 12) AS ano"),
+            F.expr("int(month % 12 + 1) AS mes"),
+            "populacao",
+            "leitos_sus",
+            per_10k("leitos_sus").alias("leitos_sus_per_10k"),
+            "mean_distance_km",
+            "residents_within_2km",
+            F.when(has_previous, zero_if_null("losing")).alias("residents_losing_access"),
+        )
+    )
+    return Store(spark, output).publish(REGION_ACCESS_TABLE, series)
+
+
+def _hospitals_by_month(study: Study) -> DataFrame:
+    """The neighbourhood, point and SUS beds of each facility in each ``month`` that it has any."""
+    counts = corrected_counts(study.beds.where("co_leito IS NOT NULL"))
+    monthly = facility_months(counts.where("qt_sus > 0"), F.sum("qt_sus").alias("leitos_sus"))
+    codes = study.beds.where("qt_sus > 0").select("co_unidade").distinct()
+    versions = lookup(study.cleaned, codes, ["co_unidade"], "inner")
+    states = materialize(history.recorded_states(versions, study.neighbourhoods))
+    dated = history.as_months_began(monthly, history.validity_periods(states))
+    return materialize(dated.select("month", "bairro_cod_correios", "latitude", "longitude", "leitos_sus"))
+
+
+def _access_by_month(homes: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Each region's distances by month. All months are searched at once, each among its own beds."""
+    spots = by_spot(hospitals, keys=["month"]).withColumn("target", F.lit(0))
+    key = ["bairro_cod_correios", "month"]
+    found = nearest(homes.select(*key, "point"), spots, within=["month"])
+    has_access = (F.col("distance_km") <= ACCESS_KM).eqNullSafe(True)
+    had_access = F.lag(has_access).over(Window.partitionBy(key[0]).orderBy("month"))
+    return (
+        homes.join(found, key, "left")
+        .withColumn("loses", had_access & ~has_access)
+        .groupBy(*_REGION, "month")
+        .agg(
+            ratio(F.expr("sum(residents * distance_km)"), F.sum("residents")).alias("mean_distance_km"),
+            F.sum(F.when(has_access, F.col("residents"))).alias("residents_within_2km"),
+            F.expr("sum(residents) FILTER (WHERE loses) AS losing"),
+        )
+    )
