@@ -1,5 +1,9 @@
 """Long texts decide their own language; markup, suffix and host decide for the others."""
 
+import random
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,7 +86,7 @@ def test_addresses_and_markup_are_taken_apart(spark):
         host, web.domain_of(host), web.suffix_of(host), web.visible_text(F.col("html"))
     )
     assert [(*row[:3], row[3].split()) for row in parts.collect()] == [
-        ("a.b.example.co.uk", "example.co.uk", "uk", ["a", "b"]),
+        ("a.b.example.co.uk", "example.co.uk", "uk", ["a&amp;", "b"]),
         ("localhost", "localhost", "localhost", ["1", "<", "2"]),
         (None, None, None, ["<" * 50_000]),
     ]
@@ -99,3 +103,53 @@ def test_odd_rows_and_empty_tables(spark, model):
     assert identify_languages(pages_of(spark, []), model).count() == 0
     untaught = train_languages(spark.createDataFrame([], "lang string, text string"))
     assert rows_of(identify_languages(huge, untaught), "language") == [("und",)]
+
+
+def test_custom_elements_open_menus_and_entities_keep_their_text(spark, model):
+    german = SENTENCES["de"]
+    bodies = [
+        f"<nav-bar>x</nav-bar><style-guide><p>{german}</p>",
+        f"<nav><a>x</a><p>{german}</p>",
+        "<nav>" * 20_000 + german,
+        "".join(f"&#{ord(letter)};" for letter in german) + "&#" + "9" * 5_000,
+        f"1 < 2 {german} 3 > 2<footer class='a'><p>{SENTENCES['en'] * 3}</p></footer>",
+    ]
+    found = identify_languages(pages_of(spark, [(1, None, body) for body in bodies]), model)
+    assert rows_of(found, "text_language") == [("de",)] * len(bodies)
+
+
+def test_a_text_in_an_unknown_language_is_named_by_its_hints_or_not_at_all(spark, model):
+    russian = "собака и кошка не спят потому что между домами слишком шумно"
+    japanese = "家の間がうるさいので犬と猫は眠れません。鳥は近くの森で歌っています。"
+    rows = [
+        (1, "http://a.example.de/", f"<html lang='ru'>{russian}"),
+        (2, "http://b.example.jp/", japanese),
+        (3, "http://c.example.fr/", f"<html lang='fr'>{russian}"),
+    ]
+    found = identify_languages(pages_of(spark, rows), model)
+    expected = [(1, "ru", "und"), (2, "ja", "und"), (3, "und", "und")]
+    assert rows_of(found, "page_id", "language", "text_language") == expected
+
+
+def test_posteriors_match_plain_arithmetic_on_random_hosts(spark, model):
+    rng, words = random.Random(0), " ".join(SENTENCES.values()).split()
+    hosts = [(rng.choice("abc"), rng.choice("xy"), rng.choice(["de", "fr", "test"])) for _ in range(90)]
+    declared = [rng.choice([*model.languages, None]) for _ in hosts]
+    texts = [" ".join(rng.choices(words, k=rng.randrange(3))) for _ in hosts]
+    likelihoods, foreign, grams = model.likelihoods(pa.array(texts))
+    votes = likelihoods * (grams > 0)[:, None]
+    agreements = [own[model.languages.index(x)] for own, x in zip(votes, declared) if x and own.any()]
+    honesty, expected = (sum(agreements) + 1.5) / (len(agreements) + 2), []
+    for i, host in enumerate(hosts):
+        joint = (votes.sum(axis=0) + 1) / (votes.sum() + 3)
+        for level in (2, 1, 0):
+            others = votes[[other[level:] == host[level:] for other in hosts]].sum(axis=0) - votes[i]
+            joint = (others + 5 * joint) / (others.sum() + 5)
+        for hint, odds in ((declared[i], max(2 * honesty / (1 - honesty), 1)), (host[2], 5)):
+            joint *= [odds if language == hint else 1 for language in model.languages]
+        joint *= likelihoods[i]
+        chance = pytest.approx(joint.max() / joint.sum() * (1 - foreign[i]))
+        expected.append((i, model.languages[joint.argmax()], chance))
+    bodies = [f"<html lang='{x or ''}'>{text}" for x, text in zip(declared, texts)]
+    pages = pages_of(spark, [(i, ".".join(host), bodies[i]) for i, host in enumerate(hosts)])
+    assert rows_of(identify_languages(pages, model), "page_id", "language", "confidence") == expected

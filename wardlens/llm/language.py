@@ -6,9 +6,11 @@
 * A prior from the other pages of the host, smoothed towards those of its domain, then of its
   suffix, then of the whole corpus.
 
-A long text outweighs the rest, and a short or empty one is decided by it.
+A long text outweighs the rest, and a short or empty one is decided by it. A text that random
+n-grams explain better than any known language does is *foreign*, and only a hint can name it.
 """
 
+import html
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm import web
 from wardlens.llm.arrays import list_rows
-from wardlens.llm.training import softmax
+from wardlens.llm.training import sigmoid, softmax
 from wardlens.llm.words import Subwords, split_words
 from wardlens.llm.workers import Batches, map_batches, text_slices, whole_text
 from wardlens.operators.joins import lookup
@@ -35,6 +37,8 @@ OVERLAP = 9
 SMOOTHING_PAGES = 5.0
 # How much likelier a country's suffix is for a page in its language than for another.
 SUFFIX_ODDS = 5.0
+# The odds, before its text is read, that a page is in none of the model's languages.
+FOREIGN_ODDS = 0.01
 
 
 @dataclass(frozen=True)
@@ -44,10 +48,12 @@ class LanguageModel:
     languages: list[str]
     log_probabilities: np.ndarray
 
-    def likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's likelihood in each language, scaled to sum to 1, and its n-gram count."""
+    def likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's likelihoods scaled to sum to 1, its chance to be foreign, and its n-grams."""
         sums, counts = SUBWORDS.totals(split_words(pc.utf8_lower(texts)), self.log_probabilities)
-        return softmax(sums / OVERLAP), counts
+        advantage = (-np.log(SUBWORDS.buckets) * counts - sums.max(axis=1)) / OVERLAP
+        foreign = sigmoid(advantage + np.log(FOREIGN_ODDS)) * (counts > 0)
+        return softmax(sums / OVERLAP), foreign, counts
 
 
 def train_languages(docs: DataFrame) -> LanguageModel:
@@ -95,17 +101,22 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row of ``page_id``, ``url`` and ``html``: its ``language`` and ``confidence``.
 
     The evidence is returned too: ``text_language``, ``declared_language``, ``host`` and ``suffix``.
-    Whatever is null, empty, malformed or names an unknown language is simply no evidence, and a
-    page with none gets the corpus's commonest language. Ties go to the first language in
-    alphabetical order. Every row counts, repeated or not. Other columns are not carried over.
+    Whatever is null, empty or malformed is simply no evidence, and a page with none gets the
+    corpus's commonest language. Ties go to the first language in alphabetical order. A foreign text
+    gets the language unknown to the model that its markup or else its suffix names, or ``und``.
+
+    Every row counts, repeated or not, and an empty table gives no rows. A very long page must fit
+    in a task some twenty times over. Other columns are not carried over.
     """
     evidence = materialize(_read_evidence(pages, model))
     count = len(model.languages)
-    votes = [F.when(F.col("has_text"), F.col("likelihood")[i]).otherwise(0) for i in range(count)]
+    is_foreign = F.col("foreign_chance") > 0.5
+    is_voter = F.col("has_text") & ~is_foreign
+    votes = [F.when(is_voter, F.col("likelihood")[i]).otherwise(0) for i in range(count)]
     voting = evidence.withColumn("votes", F.array(*votes))
 
     declared = F.array_position(F.lit(model.languages), F.col("declared_language"))
-    agreement = F.when(F.col("has_text"), F.get("likelihood", (declared - 1).cast("int")))
+    agreement = F.when(is_voter, F.get("likelihood", (declared - 1).cast("int")))
     corpus_votes, agreeing, declaring = voting.agg(
         _sum_votes(count), F.sum(agreement), F.count(agreement)
     ).first()
@@ -120,19 +131,22 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     for hint, odds in hints:
         joint = _favoured(joint, model.languages, hint, odds)
 
+    def verdict(language: Column, chance: Column) -> Column:
+        return F.struct(language.alias("language"), chance.alias("confidence"))
+
+    foreign, share = F.col("foreign_chance"), F.array_max("joint") / _total(F.col("joint"))
+    found = F.when(~is_foreign, verdict(_likeliest("joint", model.languages), (1 - foreign) * share))
+    for (hint, _), trust in zip(hints, (honesty, SUFFIX_ODDS / (1 + SUFFIX_ODDS))):
+        found = found.when(~hint.isin(model.languages), verdict(hint, foreign * trust))
+    by_text = F.when(is_foreign, UNDETERMINED).when(is_voter, _likeliest("likelihood", model.languages))
+
     return (
         lookup(voting, _votes_by_host(voting, count), ["host"])
         .withColumn("suggested", web.suffix_language(F.col("suffix")))
         .withColumn("joint", joint)
-        .select(
-            "page_id",
-            _likeliest("joint", model.languages).alias("language"),
-            (F.array_max("joint") / _total(F.col("joint"))).alias("confidence"),
-            F.when(F.col("has_text"), _likeliest("likelihood", model.languages)).alias(
-                "text_language"
-            ),
-            *("declared_language", "host", "suffix"),
-        )
+        .withColumn("found", found.otherwise(verdict(F.lit(UNDETERMINED), foreign)))
+        .withColumn("text_language", by_text)
+        .select("page_id", "found.*", "text_language", "declared_language", "host", "suffix")
     )
 
 
@@ -142,8 +156,10 @@ def _read_evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
 
     def weigh(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            likelihoods, grams = shared.value.likelihoods(batch["text"])
+            texts = pa.array(map(html.unescape, batch["text"].to_pylist()), pa.string())
+            likelihoods, foreign, grams = shared.value.likelihoods(texts)
             weighed = batch.drop_columns("text").append_column("likelihood", list_rows(likelihoods))
+            weighed = weighed.append_column("foreign_chance", pa.array(foreign))
             yield weighed.append_column("has_text", pa.array(grams > 0))
 
     parsed = pages.select(
@@ -154,7 +170,7 @@ def _read_evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
     ).withColumn("text", whole_text())
     schema = (
         "page_id long, host string, declared_language string,"
-        " likelihood array<double>, has_text boolean"
+        " likelihood array<double>, foreign_chance double, has_text boolean"
     )
     return map_batches(parsed, weigh, schema).withColumns(
         {"domain": web.domain_of(F.col("host")), "suffix": web.suffix_of(F.col("host"))}

@@ -25,10 +25,13 @@ _HOST = r"^\s*+(?:[a-z][a-z0-9+.-]*+://|//)?+(?:[^/?#@]*+@)?+([^/?#:\s]*[^/?#:\s
 _DOMAIN = r"(?:^|\.)([^.]++\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]++))$"
 _DECLARATION = r"""(?i)<html\b[^<>]*?[\s:]lang\s*+=\s*+["']?\s*+([a-z]{2,3})(?![a-z])"""
 
-# Comments, then elements that are code or the same on every page, then any other tag or entity.
+# Comments, code, properly closed menus and footers, any other tag, and absurdly long entities.
 _NOT_CONTENT = (
-    r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav|footer)\b.*?(?:</\1\s*+>|\z)|[^<>]*+>)"
-    r"|&#?\w{1,10};"
+    r"(?is)<(?:!--.*?(?:-->|\z)"
+    r"|(script|style)(?=[\s/>]).*?(?:</\1\s*+>|\z)"
+    r"|(nav|footer)(?=[\s/>])(?:[^<]++|<(?!/?\2[\s/>]))*+</\2\s*+>"
+    r"|[a-z/!?][^<>]*+>)"
+    r"|&#[0-9]{100,}+;?"
 )
 
 
@@ -58,5 +61,5 @@ def declared_language(html: Column) -> Column:
 
 
 def visible_text(html: Column) -> Column:
-    """A page's own text, without markup, scripts, menus and footers."""
+    """A page's own text, without tags, scripts, menus and footers. Entities stay as written."""
     return F.regexp_replace(html, _NOT_CONTENT, " ")
