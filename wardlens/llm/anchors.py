@@ -21,10 +21,11 @@ ANSWERS = "bucket long, slot long, checks binary, homes binary"
 # A rare anchor's home is one stretch of text that holds it, so a copied passage stays in one piece.
 RARE = 64
 STRETCH_BITS = 12
-# A commoner anchor is a home of its own. Above this count, each of its windows is a home.
+# A commoner anchor is a home of its own. Above this count it is marked PER_WINDOW: a bucket merges
+# its equal fragments, and deals out the windows of the distinct ones.
 HOT = 50_000
+PER_WINDOW = 0
 
-_PER_WINDOW = 0
 _HASHED_AT_ONCE = 1 << 15
 
 
@@ -122,7 +123,7 @@ def answer(announcements: pa.Table, hot: int = HOT) -> pa.Table:
     own_home = ~(announcements["slot"][0].as_py() << 32 | keys[firsts] >> 31)
     rare_home = np.minimum.reduceat(origins, offsets_of(holders)[:-1])
     homes = scramble(np.where(totals <= RARE, rare_home, own_home).view(np.uint64))
-    homes = np.where(totals > hot, _PER_WINDOW, homes.astype(np.uint32) | 1).repeat(holders)
+    homes = np.where(totals > hot, PER_WINDOW, homes.astype(np.uint32) | 1).repeat(holders)
 
     by_sender = np.argsort(entries)
     bounds = np.append(run_starts(sender[by_sender]), len(entries))
@@ -146,17 +147,22 @@ def route(data: np.ndarray, runs: Runs, answers: pa.Table, width: int) -> Runs:
     homes = _unpack(answers["homes"], np.uint32)[0][match[repeated]].astype(np.int64)
     doc, start, windows, _ = (column[repeated] for column in runs)
 
-    pieces = np.where(homes == _PER_WINDOW, windows, 1)
-    doc, windows, homes = (each.repeat(pieces) for each in (doc, windows // pieces, homes))
-    start = ranges(start, pieces)
-    if (single := homes == _PER_WINDOW).any():
-        homes[single] = _gram_hashes(data, width)[start[single]].view(np.int64)
-
-    # A run goes on while the home stays the same and no window is skipped.
-    firsts = run_starts(doc, homes, start - offsets_of(windows)[:-1])
+    # A run goes on while the home stays the same and no window is skipped. Those of hot anchors
+    # stay apart, so that the copies of a passage are cut alike and can be recognised.
+    hot = np.cumsum(homes == PER_WINDOW)
+    firsts = run_starts(doc, homes, hot, start - offsets_of(windows)[:-1])
     return Runs(doc[firsts], start[firsts], np.add.reduceat(windows, firsts), homes[firsts])
 
 
+def single_windows(data: np.ndarray, runs: Runs, width: int) -> Runs:
+    """Each window of the runs as a run of its own, whose home is a hash of all its bytes."""
+    lengths = runs.windows + width - 1
+    hashes = _gram_hashes(data[ranges(runs.start, lengths)], width).view(np.int64)
+    homes = hashes[ranges(offsets_of(lengths)[:-1], runs.windows)]
+    start = ranges(runs.start, runs.windows)
+    return Runs(runs.doc.repeat(runs.windows), start, np.ones_like(start), homes)
+
+
 def _unpack(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(column)
     return data.view(kind), offsets // np.dtype(kind).itemsize

@@ -6,6 +6,8 @@ all copies of a string to the same home. A task concatenates the fragments of so
 shard, sorts its suffixes, and reads the repeats off the common prefixes of neighbours.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,8 +48,10 @@ def remove_repeated_spans(
 
     A null text counts as empty and stays null. Rows that share an id remove nothing from each
     other, and a null id counts as the greatest. Other columns are carried along, but for those
-    named like the added ones. ``hot`` is the count above which an anchor's text is dealt out
-    window by window.
+    named like the added ones. An empty table gives no rows. A very long text must fit in a task
+    some fifty times over, and one that repeats a short period is sorted at about 3 s a megabyte.
+
+    ``hot`` is the count above which an anchor's distinct fragments are dealt out window by window.
     """
     ship_library(docs.sparkSession)
     rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
@@ -77,7 +81,7 @@ def remove_repeated_spans(
         return anchors.answer(announcements, hot)
 
     def fragment(bucket: pa.Table, answers: pa.Table) -> pa.Table:
-        return _fragments(_in_order(bucket), answers, width, slots)
+        return cut_fragments(_in_order(bucket), answers, width, slots)
 
     def search(batches: Batches) -> Batches:
         return _search_homes(batches, width)
@@ -124,27 +128,47 @@ def _in_order(bucket: pa.Table) -> pa.Table:
     return bucket.sort_by([("turn", "ascending"), ("text", "ascending")])
 
 
-def _fragments(bucket: pa.Table, answers: pa.Table, width: int, slots: int) -> pa.Table:
+def cut_fragments(bucket: pa.Table, answers: pa.Table, width: int, slots: int) -> pa.Table:
     """The stretches of a bucket's texts that may be repeats, each with its home."""
     data, offsets = flat_bytes(bucket["text"])
     runs = anchors.Runs(*np.zeros((4, 0), np.int64))
     if answers.num_rows:
         runs = anchors.route(data, anchors.anchor_runs(data, offsets, width, slots), answers, width)
+
+    def cut_out(runs: anchors.Runs) -> Iterator[tuple[anchors.Runs, pa.RecordBatch]]:
+        for part in slices(runs.windows + width - 1, 1 << 21):
+            doc, start, windows, home = own = anchors.Runs(*(column[part] for column in runs))
+            length = windows + width - 1
+            columns = {
+                "bucket": pa.repeat(bucket["bucket"][0], len(doc)),
+                "doc": doc,
+                "start": start - offsets[doc],
+                "length": length,
+                "home": home,
+                "turn": bucket["turn"].to_numpy()[doc],
+                "text": binary_rows(data[ranges(start, length)], offsets_of(length)),
+            }
+            yield own, _without_later_copies(pa.record_batch(columns))
+
     parts = []
-    for part in slices(runs.windows + width - 1, 1 << 21):
-        doc, start, windows, home = (column[part] for column in runs)
-        length = windows + width - 1
-        columns = {
-            "bucket": pa.repeat(bucket["bucket"][0], len(doc)),
-            "doc": doc,
-            "start": start - offsets[doc],
-            "length": length,
-            "home": home,
-            "turn": bucket["turn"].to_numpy()[doc],
-            "text": binary_rows(data[ranges(start, length)], offsets_of(length)),
-        }
-        parts.append(_without_later_copies(pa.record_batch(columns)))
-    return pa.Table.from_batches(parts)
+    for own, batch in cut_out(runs):
+        is_hot = (own.anchor == anchors.PER_WINDOW) & np.asarray(batch["text"].is_valid())
+        parts.append(batch.filter(~is_hot))
+        if is_hot.any():
+            hot = anchors.Runs(*(column[is_hot] for column in own))
+            parts += [batch for _, batch in cut_out(anchors.single_windows(data, hot, width))]
+    return pa.Table.from_batches(map(_with_copies_joined, parts))
+
+
+def _with_copies_joined(fragments: pa.RecordBatch) -> pa.RecordBatch:
+    """Join the later copies that overlap, which lie in order, so that a passage takes one row."""
+    copies = fragments.filter(fragments["text"].is_null())
+    doc, start, length = (np.asarray(copies[column]) for column in ("doc", "start", "length"))
+    end = start + length
+    firsts = run_starts(doc, np.cumsum(start > np.roll(end, 1)))
+    lengths = pa.array(np.maximum.reduceat(end, firsts) - start[firsts])
+    joined = copies.take(firsts).set_column(_SPAN_COLUMNS.index("length"), "length", lengths)
+    return pa.concat_batches([joined, fragments.filter(fragments["text"].is_valid())])
 
 
 def _distinct_texts(fragments: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
