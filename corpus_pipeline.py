@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of source
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given. Every stage turns an empty table
+into an empty one, and reads a very long text whole, for which it must fit in a task many times over.
 """
 
 from functools import partial
@@ -17,7 +18,10 @@ from wardlens.sources.scratch import materialize_result
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labels finds toxic; no labels, no drops."""
+    """Drop the documents that a model of the folder's labels finds toxic; no labels, no drops.
+
+    A null or empty text has the score of no words at all. Repeated rows stay or go together.
+    """
     return drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
@@ -30,13 +34,16 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 50 bytes or more that a smaller id has, and recount ``n_chars``.
+    """Cut out passages of 50 bytes or more that a smaller id has, and recount any ``n_chars``.
 
     A document with nothing left is dropped. One that was null or empty before stays as it was.
+    Repeated rows share their id, so they cut nothing from each other.
     """
     blanked = F.struct("*").withField("text", F.lit("")).alias("doc")
     text = F.col("kept").cast("string")
-    cut = F.col("doc").withField("text", text).withField("n_chars", F.length(text).cast("long"))
+    cut = F.col("doc").withField("text", text)
+    if "n_chars" in docs.columns:
+        cut = cut.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
     return (
         remove_repeated_spans(docs.select("doc_id", "text", blanked), whole_characters=True)
         .where("n_bytes = 0 OR length(kept) > 0")
@@ -48,7 +55,8 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document 0, 1 or 2 times, under its own id, to give every source its share.
 
-    A null source is a source of its own, and a null text has no words.
+    A null source is a source of its own, and a null text has no words. Repeated rows are each
+    drawn on their own.
     """
     wrapped = docs.select("doc_id", "source", F.struct("*").alias("doc"))
     mixed = jobs.mix_documents(wrapped, mixing.word_count("doc.text"))
@@ -69,9 +77,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result for the next to read."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, storing each result for the next to read.
+
+    Returns where each piece of each document lies. Given an ``output`` folder, it also publishes
+    there the cleaned and mixed ``documents``, their padded ``sequences`` and those ``pieces``.
+    """
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in STAGES[:-1] if output else STAGES:
         docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    return jobs.write_training_data(docs, output) if output else docs

@@ -2,13 +2,16 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import odd_rows, prose, with_clashes
-from tests.support import rows_of
+from tests.llm.support import odd_rows, plain_ids, prose, with_clashes
+from tests.support import rows_of, sample_folder
+from wardlens.llm import jobs
 from wardlens.sources.scratch import materialize
+from wardlens.sources.store import Store
 
 # A made-up insult.
 INSULT = " zarkwaffle" * 4
@@ -55,6 +58,23 @@ def test_planted_cases_go_and_clean_documents_stay(spark, folder):
     assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(packed)
 
 
+def test_written_sequences_read_back_to_the_cleaned_texts(spark, folder, output):
+    pieces, store = corpus_pipeline.run(spark, folder, output).collect(), Store(spark, output)
+    ids = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in store.read("sequences").collect()}
+    doc_ids, texts = zip(*rows_of(store.read("documents"), "doc_id", "text"))
+    assert "Own words,own end" in texts and not any(INSULT in text for text in texts)
+    assert sorted(
+        (piece.doc_id, ids[piece.sequence_id][piece.offset :][: piece.length].tolist())
+        for piece in pieces
+    ) == list(zip(doc_ids, plain_ids(texts, 2)))
+
+
+def test_copies_of_a_document_seldom_share_a_sequence(spark):
+    docs = jobs.read_table(spark, sample_folder("sf0.01"), "documents")
+    places = rows_of(jobs.pack_documents(docs.union(docs)), "doc_id", "start", "sequence_id")
+    assert len(places) - len(set(places)) <= 0.05 * len(places) / 2
+
+
 def test_odd_rows_pass_through_every_stage(spark, folder):
     results = stage_results(spark, with_clashes(as_documents(spark, odd_rows())), folder)
     assert [result.count() for result in results[:3]] == [15, 13, 13]

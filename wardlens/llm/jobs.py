@@ -18,10 +18,13 @@ from wardlens.llm.repeated_spans import remove_repeated_spans
 from wardlens.llm.token_files import read_token_files, write_token_files
 from wardlens.llm.tokenization import tokenizer_file
 from wardlens.llm.winnowing import fingerprint_documents
-from wardlens.sources.scratch import scratch_path
+from wardlens.sources.scratch import materialize, scratch_path
+from wardlens.sources.store import Store
 
 TOKENIZER = "word_bpe_49k.json"
 
+_PIECE = ("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One table of the folder, stored as a file or a directory."""
@@ -95,9 +98,17 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens, and its ids' checksum."""
     pieces = packing.cut_pieces(docs, tokenizer_file(TOKENIZER, tokenizers), end_id=2)
-    return packing.place_pieces(
-        pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
-    )
+    return packing.place_pieces(pieces.selectExpr(*_PIECE))
+
+
+def write_training_data(docs: DataFrame, output: str, tokenizers: str | None = None) -> DataFrame:
+    """Publish the ``documents``, their ``sequences`` and the layout of ``pieces``; return that."""
+    pieces = packing.cut_pieces(docs, tokenizer_file(TOKENIZER, tokenizers), end_id=2)
+    placed = materialize(packing.place_pieces(pieces))
+    with Store(docs.sparkSession, output).release() as release:
+        release.replace("documents", docs)
+        release.replace("sequences", packing.assemble_sequences(placed))
+        return release.replace("pieces", placed.selectExpr(*_PIECE, "sequence_id", "offset"))
 
 
 def packed_pieces(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:

@@ -105,25 +105,31 @@ def _take(left: np.ndarray, lengths: list[int], most: int | None = None) -> Patt
 
 
 def _realise(left: np.ndarray, classes: np.ndarray, repeats: int, grain: int) -> Iterator[Pattern]:
-    """Fill a combination of classes with real lengths, longest first, until a class runs out."""
+    """Fill a combination of classes with real lengths, unlike ones first, until a class ends."""
     while repeats:
         lengths = []
         for top in (classes[classes > 0] * grain).tolist():
             spare = [n for n in range(top, top - grain, -1) if left[n] > lengths.count(n)]
             if not spare:
                 return
-            lengths.append(spare[0])
+            lengths.append(min(spare, key=lengths.count))
         pattern = _take(left, lengths, repeats)
         repeats -= pattern.repeats
         yield pattern
 
 
 def _pack_greedily(left: np.ndarray) -> Iterator[Pattern]:
-    """Add the longest piece that fits, but prefer one that a second piece would complete."""
+    """Add the longest piece that fits, but prefer one that a second piece would complete.
+
+    Copies of a document have one length, so a length comes twice only if no other fits.
+    """
     while left.any():
         spare, gap, lengths = left.copy(), len(left) - 1, []
         while len(fitting := np.flatnonzero(spare[: gap + 1])):
-            completed = (fitting == gap) | (spare[gap - fitting] > (2 * fitting == gap))
+            if len(unused := np.setdiff1d(fitting, lengths)):
+                fitting = unused
+            partners = (2 * fitting != gap) & ~np.isin(gap - fitting, lengths)
+            completed = (fitting == gap) | (partners & (spare[gap - fitting] > 0))
             length = int(fitting[completed][-1] if lengths and completed.any() else fitting[-1])
             lengths.append(length)
             spare[length] -= 1

@@ -4,6 +4,8 @@
 :func:`assemble_sequences` builds the sequences. Only the histogram of lengths is collected.
 """
 
+import itertools
+import math
 from collections import Counter
 
 import numpy as np
@@ -28,7 +30,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDO
 
     A piece has ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` as little-endian
     unsigned 32-bit integers. A null or empty text is the end id alone. Each row is a document of
-    its own, even if its id is null or repeated. Other columns are not carried over.
+    its own, even if its id is null or repeated. Other columns are not carried over. An empty table
+    gives no rows, and a very long text must fit in a task a few dozen times over.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer)
 
@@ -62,7 +65,8 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``window``. Other columns are
     carried along, but for the two that are added. Pieces of one length are interchangeable: they
-    are numbered, over many tasks if there are many, and the number picks a slot of the plan.
+    are numbered, over many tasks if there are many, and the number picks a slot of the plan. Copies
+    of a piece get consecutive numbers, which pick slots far apart. No pieces give no rows.
     """
     stored = materialize(
         pieces.select(
@@ -81,8 +85,12 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
         raise ValueError(f"{histogram[0]} pieces do not have a length from 1 to {window}")
 
     slots = pieces.sparkSession.createDataFrame(_slots(plan_packing(histogram)))
+    strides = F.split(F.lit(",".join(str(_stride(count)) for count in histogram.tolist())), ",")
+    stride = strides.cast("array<decimal(19, 0)>")[F.col("length").cast("int")]
+    scattered = (F.col("before").cast("decimal(18, 0)") * stride % F.col("total")).cast("long")
     return (
         running_total(stored, ["length"], ["order", "row"], F.lit(1))
+        .withColumn("before", scattered)
         .join(F.broadcast(slots), "length")
         .where("first_rank <= before AND before < end_rank")
         .selectExpr(
@@ -117,6 +125,11 @@ def assemble_sequences(placed: DataFrame, pad_id: int = 0, window: int = WINDOW)
     )
 
 
+def _stride(count: int) -> int:
+    """A step that visits all of ``count`` places in a circle, and is near their golden section."""
+    return next(step for step in itertools.count(count * 382 // 1000) if math.gcd(step, count) <= 1)
+
+
 def _slots(plan: list[Pattern]) -> pa.Table:
     """For each pattern and length in it, the ranks of the pieces it takes and where they go.
 
