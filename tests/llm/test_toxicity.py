@@ -1,7 +1,9 @@
 """The toxicity model is right on rows and spellings that it has not seen."""
 
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ from tests.llm.support import documents, odd_rows, ordered, with_clashes, words
 from tests.support import rows_of, sample_folder
 from wardlens.llm import jobs, toxicity
 from wardlens.llm.training import labelled_sample, softmax
+from wardlens.llm.words import split_words
 
 # Made-up insults.
 INSULTS = ["frobnicator", "quuxwhistle", "zarkwaffle"]
@@ -28,17 +31,64 @@ def model() -> toxicity.ToxicityModel:
     return toxicity.fit(pa.array(texts), labels)
 
 
-def test_held_out_documents_are_told_apart(spark):
+@pytest.fixture(scope="module")
+def sample_model(spark) -> toxicity.ToxicityModel:
+    return jobs.toxicity_model(spark, sample_folder("sf0.1"))
+
+
+def test_held_out_documents_are_told_apart(spark, sample_model, monkeypatch):
+    monkeypatch.setattr(jobs, "toxicity_model", lambda *_: sample_model)
     folder = sample_folder("sf0.1")
     scores = jobs.toxicity_scores(spark, folder).toPandas()
     assert len(scores) == jobs.read_table(spark, folder, "documents").count()
     assert scores.held_out.tolist() == [zlib.crc32(b"%d" % i) % 3 == 1 for i in scores.doc_id]
     assert (scores.predicted == (scores.score >= 0.7)).all()
     held = scores[scores.held_out].merge(jobs.read_table(spark, folder, "labels").toPandas())
-    assert held.predicted[held.toxic == 1].mean() >= 0.88
+    assert held.predicted[held.toxic == 1].mean() >= 0.9
     assert held.predicted[held.toxic == 0].mean() <= 0.01
 
 
+def test_held_out_documents_are_caught_with_a_letter_of_each_insult_doubled(spark, sample_model):
+    folder, rng = sample_folder("sf0.1"), random.Random(0)
+    docs, labels = (jobs.read_table(spark, folder, table) for table in ("documents", "labels"))
+    rows, uses = docs.join(labels, "doc_id").collect(), [Counter(), Counter()]
+    held = [row for row in rows if zlib.crc32(b"%d" % row.doc_id) % 3 == 1]
+    for row in set(rows) - set(held):
+        uses[row.toxic].update(set(re.findall(r"\w{4,}", row.text.lower())))
+
+    def misspelt(word: re.Match) -> str:
+        clean, toxic = (own[word[0].lower()] for own in uses)
+        at = rng.randrange(1, len(word[0]) - 1)
+        return word[0][: at + (toxic >= 4 and toxic > 2 * clean)] + word[0][at:]
+
+    texts = [re.sub(r"\w{4,}", misspelt, row.text) for row in sorted(held) if row.toxic]
+    assert len(sample_model.buckets) > 500_000
+    assert (sample_model.probabilities(pa.array(texts)) >= 0.7).mean() >= 0.85
+
+
+def test_gradients_match_the_slopes_of_a_loss_written_as_a_plain_loop(monkeypatch):
+    monkeypatch.setattr(toxicity, "_PART", 3)
+    texts, labels = ["ba zark ba", "", "kelo ba", "zark zork a"], np.array([1, 0, 0, 0])
+    bags, rng = toxicity.Bags(split_words(pa.array(texts))), np.random.default_rng(0)
+    grams = [toxicity.SUBWORDS.of(pa.array(text.split(), pa.string()))[0] for text in texts]
+    parameters = [rng.normal(0, 2, shape) for shape in ((len(bags.buckets), 3), (3, 2), 2)]
+
+    def loss() -> float:
+        total, (embeddings, weights, biases) = 0, parameters
+        for own, label in zip(grams, labels):
+            vectors = embeddings[np.searchsorted(bags.buckets, own)]
+            logits = vectors.sum(axis=0) / (len(own) + toxicity.PADDING) @ weights + biases
+            total -= np.log(softmax(logits[None])[0, label]) / 2 / sum(labels == label)
+        return total
+
+    for values, gradient in zip(parameters, toxicity.gradients(bags, labels, *parameters)):
+        for index in np.ndindex(values.shape):
+            before = loss()
+            values[index] += 1e-6
+            assert gradient[index] == pytest.approx((loss() - before) / 1e-6, rel=1e-3, abs=1e-7)
+            values[index] -= 1e-6
+
+
 def test_unseen_misspellings_are_caught_through_their_subwords(model):
     rng = random.Random(1)
     misspelt = ["frobnicatorrr", "QUUXWHISTL3", "zzarkwaffle!"]

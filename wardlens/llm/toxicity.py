@@ -5,8 +5,8 @@ the bag of its character n-grams, so a misspelling that was never seen still sha
 vectors with the word it disguises.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,30 +14,37 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.arrays import ranges
-from wardlens.llm.training import labelled_sample, sigmoid, softmax
-from wardlens.llm.words import Subwords, split_words
+from wardlens.llm.arrays import row_numbers, row_sums
+from wardlens.llm.training import labelled_sample, sigmoid
+from wardlens.llm.words import Subwords, Words, split_words
 from wardlens.llm.workers import byte_lengths, slices, text_function
 
 SUBWORDS = Subwords(shortest=3, longest=7, bits=21)
-DIMENSIONS = 16
+DIMENSIONS = 4
 
 # Every average includes so many zero vectors, so that one n-gram cannot condemn a short text.
 PADDING = 500
 
-STEPS = 300
-LEARNING_RATE = 0.01
-BIAS_LEARNING_RATE = 0.15
+STEPS = 50
+LEARNING_RATE = 0.015
+BIAS_LEARNING_RATE = 0.25
 WEIGHT_DECAY = 0.003
+DROPOUT = 0.3
+# Adam gives no full step to a gradient below this, so rare n-grams learn slowly.
+DAMPING = 1e-3
+# A vector is shrunk by a power of how far its bucket's z-score falls short of that at this rank.
+CLEAR_RANK = 200
+SHRINKAGE = 6
 
-Bag = tuple[np.ndarray, np.ndarray]
+# Training multiplies its sparse matrices in parts of about so many words or characters.
+_PART = 1 << 17
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The embeddings of some n-gram ``buckets``, and a softmax layer for clean and toxic.
+    """The embeddings of the n-gram ``buckets`` seen in training, and a softmax layer.
 
-    The vectors of all other buckets are zero.
+    Its two classes are clean and toxic. The vectors of unseen buckets are zero.
     """
 
     buckets: np.ndarray
@@ -45,16 +52,31 @@ class ToxicityModel:
     weights: np.ndarray
     biases: np.ndarray
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic.
+    def votes(self) -> "Votes":
+        """The model in the form that scores fastest.
 
-        Averaging and the output layer are both linear, so each embedding is first reduced to its
-        vote for toxic over clean. The softmax of two classes is the sigmoid of their difference.
+        Averaging and the output layer are both linear, so each embedding can be reduced to its vote
+        for toxic over clean. The softmax of two classes is the sigmoid of their difference.
         """
-        votes = np.zeros((SUBWORDS.buckets, 1), np.float32)
-        votes[self.buckets] = np.diff(self.embeddings @ self.weights)
-        sums, counts = SUBWORDS.totals(split_words(pc.utf8_lower(texts)), votes)
-        return sigmoid(sums[:, 0] / (counts + PADDING) + np.diff(self.biases))
+        by_bucket = np.zeros((SUBWORDS.buckets, 1), np.float32)
+        by_bucket[self.buckets] = np.diff(self.embeddings @ self.weights)
+        return Votes(by_bucket, np.diff(self.biases))
+
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        """The probability that each text is toxic."""
+        return self.votes().probabilities(texts)
+
+
+class Votes(NamedTuple):
+    """One number for every bucket and a bias: 8 MB, however much the model has learnt from."""
+
+    by_bucket: np.ndarray
+    bias: np.ndarray
+
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        """The probability that each text is toxic."""
+        sums, counts = SUBWORDS.totals(split_words(pc.utf8_lower(texts)), self.by_bucket)
+        return sigmoid(sums[:, 0] / (counts + PADDING) + self.bias)
 
 
 def train_toxicity(
@@ -73,7 +95,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 
     Every row is scored on its whole text and nothing else, so repeated rows and null ids are
     scored like any other. A null or empty text has no n-grams and gets the score of the biases
-    alone. Input columns with the same names are replaced.
+    alone. Input columns with the same names are replaced. An empty table gives no rows, and a very
+    long text must fit in a task some thirty times over.
     """
     return docs.withColumn("score", _score(docs, model)).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int")
@@ -81,84 +104,116 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """The documents that score below the threshold, with their columns unchanged."""
+    """The documents that score below the threshold, with their columns unchanged.
+
+    Null and empty texts, long ones and repeated rows are judged as by :func:`score_toxicity`.
+    """
     return docs.where(_score(docs, model) < threshold)
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
+    votes = docs.sparkSession.sparkContext.broadcast(model.votes())
+
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.probabilities(texts))
+        return pa.array(votes.value.probabilities(texts))
 
     return text_function(docs.sparkSession, score, "double")("text")
 
 
-def fit(texts: pa.Array, labels: np.ndarray, vectors: int = 2_048, seed: int = 0) -> ToxicityModel:
-    """Train ``vectors`` embeddings and the softmax layer together, by Adam on the cross-entropy.
+class Bags:
+    """The weight of every n-gram bucket in the average of every text, as a sparse matrix.
 
-    Abuse is a few words in a long text, and a model free to use every n-gram would rather memorise
-    the other words. So vectors go to the buckets most clearly tied to the label, and each moves
-    in proportion to that evidence. The two classes weigh the same.
+    It is kept as the product of two much smaller ones, words by text and ``buckets`` by word, each
+    in parts that list their columns and the offsets between their rows.
     """
-    classes = np.bincount(labels, minlength=2)
-    weights = np.random.default_rng(seed).normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32)
-    biases = np.zeros(2, np.float32)
-    if not classes.all():
-        return ToxicityModel(np.zeros(0, int), np.zeros((0, DIMENSIONS)), weights, biases)
 
-    buckets, evidence, shares = _telling_buckets(texts, labels, vectors)
-    scales = (evidence / 4) ** 2 * np.sqrt(len(labels) / np.einsum("ij,ij->j", shares, shares))
-    shares *= scales.astype(np.float32)
-    embeddings = np.zeros((len(buckets), DIMENSIONS), np.float32)
-    truth = np.eye(2, dtype=np.float32)[labels]
-    importance = (0.5 / classes[labels, None]).astype(np.float32)
+    def __init__(self, words: Words):
+        vocabulary, is_seen = words.vocabulary, np.zeros(SUBWORDS.buckets, bool)
+        parts = slices(byte_lengths(vocabulary), _PART)
+        self._grams = [(part, *SUBWORDS.of(vocabulary[part])) for part in parts]
+        for _, grams, _ in self._grams:
+            is_seen[grams] = True
+        self.buckets, numbers = np.flatnonzero(is_seen), np.cumsum(is_seen, dtype=np.int32) - 1
+        for _, grams, _ in self._grams:
+            grams[:] = numbers[grams]
+
+        self._lengths = np.concatenate([np.diff(offsets) for *_, offsets in self._grams])
+        self._words = []
+        for part in slices(np.diff(words.offsets), _PART):
+            bounds = words.offsets[part.start : part.stop + 1]
+            uses = row_numbers(bounds) << 32 | words.codes[bounds[0] : bounds[-1]]
+            uses, counts = np.unique(uses, return_counts=True)
+            codes, offsets = uses.astype(np.int32), np.searchsorted(uses >> 32, range(len(bounds)))
+            sizes = row_sums(counts * self._lengths[codes], offsets) + PADDING
+            self._words.append((part, codes, offsets, np.float32(counts / sizes[uses >> 32])))
+
+    def average(self, by_bucket: np.ndarray) -> np.ndarray:
+        """For each text, the average of a value over its n-grams."""
+        by_word = np.concatenate([row_sums(by_bucket.take(own), at) for _, own, at in self._grams])
+        return np.concatenate(
+            [row_sums(by_word.take(own) * shares, at) for _, own, at, shares in self._words]
+        )
+
+    def spread(self, by_text: np.ndarray, power: float = 1) -> np.ndarray:
+        """For each bucket, the sum over texts of a value times a power of its words' shares."""
+        by_word, by_bucket = np.zeros(len(self._lengths)), np.zeros(len(self.buckets), np.float32)
+        for part, codes, offsets, shares in self._words:
+            np.add.at(by_word, codes, by_text[part].repeat(np.diff(offsets)) * shares**power)
+        for part, grams, offsets in self._grams:
+            np.add.at(by_bucket, grams, np.float32(by_word[part]).repeat(np.diff(offsets)))
+        return by_bucket
 
-    parameters = (embeddings, weights, biases)
-    rates = (LEARNING_RATE, LEARNING_RATE, BIAS_LEARNING_RATE)
+
+def fit(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
+    """Train an embedding for every bucket that the texts use, and the softmax layer, together.
+
+    Adam minimises the cross-entropy, in which the two classes weigh the same. Abuse is a few words
+    in a long text, and a model left to itself would rather memorise the other words. So each vector
+    is shrunk the more, the less clearly its bucket is tied to the label. Every other step hides
+    some of the n-grams, as a misspelling would, so that a part of a word must be enough.
+    """
+    rng, biases = np.random.default_rng(seed), np.zeros(2, np.float32)
+    weights = rng.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32)
+    if not np.bincount(labels, minlength=2).all():
+        return ToxicityModel(np.zeros(0, int), np.zeros((0, DIMENSIONS)), weights, biases)
+
+    bags = Bags(split_words(pc.utf8_lower(texts)))
+    pa.default_memory_pool().release_unused()
+    scales = _scales(bags, labels)
+    unscaled = np.zeros((DIMENSIONS, len(scales)), np.float32)
+    parameters = (*unscaled, weights, biases)
+    settings = [(LEARNING_RATE, WEIGHT_DECAY)] * (DIMENSIONS + 1) + [(BIAS_LEARNING_RATE, 0)]
     moments = [np.zeros((2, *values.shape), np.float32) for values in parameters]
     for step in range(1, STEPS + 1):
-        averages = shares @ embeddings
-        errors = (softmax(averages @ weights + biases) - truth) * importance
-        gradients = (
-            (errors.T @ shares).T @ weights.T + WEIGHT_DECAY * embeddings,
-            averages.T @ errors + WEIGHT_DECAY * weights,
-            errors.sum(axis=0),
-        )
+        shown = scales * (rng.random(len(scales), np.float32) >= DROPOUT * (step % 2))
+        by_embedding, *others = gradients(bags, labels, (unscaled * shown).T, weights, biases)
+        updates = zip(parameters, (*by_embedding.T * shown, *others), moments, settings)
         pace = (1 - step / STEPS) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        for values, gradient, (mean, square), rate in zip(parameters, gradients, moments, rates):
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            values -= rate * pace * mean / (np.sqrt(square) + 1e-8)
-    return ToxicityModel(buckets, embeddings * scales[:, None], weights, biases)
-
-
-def _bags(texts: pa.Array) -> Iterator[Bag]:
-    """For each text, its distinct n-gram buckets and the weight of each in the text's average."""
-    for part in slices(byte_lengths(texts)):
-        words = split_words(pc.utf8_lower(texts[part]))
-        buckets, offsets = SUBWORDS.of(words.vocabulary)
-        for start, end in zip(words.offsets, words.offsets[1:]):
-            codes = words.codes[start:end]
-            grams = buckets[ranges(offsets[codes], offsets[codes + 1] - offsets[codes])]
-            distinct, counts = np.unique(grams, return_counts=True)
-            yield distinct, (counts / (len(grams) + PADDING)).astype(np.float32)
-
-
-def _telling_buckets(
-    texts: pa.Array, labels: np.ndarray, count: int
+        for values, slope, (mean, square), (rate, decay) in updates:
+            slope += decay * values
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope**2 - square)
+            values -= rate * pace * mean / (np.sqrt(square) + DAMPING)
+    return ToxicityModel(bags.buckets, (unscaled * scales).T, weights, biases)
+
+
+def gradients(
+    bags: Bags, labels: np.ndarray, embeddings: np.ndarray, weights: np.ndarray, biases: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The buckets most correlated with the label, their z-scores, and their weights by text."""
-    covariance, variance = np.zeros((2, SUBWORDS.buckets), np.float32)
-    spread = float(labels.var())
-    for (buckets, weights), deviation in zip(_bags(texts), (labels - labels.mean()).tolist()):
-        np.add.at(covariance, buckets, deviation * np.sqrt(weights))
-        np.add.at(variance, buckets, (deviation**2 + spread) / 2 * weights)
-    seen = np.flatnonzero(variance)
-    evidence = np.abs(covariance[seen]) / np.sqrt(variance[seen])
-    best = np.argsort(-evidence, kind="stable")[:count]
-
-    columns = np.full(SUBWORDS.buckets, len(best), np.int32)
-    columns[seen[best]] = np.arange(len(best))
-    shares = np.zeros((len(texts), len(best) + 1), np.float32)
-    for row, (buckets, weights) in zip(shares, _bags(texts)):
-        row[columns[buckets]] = weights
-    return seen[best], evidence[best], shares[:, :-1]
+    """The gradients of the class-balanced cross-entropy by the embeddings, weights and biases."""
+    direction, signs = np.diff(weights)[:, 0], np.array([-1, 1], weights.dtype)
+    toxic = sigmoid(bags.average(embeddings @ direction) + np.diff(biases))
+    errors = (toxic - labels) * 0.5 / np.bincount(labels)[labels]
+    by_vote = bags.spread(errors).astype(weights.dtype)
+    by_weight = np.outer(by_vote @ embeddings, signs)
+    return np.outer(direction, by_vote).T, by_weight, float(errors.sum()) * signs
+
+
+def _scales(bags: Bags, labels: np.ndarray) -> np.ndarray:
+    """How freely each bucket's vector may grow: by the z-score of its link with the label."""
+    deviations = labels - labels.mean()
+    variances = bags.spread(deviations**2 + labels.var()) / 2
+    evidence = np.abs(bags.spread(deviations, 0.5)) / np.sqrt(variances)
+    sizes = np.sqrt(bags.spread(np.ones(len(labels)), 2) / len(labels))
+    clear = np.sort(evidence)[-CLEAR_RANK:][0].clip(1)
+    return np.minimum(evidence / clear, 1) ** SHRINKAGE / sizes
