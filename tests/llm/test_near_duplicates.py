@@ -50,12 +50,32 @@ def tangled_rows() -> list[tuple]:
 
 
 @pytest.mark.parametrize("block_shingles", [near_duplicates.BLOCK_SHINGLES, 5_000])
-def test_tangled_groups_match_all_pairs(spark, block_shingles):
+def test_tangled_groups_match_all_pairs(spark, monkeypatch, block_shingles):
+    if block_shingles < near_duplicates.BLOCK_SHINGLES:
+        monkeypatch.setattr(near_duplicates, "BROADCAST_KEYS", 0)
     rows, likeness = tangled_rows(), Likeness(3, 85)
     found = near_duplicate_groups(documents(spark, rows), likeness, block_shingles)
     assert rows_of(found) == all_pairs(rows, likeness)
 
 
+def test_pages_that_share_only_a_template_are_not_paired_with_each_other(spark, monkeypatch):
+    rng, confirm, tile_rows = random.Random(5), near_duplicates._confirm, []
+    template = prose(rng, 400)
+    rows = [(i, f"{template} {prose(rng, 80)}") for i in range(1_500)]
+    rows += [(2_000 + i, f"{text} again") for i, text in rows[:200]]
+    # Made of other pages' own words, this one has hardly any private shingle and yet no link.
+    rows += [(1_999, " ".join([template, *(w for _, t in rows[-8:] for w in split(t)[-10:])]))]
+
+    def counting(tiles, *given):
+        tile_rows.append(tiles.count())
+        return confirm(tiles, *given)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    found = near_duplicate_groups(documents(spark, rows))
+    assert rows_of(found, "doc_id", "component_id") == sorted((i, i % 2_000) for i, _ in rows)
+    assert sum(tile_rows) <= 5 * len(rows)
+
+
 def test_the_sample_matches_its_definition(spark):
     folder, connection = sample_folder("sf0.01"), duckdb.connect()
     connection.read_parquet(f"{folder}/documents.parquet").to_view("documents")

@@ -1,14 +1,14 @@
 """Groups near-duplicate documents: SuperMinHash bands propose, full shingle sets confirm.
 
-Documents with equal sets become one node. Nodes that share a band's bucket are candidates, but the
-pairs of a bucket are never listed. Instead, nodes are dealt into tiles of bounded size; a task runs
-union-find over a tile, compares only nodes that are not yet connected, and returns a spanning
-forest. This happens twice:
-
-1. Each node joins the tiles of two leaders, chosen among the nodes it shares a bucket with. This
-   is linear, and connects even a huge group of copies.
-2. Wherever a bucket still holds several components, tiles are laid out so that every two of its
-   nodes from different components meet. No candidate pair is left undecided.
+Documents with equal sets become one node. Nodes that share a band's bucket are candidates. They are
+dealt into tiles of bounded size; a task runs union-find over a tile, compares only nodes that are
+not yet connected, and returns a spanning forest. This happens twice:
+
+1. Each node joins the tiles of up to three leaders: two drawn from all its buckets, and one from
+   its smallest. This is linear, and connects a huge group of copies as well as a pair in a crowd.
+2. Where a bucket still holds several components, an exact filter takes out the nodes with too many
+   shingles of their own to reach the threshold, such as pages that share only a template. Blocks of
+   the rest are paired, so that every two from different components meet and none stays undecided.
 """
 
 from dataclasses import dataclass
@@ -51,7 +51,8 @@ def near_duplicate_groups(
     The component's id is the least ``doc_id`` that links lead to, and that document is kept. A
     null text or one without words is linked with nothing. Rows that share an id are judged by
     their own texts. A null id is never the least, unless the whole group has no other. Other
-    columns are not carried over.
+    columns are not carried over. An empty table gives no rows, and a very long text must fit in a
+    task some thirty times over.
     """
     return _grouped(docs, likeness, block_shingles).select(
         "doc_id",
@@ -148,7 +149,7 @@ def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and the bucket's two random ``leaders``, where it has several nodes.
+    """``bucket``, ``node``, and the ``size`` and two random ``leaders`` of buckets with several.
 
     Close copies agree in most bands. Buckets with the same members, recognised by two sums of
     hashes, say the same thing, so only one of them is kept.
@@ -167,8 +168,9 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
         .agg(
             F.array(*(F.bit_xor(lot) for lot in lots)).alias("members"),
             F.array(*(F.min_by("node", lot) for lot in lots)).alias("leaders"),
+            F.count("*").alias("size"),
         )
-        .groupBy("members", "leaders")
+        .groupBy("members", "leaders", "size")
         .agg(F.min("bucket").alias("bucket"))
     )
     return lookup(sharing, distinct.drop("members"), ["bucket"], "inner")
@@ -180,6 +182,7 @@ def _components(
     """The ``component`` of every ``node`` that shares a bucket."""
     leaders = [F.col("leaders")[draw] for draw in (0, 1)]
     choices = [F.min_by(x, F.xxhash64(x, F.lit(draw))) for draw, x in enumerate(leaders)]
+    choices.append(F.min_by(leaders[0], F.shiftleft("size", 24) + F.pmod("bucket", F.lit(1 << 24))))
     weighed = rows.selectExpr("row AS node", *_ROW_KEY, f"n_shingles + {SLOTS} AS weight")
     candidates = materialize(
         shared.groupBy("node").agg(F.array(*choices).alias("leaders")).join(weighed, "node")
@@ -196,7 +199,11 @@ def _components(
         lookup(candidates, found, ["node"]).withColumn("component", F.coalesce("component", "node"))
     )
 
-    tiles = materialize(_tiles_across_components(placed, shared, block_shingles))
+    weighed = with_totals(placed, ["component"], F.sum("weight").alias("mass"))
+    members = shared.select("bucket", "node").join(weighed.drop("leaders", *_ROW_KEY), "node")
+    undecided = _in_divided_buckets(members).drop("heaviest")
+    undecided = _in_divided_buckets(_able_to_link(undecided, texts, likeness))
+    tiles = materialize(_tiles_across_components(undecided, placed, block_shingles))
     bridges = materialize(_confirm(tiles, texts, likeness))
     if bridges.isEmpty():
         return placed.select("node", "component")
@@ -215,26 +222,17 @@ def _in_blocks(nodes: DataFrame, group: list[str], block_shingles: int) -> DataF
 
 def _tiles_around_leaders(candidates: DataFrame, block_shingles: int) -> DataFrame:
     """A tile for each block of a leader's followers, with the leader in it."""
-    followers = candidates.selectExpr("node", "weight", "posexplode(leaders) AS (draw, leader)")
+    followers = candidates.withColumn("leader", F.explode(F.array_distinct("leaders")))
     return (
-        _in_blocks(followers.where("node != leader"), ["draw", "leader"], block_shingles)
+        _in_blocks(followers.where("node != leader"), ["leader"], block_shingles)
         .selectExpr("block AS tile", "explode(array(node, leader)) AS node")
         .distinct()
         .selectExpr("tile", "node", "node AS component", "0 AS side")
     )
 
 
-def _tiles_across_components(
-    placed: DataFrame, shared: DataFrame, block_shingles: int
-) -> DataFrame:
-    """A tile for every two blocks that hold nodes of one bucket but of different components.
-
-    A heavy component has blocks of its own, and the outsiders around it share blocks. Only a block
-    with outsiders looks for partners, so a huge group meets a few such blocks, and never itself.
-    Blocks are paired bucket by bucket, and each brings only its nodes of the buckets they share.
-    """
-    weighed = with_totals(placed, ["component"], F.sum("weight").alias("mass"))
-    members = shared.drop("leaders").join(weighed.drop("leaders", *_ROW_KEY), "node")
+def _in_divided_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, with the ``heaviest`` of those."""
     unsettled = (
         members.groupBy("bucket")
         .agg(
@@ -243,17 +241,80 @@ def _tiles_across_components(
         )
         .where("divided")
     )
-    undecided = materialize(lookup(members, unsettled, ["bucket"], "inner"))
+    return materialize(lookup(members, unsettled.drop("divided"), ["bucket"], "inner"))
+
+
+def _able_to_link(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members of buckets that their rarest shingles do not rule out from linking there.
+
+    A shingle is *private* if no other component has it. Two nodes of different components share
+    none of their private shingles, and these all enlarge their union. Counted are those that one
+    node has alone or that its whole component has, which takes a single aggregation. Of two linked
+    nodes, one ``seeks``: it would reach the threshold with a node as private as itself.
+    """
 
+    def list_shingles(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            sets = shingle_sets(batch["text"], likeness.words)
+            owners = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
+            listed = batch.select(["node", "component"]).take(owners)
+            yield listed.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+
+    nodes = materialize(members.select("node", "component").distinct())
+    shingles = map_batches(
+        texts.join(_broadcast_if_small(nodes), "node"),
+        list_shingles,
+        "node long, component long, shingle long",
+    )
+    owned = materialize(
+        shingles.groupBy("shingle")
+        .agg(
+            F.expr("if(min(component) = max(component), min(component), NULL) AS component"),
+            F.expr("if(count(*) = 1, min(node), NULL) AS node"),
+            F.expr("count(*) AS holders"),
+        )
+        .groupBy("component", "node", "holders")
+        .count()
+    )
+    common = owned.where("holders > 1").selectExpr("component", "holders", "count AS common")
+    sized = with_totals(nodes, ["component"], F.count("*").alias("holders"))
+    private = (
+        lookup(sized, common, ["component", "holders"])
+        .join(owned.where("holders = 1").selectExpr("node", "count AS sole"), "node", "left")
+        .selectExpr("node", "coalesce(common, 0) + coalesce(sole, 0) AS private")
+    )
+
+    def may_link(partner: str) -> Column:
+        size = F.col("weight") - SLOTS
+        return 100 * (size - F.col("private")) >= likeness.percent * (size + F.col(partner))
+
+    judged = materialize(members.join(private, "node"))
+    return (
+        with_totals(judged, ["bucket"], F.min("private").alias("least_private"))
+        .where(may_link("least_private"))
+        .select(*members.columns, may_link("private").alias("seeks"))
+    )
+
+
+def _tiles_across_components(
+    undecided: DataFrame, placed: DataFrame, block_shingles: int
+) -> DataFrame:
+    """A tile for every two blocks that hold nodes of one bucket but of different components.
+
+    A heavy component has blocks of its own, and the outsiders around it share blocks. Only a block
+    with outsiders looks for partners, so a huge group meets a few such blocks, and never itself.
+    Nodes that seek have their own blocks too, and one of every two paired blocks is such a block.
+    Blocks are paired bucket by bucket, and each brings only its nodes of the buckets they share.
+    """
     heavy = F.col("mass") > block_shingles / 2
     clan = F.when(heavy, F.col("component")).otherwise(F.max("heaviest")["component"])
-    clans = undecided.groupBy("node", "component", "weight", "mass").agg(
+    clans = undecided.groupBy("node", "component", "weight", "mass", "seeks").agg(
         heavy.alias("heavy"), clan.alias("clan")
     )
-    blocks = _in_blocks(clans, ["heavy", "clan"], block_shingles).select("node", "block")
+    blocks = _in_blocks(clans, ["heavy", "clan", "seeks"], block_shingles).select("node", "block")
     present = (
         undecided.join(blocks, "node")
-        .groupBy("bucket", "block")
+        .groupBy("bucket", "block", "seeks")
         .agg(
             F.expr("collect_list(node) AS nodes"),
             F.expr("if(min(component) = max(component), min(component), NULL) AS sole"),
@@ -266,8 +327,9 @@ def _tiles_across_components(
     ) AS (side, nodes)"""
     return (
         present.where("has_outsiders")
+        .withColumn("seeks", F.expr("explode(array_distinct(array(true, NOT seeks)))"))
         .alias("a")
-        .join(present.alias("b"), "bucket")
+        .join(present.alias("b"), ["bucket", "seeks"])
         .where("coalesce(a.sole != b.sole, true) AND (a.block <= b.block OR NOT b.has_outsiders)")
         .selectExpr("xxhash64(least(a.block, b.block), greatest(a.block, b.block)) AS tile", seats)
         .groupBy("tile", "side")
@@ -283,12 +345,11 @@ def _confirm(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
     def confirm(batches: Batches) -> Batches:
         for batch in WholeGroups("tile").regroup(batches):
             sets = shingle_sets(batch["text"], likeness.words)
-            signed = signatures(sets).astype(np.uint8)
             components, sides = np.asarray(batch["component"]), np.asarray(batch["side"])
             roots = components.copy()
             bounds = [*run_starts(np.asarray(batch["tile"])).tolist(), len(sets)]
             for tile in map(slice, bounds, bounds[1:]):
-                unite_similar(sets[tile], signed[tile], roots[tile], sides[tile], likeness.percent)
+                unite_similar(sets[tile], roots[tile], sides[tile], likeness.percent)
             moved = roots != components
             yield pa.record_batch({"node": components[moved], "other": roots[moved]})
 
@@ -297,27 +358,27 @@ def _confirm(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
 
 
 def unite_similar(
-    sets: list[np.ndarray], signed: np.ndarray, roots: np.ndarray, sides: np.ndarray, percent: int
+    sets: list[np.ndarray], roots: np.ndarray, sides: np.ndarray, percent: int
 ) -> None:
     """Union-find over one tile: relabel ``roots`` so that linked sets have the least of theirs.
 
-    Two sets on the same side, unless it is 0, meet in another tile. A pair whose signatures fall
-    six standard deviations short of the threshold is dismissed; any other is compared in full.
+    Two sets on the same side, unless it is 0, meet in another tile. A pair is compared in full,
+    unless one of the two has too few shingles that occur twice in the tile at all.
     """
     sizes = np.array([len(shingles) for shingles in sets])
-    distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    coded, marked = np.split(codes, np.cumsum(sizes)[:-1]), np.zeros(len(distinct), bool)
-    share = percent / 100
-    least_agreement = SLOTS * share - 6 * (SLOTS * share * (1 - share)) ** 0.5
+    _, codes, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    coded = [own[holders[own] > 1] for own in np.split(codes, np.cumsum(sizes)[:-1])]
+    shared, marked = np.array([len(own) for own in coded]), np.zeros(len(holders), bool)
     for this in range(1, len(sets)):
         others = np.flatnonzero((roots[:this] != roots[this]) & (sides[:this] * sides[this] <= 0))
-        others = others[(signed[others] == signed[this]).sum(axis=1) >= least_agreement]
+        most = np.minimum(shared[others], shared[this])
+        others = others[100 * most >= percent * (sizes[this] + sizes[others] - most)]
         if not len(others):
             continue
         marked[coded[this]] = True
         hits = marked[np.concatenate([coded[other] for other in others.tolist()])]
         marked[coded[this]] = False
-        both = np.add.reduceat(hits, offsets_of(sizes[others])[:-1], dtype=np.int64)
+        both = np.add.reduceat(hits, offsets_of(shared[others])[:-1], dtype=np.int64)
         linked = others[100 * both >= percent * (sizes[this] + sizes[others] - both)]
         if len(linked):
             united = np.append(roots[linked], roots[this])
