@@ -51,7 +51,7 @@ def test_clustered_vectors_need_only_narrow_windows(spark):
     vectors += 0.15 * rng.normal(size=vectors.shape)
     index = build_index(embeddings_of(spark, enumerate(vectors.tolist())))
     is_query = F.col("vec_id") % 50 == 0
-    reach = measure_reach(index, is_query, 5, probes=60)
+    reach = measure_reach(index, ~is_query, 5, probes=60)
     assert reach <= len(vectors) / 100
     assert recall_of(rows_of(search(index, is_query, 5, reach, segment_rows=500)), vectors) >= 0.9
 

@@ -10,6 +10,7 @@ small share of the rows. Vectors without structure need most of them, and then t
 costly as comparing all pairs, but still has the recall that was asked for.
 """
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,14 +18,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.llm.arrays import list_rows
+from wardlens.llm.arrays import list_rows, run_starts
 from wardlens.llm.hilbert import fit_curves
 from wardlens.llm.workers import Batches, map_batches
-from wardlens.operators.relational import greatest_row
+from wardlens.operators.relational import greatest_row, spread
 from wardlens.operators.running import running_total
 from wardlens.sources.scratch import materialize
 
+# A segment has at least so many rows, unless they would hold more than so many values.
 SEGMENT_ROWS = 4_096
+SEGMENT_VALUES = 1 << 21
 QUERY_BLOCK = 128
 LEAST_REACH = 64
 
@@ -48,7 +51,8 @@ def build_index(
 
     Rows with a null id, and vectors that are null, zero or have a null or non-finite component,
     take no part. Of rows that share an id, the greatest vector stands for it. A vector shorter
-    than the longest is continued with zeros. Other columns are ignored.
+    than the longest is continued with zeros, so a single over-long one makes all as costly as it.
+    Other columns are ignored, and an empty table gives an index in which nothing is found.
     """
     usable = embeddings.select(F.col("vec_id").cast("long"), "embedding").where(
         "vec_id IS NOT NULL AND exists(embedding, x -> x != 0)"
@@ -100,34 +104,46 @@ def measure_reach(
 
 
 def search(
-    index: CurveIndex, is_query: Column, k: int, reach: int, segment_rows: int = SEGMENT_ROWS
+    index: CurveIndex, is_query: Column, k: int, reach: int, segment_rows: int | None = None
 ) -> DataFrame:
     """For each query: ``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest found.
 
     Queries are the indexed rows for which ``is_query`` holds; a row is not its own neighbour. Ties
-    go to the smaller id. A task holds one segment of a curve and a bounded share of the queries
-    whose windows touch it, so even equal vectors are spread over many tasks.
+    go to the smaller id. A task holds one segment of a curve, and the queries whose windows touch
+    it stream past. So a row moves once per curve, and a query once per segment that it touches; by
+    default segments grow with the reach, as far as memory allows.
     """
     dimensions, last_place = index.dimensions, index.size - 1
-    queries = index.vectors.where(is_query)
-    touching = queries.count() * (2 * reach + 1) // max(index.size, 1)
-    shares = 1 + touching // segment_rows
+    most_rows = SEGMENT_VALUES // max(dimensions, QUERY_BLOCK // 2) + 1
+    segment_rows = segment_rows or min(max(reach, SEGMENT_ROWS), most_rows)
     members = index.entries.join(index.vectors, "vec_id").selectExpr(
-        "*", f"place DIV {segment_rows} AS segment", f"explode(sequence(1L, {shares})) AS share"
+        "*", f"place DIV {segment_rows} AS segment", "false AS is_visit"
     )
-    visits = index.entries.join(queries, "vec_id").selectExpr(
+    visits = index.entries.join(index.vectors.where(is_query), "vec_id").selectExpr(
         "*",
         f"explode(sequence(greatest(place - {reach}, 0) DIV {segment_rows},"
         f" least(place + {reach}, {last_place}) DIV {segment_rows})) AS segment",
-        f"1 + pmod(xxhash64(vec_id), {shares}) AS share",
+        "true AS is_visit",
     )
+    order = ("curve", "segment", "is_visit")
 
-    def rerank(visitors: pa.Table, segment: pa.Table) -> pa.Table:
-        return _best_matches(visitors, segment, dimensions, k, reach)
-
-    task = ("curve", "segment", "share")
-    visits, members = (rows.toDF(*rows.columns).groupBy(*task) for rows in (visits, members))
-    matches = visits.cogroup(members).applyInArrow(rerank, _MATCHES)
+    def runs(batches: Batches) -> Batches:
+        for batch in batches:
+            bounds = [*run_starts(*(np.asarray(batch[name]) for name in order)), batch.num_rows]
+            yield from (batch[start:end] for start, end in itertools.pairwise(bounds))
+
+    def rerank(batches: Batches) -> Batches:
+        for _, own in itertools.groupby(runs(batches), lambda run: [run[c][0] for c in order[:2]]):
+            held = []
+            for run in own:
+                if run["is_visit"][0].as_py():
+                    segment = pa.Table.from_batches(held)
+                    yield from _best_matches(run, segment, dimensions, k, reach).to_batches()
+                else:
+                    held.append(run)
+
+    dealt = spread(members.unionByName(visits), *order[:2]).sortWithinPartitions(*order)
+    matches = map_batches(dealt, rerank, _MATCHES)
     return _top(matches.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)
 
 
@@ -158,7 +174,7 @@ def _directions(matrix: np.ndarray) -> np.ndarray:
 
 
 def _best_matches(
-    queries: pa.Table,
+    queries: pa.Table | pa.RecordBatch,
     rows: pa.Table | pa.RecordBatch,
     dimensions: int,
     k: int,
