@@ -12,7 +12,6 @@ broadcast.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ UNDETERMINED = "und"
 SHARDS = 3
 # A cell holds the phrases of about so many bytes of text, and a task works on a few cells in turn.
 CELL_BYTES = 2 << 20
-CELLS_PER_TASK = 8
+CELLS_PER_TASK = 4
 # A word is common if its entries could fill a tenth of a section, at so many bytes of text to each.
 BYTES_PER_WORD = 6
 
@@ -52,7 +51,7 @@ def frequent_phrases(
     shards: int = SHARDS,
     cell_bytes: int = CELL_BYTES,
 ) -> DataFrame:
-    """Each ``phrase`` of 1 to ``longest`` words with a ``count`` of ``support`` or more in a ``lang``.
+    """Each ``phrase`` of up to ``longest`` words whose ``count`` in a ``lang`` reaches ``support``.
 
     ``n`` is the number of words in that language. A to Z are lower-cased, phrases never cross a
     line break or one of ``.,;:!?``, words end at spaces and tabs, and overlaps count.
@@ -78,7 +77,7 @@ def frequent_phrases(
     )
 
     def deal(batches: Batches) -> Batches:
-        for batch in text_slices(batches, CELL_BYTES):
+        for batch in text_slices(batches):
             yield phrase_cells.deal_entries(batch, common.value, longest, sections, shards)
 
     # Both passes read the files of this one shuffle.
@@ -105,7 +104,7 @@ def local_supports(support: int, sizes: list[int]) -> list[int]:
 
 def _word_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Batches:
-        return map(phrase_cells.count_words, text_slices(batches, 2 * CELL_BYTES))
+        return map(phrase_cells.count_words, text_slices(batches, CELL_BYTES))
 
     counts = map_batches(docs.drop("shard"), count, "lang string, phrase string, count long")
     return counts.groupBy(*_PHRASE).agg(F.sum("count").alias("count"))
@@ -123,7 +122,7 @@ def mark_common(words: DataFrame, above: int) -> np.ndarray:
 def _locally_frequent(cells: DataFrame, supports: list[int], capacity: int) -> DataFrame:
     """The first pass: each ``entry`` of several words that reaches a shard's support."""
 
-    def mine(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mine(key: tuple[pa.Scalar, ...], rows: Batches) -> Batches:
         section, shard = divmod(key[0].as_py(), len(supports))
         entries = phrase_cells.gather_entries(rows, capacity)
         found, _ = phrase_cells.count_phrases(entries, "count", supports[shard])
@@ -134,9 +133,9 @@ def _locally_frequent(cells: DataFrame, supports: list[int], capacity: int) -> D
 
 
 def _exact_counts(cells: DataFrame, capacity: int) -> DataFrame:
-    """The second pass: the ``count`` over all shards of each ``phrase`` that cells are asked for."""
+    """The second pass: the ``count`` over all shards of each ``phrase`` that is asked for."""
 
-    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(rows: Batches) -> Batches:
         entries = phrase_cells.gather_entries(rows, capacity)
         found, counts = phrase_cells.count_phrases(entries, "asked", 1)
         yield pa.record_batch({"entry": found.cast(pa.string()), "count": counts})
@@ -157,7 +156,7 @@ def _exact_counts(cells: DataFrame, capacity: int) -> DataFrame:
 
 
 def score_phrases(frequent: DataFrame, nested_percent: int = 80) -> DataFrame:
-    """Score the :func:`frequent_phrases` of several words by Dice's coefficient at their weakest cut.
+    """Score the :func:`frequent_phrases` by Dice's coefficient at their weakest cut.
 
     A phrase occurs ``a`` times, and the parts of that cut ``l`` and ``r`` times. The ``score`` is
     2a / (l + r) in whole millionths, and equal cuts go to the first. A phrase is left out if a

@@ -81,8 +81,8 @@ def deal_entries(
     A cell is the part of a section that comes from the documents of one ``shard``.
     """
     words, languages = read_words(docs["text"]), docs["lang"].dictionary_encode()
-    names = pa.array([name.encode().hex() for name in languages.dictionary.to_pylist()], pa.binary())
-    vocabulary = pa.concat_arrays([words.vocabulary, names])
+    names = [name.encode().hex() for name in languages.dictionary.to_pylist()]
+    vocabulary = pa.concat_arrays([words.vocabulary, pa.array(names, pa.binary())])
     spellings = vocabulary.to_numpy(zero_copy_only=False)
     hashes = np.array([xxhash.xxh64_intdigest(word, HASH_SEED) for word in spellings], np.uint64)
     start, head, length = _entries(common[hashes % COMMON_SLOTS][words.codes], words.room, longest)
@@ -138,6 +138,7 @@ def gather_entries(rows: Iterable[pa.RecordBatch], capacity: int) -> pa.Table:
     One that comes with a count of 0 is asked for. Equal entries are summed whenever they take more
     than ``capacity`` bytes, so a phrase that every task sends does not make the cell grow.
     """
+    pa.default_memory_pool().release_unused()
     held = []
     for batch in rows:
         data = flat_bytes(batch["entries"])[0]
