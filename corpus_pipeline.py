@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of source
 tables. All but the last return the columns that they were given. Every stage turns an empty table
-into an empty one, and reads a very long text whole, for which it must fit in a task many times over.
+into an empty one, and reads a very long text whole, so it must fit in a task many times over.
 """
 
 from functools import partial

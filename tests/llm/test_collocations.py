@@ -24,7 +24,8 @@ def corpus(seed: int, count: int = 150) -> list[tuple]:
     weights = [1 / (rank + 1) for rank in range(len(WORDS))]
 
     def text() -> str:
-        chosen = rng.choices([*WORDS, "New York Stock Exchange"], [*weights, 0.1], k=rng.randrange(90))
+        size = rng.randrange(90)
+        chosen = rng.choices([*WORDS, "New York Stock Exchange"], [*weights, 0.1], k=size)
         return "".join(word + rng.choice(GAPS) for word in chosen).rstrip()
 
     return [(rng.choice(["en", "en", "und", None, "", "d e\n"]), text()) for _ in range(count)]
@@ -55,7 +56,7 @@ def by_brute_force(rows: list[tuple], support: int, count: int) -> list[tuple]:
             words, a = phrase.split(" "), f[phrase]
             sides = [(f[" ".join(words[:k])], f[" ".join(words[k:])]) for k in range(1, len(words))]
             weakest = min(sides, key=lambda pair: 2_000_000 * a // sum(pair))
-            around = [other for other in candidates if other != phrase and f" {phrase} " in f" {other} "]
+            around = {other for other in candidates if f" {phrase} " in f" {other} "} - {phrase}
             if not any(100 * f[other] >= 80 * a for other in around):
                 kept.append((phrase, a, *weakest, n, 2_000_000 * a // sum(weakest)))
         kept.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))

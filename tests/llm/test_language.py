@@ -2,7 +2,6 @@
 
 import random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -133,17 +132,17 @@ def test_a_text_in_an_unknown_language_is_named_by_its_hints_or_not_at_all(spark
 
 def test_posteriors_match_plain_arithmetic_on_random_hosts(spark, model):
     rng, words = random.Random(0), " ".join(SENTENCES.values()).split()
-    hosts = [(rng.choice("abc"), rng.choice("xy"), rng.choice(["de", "fr", "test"])) for _ in range(90)]
+    hosts = [tuple(map(rng.choice, ("abc", "xy", ["de", "fr", "test"]))) for _ in range(90)]
     declared = [rng.choice([*model.languages, None]) for _ in hosts]
     texts = [" ".join(rng.choices(words, k=rng.randrange(3))) for _ in hosts]
     likelihoods, foreign, grams = model.likelihoods(pa.array(texts))
     votes = likelihoods * (grams > 0)[:, None]
-    agreements = [own[model.languages.index(x)] for own, x in zip(votes, declared) if x and own.any()]
+    agreements = [v[model.languages.index(x)] for v, x in zip(votes, declared) if x and v.any()]
     honesty, expected = (sum(agreements) + 1.5) / (len(agreements) + 2), []
     for i, host in enumerate(hosts):
         joint = (votes.sum(axis=0) + 1) / (votes.sum() + 3)
         for level in (2, 1, 0):
-            others = votes[[other[level:] == host[level:] for other in hosts]].sum(axis=0) - votes[i]
+            others = sum(votes[[other[level:] == host[level:] for other in hosts]]) - votes[i]
             joint = (others + 5 * joint) / (others.sum() + 5)
         for hint, odds in ((declared[i], max(2 * honesty / (1 - honesty), 1)), (host[2], 5)):
             joint *= [odds if language == hint else 1 for language in model.languages]
@@ -152,4 +151,5 @@ def test_posteriors_match_plain_arithmetic_on_random_hosts(spark, model):
         expected.append((i, model.languages[joint.argmax()], chance))
     bodies = [f"<html lang='{x or ''}'>{text}" for x, text in zip(declared, texts)]
     pages = pages_of(spark, [(i, ".".join(host), bodies[i]) for i, host in enumerate(hosts)])
-    assert rows_of(identify_languages(pages, model), "page_id", "language", "confidence") == expected
+    found = identify_languages(pages, model)
+    assert rows_of(found, "page_id", "language", "confidence") == expected

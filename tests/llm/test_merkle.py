@@ -56,7 +56,7 @@ def corpus(sizes: dict[str | None, int]) -> list[tuple]:
     """Every third text is shown with a made-up corruption."""
     rng = random.Random(len(sizes))
     ids = iter(rng.sample(range(-(10**6), 10**6), sum(sizes.values())))
-    rows = [(next(ids), "web", lang, 9, prose(rng, 3)) for lang, n in sizes.items() for _ in range(n)]
+    rows = [(next(ids), "web", x, 9, prose(rng, 3)) for x in sizes for _ in range(sizes[x])]
     return [(*row, row[4] + "!" * (row[0] % 3 == 0)) for row in rows]
 
 

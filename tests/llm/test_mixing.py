@@ -1,6 +1,7 @@
 """Targets follow the weights, and the sample meets them without favouring any document."""
 
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -80,3 +81,17 @@ def test_odd_rows_and_empty_tables(spark):
 def test_identical_rows_are_drawn_one_by_one(spark):
     mixed = mix_sources(sized(spark, [(1, "a", 10)] * 100), F.col("words"), [1], budget=0.3)
     assert rows_of(mixed, "copies") == [(0,)] * 70 + [(1,)] * 30
+
+
+def test_targets_equal_those_of_resharing_in_exact_fractions(spark):
+    rng = random.Random(2)
+    sizes = {f"s{i:02d}": int(rng.lognormvariate(7, 1)) for i in range(40)}
+    weights, targets = {name: (3, 1, 2)[i % 3] for i, name in enumerate(sizes)}, {}
+    while weights:
+        spare = Fraction(3, 2) * sum(sizes.values()) - sum(targets.values())
+        due = {name: spare * weight / sum(weights.values()) for name, weight in weights.items()}
+        targets |= {name: 2 * sizes[name] for name in due if due[name] > 2 * sizes[name]} or due
+        weights = {name: weight for name, weight in weights.items() if name not in targets}
+    docs = sized(spark, [(i, *source) for i, source in enumerate(sizes.items())])
+    found = rows_of(jobs.mix_documents(docs, F.col("words")), "source", "target")
+    assert dict(found) == pytest.approx({name: float(x) for name, x in targets.items()}, rel=1e-12)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import documents, odd_rows, ordered, plain_ids, prose, with_clashes
+from tests.llm.test_best_fit import fewest_windows
 from tests.support import rows_of, sample_folder
 from wardlens.llm import jobs
 from wardlens.llm.pack_plan import Pattern, filling_combinations, plan_packing, solve_repeats
@@ -98,3 +99,12 @@ def test_empty_tables_clashing_columns_and_impossible_pieces(spark):
     assert rows_of(place_pieces(pieces, 8), "before", "sequence_id", "offset") == [("mine", 0, 0)]
     with pytest.raises(ValueError, match="length from 1 to 4"):
         place_pieces(pieces, 4)
+
+
+def test_small_plans_are_at_most_one_window_above_exhaustive_search():
+    rng, excess = np.random.default_rng(5), Counter()
+    for _ in range(100):
+        histogram = np.bincount(rng.integers(2, 14, 9), minlength=21)
+        planned = sum(pattern.repeats for pattern in plan_packing(histogram))
+        excess[planned - fewest_windows(tuple(histogram.tolist()))] += 1
+    assert set(excess) <= {0, 1} and excess[0] >= 90

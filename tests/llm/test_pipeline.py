@@ -60,7 +60,8 @@ def test_planted_cases_go_and_clean_documents_stay(spark, folder):
 
 def test_written_sequences_read_back_to_the_cleaned_texts(spark, folder, output):
     pieces, store = corpus_pipeline.run(spark, folder, output).collect(), Store(spark, output)
-    ids = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in store.read("sequences").collect()}
+    sequences = store.read("sequences").collect()
+    ids = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in sequences}
     doc_ids, texts = zip(*rows_of(store.read("documents"), "doc_id", "text"))
     assert "Own words,own end" in texts and not any(INSULT in text for text in texts)
     assert sorted(

@@ -69,3 +69,23 @@ def test_odd_rows_and_empty_tables(spark, model):
     assert quality.score_quality(documents(spark, []), model).count() == 0
     untaught = quality.train_quality(docs, spark.createDataFrame([], "doc_id long, label int"))
     assert set(rows_of(quality.score_quality(docs, untaught), "predicted")) == {(1,)}
+
+
+def test_sampled_pairs_rank_like_all_pairs_and_the_cut_is_the_sorted_quantile(spark):
+    rng = random.Random(4)
+    shares = [rng.random() for _ in range(120)]
+    labels = np.array([share + rng.gauss(0, 0.2) < 0.5 for share in shares])
+    texts = pa.array([littered(rng, share) for share in shares])
+    every_pair = np.nonzero(labels[:, None] > labels)
+    whole = quality.fit(texts, *every_pair)
+    sampled = quality.fit(texts, *quality.preference_pairs(labels))
+    assert np.corrcoef(whole.strengths(texts), sampled.strengths(texts))[0, 1] > 0.98
+
+    # At the optimum, stretching all strengths gains as much likelihood as it costs in penalty.
+    margins = np.subtract(*(whole.strengths(texts)[side] for side in every_pair))
+    gain = sum(margin / (1 + np.exp(margin)) for margin in margins) / len(margins)
+    assert gain == pytest.approx(quality.RIDGE * whole.weights @ whole.weights, rel=0.02)
+
+    docs = documents(spark, list(enumerate(texts.to_pylist())))
+    scored, cut = quality.score_quality(docs, whole, 0.35), sorted(whole.strengths(texts))[42]
+    assert rows_of(scored, "doc_id", "predicted") == list(enumerate(whole.strengths(texts) >= cut))

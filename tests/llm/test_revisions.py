@@ -16,7 +16,7 @@ def compared(docs, edited: str):
 
 def test_a_text_replaced_by_the_next_is_as_near_as_the_next(spark):
     rng = random.Random(0)
-    rows = sorted((i, prose(rng, 12) + " shared ending" * 9) for i in rng.sample(range(-900, 900), 300))
+    rows = sorted((i, prose(rng, 12) + " the end" * 9) for i in rng.sample(range(-900, 900), 300))
     found = compared(documents(spark, rng.sample(rows, 300)), "next_text")
     digests = [hashlib.sha256(text.encode()).hexdigest() for _, text in rows[1:] + rows[:1]]
     assert rows_of(found.selectExpr("doc_id", "edited_sha256", "near_edited = near_next")) == [
@@ -26,7 +26,6 @@ def test_a_text_replaced_by_the_next_is_as_near_as_the_next(spark):
 
 def test_odd_rows_long_texts_clashing_columns_and_empty_tables(spark):
     found = compared(with_clashes(documents(spark, odd_rows())), "text")
-    assert rows_of(found.selectExpr("doc_id", "n_chars", "fingerprint = edited_fingerprint")) == ordered(
-        (doc_id, len(text or ""), True) for doc_id, text in odd_rows()
-    )
+    alike = found.selectExpr("doc_id", "n_chars", "fingerprint = edited_fingerprint")
+    assert rows_of(alike) == ordered((i, len(text or ""), True) for i, text in odd_rows())
     assert compared(documents(spark, []), "text").isEmpty()

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 
 from tests.llm.support import documents, odd_rows, ordered, plain_ids, prose, with_clashes
 from tests.support import rows_of, sample_folder
-from wardlens.llm import jobs, token_files
+from wardlens.llm import jobs, range_coder, token_files
 from wardlens.llm.range_coder import LARGEST_ID, decode_ids, encode_ids
 from wardlens.llm.tokenization import tokenizer_file
 
@@ -84,3 +84,17 @@ def test_an_empty_corpus_reads_back_empty_and_is_never_overwritten(spark, output
     assert token_files.read_token_files(spark, output).count() == 0
     with pytest.raises(AnalysisException, match="already exists"):
         token_files.write_token_files(*arguments)
+
+
+def test_each_lane_holds_the_number_that_a_scalar_coder_gives_with_the_same_model():
+    lanes = np.random.default_rng(6).zipf(1.5, (3, range_coder.LANE_IDS)).astype(np.int32) % 20
+    model, lows, widths, digits = range_coder._Model(20, 3), [0] * 3, [2**64 - 1] * 3, [2] * 3
+    for symbols in lanes.T:
+        model.predict()
+        for lane, (start, size) in enumerate(np.transpose(model.advance(symbols)).tolist()):
+            unit = widths[lane] >> range_coder.WEIGHT_BITS + model.frequency_bits
+            shift = 32 * (unit * size < 2**32)
+            lows[lane], widths[lane] = lows[lane] + unit * start << shift, unit * size << shift
+            digits[lane] += shift // 32
+    numbers = b"".join(low.to_bytes(4 * count, "big") for low, count in zip(lows, digits))
+    assert encode_ids(lanes.ravel()).endswith(np.frombuffer(numbers, ">u4").astype("<u4").tobytes())

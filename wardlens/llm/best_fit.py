@@ -30,7 +30,9 @@ def pack_best_fit(docs: DataFrame, tokenizer: str, end_id: int, window: int = WI
     return seat_pieces(numbered_pieces(docs, tokenizer, end_id, window), window)
 
 
-def numbered_pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW) -> DataFrame:
+def numbered_pieces(
+    docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW
+) -> DataFrame:
     """The pieces of :func:`pack_best_fit` before they are seated."""
     pieces = cut_pieces(docs, tokenizer, end_id, window)
     return pieces.withColumn("piece", F.expr(f"int(start DIV {window})"))
@@ -77,7 +79,7 @@ def seat_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def _stretches(plan: Mapping[Configuration, int]) -> pa.Table:
-    """The seats ``first`` to ``last`` of a length that each configuration takes, and where they are.
+    """The seats ``first`` to ``last`` of a length that each configuration takes, and where.
 
     The solver's steps bound the plan, so this table does not grow with the number of pieces.
     """

@@ -73,7 +73,8 @@ WITH pieces AS (
 ), frequent AS (
     SELECT lang, words, count(*) AS a
     FROM (
-        SELECT lang, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
+        SELECT lang,
+            unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
         FROM pieces, range(1, 5) sizes(size)
     )
     GROUP BY ALL HAVING count(*) >= 30

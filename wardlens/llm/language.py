@@ -135,17 +135,17 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
         return F.struct(language.alias("language"), chance.alias("confidence"))
 
     foreign, share = F.col("foreign_chance"), F.array_max("joint") / _total(F.col("joint"))
-    found = F.when(~is_foreign, verdict(_likeliest("joint", model.languages), (1 - foreign) * share))
+    best, by_text = (_likeliest(column, model.languages) for column in ("joint", "likelihood"))
+    found = F.when(~is_foreign, verdict(best, (1 - foreign) * share))
     for (hint, _), trust in zip(hints, (honesty, SUFFIX_ODDS / (1 + SUFFIX_ODDS))):
         found = found.when(~hint.isin(model.languages), verdict(hint, foreign * trust))
-    by_text = F.when(is_foreign, UNDETERMINED).when(is_voter, _likeliest("likelihood", model.languages))
 
     return (
         lookup(voting, _votes_by_host(voting, count), ["host"])
         .withColumn("suggested", web.suffix_language(F.col("suffix")))
         .withColumn("joint", joint)
         .withColumn("found", found.otherwise(verdict(F.lit(UNDETERMINED), foreign)))
-        .withColumn("text_language", by_text)
+        .withColumn("text_language", F.when(is_foreign, UNDETERMINED).when(is_voter, by_text))
         .select("page_id", "found.*", "text_language", "declared_language", "host", "suffix")
     )
 

@@ -38,7 +38,7 @@ _PATH = "array<struct<tree: string, level: int, position: long, slot: int, child
 
 
 def leaf_digest(values: Sequence[Column]) -> Column:
-    """The digest of values, each written as ``-`` if null, else as its bytes' count, ``:`` and it."""
+    """The digest of values, each written after its size in bytes and ``:``, or ``-`` if null."""
     texts = [value.cast("string") for value in values]
     framed = [F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts]
     return F.sha2(F.concat(*(F.coalesce(field, F.lit("-")) for field in framed)), 256)
@@ -193,7 +193,7 @@ def _hashed(blocks: DataFrame, base: int, block_levels: int) -> DataFrame:
 
 
 def _seated(blocks: DataFrame) -> DataFrame:
-    """Each member of blocks that know their ``spine``, with its ``path`` of ancestors to the root."""
+    """Each member of blocks that know their ``spine``, with its ``path`` up to the root."""
     below = f"shiftright(place, height * {FAN_OUT.bit_length() - 1})"
     steps = f"""transform(levels, (one, height) -> struct(
         tree, one.level, one.first + {below} DIV {FAN_OUT} AS position,

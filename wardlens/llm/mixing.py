@@ -47,7 +47,8 @@ def mix_sources(
     A null source is a source, the last in order. A null size counts as 0, and a source whose size
     is 0 gets no copies. Every row is drawn on its own, even if it is repeated or its id is null.
     The result depends on the rows and the seed, not on their order or partitioning. Input columns
-    named like the added ones are replaced.
+    named like the added ones are replaced. An empty table gives no rows. A text is only counted and
+    carried along, so it may be as long as a Spark row allows.
     """
     rows = materialize(
         docs.select(

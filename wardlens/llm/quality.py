@@ -93,7 +93,8 @@ def score_quality(
     the strength and passes ``threshold`` at the cut, where ``predicted`` turns from 0 to 1.
 
     Documents that tie at the cut are all kept. A null text is scored as an empty one, and repeated
-    rows and null ids are scored like any other. Other columns are not carried over.
+    rows and null ids are scored like any other. Other columns are not carried over. An empty table
+    gives no rows, and a very long text must fit in a task some thirty times over.
     """
     strength = text_function(docs.sparkSession, lambda x: pa.array(model.strengths(x)), "double")
     ranked = materialize(docs.select("doc_id", strength("text").alias("strength")))

@@ -14,7 +14,7 @@ RANGES_PER_TASK = 8
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
-    """Each ``doc_id`` and ``text`` beside the ``next_text`` in order of ids, the first after the last.
+    """Each ``doc_id`` and ``text`` beside the ``next_text`` by id, the first after the last.
 
     A null text is empty. Null ids come last, and rows that share an id follow each other in an
     order fixed by their texts. Other columns are not carried over. The rows marked ``guest`` repeat

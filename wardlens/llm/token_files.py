@@ -54,7 +54,8 @@ def write_token_files(
 
     A block is closed soon after it has reached ``block_ids`` ids, and no document is ever
     split. A null or empty text is the end id alone. Null ids come last, and rows that share an id
-    are all written, in an order fixed by their texts. Other columns are not stored.
+    are all written, in an order fixed by their texts. Other columns are not stored. An empty table
+    gives files that read back as no rows. A very long text must fit in a task dozens of times over.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer)
 

@@ -29,7 +29,8 @@ def fingerprint_documents(docs: DataFrame, gram: int = GRAM, window: int = WINDO
 
     The marks depend on the text alone, so repeated rows and null ids are like any other. A null
     text or one without tokens has no marks. One that is shorter than a gram or a window has the
-    one mark of what there is. An input column called ``marks`` is replaced.
+    one mark of what there is. An input column called ``marks`` is replaced. An empty table gives no
+    rows, and a very long text must fit in a task some thirty times over.
     """
 
     def unpack(mark: Column) -> Column:
