@@ -100,3 +100,14 @@ def haversine(a: str, b: str) -> str:
 def haversine_to_km(value: str) -> str:
     """The great-circle distance that a :func:`haversine` stands for."""
     return f"{2 * EARTH_RADIUS_KM}D * asin(sqrt(least({value}, 1D)))"
+
+
+def z_order(a: str) -> str:
+    """A point's place on a space-filling curve, to a millionth of a degree."""
+
+    def spaced_bits(coordinate: str) -> str:
+        # Reading binary digits as base 4 puts a zero between each two of them.
+        steps = f"({coordinate} + {180 * UNITS_PER_DEGREE}L) DIV {UNITS_PER_DEGREE // 10**6}"
+        return f"bigint(conv(bin({steps}), 4, 10))"
+
+    return f"2 * {spaced_bits(f'{a}.north')} + {spaced_bits(f'{a}.east')}"

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.sphere import (
-    UNITS_PER_DEGREE,
     box_around,
     chord,
     chord_to_box,
     haversine,
     haversine_to_km,
+    z_order,
 )
 from wardlens.operators.joins import lookup
 from wardlens.operators.relational import spread, union_all
@@ -31,8 +31,6 @@ BLOCK_SIZE = 2**BLOCK_BITS
 # Boxes this much too far are still opened, so that floating-point error can never hide a tie.
 SLACK_KM = 1e-9
 
-_CURVE_STEP = UNITS_PER_DEGREE // 10**6
-
 
 def nearest(
     origins: DataFrame, targets: DataFrame, within: Sequence[str] = (), each: Sequence[str] = ()
@@ -84,15 +82,8 @@ def nearest(
 
 def _pack_targets(targets: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The lowest blocks. ``height`` is the number of levels that their group has above them."""
-
-    def spaced_bits(coordinate: str) -> str:
-        # Reading binary digits as base 4 puts a zero between each two of them.
-        steps = f"({coordinate} + {180 * UNITS_PER_DEGREE}L) DIV {_CURVE_STEP}"
-        return f"bigint(conv(bin({steps}), 4, 10))"
-
-    z_order = f"2 * {spaced_bits('point.north')} + {spaced_bits('point.east')} AS curve"
     ranked = running_total(
-        targets.selectExpr(*groups, "point", "target", z_order),
+        targets.selectExpr(*groups, "point", "target", f"{z_order('point')} AS curve"),
         groups,
         ["curve", "point", "target"],
         F.lit(1),

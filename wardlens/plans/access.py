@@ -1,6 +1,6 @@
 """Indicators of how far residents are from care. Distances are great-circle.
 
-A job that is given ``points``, the output folder of ``geocode_facilities``, places facilities there.
+Given ``points``, the output folder of ``geocode_facilities``, a job uses the points found there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +9,21 @@ from pyspark.sql import functions as F
 from wardlens.defaults import STUDY_MONTH
 from wardlens.functions.codes import municipality_of
 from wardlens.functions.measures import ratio, sums
+from wardlens.functions.sphere import haversine, haversine_to_km, z_order
 from wardlens.operators import reach, topology
+from wardlens.operators.auction import assign_residents
 from wardlens.operators.facilities import SUPPLY, public_offers, supply_measures
 from wardlens.operators.graphs import hops_to_nearest_source
 from wardlens.operators.joins import lookup
 from wardlens.operators.nearest import nearest
-from wardlens.operators.proximity import SPOT, by_spot, link_clusters, totals_within, with_point
+from wardlens.operators.proximity import (
+    SPOT,
+    by_spot,
+    link_clusters,
+    pairs_within,
+    totals_within,
+    with_point,
+)
 from wardlens.plans.study import Study
 from wardlens.sources.scratch import materialize
 
@@ -92,6 +101,47 @@ def catchment_bed_access(
     return scored.select(*_NEIGHBOURHOOD, *scores).fillna(0, scores)
 
 
+def assign_referral_areas(
+    spark: SparkSession,
+    source: str,
+    month: str = STUDY_MONTH,
+    distance_km: float = 10.0,
+    residents_per_bed: int = 400,
+    unserved_km: float = 20.0,
+    tolerance: float = 0.05,
+    points: str | None = None,
+) -> DataFrame:
+    """Divide all residents among the SUS hospitals within their reach, without overloading any.
+
+    The kilometres of all residents, with ``unserved_km`` for each who finds no room, are at most
+    ``tolerance`` above the least possible. A neighbourhood's unserved residents have a row without
+    a hospital, and there are none while any hospital that it reaches has room.
+    """
+    study = Study(spark, source, month, points=points)
+    homes = with_point(study.neighbourhoods.where("bairro_populacao > 0")).selectExpr(
+        "bairro_cod_correios AS home", "municipio", "bigint(bairro_populacao) AS residents", "point"
+    )
+    room = f"leitos_sus * {residents_per_bed} AS room"
+    hospitals = with_point(study.hospitals).selectExpr(
+        "co_unidade AS hospital", room, "point AS site", "point"
+    )
+    ways = pairs_within(homes, hospitals.where("room > 0"), distance_km).selectExpr(
+        *("home", "residents", "hospital", "room"),
+        f"{haversine_to_km(haversine('point', 'site'))} AS km",
+        f"{z_order('site')} AS curve",
+    )
+    served = assign_residents(ways, unserved_km, tolerance)
+    unserved = homes.join(served.groupBy("home").agg(*sums("taken")), "home", "left").selectExpr(
+        "home", "residents - coalesce(taken, 0) AS taken"
+    )
+    return (
+        served.unionByName(unserved.where("taken > 0"), allowMissingColumns=True)
+        .join(homes, "home")
+        .select("home", "hospital", "municipio", "taken", "km")
+        .toDF("bairro_cod_correios", "co_unidade", "municipio", "residents", "distance_km")
+    )
+
+
 def care_hubs(
     spark: SparkSession,
     source: str,
