@@ -56,7 +56,8 @@ def test_every_source_of_a_point_and_its_optional_use(spark, source, output):
 def test_medians_of_a_hot_group_and_of_small_ones_are_exact(spark):
     rng, groups = random.Random(0), {}
     for _ in range(3_000):
-        groups.setdefault(rng.choice([0, rng.randrange(600)]), []).append(Decimal(rng.randrange(40)))
+        key = rng.choice([0, rng.randrange(600)])
+        groups.setdefault(key, []).append(Decimal(rng.randrange(40)))
     rows = [(key, value) for key, values in groups.items() for value in values]
     found = group_medians(spark.createDataFrame(rows, "key int, x decimal(9, 2)"), ["key"], ["x"])
     assert dict(rows_of(found)) == {key: statistics.median(own) for key, own in groups.items()}

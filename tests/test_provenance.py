@@ -85,9 +85,11 @@ def test_provenance_survives_later_months_and_a_rebuild(spark, folder, output):
     assert rows_of(may, "mes", "new_member_rows") == [(3, 0), (4, 2), (5, 0)]
 
     assert warehouse.load_dim_facilities(spark, folder, output).count() == 2
-    assert rows_of(warehouse.load_dim_provider_types(spark, folder, output), "nome") == [("PUBLICO",)]
+    providers = warehouse.load_dim_provider_types(spark, folder, output)
+    assert rows_of(providers, "nome") == [("PUBLICO",)]
     published = store.latest()
-    assert rows_of(with_provenance(published, table), "codigo_unidade", "arrival", "first_month") == [
+    members = with_provenance(published, table)
+    assert rows_of(members, "codigo_unidade", "arrival", "first_month") == [
         (code(1), "added", APRIL),
         (code(1), "founded", "2024/03"),
         (code(2), "added", APRIL),
@@ -96,7 +98,7 @@ def test_provenance_survives_later_months_and_a_rebuild(spark, folder, output):
     assert star_violations({t: published.read(t.name) for t in star.TABLES}).isEmpty()
 
 
-def test_a_renamed_neighbourhood_matches_by_its_new_name_but_keeps_its_row(spark, folder, output, source):
+def test_a_renamed_neighbourhood_matches_anew_but_keeps_its_row(spark, folder, output, source):
     renamed = source(facilities=[facility(1, "Sé")], gazetteer=[neighbourhood(1, "Sé")])
     assert warehouse.load_fact_capacity(spark, renamed, output, APRIL).count() == 1
     localities = Store(spark, output).read(star.DIM_LOCALITIES.name)

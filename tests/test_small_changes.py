@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import CITY, bed_row, code, facility, rows_of
+from tests.support import bed_row, code, facility, rows_of
 from wardlens.operators.checks import IntegrityError, change_statements, require_sound_changes
 from wardlens.operators.relational import union_all
 from wardlens.plans import beds, deliveries, warehouse
@@ -139,6 +139,6 @@ def test_a_small_delivery_reads_little_of_the_stored_facilities(
 
 @pytest.mark.parametrize("count", [0, 30, lookups.LISTED_KEYS + 1])
 def test_keys_pick_the_same_rows_whether_they_are_listed_or_joined(spark, count):
-    rows = spark.range(2_000).selectExpr("id", f"nullif(concat('{CITY}', id % 999), '{CITY}0') AS c")
+    rows = spark.range(2_000).selectExpr("id", "string(nullif(id % 999, 0)) AS c")
     picked = lookups.Keys(rows.where(f"id <= {count}").select("c")).pick(rows, "c")
     assert rows_of(picked, "id") == [(i,) for i in range(2_000) if 0 < i % 999 <= count]

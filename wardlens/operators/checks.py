@@ -111,10 +111,8 @@ def _statements(tables: Tables) -> DataFrame:
 
 def _mentions(rows: DataFrame, column: str, table: Table) -> DataFrame:
     """The statements that one column makes about a table's keys: ``id`` defines, others use."""
-    position, defines = TABLES.index(table), int(column == "id")
-    return rows.selectExpr(
-        f"{position} AS position", f"{column} AS text", "false AS is_breach", f"{defines} AS defines"
-    )
+    stated = rows.selectExpr(str(TABLES.index(table)), column, "false", str(int(column == "id")))
+    return stated.toDF("position", "text", "is_breach", "defines")
 
 
 def _uses(tables: Tables, parent: Table) -> list[DataFrame]:

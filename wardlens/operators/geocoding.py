@@ -41,18 +41,18 @@ def geocode(facilities: DataFrame, neighbourhoods: DataFrame, distance_km: float
             "co_unidade", "municipio", "bairro_cod_correios", _postcode(), *READINGS["given"]
         )
     )
-    read = materialize(own.join(_first_plausible(own, neighbourhoods, distance_km), "co_unidade", "left"))
-    unsolved = read.where("reading IS NULL")
-    witnesses = lookup(
-        read.where("reading.point_source = 'given'"), unsolved.select(*_AREA).distinct(), _AREA, "inner"
-    )
+    plausible = _first_plausible(own, neighbourhoods, distance_km)
+    read = materialize(own.join(plausible, "co_unidade", "left"))
+    given, unsolved = read.where("reading.point_source = 'given'"), read.where("reading IS NULL")
+    witnesses = lookup(given, unsolved.select(*_AREA).distinct(), _AREA, "inner")
     medians = group_medians(witnesses.select(*_AREA, "reading.*"), _AREA, SPOT)
     centres = neighbourhoods.where("latitude IS NOT NULL")
     for name, points, key in (
         ("postcode", medians, _AREA),
         ("neighbourhood", centres, ["bairro_cod_correios"]),
     ):
-        offer = F.struct(F.lit(name).alias("point_source"), *(F.col(c).cast(DEGREES).alias(c) for c in SPOT))
+        spot = [F.col(axis).cast(DEGREES).alias(axis) for axis in SPOT]
+        offer = F.struct(F.lit(name).alias("point_source"), *spot)
         offered = lookup(unsolved, points.select(*key, offer.alias("offer")), key)
         unsolved = offered.withColumn("reading", F.coalesce("reading", "offer")).drop("offer")
     located = read.where("reading IS NOT NULL").unionByName(unsolved)
@@ -71,20 +71,23 @@ def _postcode() -> Column:
     return F.when(F.length(digits) == POSTCODE_DIGITS, digits).alias("postcode")
 
 
-def _first_plausible(facilities: DataFrame, neighbourhoods: DataFrame, distance_km: float) -> DataFrame:
+def _first_plausible(
+    facilities: DataFrame, neighbourhoods: DataFrame, distance_km: float
+) -> DataFrame:
     """The first plausible ``reading`` of each facility that has one.
 
     Nearly every reading is close to one fixed neighbourhood of its municipality, or far from the
     box around them all. Only the rest are searched for their nearest neighbourhood.
     """
     listed = ", ".join(
-        f"{turn}, '{name}', {north}, {east}" for turn, (name, (north, east)) in enumerate(READINGS.items())
+        f"{turn}, '{name}', {', '.join(READINGS[name])}" for turn, name in enumerate(READINGS)
     )
-    readings = facilities.selectExpr(
-        "co_unidade", "municipio", f"stack({len(READINGS)}, {listed}) AS (turn, point_source, north, east)"
-    ).withColumns(valid_coordinates("north", "east"))
+    stacked = f"stack({len(READINGS)}, {listed}) AS (turn, point_source, north, east)"
+    readings = facilities.selectExpr("*", stacked).withColumns(valid_coordinates("north", "east"))
     centres = by_spot(neighbourhoods, keys=["municipio"]).withColumn("target", F.lit(0))
-    extents = centres.groupBy("municipio").agg(F.min("point").alias("witness"), *box_around("point", "point"))
+    extents = centres.groupBy("municipio").agg(
+        F.min("point").alias("witness"), *box_around("point", "point")
+    )
     reach = f"{chord_km(distance_km)}D"
     possible = materialize(
         lookup(with_point(readings), extents, ["municipio"])
@@ -103,7 +106,8 @@ def _first_plausible(facilities: DataFrame, neighbourhoods: DataFrame, distance_
 
 def group_medians(rows: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The exact median of each decimal column in each group, without gathering any group."""
-    counts = rows.unpivot(list(groups), list(columns), "axis", "value").groupBy(*groups, "axis", "value").count()
+    stacked = rows.unpivot(list(groups), list(columns), "axis", "value")
+    counts = stacked.groupBy(*stacked.columns).count()
     middle = running_total(counts, [*groups, "axis"], ["value"], F.col("count")).where(
         "2 * before <= total AND 2 * (before + count) >= total"
     )

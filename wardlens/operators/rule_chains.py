@@ -60,7 +60,7 @@ def own_fates(rules: DataFrame, book: Rulebook) -> DataFrame:
 
 
 def list_chains(rules: DataFrame, book: Rulebook, ways: DataFrame) -> DataFrame:
-    """Add the rules ``fired``, in order, to distinct rows that have a ``municipio`` and a ``way``."""
+    """Add the rules ``fired``, in order, to distinct rows with a ``municipio`` and a ``way``."""
 
     def chains(forest: RuleForest, asked: Iterator[tuple]) -> Iterator[tuple]:
         return ((row, list(forest.chain(**way))) for way, row in asked)

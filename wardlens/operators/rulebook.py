@@ -12,8 +12,8 @@ scanned once however long the chains are.
 
 The list is cut into *blocks* of consecutive rules, whatever names they connect, and each is
 compiled on its own. An outcome of one block is then a pointer into the next. Pointer jumping
-replaces it with the outcome it points at, for all entries at once. Each pass doubles the blocks that
-an entry has seen, until it has seen all those of its municipality.
+replaces it with the outcome it points at, for all entries at once. Each pass doubles the blocks
+that an entry has seen, until it has seen all those of its municipality.
 """
 
 from dataclasses import dataclass
@@ -180,7 +180,7 @@ def _tree(name: str) -> str:
 
 
 def _marks(entries: DataFrame) -> DataFrame:
-    """Entries as marks ``at`` positions of a ``tree``: a leaf, or where a ``name`` begins to hold."""
+    """Entries as marks ``at`` positions of a ``tree``: a leaf, or where a ``name`` sets in."""
     marks = f"""inline(if(
         number IS NULL,
         array(struct(first AS at, {_LEAF} AS kind, family AS name)),

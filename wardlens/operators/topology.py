@@ -4,7 +4,7 @@ Only parsing handles a document as a whole. Everything after it is keyed by arc
 very large map is decoded by many tasks.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import computed_once
@@ -188,7 +188,7 @@ def vertices(rings: DataFrame) -> DataFrame:
 
 
 def closed_edges(rings: DataFrame) -> DataFrame:
-    """Each edge of those :func:`decoded_rings` that are closed: from ``x1``, ``y1`` to ``x2``, ``y2``.
+    """Each edge of the closed :func:`decoded_rings`: from ``x1``, ``y1`` to ``x2``, ``y2``.
 
     ``x0`` and ``y0`` are the ring's first vertex. All are whole-numbered positions on the grid.
     """
@@ -239,7 +239,7 @@ def closed_rings(edges: DataFrame, *measures: Column) -> DataFrame:
 
 
 def ring_coordinates(rings: DataFrame) -> DataFrame:
-    """The ``coordinates`` of those :func:`decoded_rings` that have any, as [x, y] pairs in order."""
+    """The ``coordinates`` of those :func:`decoded_rings` that have any, as [x, y] pairs."""
     pairs = f"zip_with(xs, ys, (x, y) -> array({decoded('x', 'x')}, {decoded('y', 'y')}))"
     return rings.where("size(xs) > 0").selectExpr(*RING, "state", f"{pairs} AS coordinates")
 

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.measures import per_10k, ratio, sum_positive, sums, zero_if_null
+from wardlens.functions.measures import per_10k, sum_positive, sums, zero_if_null
 from wardlens.functions.months import index_of
 from wardlens.operators import history
 from wardlens.operators.beds import corrected_counts, facility_months
 from wardlens.operators.dimensions import reported_periods
 from wardlens.operators.joins import lookup
 from wardlens.operators.nearest import nearest
-from wardlens.operators.proximity import by_spot, with_point
+from wardlens.operators.proximity import SPOT, by_spot, with_point
 from wardlens.plans.study import Study
 from wardlens.sources.scratch import materialize
 from wardlens.sources.store import Store
@@ -41,7 +41,7 @@ def monitor_region_access(spark: SparkSession, source: str, output: str | None =
 
     A facility counts where it was when the month began, with that month's corrected beds; nothing
     is carried forward. Residents lose access if beds were within 2 km in the calendar month before
-    and no longer are; that is null if the month before was not reported. A rerun replaces the table.
+    and no longer are; that is null if the month before was not reported. A rerun replaces it all.
     """
     study = Study(spark, source)
     reported = (month for (month,) in reported_periods(study.beds).collect())
@@ -51,13 +51,11 @@ def monitor_region_access(spark: SparkSession, source: str, output: str | None =
     residents = study.neighbourhoods.groupBy(*_REGION).agg(
         sum_positive("bairro_populacao").alias("populacao")
     )
-    beds = (
-        lookup(hospitals, study.neighbourhoods.select("bairro_cod_correios", *_REGION), ["bairro_cod_correios"])
-        .groupBy(*_REGION, "month")
-        .agg(*sums("leitos_sus"))
+    placed = hospitals.join(study.neighbourhoods, "bairro_cod_correios")
+    beds = placed.groupBy(*_REGION, "month").agg(*sums("leitos_sus"))
+    homes = with_point(study.neighbourhoods.where("bairro_populacao > 0")).selectExpr(
+        *_REGION, "bairro_cod_correios", "bairro_populacao AS residents", "point"
     )
-    homes = with_point(study.neighbourhoods.where("bairro_populacao > 0"))
-    homes = homes.selectExpr(*_REGION, "bairro_cod_correios", "bairro_populacao AS residents", "point")
     access = _access_by_month(homes.withColumn("month", every_month), hospitals)
     has_previous = (F.col("month") - 1).isin(months)
     series = (
@@ -88,11 +86,11 @@ def _hospitals_by_month(study: Study) -> DataFrame:
     versions = lookup(study.cleaned, codes, ["co_unidade"], "inner")
     states = materialize(history.recorded_states(versions, study.neighbourhoods))
     dated = history.as_months_began(monthly, history.validity_periods(states))
-    return materialize(dated.select("month", "bairro_cod_correios", "latitude", "longitude", "leitos_sus"))
+    return materialize(dated.select("month", "bairro_cod_correios", *SPOT, "leitos_sus"))
 
 
 def _access_by_month(homes: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """Each region's distances by month. All months are searched at once, each among its own beds."""
+    """Each region's distances by month. All months are searched at once, each on its own."""
     spots = by_spot(hospitals, keys=["month"]).withColumn("target", F.lit(0))
     key = ["bairro_cod_correios", "month"]
     found = nearest(homes.select(*key, "point"), spots, within=["month"])
@@ -103,7 +101,7 @@ def _access_by_month(homes: DataFrame, hospitals: DataFrame) -> DataFrame:
         .withColumn("loses", had_access & ~has_access)
         .groupBy(*_REGION, "month")
         .agg(
-            ratio(F.expr("sum(residents * distance_km)"), F.sum("residents")).alias("mean_distance_km"),
+            F.expr("sum(residents * distance_km) / sum(residents) AS mean_distance_km"),
             F.sum(F.when(has_access, F.col("residents"))).alias("residents_within_2km"),
             F.expr("sum(residents) FILTER (WHERE loses) AS losing"),
         )

@@ -211,8 +211,8 @@ class Load:
 
     def detail_source(self, table: star.Table) -> DataFrame:
         """The source rows of a detail fact."""
-        study = self.study
-        return study.in_scope(study.services if table is star.FACT_SERVICES else study.accreditations)
+        rows = self.study.services if table is star.FACT_SERVICES else self.study.accreditations
+        return self.study.in_scope(rows)
 
     def details(
         self, table: star.Table, month: str, source: DataFrame, parents: facts.Parents
@@ -314,7 +314,7 @@ def backfill(
     origins, stored = study.capacity_origins(), store.latest()
     if reload:
         origins |= study.capacity_origins(reload)
-    due = sorted(m for m, origin in origins.items() if m in reload or origin_of(stored, m) != origin)
+    due = sorted(m for m in origins if m in reload or origin_of(stored, m) != origins[m])
     if not due:
         return
     with store.release() as release:
@@ -333,7 +333,7 @@ def backfill(
 def load_dimension(
     store: Store, study: Study, table: star.Table, months: Collection[str] = (), **notes: str
 ) -> DataFrame:
-    """Rebuild, check and publish one dimension, leaving the facts as they are; return its members."""
+    """Rebuild, check and publish one dimension, leaving the facts alone; return its members."""
     with store.release() as release:
         release.notes.update(notes)
         load = Load(release, study)

@@ -21,7 +21,8 @@ WITH months AS (
 ), distances AS (
     SELECT
         month, n.bairro_cod_correios, 2 * 6371 * asin(min(list_distance(n.unit, h.unit)) / 2) AS km
-    FROM located_neighbourhoods n, (SELECT DISTINCT month, unit FROM hospitals WHERE unit IS NOT NULL) h
+    FROM located_neighbourhoods n
+    CROSS JOIN (SELECT DISTINCT month, unit FROM hospitals WHERE unit IS NOT NULL) h
     WHERE populacao > 0
     GROUP BY ALL
 ), regions AS (

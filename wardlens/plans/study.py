@@ -238,7 +238,8 @@ class Study:
     def _newest(self, registry: DataFrame) -> DataFrame:
         versions = facilities.standardize(facilities.latest_versions(self.in_scope(registry)))
         if self.points:
-            versions = with_found_points(versions, Store(self.spark, self.points).read(POINTS_TABLE))
+            found = Store(self.spark, self.points).read(POINTS_TABLE)
+            versions = with_found_points(versions, found)
         return facilities.with_beds(versions, self.beds, self.month)
 
     @cached_property

@@ -1,8 +1,8 @@
 """A Spark session with the settings that suit these jobs.
 
-The jobs run on any session. They give no broadcast hints: Spark broadcasts a side only when its
-measured size is under ``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles and splits
-skewed partitions, so adaptive execution should stay on.
+The jobs run on any session. They hint a broadcast only where its size is fixed or was counted.
+Elsewhere Spark broadcasts a side that is under ``spark.sql.autoBroadcastJoinThreshold``, and
+otherwise shuffles and splits skewed partitions, so adaptive execution should stay on.
 """
 
 from collections.abc import Mapping

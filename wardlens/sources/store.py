@@ -124,7 +124,7 @@ class Release(Snapshot):
             entry["lookup_key"] = lookup_key
 
     def withdraw(self, table: str, slices: Slices = None) -> None:
-        """Leave the table, or some slices, out of this release. The files stay, for earlier ones."""
+        """Leave the table, or some slices, out of this release. Earlier ones keep their files."""
         if slices is None:
             self._tables.pop(table, None)
         for name in slices or ():

@@ -19,6 +19,7 @@ from wardlens.functions.months import (
 )
 from wardlens.operators.beds import is_dated_report, positive_bed_sums
 from wardlens.operators.joins import lookup
+from wardlens.operators.relational import repeat_rows
 from wardlens.plans.study import Study
 from wardlens.sources.registry import stream_registry
 from wardlens.sources.schemas import BED_COLUMNS, BEDS
@@ -49,7 +50,13 @@ def stream_region_beds(spark: SparkSession, source: str, output: str | None = No
         reason = F.when(~is_dated_report(), "facility or month is missing or malformed").when(
             F.isnull("regiao_nome"), "facility has no known region"
         )
-        return batch.join(places(), "co_unidade", "left").withColumn("reason", reason)
+        # Only totals are stored, but for the rows to quarantine, which stay as they came.
+        quarantined = F.when(reason.isNotNull(), F.struct(*BED_COLUMNS, reason.alias("reason")))
+        return (
+            batch.join(places(), "co_unidade", "left")
+            .groupBy(*region, "competencia", quarantined.alias("quarantined"))
+            .agg(F.count("*").alias("bed_rows"), *positive_bed_sums())
+        )
 
     def with_rate(totals: DataFrame) -> DataFrame:
         rate = per_10k("leitos_sus").alias("leitos_sus_per_10k")
@@ -60,12 +67,9 @@ def stream_region_beds(spark: SparkSession, source: str, output: str | None = No
         return with_rate(months.agg(*sums("bed_rows", "leitos", "leitos_sus")))
 
     def add_reports(release: Release, reports: DataFrame) -> None:
-        added = materialize(
-            reports.where("reason IS NULL")
-            .groupBy(*region, "competencia")
-            .agg(F.count("*").alias("bed_rows"), *positive_bed_sums())
-        )
-        quarantined = reports.where("reason IS NOT NULL").select(*BED_COLUMNS, "reason")
+        added = reports.where("quarantined IS NULL").drop("quarantined")
+        set_aside = reports.where("quarantined IS NOT NULL").select("quarantined", "bed_rows")
+        quarantined = repeat_rows(set_aside, "bed_rows").select("quarantined.*")
         month = F.col("competencia")
         writes = [
             partial(release.merge, REGION_BEDS_TABLE, with_rate(added), month, add_up),
