@@ -66,7 +66,7 @@ def test_added_removed_and_changed_files_are_noticed_without_opening_any(spark,
         study = Study(spark, folder)
         seen.append((study.fingerprint(schemas.RULES), study.fingerprint(schemas.BEDS)))
     assert len(set(seen)) == 4 and seen[0] == seen[-1] and len({other for _, other in seen}) == 1
-    plan = list_files(spark, {schemas.RULES: folder})._jdf.queryExecution().executedPlan()
+    plan = list_files(spark, folder, schemas.RULES)._jdf.queryExecution().executedPlan()
     assert "content" not in plan.toString()
 
 

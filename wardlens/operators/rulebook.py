@@ -39,7 +39,7 @@ class Rulebook:
     """The ``entries`` of each block, the ``longest`` of which covers so many positions.
 
     If the blocks are joined ones, blocks 2n and 2n + 1 of the ``finer`` book make up block n. The
-    finest book lists in ``blocks`` the ``first_seq`` of each, unless no municipality has several.
+    finest book lists in ``blocks`` the ``first_seq`` of each, unless all the rules fitted into one.
     """
 
     entries: DataFrame
@@ -93,12 +93,8 @@ def compile_rules(rules: DataFrame, rules_per_block: int = RULES_PER_BLOCK) -> R
         return [(*entry, forest.first_seq) for entry in forest.entries()]
 
     entries = materialize(ask_forests(ordered, entries_of, f"{_ENTRY}, first_seq long"))
-    is_cut, longest = (
-        entries.groupBy("municipio")
-        .agg(F.expr("min(block) < max(block) AS is_cut"), F.expr("max(end - first) AS longest"))
-        .agg(F.max("is_cut"), F.coalesce(F.max("longest"), F.lit(1)))
-        .first()
-    )
+    sizes = entries.selectExpr("min(block) < max(block)", "coalesce(max(end - first), 1)")
+    is_cut, longest = sizes.first()
     if not is_cut:
         return Rulebook(entries.withColumn("block", F.expr("0L")), longest)
 

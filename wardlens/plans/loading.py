@@ -138,7 +138,7 @@ class Load:
         Unless the load comes ``with_facts`` of the study month, new members belong to no month. A
         dimension that has already seen these very sources is not read from them again.
         """
-        self.study.fingerprint(*(source for t in tables for source in DIMENSION_SOURCES[t]))
+        self.study.list_sources(*(source for t in tables for source in DIMENSION_SOURCES[t]))
         month = self.study.month if with_facts else None
         steps = [
             partial(self.add_periods, months)
@@ -151,11 +151,14 @@ class Load:
     def _update_dimension(self, table: star.Table, month: str | None, rebuild: bool) -> None:
         release, notes = self.release, notes_on(self.release, table.name)
         unknown_op = release.notes.get(UNKNOWN_OP, "<")
-        origin = self.study.fingerprint(*DIMENSION_SOURCES[table])
-        origin += unknown_op if table is star.DIM_ACCREDITATIONS else ""
-        if notes.get("origin") == origin and (notes["as_defined"] or not rebuild):
+
+        def origin() -> str:
+            options = unknown_op if table is star.DIM_ACCREDITATIONS else ""
+            return self.study.fingerprint(*DIMENSION_SOURCES[table]) + options
+
+        if notes and notes["origin"] == origin() and (notes["as_defined"] or not rebuild):
             return
-        notes.update(origin=origin, as_defined=rebuild or not release.paths(table.name))
+        notes["as_defined"] = rebuild or not release.paths(table.name)
 
         registry = self.ledger() if month and table in star.TYPE_DIMENSIONS else None
         defined, rejected = self.study.dimension(table, unknown_op, registry)
@@ -166,7 +169,7 @@ class Load:
             writes = [partial(merge_members, release, table, defined, month)]
         if rejected is not None:
             writes.append(partial(release.replace, rejected_table(table), rejected))
-        run_together(self.spark, writes)
+        notes["origin"] = run_together(self.spark, [origin, *writes])[0]
 
     def _keys_in_use(self, dimension: star.Table, replaced_month: str | None) -> DataFrame:
         return union_all(

@@ -23,7 +23,7 @@ from wardlens.operators.relational import filter_municipality
 from wardlens.operators.rulebook import Rulebook, compile_rules
 from wardlens.operators.rules import apply_rulebook
 from wardlens.sources import schemas, star
-from wardlens.sources.registry import fingerprint_files, scan_registry
+from wardlens.sources.registry import fingerprint_files, list_files, scan_registry
 from wardlens.sources.scratch import materialize, once
 from wardlens.sources.store import Store
 
@@ -78,20 +78,27 @@ class Study:
         self.cutoff = cutoff
         self.points = points
         self._folders = dict.fromkeys(schemas.SCHEMAS, source) | dict(elsewhere or {})
+        self._listings: dict[str, DataFrame] = {}
         self._file_prints: dict[str, str] = {}
         self._listing = threading.Lock()
         # Loads build several tables side by side, and the rules are compiled for them only once.
         self._compile = once(lambda: compile_rules(self.rules))
 
-    def fingerprint(self, *tables: str) -> str:
-        """A text that changes with the scope, and when a file of these source tables does.
+    def list_sources(self, *tables: str) -> None:
+        """Note the files of source tables for :meth:`fingerprint`, unless that has been done.
 
-        A table is listed the first time it is asked for. Ask before reading it, so that a file
-        which arrives in between counts as a change the next time.
+        Do so before reading them, so that a file which arrives in between counts as a change later.
         """
         with self._listing:
-            if unlisted := {t: self._folders[t] for t in tables if t not in self._file_prints}:
-                self._file_prints |= fingerprint_files(self.spark, unlisted)
+            for table in set(tables) - set(self._listings):
+                self._listings[table] = list_files(self.spark, self._folders[table], table)
+
+    def fingerprint(self, *tables: str) -> str:
+        """A text that changes with the scope, and when a file of these source tables does."""
+        self.list_sources(*tables)
+        with self._listing:
+            if new := {t: self._listings[t] for t in set(self._listings) - set(self._file_prints)}:
+                self._file_prints |= fingerprint_files(new)
         listed = (self.municipality, [self._file_prints[table] for table in tables])
         if self.cutoff and schemas.FACILITIES in tables:
             listed += (self.cutoff,)
@@ -109,6 +116,7 @@ class Study:
         rows enter by content, so a late file changes only the months that it speaks of. So do the
         neighbourhoods' names, so that new population figures change none.
         """
+        self.list_sources(*_CLEANING_SOURCES)
         checksums = dict.fromkeys(months or [self.month], 0) | bed_checksums(self.beds, months)
         shared = self.registry_state, self._names_checksum
         return {month: Origin(*shared, beds) for month, beds in sorted(checksums.items())}

@@ -21,27 +21,25 @@ def scan_registry(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
 
 
-def list_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The ``table``, ``path``, ``length`` and time of each file of tables, given their folders.
+def list_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The path, size and time of each file that a source table has at this moment.
 
     Spark lists the files, in parallel where there are many folders, and opens none of them.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listings = [
-        reader.load(f"{folder}/{table}.parquet").selectExpr(
-            f"'{table}' AS table", "path", "length", "modificationTime"
-        )
-        for table, folder in folders.items()
-    ]
-    return functools.reduce(lambda files, more: files.union(more), listings)
-
-
-def fingerprint_files(spark: SparkSession, folders: Mapping[str, str]) -> dict[str, str]:
-    """For each table, a text that changes when one of its files is added, removed or changed."""
-    digest = "CAST(xxhash64(path, length, modificationTime) AS decimal(20, 0))"
-    summary = F.expr(f"concat_ws(':', count(*), sum({digest}))")
-    found = list_files(spark, folders).groupBy("table").agg(summary).collect()
-    return dict.fromkeys(folders, "no files") | dict(found)
+    listed = (f"_metadata.file_{part}" for part in ("path", "size", "modification_time"))
+    return reader.load(f"{folder}/{table}.parquet").selectExpr(*listed)
+
+
+def fingerprint_files(listings: Mapping[str, DataFrame]) -> dict[str, str]:
+    """For each :func:`list_files`, a text that changes when a file is added, removed or changed."""
+    digests = (
+        files.selectExpr(f"'{table}' AS table", "CAST(xxhash64(*) AS decimal(20, 0)) AS digest")
+        for table, files in listings.items()
+    )
+    tables = functools.reduce(lambda some, more: some.union(more), digests).groupBy("table")
+    found = tables.agg(F.expr("concat_ws(':', count(*), sum(digest))")).collect()
+    return dict.fromkeys(listings, "no files") | dict(found)
 
 
 def stream_registry(
