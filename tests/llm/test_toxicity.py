@@ -13,7 +13,6 @@ from tests.llm.support import documents, odd_rows, ordered, with_clashes, words
 from tests.support import rows_of, sample_folder
 from wardlens.llm import jobs, toxicity
 from wardlens.llm.training import labelled_sample, softmax
-from wardlens.llm.words import split_words
 
 # Made-up insults.
 INSULTS = ["frobnicator", "quuxwhistle", "zarkwaffle"]
@@ -32,7 +31,7 @@ def model() -> toxicity.ToxicityModel:
 
 
 @pytest.fixture(scope="module")
-def sample_model(spark) -> toxicity.ToxicityModel:
+def sample_model(spark) -> toxicity.PackedModel:
     return jobs.toxicity_model(spark, sample_folder("sf0.1"))
 
 
@@ -62,26 +61,27 @@ def test_held_out_documents_are_caught_with_a_letter_of_each_insult_doubled(spar
         return word[0][: at + (toxic >= 4 and toxic > 2 * clean)] + word[0][at:]
 
     texts = [re.sub(r"\w{4,}", misspelt, row.text) for row in sorted(held) if row.toxic]
-    assert len(sample_model.buckets) > 500_000
     assert (sample_model.probabilities(pa.array(texts)) >= 0.7).mean() >= 0.85
 
 
 def test_gradients_match_the_slopes_of_a_loss_written_as_a_plain_loop(monkeypatch):
-    monkeypatch.setattr(toxicity, "_PART", 3)
+    monkeypatch.setattr(toxicity, "_PART_BYTES", 9)
     texts, labels = ["ba zark ba", "", "kelo ba", "zark zork a"], np.array([1, 0, 0, 0])
-    bags, rng = toxicity.Bags(split_words(pa.array(texts))), np.random.default_rng(0)
+    bags, rng = toxicity.Bags(pa.array(texts)), np.random.default_rng(0)
     grams = [toxicity.SUBWORDS.of(pa.array(text.split(), pa.string()))[0] for text in texts]
-    parameters = [rng.normal(0, 2, shape) for shape in ((len(bags.buckets), 3), (3, 2), 2)]
+    shapes = len(bags.buckets), (3, len(bags.buckets)), (3, 2), 2
+    scales, unscaled, weights, biases = (rng.normal(0, 2, shape) for shape in shapes)
 
     def loss() -> float:
-        total, (embeddings, weights, biases) = 0, parameters
+        total, embeddings = 0, (scales * unscaled).T
         for own, label in zip(grams, labels):
             vectors = embeddings[np.searchsorted(bags.buckets, own)]
             logits = vectors.sum(axis=0) / (len(own) + toxicity.PADDING) @ weights + biases
             total -= np.log(softmax(logits[None])[0, label]) / 2 / sum(labels == label)
         return total
 
-    for values, gradient in zip(parameters, toxicity.gradients(bags, labels, *parameters)):
+    slopes = list(toxicity.gradients(bags, labels, scales, unscaled, weights, biases))
+    for values, gradient in zip([*unscaled, weights, biases], slopes, strict=True):
         for index in np.ndindex(values.shape):
             before = loss()
             values[index] += 1e-6
@@ -105,6 +105,14 @@ def test_the_score_is_the_softmax_of_the_averaged_embeddings(model):
     assert model.probabilities(pa.array([text])) == pytest.approx([expected], rel=1e-4)
 
 
+def test_every_seen_bucket_learns_and_packing_hardly_changes_a_score(model):
+    assert len(model.buckets) > 50_000 and model.embeddings.any(axis=1).mean() > 0.99
+    rng = random.Random(3)
+    texts = pa.array([text_with(rng, [INSULTS[0][:size]]) for size in range(12)])
+    packed = model.packed().probabilities(texts)
+    assert packed == pytest.approx(model.probabilities(texts), abs=1e-3)
+
+
 def test_the_end_of_a_long_text_counts(model):
     opening = " ".join(words(random.Random(2), 20_000))
     clean, toxic = model.probabilities(pa.array([opening, opening + " zarkwaffle" * 1_000]))
@@ -112,7 +120,7 @@ def test_the_end_of_a_long_text_counts(model):
 
 
 def test_odd_rows_are_all_scored_and_other_columns_survive(spark, model):
-    rows = [*odd_rows(), (99, " ".join(INSULTS * 2))]
+    rows, model = [*odd_rows(), (99, " ".join(INSULTS * 2))], model.packed()
     docs = with_clashes(documents(spark, rows))
     scored = toxicity.score_toxicity(docs, model).collect()
     assert ordered((row.doc_id, row.text) for row in scored) == ordered(rows)

@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.PackedModel:
     """The toxicity model, fitted to the labels of the two thirds that are not held out."""
     labels = _training_labels(spark, folder, "toxic", _fold(3, 1))
     return toxicity.train_toxicity(read_table(spark, folder, "documents"), labels)

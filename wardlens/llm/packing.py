@@ -85,13 +85,10 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
         raise ValueError(f"{histogram[0]} pieces do not have a length from 1 to {window}")
 
     slots = pieces.sparkSession.createDataFrame(_slots(plan_packing(histogram)))
-    strides = F.split(F.lit(",".join(str(_stride(count)) for count in histogram.tolist())), ",")
-    stride = strides.cast("array<decimal(19, 0)>")[F.col("length").cast("int")]
-    scattered = (F.col("before").cast("decimal(18, 0)") * stride % F.col("total")).cast("long")
     return (
         running_total(stored, ["length"], ["order", "row"], F.lit(1))
-        .withColumn("before", scattered)
         .join(F.broadcast(slots), "length")
+        .withColumn("before", F.expr("bigint(CAST(before AS decimal(18, 0)) * stride % total)"))
         .where("first_rank <= before AND before < end_rank")
         .selectExpr(
             "piece.*",
@@ -144,4 +141,5 @@ def _slots(plan: list[Pattern]) -> pa.Table:
             at += each * length
         sequence += repeats
     columns = np.array(rows, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T
-    return pa.table(dict(zip(_SLOT_COLUMNS, columns)))
+    strides = np.array([_stride(taken[length]) for length, *_ in rows], np.int64)
+    return pa.table(dict(zip(_SLOT_COLUMNS, columns), stride=strides))

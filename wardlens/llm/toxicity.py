@@ -5,6 +5,10 @@ the bag of its character n-grams, so a misspelling that was never seen still sha
 vectors with the word it disguises.
 """
 
+import functools
+import math
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import row_numbers, row_sums
-from wardlens.llm.training import labelled_sample, sigmoid
-from wardlens.llm.words import Subwords, Words, split_words
+from wardlens.llm.training import fit_in_task, sigmoid
+from wardlens.llm.words import Subwords, split_words
 from wardlens.llm.workers import byte_lengths, slices, text_function
 
 SUBWORDS = Subwords(shortest=3, longest=7, bits=21)
@@ -32,12 +36,13 @@ WEIGHT_DECAY = 0.003
 DROPOUT = 0.3
 # Adam gives no full step to a gradient below this, so rare n-grams learn slowly.
 DAMPING = 1e-3
-# A vector is shrunk by a power of how far its bucket's z-score falls short of that at this rank.
+# A vector is shrunk by a power of how far its bucket's z-score falls short of a clear one, which is
+# that at this rank, and at least the greatest that chance alone would give.
 CLEAR_RANK = 200
 SHRINKAGE = 6
 
-# Training multiplies its sparse matrices in parts of about so many words or characters.
-_PART = 1 << 17
+# Training works on about so much text at a time.
+_PART_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -52,45 +57,59 @@ class ToxicityModel:
     weights: np.ndarray
     biases: np.ndarray
 
-    def votes(self) -> "Votes":
-        """The model in the form that scores fastest.
-
-        Averaging and the output layer are both linear, so each embedding can be reduced to its vote
-        for toxic over clean. The softmax of two classes is the sigmoid of their difference.
-        """
-        by_bucket = np.zeros((SUBWORDS.buckets, 1), np.float32)
-        by_bucket[self.buckets] = np.diff(self.embeddings @ self.weights)
-        return Votes(by_bucket, np.diff(self.biases))
-
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        return self.votes().probabilities(texts)
+        return _probabilities(texts, self._votes(), np.diff(self.biases).item())
+
+    def packed(self) -> "PackedModel":
+        """The model in the form in which it travels, with its votes rounded to 16 bits."""
+        votes = self._votes()
+        unit = float(np.abs(votes).max()) / np.iinfo(np.int16).max or 1.0
+        rounded = np.rint(votes / unit).astype("<i2")
+        return PackedModel(zlib.compress(rounded), unit, np.diff(self.biases).item())
 
+    def _votes(self) -> np.ndarray:
+        """Averaging and the output layer are linear, so an embedding acts as one vote for toxic."""
+        votes = np.zeros((SUBWORDS.buckets, 1), np.float32)
+        votes[self.buckets] = np.einsum("ij,jk->ik", self.embeddings, np.diff(self.weights))
+        return votes
 
-class Votes(NamedTuple):
-    """One number for every bucket and a bias: 8 MB, however much the model has learnt from."""
 
-    by_bucket: np.ndarray
-    bias: np.ndarray
+class PackedModel(NamedTuple):
+    """Every bucket's vote in multiples of ``unit``, compressed: at most 4 MB, mostly under 1."""
+
+    votes: bytes
+    unit: float
+    bias: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        sums, counts = SUBWORDS.totals(split_words(pc.utf8_lower(texts)), self.by_bucket)
-        return sigmoid(sums[:, 0] / (counts + PADDING) + self.bias)
+        return _probabilities(texts, _unpacked(self), self.bias)
+
+
+@functools.lru_cache(maxsize=1)
+def _unpacked(model: PackedModel) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(model.votes), "<i2")[:, None] * np.float32(model.unit)
+
+
+def _probabilities(texts: pa.Array, votes: np.ndarray, bias: float) -> np.ndarray:
+    """The softmax of two classes is the sigmoid of their difference."""
+    sums, counts = SUBWORDS.totals(split_words(pc.utf8_lower(texts)), votes)
+    return sigmoid(sums[:, 0] / (counts + PADDING) + bias)
 
 
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, max_examples: int = 5_000, max_bytes: int = 24 << 20
-) -> ToxicityModel:
+) -> PackedModel:
     """Fit the model to documents whose ``label`` in ``labels`` is 1 for toxic and 0 for clean.
 
     It is fitted on a sample of at most ``max_examples`` whole texts and ``max_bytes`` in all.
     Unless the sample has both labels there is nothing to learn, and every text will score 0.5.
     """
-    return fit(*labelled_sample(docs, labels, max_examples, max_bytes))
+    return fit_in_task(lambda *sample: fit(*sample).packed(), docs, labels, max_examples, max_bytes)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: PackedModel, threshold: float = 0.7) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``: 1 where it reaches the threshold, else 0.
 
     Every row is scored on its whole text and nothing else, so repeated rows and null ids are
@@ -103,7 +122,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     )
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: PackedModel, threshold: float = 0.7) -> DataFrame:
     """The documents that score below the threshold, with their columns unchanged.
 
     Null and empty texts, long ones and repeated rows are judged as by :func:`score_toxicity`.
@@ -111,11 +130,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
     return docs.where(_score(docs, model) < threshold)
 
 
-def _score(docs: DataFrame, model: ToxicityModel) -> Column:
-    votes = docs.sparkSession.sparkContext.broadcast(model.votes())
-
+def _score(docs: DataFrame, model: PackedModel) -> Column:
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(votes.value.probabilities(texts))
+        return pa.array(model.probabilities(texts))
 
     return text_function(docs.sparkSession, score, "double")("text")
 
@@ -127,25 +144,23 @@ class Bags:
     in parts that list their columns and the offsets between their rows.
     """
 
-    def __init__(self, words: Words):
-        vocabulary, is_seen = words.vocabulary, np.zeros(SUBWORDS.buckets, bool)
-        parts = slices(byte_lengths(vocabulary), _PART)
+    def __init__(self, texts: pa.Array):
+        vocabulary, counted = _count_words(texts)
+        parts = slices(byte_lengths(vocabulary), _PART_BYTES // SUBWORDS.longest + 1)
         self._grams = [(part, *SUBWORDS.of(vocabulary[part])) for part in parts]
+        numbers = np.zeros(SUBWORDS.buckets, np.int32)
         for _, grams, _ in self._grams:
-            is_seen[grams] = True
-        self.buckets, numbers = np.flatnonzero(is_seen), np.cumsum(is_seen, dtype=np.int32) - 1
+            numbers[grams] = 1
+        self.buckets = np.flatnonzero(numbers).astype(np.int32)
+        numbers[self.buckets] = np.arange(len(self.buckets), dtype=np.int32)
         for _, grams, _ in self._grams:
             grams[:] = numbers[grams]
 
         self._lengths = np.concatenate([np.diff(offsets) for *_, offsets in self._grams])
-        self._words = []
-        for part in slices(np.diff(words.offsets), _PART):
-            bounds = words.offsets[part.start : part.stop + 1]
-            uses = row_numbers(bounds) << 32 | words.codes[bounds[0] : bounds[-1]]
-            uses, counts = np.unique(uses, return_counts=True)
-            codes, offsets = uses.astype(np.int32), np.searchsorted(uses >> 32, range(len(bounds)))
+        for _, codes, offsets, counts in counted:
             sizes = row_sums(counts * self._lengths[codes], offsets) + PADDING
-            self._words.append((part, codes, offsets, np.float32(counts / sizes[uses >> 32])))
+            counts /= sizes.repeat(np.diff(offsets))
+        self._words = counted
 
     def average(self, by_bucket: np.ndarray) -> np.ndarray:
         """For each text, the average of a value over its n-grams."""
@@ -164,6 +179,21 @@ class Bags:
         return by_bucket
 
 
+def _count_words(texts: pa.Array) -> tuple[pa.Array, list[tuple]]:
+    """The vocabulary, and for each part of the texts their distinct words, offsets and counts."""
+    vocabulary, counted = pa.array([], pa.string()), []
+    for part in slices(byte_lengths(texts), _PART_BYTES):
+        words = split_words(pc.utf8_lower(texts[part]).cast(pa.string()))
+        merged = pa.concat_arrays([vocabulary, words.vocabulary]).dictionary_encode()
+        codes = np.asarray(merged.indices)[len(vocabulary) :][words.codes]
+        uses, counts = np.unique(row_numbers(words.offsets) << 32 | codes, return_counts=True)
+        offsets = np.searchsorted(uses >> 32, range(len(words.offsets)))
+        counted.append((part, uses.astype(np.int32), offsets, counts.astype(np.float32)))
+        vocabulary = merged.dictionary
+        pa.default_memory_pool().release_unused()
+    return vocabulary, counted
+
+
 def fit(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
     """Train an embedding for every bucket that the texts use, and the softmax layer, together.
 
@@ -174,11 +204,10 @@ def fit(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
     """
     rng, biases = np.random.default_rng(seed), np.zeros(2, np.float32)
     weights = rng.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32)
-    if not np.bincount(labels, minlength=2).all():
+    bags = Bags(texts)
+    if not (np.bincount(labels, minlength=2).all() and len(bags.buckets)):
         return ToxicityModel(np.zeros(0, int), np.zeros((0, DIMENSIONS)), weights, biases)
 
-    bags = Bags(split_words(pc.utf8_lower(texts)))
-    pa.default_memory_pool().release_unused()
     scales = _scales(bags, labels)
     unscaled = np.zeros((DIMENSIONS, len(scales)), np.float32)
     parameters = (*unscaled, weights, biases)
@@ -186,27 +215,38 @@ def fit(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
     moments = [np.zeros((2, *values.shape), np.float32) for values in parameters]
     for step in range(1, STEPS + 1):
         shown = scales * (rng.random(len(scales), np.float32) >= DROPOUT * (step % 2))
-        by_embedding, *others = gradients(bags, labels, (unscaled * shown).T, weights, biases)
-        updates = zip(parameters, (*by_embedding.T * shown, *others), moments, settings)
+        slopes = gradients(bags, labels, shown, unscaled, weights, biases)
+        updates = zip(parameters, slopes, moments, settings)
         pace = (1 - step / STEPS) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for values, slope, (mean, square), (rate, decay) in updates:
             slope += decay * values
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             values -= rate * pace * mean / (np.sqrt(square) + DAMPING)
-    return ToxicityModel(bags.buckets, (unscaled * scales).T, weights, biases)
+    unscaled *= scales
+    return ToxicityModel(bags.buckets, unscaled.T, weights, biases)
 
 
 def gradients(
-    bags: Bags, labels: np.ndarray, embeddings: np.ndarray, weights: np.ndarray, biases: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The gradients of the class-balanced cross-entropy by the embeddings, weights and biases."""
+    bags: Bags,
+    labels: np.ndarray,
+    scales: np.ndarray,
+    unscaled: np.ndarray,
+    weights: np.ndarray,
+    biases: np.ndarray,
+) -> Iterator[np.ndarray]:
+    """The gradients of the class-balanced cross-entropy, when embeddings are ``scales * unscaled``.
+
+    They come one at a time: by each row of ``unscaled``, then by the weights and by the biases.
+    """
     direction, signs = np.diff(weights)[:, 0], np.array([-1, 1], weights.dtype)
-    toxic = sigmoid(bags.average(embeddings @ direction) + np.diff(biases))
-    errors = (toxic - labels) * 0.5 / np.bincount(labels)[labels]
-    by_vote = bags.spread(errors).astype(weights.dtype)
-    by_weight = np.outer(by_vote @ embeddings, signs)
-    return np.outer(direction, by_vote).T, by_weight, float(errors.sum()) * signs
+    votes = scales * np.einsum("i,ij->j", direction, unscaled)
+    errors = sigmoid(bags.average(votes) + np.diff(biases)) - labels
+    errors /= 2 * np.bincount(labels)[labels]
+    by_vote = scales * bags.spread(errors)
+    by_weight = np.outer(np.einsum("ij,j->i", unscaled, by_vote), signs)
+    yield from (component * by_vote for component in direction)
+    yield from (by_weight, float(errors.sum()) * signs)
 
 
 def _scales(bags: Bags, labels: np.ndarray) -> np.ndarray:
@@ -215,5 +255,5 @@ def _scales(bags: Bags, labels: np.ndarray) -> np.ndarray:
     variances = bags.spread(deviations**2 + labels.var()) / 2
     evidence = np.abs(bags.spread(deviations, 0.5)) / np.sqrt(variances)
     sizes = np.sqrt(bags.spread(np.ones(len(labels)), 2) / len(labels))
-    clear = np.sort(evidence)[-CLEAR_RANK:][0].clip(1)
+    clear = max(np.sort(evidence)[-CLEAR_RANK:][0], math.sqrt(2 * math.log(len(evidence) + 1)))
     return np.minimum(evidence / clear, 1) ** SHRINKAGE / sizes

@@ -1,11 +1,20 @@
 """Draws the bounded samples of labelled documents that classifiers are fitted on."""
 
+import pickle
+from collections.abc import Callable
+from typing import TypeVar
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.workers import whole_text
+from wardlens.sources.shipping import ship_library
+
+Model = TypeVar("Model")
+
+_NO_EXAMPLES = pa.array([], pa.string()), np.zeros(0, np.int32)
 
 
 def labelled_sample(
@@ -18,6 +27,37 @@ def labelled_sample(
     the sample and its order do not depend on how the input is partitioned. No text is shuffled
     before it is known to be in the sample.
     """
+    rows = _draw(docs, labels, max_examples, max_bytes)
+    return _NO_EXAMPLES if rows is None else _examples(rows.toArrow())
+
+
+def fit_in_task(
+    fit: Callable[[pa.Array, np.ndarray], Model],
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int,
+    max_bytes: int,
+) -> Model:
+    """Apply ``fit`` to the :func:`labelled_sample` on an executor, and fetch only the model."""
+
+    def train(sample: pa.Table) -> pa.Table:
+        return pa.table({"model": [pickle.dumps(fit(*_examples(sample)))]})
+
+    if (rows := _draw(docs, labels, max_examples, max_bytes)) is None:
+        return fit(*_NO_EXAMPLES)
+    ship_library(docs.sparkSession)
+    together = rows.withColumn("sample", F.lit(0)).groupBy("sample")
+    return pickle.loads(together.applyInArrow(train, "model binary").collect()[0].model)
+
+
+def _examples(sample: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    sample = sample.sort_by([("digest", "ascending"), ("doc_id", "ascending")])
+    return sample["text"].combine_chunks(), sample["label"].to_numpy()
+
+
+def _draw(
+    docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int
+) -> DataFrame | None:
     agreed = (
         labels.select("doc_id", F.col("label").cast("int"))
         .where("label IN (0, 1)")
@@ -37,15 +77,9 @@ def labelled_sample(
     )
     fitting = int(np.searchsorted(np.cumsum(drawn["bytes"].to_numpy()), max_bytes, "right"))
     if not fitting:
-        return pa.array([], pa.string()), np.zeros(0, np.int32)
+        return None
     chosen = docs.sparkSession.createDataFrame(drawn[:fitting])
-    sample = (
-        texts.join(F.broadcast(chosen), ["doc_id", "digest"])
-        .distinct()
-        .toArrow()
-        .sort_by([("digest", "ascending"), ("doc_id", "ascending")])
-    )
-    return sample["text"].combine_chunks(), sample["label"].to_numpy()
+    return texts.join(F.broadcast(chosen), ["doc_id", "digest"]).distinct()
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
