@@ -15,8 +15,9 @@ import pyarrow as pa
 
 from wardlens.llm.arrays import binary_rows, flat_bytes, offsets_of, ranges, run_starts, scramble
 
-ANNOUNCEMENTS = "slot long, bucket long, checks binary, origins binary, counts binary"
-ANSWERS = "bucket long, slot long, checks binary, homes binary"
+_ADDRESSED = {"slot": pa.int64(), "bucket": pa.int64(), "checks": pa.binary()}
+ANNOUNCEMENTS = pa.schema({**_ADDRESSED, "origins": pa.binary(), "counts": pa.binary()})
+ANSWERS = pa.schema({**_ADDRESSED, "homes": pa.binary()})
 
 # A rare anchor's home is one stretch of text that holds it, so a copied passage stays in one piece.
 RARE = 64

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from wardlens.llm import anchors
 from wardlens.llm.arrays import binary_rows, flat_bytes, offsets_of, ranges, run_starts
+from wardlens.llm.relay import FAN_OUT, PARCELS, Relay
 from wardlens.llm.suffix_array import permuted_common_prefixes, suffix_array
 from wardlens.llm.workers import Batches, WholeGroups, map_batches, slices
 from wardlens.operators.relational import shuffle_partitions
@@ -39,6 +40,7 @@ def remove_repeated_spans(
     whole_characters: bool = False,
     bucket_bytes: int = BUCKET_BYTES,
     hot: int = anchors.HOT,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Remove each byte covered by a ``width``-byte string that a smaller ``doc_id`` also has.
 
@@ -52,12 +54,15 @@ def remove_repeated_spans(
     some fifty times over, and one that repeats a short period is sorted at about 3 s a megabyte.
 
     ``hot`` is the count above which an anchor's distinct fragments are dealt out window by window.
+    ``fan_out`` bounds the shuffle rows in which a bucket announces its anchors, or a slot answers.
     """
     ship_library(docs.sparkSession)
     rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     tasks = shuffle_partitions(docs)
     count = max((size or 0) // bucket_bytes + rows // BUCKET_ROWS + 1, min(2 * tasks, rows // 100))
     slots = count // BUCKETS_PER_SLOT + 1
+    to_slots = Relay(anchors.ANNOUNCEMENTS, "bucket", "slot", slots, fan_out)
+    to_buckets = Relay(anchors.ANSWERS, "slot", "bucket", count, fan_out)
 
     # All three passes over the buckets read the files of this one shuffle.
     bucketed = docs.select(
@@ -75,13 +80,13 @@ def remove_repeated_spans(
 
     def announce(bucket: pa.Table) -> pa.Table:
         runs = anchors.anchor_runs(*flat_bytes(_in_order(bucket)["text"]), width, slots)
-        return anchors.announce(bucket["bucket"][0].as_py(), runs)
+        return to_slots.pack(anchors.announce(bucket["bucket"][0].as_py(), runs))
 
     def answer(announcements: pa.Table) -> pa.Table:
-        return anchors.answer(announcements, hot)
+        return to_buckets.pack(anchors.answer(to_slots.unpack(announcements), hot))
 
     def fragment(bucket: pa.Table, answers: pa.Table) -> pa.Table:
-        return cut_fragments(_in_order(bucket), answers, width, slots)
+        return cut_fragments(_in_order(bucket), to_buckets.unpack(answers), width, slots)
 
     def search(batches: Batches) -> Batches:
         return _search_homes(batches, width)
@@ -89,9 +94,9 @@ def remove_repeated_spans(
     def cut(bucket: pa.Table, spans: pa.Table) -> pa.Table:
         return _cut(_in_order(bucket), spans, whole_characters)
 
-    announced = buckets().applyInArrow(announce, anchors.ANNOUNCEMENTS)
-    answers = by(announced, "slot").applyInArrow(answer, anchors.ANSWERS)
-    fragments = buckets().cogroup(by(answers, "bucket")).applyInArrow(fragment, _FRAGMENTS)
+    announced = to_slots.deliver(buckets().applyInArrow(announce, PARCELS))
+    answers = to_buckets.deliver(announced.applyInArrow(answer, PARCELS))
+    fragments = buckets().cogroup(answers).applyInArrow(fragment, _FRAGMENTS)
     at_home = fragments.repartition(tasks, "home").sortWithinPartitions("home", "text")
     spans = map_batches(at_home, search, _SPANS)
     schema = StructType([bucketed.schema["others"], *StructType.fromDDL(_CUT)])
