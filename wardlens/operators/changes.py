@@ -45,3 +45,17 @@ def changed_facilities(earlier: Sequence[DataFrame], now: DataFrame) -> DataFram
             END AS outcome""",
         )
     )
+
+
+def differing_keys(one: DataFrame, other: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Each ``key`` under which two tables differ in the columns; a row counts ``copies`` times.
+
+    Equal rows cancel out in a count and a sum, so a key with millions of rows shuffles one a task.
+    """
+    digest = row_digest(columns).cast("decimal(19,0)").alias("digest")
+    signed = union_all(
+        rows.select(key, digest, (F.col("copies").cast("long") * sign).alias("copies"))
+        for rows, sign in ((one, 1), (other, -1))
+    )
+    differs = "sum(copies) != 0 OR sum(digest * copies) != 0 AS differs"
+    return signed.groupBy(key).agg(F.expr(differs)).where("differs").select(key)

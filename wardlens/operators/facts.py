@@ -241,7 +241,8 @@ def accreditation_links(held: DataFrame, parents: Parents, members: DataFrame) -
     return _links(star.FACT_ACCREDITATIONS, details, parents, members)
 
 
-def _detail_fact(table: star.Table, links: DataFrame, dedupe: bool) -> DataFrame:
+def detail_rows(table: star.Table, links: DataFrame, dedupe: bool = False) -> DataFrame:
+    """The keyed rows of a detail fact: each link once, or as often as its ``copies`` says."""
     if dedupe:
         rows = links.withColumn("copy", F.lit(1))
     else:
@@ -254,7 +255,7 @@ def fact_services(
     services: DataFrame, parents: Parents, members: DataFrame, dedupe: bool = False
 ) -> DataFrame:
     """Link capacity rows to their facility's services; ``dedupe`` keeps equal rows only once."""
-    return _detail_fact(star.FACT_SERVICES, service_links(services, parents, members), dedupe)
+    return detail_rows(star.FACT_SERVICES, service_links(services, parents, members), dedupe)
 
 
 def fact_accreditations(
@@ -262,4 +263,4 @@ def fact_accreditations(
 ) -> DataFrame:
     """Link capacity rows to their facility's accreditations; ``dedupe`` as for services."""
     links = accreditation_links(held, parents, members)
-    return _detail_fact(star.FACT_ACCREDITATIONS, links, dedupe)
+    return detail_rows(star.FACT_ACCREDITATIONS, links, dedupe)

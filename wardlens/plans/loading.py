@@ -18,6 +18,7 @@ from wardlens.operators.members import current_members, lapsed_table, merge_memb
 from wardlens.operators.relational import union_all
 from wardlens.plans.study import DIMENSION_SOURCES, Origin, Study
 from wardlens.sources import schemas, star
+from wardlens.sources.lookups import EveryKey, Keys
 from wardlens.sources.scratch import once, run_together
 from wardlens.sources.store import SLICE, Release, Snapshot, Store
 
@@ -188,7 +189,7 @@ class Load:
             return members
         return members.where(F.format_string("%04d/%02d", "ano", "mes").isin(*months))
 
-    def _is_appended(self, month: str) -> bool:
+    def is_appended(self, month: str) -> bool:
         return notes_on(self.release, month).get("appended", False)
 
     def _matchable(self, dimension: star.Table, is_appended: bool) -> DataFrame:
@@ -200,18 +201,45 @@ class Load:
             return self.study.dimension(dimension).members
         return current_members(self.release, dimension)
 
+    def capacity_rows(self, months: Collection[str], codes: Keys | EveryKey) -> DataFrame:
+        """The facilities' capacity rows as the sources define them, with their month as slice."""
+        registry = codes.pick(self.ledger(), "co_unidade")
+        beds = codes.pick(self.study.in_scope(self.study.beds), "co_unidade")
+        versions, parts = star.DIM_FACILITIES, []
+        for is_appended in {self.is_appended(month) for month in months}:
+            alike = [month for month in months if self.is_appended(month) == is_appended]
+            members = {t: self._matchable(t, is_appended) for t in facts.MATCHED_DIMENSIONS}
+            members[versions] = codes.pick(members[versions], versions.lookup_key)
+            rows = facts.fact_capacity(registry, beds, members, alike)
+            parts.append(star.FACT_CAPACITY.conform(rows, f"competencia AS {SLICE}"))
+        return union_all(parts)
+
     def write_capacity(self, origins: Mapping[str, Origin]) -> None:
         """Replace the capacity rows of the months that have an origin here."""
-        fact, beds = star.FACT_CAPACITY, self.study.in_scope(self.study.beds)
-        for is_appended in {self._is_appended(month) for month in origins}:
-            months = [month for month in origins if self._is_appended(month) == is_appended]
-            members = {t: self._matchable(t, is_appended) for t in facts.MATCHED_DIMENSIONS}
-            rows = facts.fact_capacity(self.ledger(), beds, members, months)
-            self.release.replace(fact.name, fact.conform(rows, f"competencia AS {SLICE}"), months)
+        rows = self.capacity_rows(origins, EveryKey())
+        self.release.replace(star.FACT_CAPACITY.name, rows, list(origins))
+        self.note_origins(origins)
+
+    def note_origins(self, origins: Mapping[str, Origin]) -> None:
+        """Note what the months' capacity rows now rest on."""
         for month, origin in origins.items():
             notes_on(self.release, month).update(origin=origin, deliveries=[], appended_from=None)
         self.drop_unused_ledgers()
 
+    def _detail_origin(self, table: star.Table) -> str:
+        """A detail fact has the same source as its catalogue, which is brought up to date first."""
+        return notes_on(self.release, CATALOGUES[table].name)["origin"]
+
+    def note_details(self, tables: Collection[star.Table], month: str) -> None:
+        """Note what a month of these detail facts now rests on."""
+        origins = {f"origin {table.name}": self._detail_origin(table) for table in tables}
+        notes_on(self.release, month).update(origins, appended_from=None)
+
+    def outdated_details(self, month: str) -> list[star.Table]:
+        """The detail facts that hold the month as it was in another state of their source."""
+        notes, stored = notes_on(self.release, month), stored_details(self.release, [month])
+        return [t for t in stored if notes.get(f"origin {t.name}") != self._detail_origin(t)]
+
     def detail_source(self, table: star.Table) -> DataFrame:
         """The source rows of a detail fact."""
         rows = self.study.services if table is star.FACT_SERVICES else self.study.accreditations
@@ -222,9 +250,18 @@ class Load:
     ) -> DataFrame:
         """Rows of a detail fact, made in the way that is noted for the month."""
         build = facts.fact_services if table is star.FACT_SERVICES else facts.fact_accreditations
-        members = self._matchable(CATALOGUES[table], self._is_appended(month))
-        dedupe = notes_on(self.release, month).get(f"dedupe {table.name}", False)
-        return build(source, parents, members, dedupe)
+        members = self._matchable(CATALOGUES[table], self.is_appended(month))
+        return build(source, parents, members, self._is_deduped(table, month))
+
+    def links(self, table: star.Table, month: str, source: DataFrame) -> DataFrame:
+        """The distinct :meth:`details` of the month's :attr:`parents`, with their ``copies``."""
+        link = facts.service_links if table is star.FACT_SERVICES else facts.accreditation_links
+        members = self._matchable(CATALOGUES[table], self.is_appended(month))
+        links = link(source, self.parents[month], members)
+        return links.withColumn("copies", F.lit(1)) if self._is_deduped(table, month) else links
+
+    def _is_deduped(self, table: star.Table, month: str) -> bool:
+        return notes_on(self.release, month).get(f"dedupe {table.name}", False)
 
     def write_details(self, tables: Collection[star.Table], month: str) -> None:
         """Replace a month of the detail facts, which share one table of its :attr:`parents`."""
@@ -233,7 +270,7 @@ class Load:
         capacity = self.release.read(star.FACT_CAPACITY.name, [month])
         facilities = self.release.read(star.DIM_FACILITIES.name)
         self.parents[month] = facts.parents_of(capacity, facilities, self.ledger())
-        notes_on(self.release, month).update(appended_from=None)
+        self.note_details(tables, month)
 
         def write(table: star.Table) -> None:
             rows = self.details(table, month, self.detail_source(table), self.parents[month])
@@ -310,29 +347,6 @@ def append_month(store: Store, study: Study) -> None:
         check_changes(release)
 
 
-def backfill(
-    store: Store, study: Study, reload: Collection[str] = (), months_per_release: int = 12
-) -> None:
-    """Load the capacity of the months to ``reload`` and of all that are missing or out of date."""
-    origins, stored = study.capacity_origins(), store.latest()
-    if reload:
-        origins |= study.capacity_origins(reload)
-    due = sorted(m for m in origins if m in reload or origin_of(stored, m) != origins[m])
-    if not due:
-        return
-    with store.release() as release:
-        needed = dimensions_of([star.FACT_CAPACITY, *stored_details(stored, due)])
-        Load(release, study).update_dimensions(needed, origins)
-        check_changes(release)
-    for first in range(0, len(due), months_per_release):
-        with store.release() as release:
-            load, batch = Load(release, study), due[first : first + months_per_release]
-            load.write_capacity({month: origins[month] for month in batch})
-            for month in batch:
-                load.write_details(stored_details(release, [month]), month)
-            check_changes(release)
-
-
 def load_dimension(
     store: Store, study: Study, table: star.Table, months: Collection[str] = (), **notes: str
 ) -> DataFrame:

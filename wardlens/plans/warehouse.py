@@ -23,7 +23,7 @@ from wardlens.operators.checks import TableSize
 from wardlens.operators.facts import describe_capacity, with_detail_counts
 from wardlens.operators.joins import lookup, lookup_dimensions
 from wardlens.operators.relational import project_columns, repeat_rows
-from wardlens.plans import loading
+from wardlens.plans import loading, mending
 from wardlens.plans.study import Study
 from wardlens.sources import star
 from wardlens.sources.lookups import Keys
@@ -259,12 +259,12 @@ def backfill_capacity_months(
     """Load the capacity fact of every reported month that is missing or out of date.
 
     A month is out of date if its bed rows, the registry, the rules or the gazetteer have changed
-    since it was loaded, or if it is named in ``reload``. Months are published a few at a time, so a
-    stopped backfill goes on where it was. Returns the stored rows and beds of each municipality
-    and month.
+    since it was loaded. Only those of its capacity and detail rows that differ are replaced; a
+    month named in ``reload`` is written whole. Months are published a few at a time, so a stopped
+    backfill goes on where it was. Returns the stored rows and beds of each municipality and month.
     """
     store, fact = Store(spark, warehouse), star.FACT_CAPACITY
-    loading.backfill(store, Study(spark, source), reload, months_per_release)
+    mending.backfill(store, Study(spark, source), reload, months_per_release)
 
     published = store.latest()
     parents = {key: published.read(fact.parents[key].name) for key in ("id_tempo", "id_localidade")}

@@ -8,6 +8,8 @@ the key's own.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.sources.scratch import materialize
+
 ROW_GROUP_BYTES = 16 << 20
 # Up to so many keys are handed to the scan. More would hit most row groups anyway.
 LISTED_KEYS = 500
@@ -39,3 +41,19 @@ class Keys:
         if self._is_listed is None:
             return keyed.join(self._keys, "_key", "left_semi").drop("_key")
         return keyed.where(self._is_listed).drop("_key")
+
+    def follow(self, rows: DataFrame, column: str) -> "Keys":
+        """The ``id`` of each row that :meth:`pick` finds, for picking the rows that refer to it."""
+        return Keys(materialize(self.pick(rows, column).select("id")))
+
+
+class EveryKey:
+    """Takes the place of :class:`Keys` where no row can be ruled out."""
+
+    def pick(self, rows: DataFrame, column: str) -> DataFrame:
+        """All the rows."""
+        return rows
+
+    def follow(self, rows: DataFrame, column: str) -> "EveryKey":
+        """The ``id`` of every row."""
+        return self
