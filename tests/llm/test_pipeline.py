@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.support import odd_rows, plain_ids, prose, with_clashes
 from tests.support import rows_of, sample_folder
-from wardlens.llm import jobs
+from wardlens.llm import jobs, packing
 from wardlens.sources.scratch import materialize
 from wardlens.sources.store import Store
 
@@ -68,6 +68,16 @@ def test_written_sequences_read_back_to_the_cleaned_texts(spark, folder, output)
         (piece.doc_id, ids[piece.sequence_id][piece.offset :][: piece.length].tolist())
         for piece in pieces
     ) == list(zip(doc_ids, plain_ids(texts, 2)))
+    numbered = [(doc_id, doc_ids[:at].count(doc_id)) for at, doc_id in enumerate(doc_ids)]
+    assert sorted((piece.doc_id, piece.copy) for piece in pieces) == numbered
+
+
+def test_copies_are_numbered_by_place_even_without_an_id(spark):
+    rows = [(7, 0, 2, 0), (7, 0, 1, 5), (7, 9, 1, 0), (None, 0, 3, 4), (None, 0, 3, 0)]
+    placed = spark.createDataFrame(rows, "doc_id long, start long, sequence_id long, offset long")
+    numbered = packing.number_copies(placed.withColumn("copy", F.lit("mine")))
+    assert [copy for *_, copy in rows_of(numbered)] == [0, 1, 0, 1, 0]
+    assert packing.number_copies(placed.limit(0)).isEmpty()
 
 
 def test_copies_of_a_document_seldom_share_a_sequence(spark):

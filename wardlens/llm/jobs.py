@@ -102,13 +102,17 @@ def pack_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
 
 
 def write_training_data(docs: DataFrame, output: str, tokenizers: str | None = None) -> DataFrame:
-    """Publish the ``documents``, their ``sequences`` and the layout of ``pieces``; return that."""
+    """Publish the ``documents``, their ``sequences`` and the layout of ``pieces``; return that.
+
+    The layout tells the repeats of a document apart by their ``copy``.
+    """
     pieces = packing.cut_pieces(docs, tokenizer_file(TOKENIZER, tokenizers), end_id=2)
     placed = materialize(packing.place_pieces(pieces))
     with Store(docs.sparkSession, output).release() as release:
         release.replace("documents", docs)
         release.replace("sequences", packing.assemble_sequences(placed))
-        return release.replace("pieces", placed.selectExpr(*_PIECE, "sequence_id", "offset"))
+        layout = placed.selectExpr(*_PIECE, "sequence_id", "offset")
+        return release.replace("pieces", packing.number_copies(layout))
 
 
 def packed_pieces(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:

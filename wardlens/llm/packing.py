@@ -98,6 +98,22 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
+def number_copies(placed: DataFrame) -> DataFrame:
+    """Add ``copy``, which counts from 0 the placed pieces that share ``doc_id`` and ``start``.
+
+    Copies are numbered in the order of their places, so the three columns identify a piece. Null
+    ids count as one id. An input column of that name is replaced, and no pieces give no rows.
+    """
+    keyed = placed.select(
+        F.concat_ws(":", "start", "doc_id").alias("original"),
+        "sequence_id",
+        "offset",
+        F.struct("*").dropFields("copy").alias("piece"),
+    )
+    numbered = running_total(keyed, ["original"], ["sequence_id", "offset"], F.lit(1))
+    return numbered.selectExpr("piece.*", "before AS copy")
+
+
 def assemble_sequences(placed: DataFrame, pad_id: int = 0, window: int = WINDOW) -> DataFrame:
     """One row per sequence: its ``ids``, ``n_tokens`` before padding, and its pieces' ``offsets``.
 
