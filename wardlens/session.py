@@ -24,6 +24,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan to its listeners again after every stage.
+    "spark.sql.ui.explainMode": "simple",
+    # The jobs add no classes of their own, so their tasks need no class loader per session.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
