@@ -12,7 +12,7 @@ from tests.support import rows_of
 from wardlens.functions.sphere import EARTH_RADIUS_KM
 from wardlens.operators.containment import enclosing_rings
 from wardlens.operators.graphs import connected_components, hops_to_nearest_source
-from wardlens.operators.nearest import nearest
+from wardlens.operators.nearest import k_nearest, nearest
 from wardlens.operators.proximity import link_clusters, pairs_within, totals_within, with_point
 
 CITY, DATE_LINE, POLE = (-30.0, -51.0), (0.0, 180.0), (90.0, 0.0)
@@ -59,6 +59,22 @@ def test_nearest_is_exact_from_dense_centres_to_empty_oceans(spark):
     assert [row[2] for row in found] == pytest.approx(matrix.min(axis=1), abs=1e-8)
 
 
+@pytest.mark.parametrize("count", [3, 40])
+def test_k_nearest_is_exact_with_a_third_of_the_targets_on_one_spot(spark, count):
+    rng = random.Random(count)
+    places = [(CITY, 0.001), (CITY, 1), (DATE_LINE, 0.5), (POLE, 0.5)]
+    targets = [spot for centre, size in places for spot in scatter(rng, 300, centre, size)]
+    targets = rng.sample(targets + [CITY] * 600, 1_800)
+    origins = [spot for centre, size in places for spot in scatter(rng, 20, centre, 2 * size)]
+    origins += [CITY, *scatter(rng, 40, (0, 0), 89)]
+    found = k_nearest(points(spark, origins, "id"), points(spark, targets, "target"), count)
+    assert rows_of(found) == [
+        (i, rank, target, pytest.approx(row[target], abs=1e-8))
+        for i, row in enumerate(distances(origins, targets))
+        for rank, target in enumerate(row.argsort(kind="stable")[:count], 1)
+    ]
+
+
 def test_nearest_answers_for_each_kind_whatever_its_size(spark):
     rng = random.Random(2)
     origins, targets = scatter(rng, 30, CITY, 1), scatter(rng, 1 + 32 + 33 + 1025, CITY, 1)

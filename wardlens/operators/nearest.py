@@ -1,4 +1,4 @@
-"""Exact nearest-neighbour join, at any distance and any density.
+"""Exact nearest-neighbour joins, at any distance and any density.
 
 The targets are ordered along a space-filling curve and packed into blocks of a fixed size, those
 blocks into blocks of blocks, and so on. An origin starts at the top block and follows only the
@@ -43,10 +43,55 @@ def nearest(
     gets no row. Equal distances go to the least ``target``. All the targets that tie have to be
     looked at, so reduce those on one spot to a single row first.
     """
+    search = [*_identity(origins), *each]
+    return (
+        _candidates(origins, targets, within, each, 1)
+        .groupBy(*search)
+        .agg(F.expr("min(struct(haversine, target)) AS best"))
+        .selectExpr(*search, "best.target", f"{haversine_to_km('best.haversine')} AS distance_km")
+    )
+
+
+def k_nearest(
+    origins: DataFrame,
+    targets: DataFrame,
+    count: int,
+    within: Sequence[str] = (),
+    each: Sequence[str] = (),
+) -> DataFrame:
+    """Each origin's ``count`` nearest targets: ``rank`` from 1, ``target``, ``distance_km``.
+
+    As :func:`nearest`, but an origin has one row and one point, and gets fewer rows if there are
+    fewer targets. Any number of targets may share a spot, as only its least few can be chosen.
+    """
+    if count < 1:
+        raise ValueError("`count` must be at least 1")
+
+    def leading(rows: DataFrame, keys: list[str], *order: str) -> DataFrame:
+        # Spark applies this limit in each task before it shuffles, so no large group is gathered.
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+
+    search = [*_identity(origins), *each]
+    eligible = leading(targets, [*within, *each, "point.north", "point.east"], "target")
+    candidates = _candidates(origins, eligible, within, each, count)
+    return leading(candidates, search, "haversine", "target").selectExpr(
+        *search, "rank", "target", f"{haversine_to_km('haversine')} AS distance_km"
+    )
+
+
+def _identity(origins: DataFrame) -> list[str]:
+    return [column for column in origins.columns if column != "point"]
+
+
+def _candidates(
+    origins: DataFrame, targets: DataFrame, within: Sequence[str], each: Sequence[str], count: int
+) -> DataFrame:
+    """The ``target`` and ``haversine`` of a few targets, among them the ``count`` nearest."""
     if each and not within:
         raise ValueError("without `within`, `each` would pair every origin with every kind")
     groups = [*within, *each]
-    identity = [column for column in origins.columns if column != "point"]
+    identity = _identity(origins)
     search = [*identity, *each]
     origins = spread(origins, *identity).withColumn("bound", F.lit(float("inf")))
 
@@ -69,14 +114,10 @@ def nearest(
             visits.append(lookup(promising, inner, [*groups, "block"], "inner").drop("block"))
         entries = union_all(visits).selectExpr(*search, "point", "bound", "explode(entries) AS e")
         if level:
-            promising = _promising_blocks(entries, identity, each)
+            promising = _promising_blocks(entries, identity, each, count)
 
-    best = f"min(struct({haversine('point', 'e.point')} AS haversine, e.target)) AS best"
-    return (
-        entries.where(f"{chord('point', 'e.point')} <= bound")
-        .groupBy(*search)
-        .agg(F.expr(best))
-        .selectExpr(*search, "best.target", f"{haversine_to_km('best.haversine')} AS distance_km")
+    return entries.where(f"{chord('point', 'e.point')} <= bound").selectExpr(
+        *search, "e.target", f"{haversine('point', 'e.point')} AS haversine"
     )
 
 
@@ -112,8 +153,10 @@ def _pack_blocks(blocks: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def _promising_blocks(entries: DataFrame, identity: list[str], each: Sequence[str]) -> DataFrame:
-    """The blocks whose box is within ``bound``, the distance of the search's nearest witness."""
+def _promising_blocks(
+    entries: DataFrame, identity: list[str], each: Sequence[str], count: int
+) -> DataFrame:
+    """The blocks whose box is within ``bound``, a distance that holds ``count`` witnesses."""
     measured = entries.selectExpr(
         *identity,
         *each,
@@ -123,10 +166,12 @@ def _promising_blocks(entries: DataFrame, identity: list[str], each: Sequence[st
         f"{chord_to_box('point', 'e.low', 'e.high')} AS gap",
         f"{chord('point', 'e.witness')} AS witness",
     )
-    nearest_witness = F.min("witness").over(Window.partitionBy(*identity, *each)) + SLACK_KM
+    by_distance = Window.partitionBy(*identity, *each).orderBy("witness")
+    search = by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    enough = F.nth_value("witness", count).over(search) + SLACK_KM
     return (
         spread(measured.where("gap <= bound"), *identity)
-        .withColumn("bound", F.least("bound", nearest_witness))
+        .withColumn("bound", F.least("bound", enough))
         .where("gap <= bound")
         .drop("gap", "witness")
     )

@@ -10,7 +10,7 @@ from wardlens.defaults import STUDY_MONTH
 from wardlens.functions.codes import municipality_of
 from wardlens.functions.measures import ratio, sums
 from wardlens.functions.sphere import haversine, haversine_to_km, z_order
-from wardlens.operators import reach, topology
+from wardlens.operators import closures, reach, topology
 from wardlens.operators.auction import assign_residents
 from wardlens.operators.facilities import SUPPLY, public_offers, supply_measures
 from wardlens.operators.graphs import hops_to_nearest_source
@@ -142,6 +142,35 @@ def assign_referral_areas(
     )
 
 
+def hospital_closure_impact(
+    spark: SparkSession,
+    source: str,
+    month: str = STUDY_MONTH,
+    distance_km: float = 10.0,
+    points: str | None = None,
+) -> DataFrame:
+    """Say for each SUS hospital who would lose access, and where they would go, if it alone closed.
+
+    Its ``residents`` are those of the inhabited ``neighbourhoods`` that have it nearest, in any
+    municipality. They would travel ``mean_extra_km`` more to the next one, most of them to the
+    ``main_fallback``, and ``residents_cut_off`` would no longer have any within ``distance_km``.
+    A hospital that is nobody's nearest has counts of 0; one without a valid point has no row.
+    """
+    study = Study(spark, source, month, points=points)
+    homes = with_point(study.neighbourhoods.where("bairro_populacao > 0")).selectExpr(
+        "bairro_cod_correios", "bairro_populacao AS residents", "point"
+    )
+    located = with_point(study.hospitals).withColumnRenamed("co_unidade", "target")
+    hospitals = materialize(located.select("target", "municipio", "leitos_sus", "point"))
+    impact = closures.closure_impact(closures.fallbacks(homes, hospitals), distance_km)
+    return (
+        hospitals.drop("point")
+        .join(impact, "target", "left")
+        .fillna(0, closures.COUNTS)
+        .withColumnRenamed("target", "co_unidade")
+    )
+
+
 def care_hubs(
     spark: SparkSession,
     source: str,
