@@ -67,8 +67,8 @@ def region_map_layer(
 
     def decode() -> DataFrame:
         documents = topology.parse_maps(study.maps)
-        outlines = topology.outlines(documents)
-        return topology.polygons(documents).join(outlines, list(topology.POLYGON), "left")
+        polygons, outlines = topology.polygons(documents), topology.outlines(documents)
+        return materialize(polygons.join(outlines, list(topology.POLYGON), "left"))
 
     layer = topology.attach_boundaries(*run_together(spark, [measure, decode])).select(
         *topology.POLYGON,
