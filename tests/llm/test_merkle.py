@@ -103,3 +103,31 @@ def test_a_version_copies_one_path_and_equals_the_tree_built_anew(spark):
     version = ordered(merkle.check_out(nodes, versions.where(is_picked)).collect())
     assert version == ordered(merkle.build_manifest(edited).nodes().collect())
     assert len(set(version) - set(ordered(nodes.collect()))) == 5
+
+
+def test_a_later_delivery_is_verified_by_stored_proofs_and_the_root_alone(spark, output):
+    rows = [(i, "web", ["en", "de", None][i % 3], 6, f"text {i}", None) for i in range(60)]
+    rows += [rows[4], (None, None, None, None, None, None)]
+    manifest = merkle.build_manifest(spark.createDataFrame(rows, COLUMNS))
+    manifest.proofs().write.parquet(output)
+    proofs = spark.read.parquet(output)
+
+    # Made-up damage: 0 is lost, 1 and 2 are edited, 3 comes twice and 99 is slipped in. The proofs
+    # are doctored to match: that of 2 names the edited leaf, and all come twice.
+    edited = [(*rows[i][:4], "edited", None) for i in (1, 2)]
+    delivered = spark.createDataFrame([*edited, rows[3], *rows[3:], (99, *rows[9][1:])], COLUMNS)
+    forged = F.when(F.col("doc_id") == 2, leaf_of(*edited[1][:5])).otherwise(F.col("leaf"))
+    doctored = proofs.union(proofs).withColumn("leaf", forged)
+    found = merkle.verify_delivery(with_clashes(delivered), doctored, manifest.root())
+    assert ordered(found.collect()) == ordered(
+        [
+            (0, 1, 0, 0, "missing"),
+            (1, 1, 1, 0, "altered"),
+            (2, 0, 1, 0, "unlisted"),
+            (3, 1, 2, 1, "altered"),
+            (4, 2, 2, 2, "intact"),
+            (99, 0, 1, 0, "unlisted"),
+            *((doc_id, 1, 1, 1, "intact") for doc_id in [None, *range(5, 60)]),
+        ]
+    )
+    assert merkle.verify_delivery(delivered.limit(0), proofs.limit(0), None).isEmpty()

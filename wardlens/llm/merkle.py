@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import computed_once
+from wardlens.functions.measures import sums
 from wardlens.operators.relational import spread
 from wardlens.operators.running import running_total
 from wardlens.sources.scratch import materialize
@@ -108,6 +109,10 @@ class Manifest:
             "element_at(copies, -1).digest = root AS verified",
         )
 
+    def proofs(self) -> DataFrame:
+        """Each row's ``doc_id``, ``leaf`` and ``proof``, to be kept for :func:`verify_delivery`."""
+        return self.audit().select("doc_id", "leaf", "proof")
+
     def versions(self) -> DataFrame:
         """For each changed leaf, the nodes that its ``version`` does not share: one per level."""
         changed = self.audit().where("copies[0].digest != leaf")
@@ -119,6 +124,46 @@ def check_out(nodes: DataFrame, copies: DataFrame) -> DataFrame:
     return nodes.join(copies, _NODE, "left_anti").unionByName(copies.select(*nodes.columns))
 
 
+def verify_delivery(docs: DataFrame, proofs: DataFrame, root: str | None) -> DataFrame:
+    """Hold a later copy of a corpus against its :meth:`Manifest.proofs`, trusting only the root.
+
+    For each ``doc_id``, null included, this counts the rows that are ``listed`` by a proof that
+    leads to the root, those ``received``, and those of them that are ``intact``. Its ``status`` is
+    ``intact``, ``missing``, ``unlisted`` or ``altered``. A proof vouches for one row however often
+    it is repeated, so a surplus copy of a row is an alteration. A row that is withheld together
+    with its proof leaves no trace here; only the root of a new manifest shows that. Empty tables
+    give no rows, and other columns are ignored. Texts are read once and not moved.
+    """
+    gap = f"step.slot * {DIGEST_CHARS}L"
+    folded = f"""aggregate(proof, leaf, (below, step) -> if(
+        {gap} BETWEEN 0 AND length(step.siblings),
+        sha2(overlay(step.siblings, below, int({gap}) + 1, 0), 256),
+        NULL
+    ))"""
+    listed = (
+        proofs.where(F.expr(folded) == F.lit(root))
+        .select("doc_id", "leaf", "proof.slot")
+        .distinct()
+        .selectExpr("doc_id", "leaf", "1 AS listed", "0 AS received")
+    )
+    leaf = leaf_digest([F.col(name) for name in LEAF_COLUMNS])
+    status = """CASE
+        WHEN intact = greatest(listed, received) THEN 'intact'
+        WHEN received = 0 THEN 'missing'
+        WHEN listed = 0 THEN 'unlisted'
+        ELSE 'altered'
+    END"""
+    return (
+        listed.union(docs.select("doc_id", leaf, F.lit(0), F.lit(1)))
+        .groupBy("doc_id", "leaf")
+        .agg(*sums("listed", "received"))
+        .withColumn("intact", F.least("listed", "received"))
+        .groupBy("doc_id")
+        .agg(*sums("listed", "received", "intact"))
+        .withColumn("status", F.expr(status))
+    )
+
+
 def build_manifest(
     docs: DataFrame, presented: Mapping[str, Column] | None = None, block_levels: int = BLOCK_LEVELS
 ) -> Manifest:
