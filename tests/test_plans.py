@@ -132,6 +132,11 @@ def test_siting_in_a_dense_city_stores_no_pairs(spark, source, written):
     assert max(spark.read.parquet(path).count() for _, path in written) == 20_000
 
 
+def test_hospitals_on_one_spot_are_cut_to_two_before_they_are_shuffled(spark, written):
+    access.hospital_closure_impact(spark, sample_folder("sf0.001"))
+    assert any("row_number(), 2, Partial" in plan_of(rows) for rows, _ in written)
+
+
 def test_both_detail_facts_join_the_parents_where_they_lie(spark, source, as_if_large):
     """A third of the capacity rows belong to one facility."""
     capacity = spark.range(9_000).selectExpr(
