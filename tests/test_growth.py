@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from tests import support
 from wardlens.operators import similarity
+from wardlens.plans import cleansing
 from wardlens.sources.scratch import materialize
 
 
@@ -35,3 +37,11 @@ def test_resembling_names_broadcast_no_trigrams_and_shuffle_no_pairs(spark):
     assert rows_shuffled(pairs) < 300 * 300 / 2 and "Broadcast" not in plan_of(pairs)
     found = pairs.collect()
     assert len(found) == len(set(found)) == 300 * 300
+
+
+def test_alias_suggestions_broadcast_neither_trigrams_nor_names(spark, source):
+    folder = source(facilities=[support.facility(1, "CNTRO")], gazetteer=[support.neighbourhood(1)])
+    suggested = cleansing.suggest_alias_rules(spark, folder)
+    joins = [line for line in plan_of(suggested).splitlines() if "BroadcastHashJoin" in line]
+    assert not any("gram#" in line or "official#" in line for line in joins)
+    assert support.rows_of(suggested, "bairro_nome", "edit_distance") == [("Centro", 1)]

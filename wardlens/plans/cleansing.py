@@ -9,7 +9,7 @@ from wardlens.functions.measures import sums
 from wardlens.functions.text import fold_name
 from wardlens.operators.facilities import mark_official
 from wardlens.operators.graphs import connected_components
-from wardlens.operators.joins import lookup, with_totals
+from wardlens.operators.joins import lookup, shuffled, with_totals
 from wardlens.operators.relational import filter_municipality, sort_report, union_all
 from wardlens.operators.rule_chains import count_hits, list_chains, own_fates
 from wardlens.operators.rules import apply_aliases, apply_qualified_aliases, ways_taken
@@ -169,7 +169,7 @@ def suggest_alias_rules(spark: SparkSession, source: str, max_edits: int = 2) ->
     )
     close = names_within_edits(spellings, names, max_edits)
     proposals = (
-        lookup(close, namesakes, ["municipio", "official"], "inner")
+        lookup(close, shuffled(namesakes), ["municipio", "official"], "inner")
         .groupBy("municipio", "typed", "edit_distance")
         .agg(F.min("first").alias("first"), F.sum("tied_candidates").alias("tied_candidates"))
         .groupBy("municipio", "typed")
