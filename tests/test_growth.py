@@ -1,9 +1,14 @@
 """What is broadcast, shuffled and written stays in proportion to the input."""
 
+import cProfile
+import pstats
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tests import support
-from wardlens.operators import similarity
+from wardlens.operators import auction, similarity
 from wardlens.plans import cleansing
 from wardlens.sources.scratch import materialize
 
@@ -45,3 +50,18 @@ def test_alias_suggestions_broadcast_neither_trigrams_nor_names(spark, source):
     joins = [line for line in plan_of(suggested).splitlines() if "BroadcastHashJoin" in line]
     assert not any("gram#" in line or "official#" in line for line in joins)
     assert support.rows_of(suggested, "bairro_nome", "edit_distance") == [("Centro", 1)]
+
+
+def test_a_hundred_overfull_towns_take_as_many_python_steps_as_one():
+    def steps(towns: int) -> int:
+        town, home, hospital = np.indices((towns, 3, 2)).reshape(3, -1)
+        named = {"home": 3 * town + home, "hospital": 2 * town + hospital, "before": town}
+        sizes = {"km": 1.0 + home * hospital, "room": 100 + hospital, "taken": 0 * town}
+        waiting = {"level": 0.0, "elsewhere": np.inf, "waiting": 90}
+        standings = pa.Table.from_pylist([{"home": i, **waiting} for i in range(3 * towns)])
+        with cProfile.Profile() as profile:
+            held = auction.settle_tile(0.1, 20, pa.table(named | sizes), standings)
+        assert held["taken"].to_numpy().sum() == 201 * towns
+        return pstats.Stats(profile).total_calls
+
+    assert steps(1) * 1.5 > steps(100)

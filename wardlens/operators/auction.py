@@ -8,28 +8,36 @@ that, and displaces the lowest bidder. Prices only rise, so in the end nobody co
 more than a step, and the total is within a step per resident of the optimum.
 
 Hospitals are cut into tiles along a space-filling curve. In each pass, every tile runs its own
-auction to the end, taking the prices elsewhere as they were. The cuts move from pass to pass, so a
-shortage that straddles one is soon settled within a single tile.
+auction, in which all waiting homes bid at once, taking the prices elsewhere as they were. The cuts
+move from pass to pass, so a shortage that straddles one is soon settled within a single tile.
+
+Any prices prove a lower bound on the optimum. From time to time a close is tried, in which whoever
+still waits takes the room that is free. If that total is provably near enough to the optimum, it
+stands, which spares the many passes in which the last few residents displace each other.
 """
 
 import itertools
-from collections import deque
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.operators.joins import lookup
+from wardlens.operators.joins import lookup, shuffled
+from wardlens.operators.relational import shuffle_partitions
 from wardlens.operators.running import running_total
 from wardlens.sources.scratch import materialize
 from wardlens.sources.shipping import ship_library
 
 WAYS_PER_TILE = 200_000
+# After so many rounds of bids a tile learns the prices elsewhere, and goes on in the next pass.
+ROUNDS_PER_PASS = 2_000
 # The step is never less than a metre, even if everybody lives on a hospital's doorstep.
 LEAST_STEP_KM = 0.001
 
-_HELD = ["home", "hospital", "km", "room", "taken", "level"]
+_HELD = ["home", "hospital", "km", "room", "before", "taken", "level"]
+_RESULT = ["home", "hospital", "km", "taken"]
 
 
 def assign_residents(
@@ -49,115 +57,202 @@ def assign_residents(
 
     # No assignment beats sending everybody to their nearest hospital.
     nearest = ways.groupBy("home", "residents").agg(F.least(F.min("km"), F.lit(unserved_km)))
-    mean_km = F.expr("try_divide(sum(residents * km), sum(residents))")
-    least_mean = nearest.toDF("home", "residents", "km").agg(mean_km).first()[0] or 0
-    step = max(tolerance * least_mean, LEAST_STEP_KM)
-
-    def settle(tile: pa.Table) -> pa.Table:
-        return settle_tile(tile, step, unserved_km)
+    totals = nearest.toDF("home", "residents", "km").selectExpr(
+        "coalesce(sum(residents), 0)", "coalesce(sum(residents * km), 0)"
+    )
+    residents, least_cost = totals.first()
 
-    held = ways.limit(0).selectExpr("*", "0L AS taken", "0D AS level").select(*_HELD)
-    columns = ", ".join(" ".join(column) for column in held.dtypes)
+    held = _unused(ways.limit(0))
     for number in itertools.count():
         shift = int(number * 0.618 % 1 * ways_per_tile)
-        tiled = ways.withColumn("tile", F.expr(f"(before + {shift}) DIV {ways_per_tile}"))
-        standings = materialize(_standings(tiled, held, unserved_km))
-        busy = standings.where("waiting > 0").selectExpr("tile", "true AS is_busy").distinct()
-        if busy.isEmpty():
-            return held.drop("room", "level")
-        rows = (
-            tiled.join(held.select("home", "hospital", "taken"), ["home", "hospital"], "left")
-            .join(lookup(standings, busy, ["tile"]), ["home", "tile"])
-            .fillna(0, ["taken"])
+        tile = F.expr(f"(before + {shift}) DIV {ways_per_tile}")
+        bidding = _Pass(ways, held, tile, unserved_km)
+        if not bidding.busy_tiles:
+            return held.select(*_RESULT)
+        if number:
+            least_cost = max(least_cost, bidding.lower_bound())
+        step = max(tolerance * least_cost / residents, LEAST_STEP_KM)
+        # Trying after 2, 4, 8, ... passes keeps the closes that fail a small part of the work.
+        if number > 1 and number.bit_count() == 1:
+            filled = held
+            while (closing := _Pass(ways, filled, tile, unserved_km, is_closed=True)).busy_tiles:
+                filled = closing.settle(step)
+            saved = filled.agg(F.sum(F.col("taken") * (unserved_km - F.col("km")))).first()[0]
+            if residents * unserved_km - saved <= (1 + tolerance) * least_cost:
+                return filled.select(*_RESULT)
+        held = bidding.settle(step)
+
+
+class _Pass:
+    """The prices and standings that follow from what is ``held``, and the tiles where any wait."""
+
+    def __init__(
+        self,
+        ways: DataFrame,
+        held: DataFrame,
+        tile: Column,
+        unserved_km: float,
+        is_closed: bool = False,
+    ):
+        self.ways, self.held, self.tile = ways, held, tile
+        self.unserved_km, self.is_closed = unserved_km, is_closed
+        self.prices = materialize(_prices(held, is_closed))
+        tiled = ways.withColumn("tile", tile)
+        self.standings = materialize(_standings(tiled, held, self.prices, unserved_km))
+        waited_at = self.standings.where("waiting > 0").select("tile").distinct()
+        self.busy_tiles = [row.tile for row in waited_at.collect()]
+
+    def lower_bound(self) -> float:
+        """What all would pay at their best offers, less what the hospitals could take in."""
+        takings = self.prices.selectExpr("-price * room")
+        return self.standings.select("outlay").union(takings).agg(F.sum("outlay")).first()[0]
+
+    def settle(self, step: float) -> DataFrame:
+        """What is held once the busy tiles have had their turn. No other tile is shuffled."""
+        ways = _unused(self.ways).union(self.held).withColumn("tile", self.tile)
+        is_busy, tasks = F.col("tile").isin(self.busy_tiles), shuffle_partitions(ways)
+        offered, bidders = (
+            rows.where(is_busy).repartition(tasks, "tile").groupBy("tile")
+            for rows in (ways, self.standings)
         )
-        settled = rows.where("is_busy").groupBy("tile").applyInArrow(settle, columns)
-        quiet = rows.where("is_busy IS NULL AND taken > 0")
-        held = materialize(settled.union(quiet.select(*_HELD)))
+        turn = partial(fill_tile if self.is_closed else settle_tile, step, self.unserved_km)
+        columns = ", ".join(" ".join(column) for column in self.held.dtypes)
+        settled = offered.cogroup(bidders).applyInArrow(turn, columns)
+        return materialize(settled.union(self.held.where(~self.tile.isin(self.busy_tiles))))
+
+
+def _unused(ways: DataFrame) -> DataFrame:
+    return ways.selectExpr(*_HELD[:-2], "0L AS taken", "0D AS level")
+
+
+def _homes(held: DataFrame) -> DataFrame:
+    return held.groupBy("home").agg(F.max("level").alias("level"), F.sum("taken").alias("placed"))
+
+
+def _prices(held: DataFrame, is_closed: bool = False) -> DataFrame:
+    """The ``price`` and ``room`` of each hospital in use. After the close, none buys a full one."""
+    lowest_bid = "double('inf')" if is_closed else "min(level - km)"
+    return (
+        lookup(held.drop("level"), shuffled(_homes(held)), ["home"])
+        .groupBy("hospital", "room")
+        .agg(F.expr(f"if(sum(taken) = room, {lowest_bid}, 0) AS price"))
+    )
 
 
-def _standings(ways: DataFrame, held: DataFrame, unserved_km: float) -> DataFrame:
+def _standings(
+    ways: DataFrame, held: DataFrame, prices: DataFrame, unserved_km: float
+) -> DataFrame:
     """For each home and tile: its ``level``, its best offer ``elsewhere``, and who is ``waiting``.
 
-    Residents without a place wait at the tile with the best offer, if that is worth taking.
+    Residents without a place wait at the tile with the best offer, if that is worth taking. That
+    row also has the ``outlay`` of all the home's residents at this offer.
     """
-    homes = held.groupBy("home").agg(F.max("level").alias("level"), F.sum("taken").alias("placed"))
-    prices = (
-        lookup(held.drop("level"), homes, ["home"])
-        .groupBy("hospital")
-        .agg(F.expr("if(sum(taken) = max(room), min(level - km), 0) AS price"))
-    )
     best_first = Window.partitionBy("home").orderBy("offer", "tile")
     is_best, best = F.row_number().over(best_first) == 1, F.min("offer").over(best_first)
     runner_up = F.lead("offer", default=float("inf")).over(best_first)
     unplaced = F.col("residents") - F.col("placed")
     return (
-        lookup(ways, prices, ["hospital"])
+        lookup(ways, prices.drop("room"), ["hospital"])
         .groupBy("home", "residents", "tile")
         .agg(F.expr("min(km + coalesce(price, 0)) AS offer"))
-        .join(homes, "home", "left")
+        .join(shuffled(_homes(held)), "home", "left")
         .fillna(0, ["level", "placed"])
         .select(
             *("home", "tile", "level"),
             F.when(is_best, runner_up).otherwise(best).alias("elsewhere"),
             F.when(is_best & (best < unserved_km), unplaced).otherwise(0).alias("waiting"),
+            F.when(is_best, F.col("residents") * F.least(best, F.lit(unserved_km))).alias("outlay"),
         )
     )
 
 
-def settle_tile(tile: pa.Table, step: float, unserved_km: float) -> pa.Table:
-    """Let homes bid until all who still wait would rather go elsewhere, or nowhere."""
-    tile = tile.sort_by([("home", "ascending"), ("hospital", "ascending")]).combine_chunks()
-    home, hospital = (tile[c].chunk(0).dictionary_encode().indices.to_numpy() for c in _HELD[:2])
-    bounds, km = np.searchsorted(home, range(home[-1] + 2)), tile["km"].to_numpy()
-    own_ways = [slice(*pair) for pair in itertools.pairwise(bounds.tolist())]
-    per_home = tile.select(["level", "elsewhere", "waiting"]).take(bounds[:-1])
-    level, elsewhere, waiting = per_home.to_pydict().values()
-    ways, taken = list(zip(home.tolist(), hospital.tolist(), km.tolist())), [0] * len(km)
-
-    free = dict(zip(hospital.tolist(), tile["room"].to_pylist()))
-    prices, lowest = np.zeros(len(free)), {}
-    into, out_of = [set() for _ in free], [set() for _ in level]
-
-    def move(way: int, count: int) -> None:
-        bidder, place, _ = ways[way]
-        taken[way] += count
-        free[place] -= count
-        for used in (into[place], out_of[bidder]):
-            (used.add if taken[way] else used.remove)(way)
-
-    def reprice(place: int) -> None:
-        if not free[place]:
-            bids = ((level[ways[way][0]] - ways[way][2], way) for way in into[place])
-            prices[place], lowest[place] = min(bids)
-
-    for way, count in enumerate(tile["taken"].to_pylist()):
-        if count:
-            move(way, count)
-            reprice(ways[way][1])
-    queue = deque(range(len(level)))
-    while queue:
-        bidder = queue.popleft()
-        own = own_ways[bidder]
-        while waiting[bidder]:
-            offers = km[own] + prices[hospital[own]]
-            way = own.start + int(offers.argmin())
-            offer, place = offers[way - own.start], ways[way][1]
-            if offer >= unserved_km or offer > elsewhere[bidder] + step / 3:
-                break
-            if level[bidder] < offer + step / 2:
-                level[bidder] = min(offer, elsewhere[bidder]) + step
-                for used in out_of[bidder]:
-                    reprice(ways[used][1])
-                continue
-            if not free[place]:
-                loser, count = ways[lowest[place]][0], min(waiting[bidder], taken[lowest[place]])
-                move(lowest[place], -count)
-                waiting[loser] += count
-                queue.append(loser)
-            count = min(waiting[bidder], free[place])
-            move(way, count)
-            waiting[bidder] -= count
-            reprice(place)
-
-    result = tile.select(_HELD[:-2]).append_column("taken", [taken])
-    return result.append_column("level", [np.array(level)[home]]).filter(np.array(taken) > 0)
+def settle_tile(step: float, unserved_km: float, ways: pa.Table, standings: pa.Table) -> pa.Table:
+    """Let homes bid for one pass, or until all who wait would rather go elsewhere, or nowhere."""
+    market = _Market(ways, standings)
+    market.run(step, unserved_km)
+    return market.holdings()
+
+
+def fill_tile(step: float, unserved_km: float, ways: pa.Table, standings: pa.Table) -> pa.Table:
+    """Give the free room to those who wait, and displace nobody who has a place."""
+    market = _Market(ways, standings)
+    placed, market.taken = market.taken, np.zeros_like(market.taken)
+    np.subtract.at(market.room, market.hospital, placed)
+    market.elsewhere[:] = np.inf
+    market.run(step, unserved_km)
+    market.taken += placed
+    return market.holdings()
+
+
+class _Market:
+    """A tile as arrays: its ways in the order of their homes, its homes and its hospitals."""
+
+    def __init__(self, ways: pa.Table, standings: pa.Table):
+        order = [("home", "ascending"), ("hospital", "ascending"), ("taken", "descending")]
+        ways, standings = ways.sort_by(order).combine_chunks(), standings.sort_by("home")
+        home, hospital = (
+            ways[column].chunk(0).dictionary_encode().indices.to_numpy() for column in _HELD[:2]
+        )
+        # A way in use comes twice: with its residents first, and then without.
+        is_first = (np.diff(home, prepend=-1) != 0) | (np.diff(hospital, prepend=-1) != 0)
+        ways, self.home, self.hospital = ways.filter(is_first), home[is_first], hospital[is_first]
+        self.ways = ways.select(_HELD[:-2])
+        self.km, self.taken = ways["km"].to_numpy(), ways["taken"].to_numpy().copy()
+        self.bounds = np.searchsorted(self.home, range(self.home[-1] + 2))
+        self.level, self.elsewhere, self.waiting = (
+            standings[name].to_numpy().copy() for name in ("level", "elsewhere", "waiting")
+        )
+        self.room = np.zeros(self.hospital.max() + 1, np.int64)
+        self.room[self.hospital] = ways["room"].to_numpy()
+
+    def run(self, step: float, unserved_km: float) -> None:
+        """Alternate the bids of all waiting homes with the hospitals' choice among them."""
+        prices = np.where(self.room > 0, 0, np.inf)
+        is_bidding = np.ones(len(self.level), bool)
+        used = self._admit(np.flatnonzero(self.taken), prices)
+        for _ in range(ROUNDS_PER_PASS):
+            bidders = np.flatnonzero(is_bidding & (self.waiting > 0))
+            if not len(bidders):
+                return
+            ways, offers = self._best_offers(bidders, prices)
+            stays = (offers < unserved_km) & (offers <= self.elsewhere[bidders] + step / 3)
+            is_bidding[bidders] = stays
+            bidders, ways, offers = bidders[stays], ways[stays], offers[stays]
+
+            level, raised = self.level[bidders], np.minimum(offers, self.elsewhere[bidders]) + step
+            self.level[bidders] = np.where(level < offers + step / 2, raised, level)
+            used = np.concatenate([used, ways[self.taken[ways] == 0]])
+            self.taken[ways] += self.waiting[bidders]
+            self.waiting[bidders] = 0
+            used = self._admit(used, prices)
+
+    def _best_offers(self, bidders: np.ndarray, prices: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each bidder, the way on which kilometres plus price are least, and that sum."""
+        sizes = self.bounds[bidders + 1] - self.bounds[bidders]
+        starts = np.cumsum(sizes) - sizes
+        ways = np.arange(sizes.sum()) + np.repeat(self.bounds[bidders] - starts, sizes)
+        offers = self.km[ways] + prices[self.hospital[ways]]
+        least = np.minimum.reduceat(offers, starts)
+        best = np.flatnonzero(offers == np.repeat(least, sizes))
+        return ways[best[np.searchsorted(best, starts)]], least
+
+    def _admit(self, used: np.ndarray, prices: np.ndarray) -> np.ndarray:
+        """Keep each hospital's highest bidders, price the full ones, and return the ways in use."""
+        places, bids = self.hospital[used], self.level[self.home[used]] - self.km[used]
+        # Complex numbers sort by both parts, and a stable sort is quick on nearly sorted ones.
+        order = np.argsort(places - 1j * bids, kind="stable")
+        used, places, bids = used[order], places[order], bids[order]
+        asking = self.taken[used]
+        ahead = np.cumsum(asking) - asking
+        ahead -= np.maximum.accumulate(np.where(np.diff(places, prepend=-1), ahead, 0))
+        free = self.room[places] - ahead
+        self.taken[used] = admitted = np.clip(free, 0, asking)
+        np.add.at(self.waiting, self.home[used], asking - admitted)
+        is_last = (admitted > 0) & (admitted == free)
+        prices[places[is_last]] = bids[is_last]
+        return used[admitted > 0]
+
+    def holdings(self) -> pa.Table:
+        """The ways in use, with the residents ``taken`` along them and their home's ``level``."""
+        ways = self.ways.append_column("taken", [self.taken])
+        return ways.append_column("level", [self.level[self.home]]).filter(self.taken > 0)
