@@ -5,11 +5,14 @@ import pstats
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests import support
 from wardlens.operators import auction, similarity
 from wardlens.plans import cleansing
+from wardlens.sources import store
 from wardlens.sources.scratch import materialize
 
 
@@ -35,6 +38,20 @@ def rows_shuffled(rows: DataFrame) -> int:
     return below(rows._jdf.queryExecution().executedPlan())
 
 
+@pytest.fixture
+def write_plans(monkeypatch, configure) -> dict[str, str]:
+    """The plan of every DataFrame that is written to Parquet from now on, by its path."""
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        plans[path] = plan_of(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 def test_resembling_names_broadcast_no_trigrams_and_shuffle_no_pairs(spark):
     texts = materialize(spark.range(300).selectExpr("'1'", "concat('JARDIM DO ', id)").toDF(*"ab"))
     typed, official = (texts.toDF("municipio", name) for name in ("typed", "official"))
@@ -65,3 +82,20 @@ def test_a_hundred_overfull_towns_take_as_many_python_steps_as_one():
         return pstats.Stats(profile).total_calls
 
     assert steps(1) * 1.5 > steps(100)
+
+
+@pytest.mark.parametrize("pages_per_broadcast", [3, 1_000])
+def test_rows_are_removed_without_shuffling_the_others(
+    spark, output, monkeypatch, write_plans, pages_per_broadcast
+):
+    monkeypatch.setattr(store, "PAGES_PER_BROADCAST", pages_per_broadcast)
+    stored, rows = store.Store(spark, output), spark.range(20_000, numPartitions=2)
+    stored.publish("a", rows.withColumn(store.SLICE, F.expr("string(id % 2)")), ["0", "1"])
+    with stored.release() as release:
+        sevenths = release.read("a", located=True).where("id % 7 = 0")
+        assert release.remove("a", sevenths) == ["0", "1"] and release.added("a") is None
+    for half in (0, 1):
+        expected = [(i,) for i in range(half, 20_000, 2) if i % 7]
+        assert support.rows_of(stored.read("a", [str(half)])) == expected
+    own = [plan for path, plan in write_plans.items() if path.startswith(stored.uri)]
+    assert len(own) > 1 and not any("hashpartitioning" in plan for plan in own)
