@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tests import support
 from wardlens.operators import auction, similarity
-from wardlens.plans import cleansing
+from wardlens.plans import cleansing, predictions
+from wardlens.plans.study import Study
 from wardlens.sources import store
 from wardlens.sources.scratch import materialize
 
@@ -99,3 +100,11 @@ def test_rows_are_removed_without_shuffling_the_others(
         assert support.rows_of(stored.read("a", [str(half)])) == expected
     own = [plan for path, plan in write_plans.items() if path.startswith(stored.uri)]
     assert len(own) > 1 and not any("hashpartitioning" in plan for plan in own)
+
+
+def test_examples_are_picked_once_and_without_broadcasting_the_rules(spark, source, write_plans):
+    rules = [support.rule(1, "CNTRO", "Centro"), support.rule(2, "ILHA", "Ilha")]
+    study = Study(spark, source(rules=rules, gazetteer=[support.neighbourhood(1)]))
+    assert support.rows_of(predictions._alias_examples(study), "seq") == [(1,)]
+    (plan,) = write_plans.values()
+    assert "Broadcast" not in plan
