@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import support
-from wardlens.operators import auction, similarity
-from wardlens.plans import cleansing, predictions
+from wardlens.operators import auction, nearest, similarity
+from wardlens.plans import cleansing, history, predictions
 from wardlens.plans.study import Study
 from wardlens.sources import store
 from wardlens.sources.scratch import materialize
@@ -108,3 +108,23 @@ def test_examples_are_picked_once_and_without_broadcasting_the_rules(spark, sour
     assert support.rows_of(predictions._alias_examples(study), "seq") == [(1,)]
     (plan,) = write_plans.values()
     assert "Broadcast" not in plan
+
+
+def test_only_months_without_beds_nearby_are_searched_one_by_one(spark, source, monkeypatch):
+    """Six hospitals stand in a row. In February only the farthest has beds, and in April none."""
+    beds = [support.bed_row(i, 5, 5, month) for i in range(6) for month in ("2024/01", "2024/03")]
+    folder = source(
+        gazetteer=[support.neighbourhood(i, f"B{i}", at=(10, 20 + i / 1000)) for i in range(3)],
+        facilities=[support.facility(i, "B0", at=(10 + i / 100, 20)) for i in range(6)],
+        beds=[*beds, support.bed_row(5, 5, 5, "2024/02"), support.bed_row(5, 5, 0, "2024/04")],
+    )
+    searched = []
+
+    def record(origins: DataFrame, *others, **options) -> DataFrame:
+        searched.append(origins.count())
+        return nearest.nearest(origins, *others, **options)
+
+    monkeypatch.setattr(history, "nearest", record)
+    series = history.monitor_region_access(spark, folder)
+    support.assert_matches_definition(series, "monitor_region_access", folder)
+    assert searched == [3 * 2]

@@ -1,6 +1,6 @@
 """Jobs that keep what each facility was at any time, and what that meant for each region."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.measures import per_10k, sum_positive, sums, zero_if_null
@@ -8,9 +8,10 @@ from wardlens.functions.months import index_of
 from wardlens.operators import history
 from wardlens.operators.beds import corrected_counts, facility_months
 from wardlens.operators.dimensions import reported_periods
-from wardlens.operators.joins import lookup
-from wardlens.operators.nearest import nearest
+from wardlens.operators.joins import lookup, shuffled
+from wardlens.operators.nearest import k_nearest, nearest
 from wardlens.operators.proximity import SPOT, by_spot, with_point
+from wardlens.operators.rules import apply_rulebook
 from wardlens.plans.study import Study
 from wardlens.sources.scratch import materialize
 from wardlens.sources.store import Store
@@ -20,6 +21,8 @@ REGION_ACCESS_TABLE = "region_access_by_month"
 
 # Residents have access if public beds are at most this far away.
 ACCESS_KM = 2
+# So many nearest spots are found once for all months. It affects the cost, never the result.
+SHARED_SPOTS = 4
 
 _REGION = ["municipio", "regiao_nome"]
 
@@ -56,12 +59,12 @@ def monitor_region_access(spark: SparkSession, source: str, output: str | None =
     homes = with_point(study.neighbourhoods.where("bairro_populacao > 0")).selectExpr(
         *_REGION, "bairro_cod_correios", "bairro_populacao AS residents", "point"
     )
-    access = _access_by_month(homes.withColumn("month", every_month), hospitals)
+    access = _access_by_month(homes, hospitals, months)
     has_previous = (F.col("month") - 1).isin(months)
     series = (
         residents.withColumn("month", every_month)
-        .join(beds, [*_REGION, "month"], "left")
-        .join(access, [*_REGION, "month"], "left")
+        .join(shuffled(beds), [*_REGION, "month"], "left")
+        .join(shuffled(access), [*_REGION, "month"], "left")
         .fillna(0, ["leitos_sus", "residents_within_2km"])
         .select(
             *_REGION,
@@ -83,21 +86,57 @@ def _hospitals_by_month(study: Study) -> DataFrame:
     counts = corrected_counts(study.beds.where("co_leito IS NOT NULL"))
     monthly = facility_months(counts.where("qt_sus > 0"), F.sum("qt_sus").alias("leitos_sus"))
     codes = study.beds.where("qt_sus > 0").select("co_unidade").distinct()
-    versions = lookup(study.cleaned, codes, ["co_unidade"], "inner")
+    registry = lookup(study.registry, codes, ["co_unidade"], "inner")
+    versions = apply_rulebook(registry, study.rulebook)
     states = materialize(history.recorded_states(versions, study.neighbourhoods))
     dated = history.as_months_began(monthly, history.validity_periods(states))
     return materialize(dated.select("month", "bairro_cod_correios", *SPOT, "leitos_sus"))
 
 
-def _access_by_month(homes: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """Each region's distances by month. All months are searched at once, each on its own."""
-    spots = by_spot(hospitals, keys=["month"]).withColumn("target", F.lit(0))
-    key = ["bairro_cod_correios", "month"]
-    found = nearest(homes.select(*key, "point"), spots, within=["month"])
+def _distances_by_month(homes: DataFrame, hospitals: DataFrame, months: list[int]) -> DataFrame:
+    """For each home, a map from month to the distance to that month's nearest beds, in ``km``.
+
+    The nearest of the spots that ever have beds are found once. They settle every month in which
+    one of them has any, and only a home's other months are searched one by one.
+    """
+    key, origins = "bairro_cod_correios", homes.select("bairro_cod_correios", "point")
+    ever = by_spot(hospitals, F.sort_array(F.collect_set("month")).alias("target"))
+    close = materialize(
+        k_nearest(origins, ever, SHARED_SPOTS)
+        .groupBy(key)
+        .agg(F.expr("collect_list(struct(distance_km, target AS months)) AS spots"))
+    )
+    unsettled = F.explode(F.array_except(F.lit(months), F.flatten("spots.months"))).alias("month")
+    searches = materialize(close.select(key, unsettled).join(shuffled(origins), key))
+    monthly = by_spot(hospitals, keys=["month"]).withColumn("target", F.lit(0))
+    farther = nearest(searches, monthly, within=["month"]).selectExpr(
+        key, "array(struct(distance_km, array(month) AS months)) AS spots"
+    )
+
+    def least(month: Column) -> Column:
+        with_beds = F.filter("spots", lambda spot: F.array_contains(spot["months"], month))
+        return F.array_min(with_beds["distance_km"])
+
+    return (
+        close.union(farther)
+        .groupBy(key)
+        .agg(F.flatten(F.collect_list("spots")).alias("spots"))
+        .withColumn("km", F.map_from_arrays(F.lit(months), F.transform(F.lit(months), least)))
+        .drop("spots")
+    )
+
+
+def _access_by_month(homes: DataFrame, hospitals: DataFrame, months: list[int]) -> DataFrame:
+    """Each region's distances by month. A home stays one row until its months are summed."""
+    found = _distances_by_month(homes, hospitals, months)
     has_access = (F.col("distance_km") <= ACCESS_KM).eqNullSafe(True)
-    had_access = F.lag(has_access).over(Window.partitionBy(key[0]).orderBy("month"))
+    had_access = F.expr("try_element_at(km, month - 1)") <= ACCESS_KM
     return (
-        homes.join(found, key, "left")
+        homes.join(shuffled(found), "bairro_cod_correios", "left")
+        .select(*_REGION, "residents", "km")
+        .hint("rebalance", *_REGION)
+        .withColumn("month", F.explode(F.lit(months)))
+        .withColumn("distance_km", F.expr("try_element_at(km, month)"))
         .withColumn("loses", had_access & ~has_access)
         .groupBy(*_REGION, "month")
         .agg(
