@@ -129,6 +129,20 @@ def test_details_are_corrected_once_and_leave_capacity_alone(spark, source, stor
     assert files(store) == corrected
 
 
+def test_only_changed_links_are_compared_row_by_row(spark, source, store, monkeypatch):
+    compared, reconcile = {}, mending.reconcile
+
+    def record(release, fact, stored, wanted):
+        compared[fact] = stored.count(), wanted.count()
+        return reconcile(release, fact, stored, wanted)
+
+    monkeypatch.setattr(mending, "reconcile", record)
+    folder = source(**SOURCES | {"services": [*SOURCES["services"], service(5)]})
+    corrections.correct_details(spark, folder, store.uri)
+    assert compared[star.FACT_SERVICES] == (1, 2)
+    assert_as_defined(store, folder)
+
+
 def test_a_month_without_repeats_stays_without(spark, source, output):
     rows = {"facilities": [facility(1)], "gazetteer": [neighbourhood(1)]}
     folder = source(**rows, services=[service(1)] * 2)
