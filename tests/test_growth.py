@@ -13,7 +13,7 @@ from tests import support
 from wardlens.operators import auction, nearest, similarity
 from wardlens.plans import cleansing, history, predictions
 from wardlens.plans.study import Study
-from wardlens.sources import store
+from wardlens.sources import lookups, store
 from wardlens.sources.scratch import materialize
 
 
@@ -128,3 +128,11 @@ def test_only_months_without_beds_nearby_are_searched_one_by_one(spark, source,
     series = history.monitor_region_access(spark, folder)
     support.assert_matches_definition(series, "monitor_region_access", folder)
     assert searched == [3 * 2]
+
+
+def test_picking_by_many_keys_shuffles_hardly_any_other_rows(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(100_000).selectExpr("string(id) AS code")
+    picked = lookups.Keys(rows.where("code LIKE '%00'")).pick(rows, "code")
+    assert rows_shuffled(picked) < 4_000
+    assert sorted(int(code) for (code,) in picked.collect()) == list(range(100, 100_000, 100))

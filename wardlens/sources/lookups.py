@@ -13,6 +13,8 @@ from wardlens.sources.scratch import materialize
 ROW_GROUP_BYTES = 16 << 20
 # Up to so many keys are handed to the scan. More would hit most row groups anyway.
 LISTED_KEYS = 500
+# More keys are joined, after a Bloom filter of at most so many 64-bit words has thinned the rows.
+FILTER_WORDS = 1 << 18
 
 
 def lookup_options(key: str) -> dict[str, str]:
@@ -39,9 +41,18 @@ class Keys:
         """The rows that have one of the keys in that column."""
         keyed = rows.withColumn("_key", F.col(column))
         if self._is_listed is None:
-            return keyed.join(self._keys, "_key", "left_semi").drop("_key")
+            return self._likely(keyed).join(self._keys, "_key", "left_semi").drop("_key")
         return keyed.where(self._is_listed).drop("_key")
 
+    def _likely(self, keyed: DataFrame) -> DataFrame:
+        """All rows that have one of the keys and a few that have not, found without a shuffle."""
+        word = f"xxhash64(_key) & {FILTER_WORDS - 1}"
+        places = (f"int(shiftright(xxhash64(_key), {shift}) & 63)" for shift in (40, 48, 56))
+        mask = " | ".join(f"shiftleft(1L, {place})" for place in places)
+        words = self._keys.groupBy(F.expr(word)).agg(F.bit_or(F.expr(mask))).toDF("_word", "_bits")
+        is_set = F.expr(f"({word}) = _word AND (({mask}) & ~_bits) = 0")
+        return keyed.join(F.broadcast(words), is_set, "left_semi")
+
     def follow(self, rows: DataFrame, column: str) -> "Keys":
         """The ``id`` of each row that :meth:`pick` finds, for picking the rows that refer to it."""
         return Keys(materialize(self.pick(rows, column).select("id")))
