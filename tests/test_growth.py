@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import support
-from wardlens.operators import auction, nearest, similarity
+from wardlens.operators import auction, checks, nearest, similarity
 from wardlens.plans import cleansing, history, predictions
 from wardlens.plans.study import Study
-from wardlens.sources import lookups, store
+from wardlens.sources import lookups, star, store
 from wardlens.sources.scratch import materialize
 
 
@@ -136,3 +136,30 @@ def test_picking_by_many_keys_shuffles_hardly_any_other_rows(spark, configure):
     picked = lookups.Keys(rows.where("code LIKE '%00'")).pick(rows, "code")
     assert rows_shuffled(picked) < 4_000
     assert sorted(int(code) for (code,) in picked.collect()) == list(range(100, 100_000, 100))
+
+
+@pytest.fixture
+def compared_keys(monkeypatch) -> list[int]:
+    """How many distinct keys each check from now on compares in full."""
+    counts, require = [], checks._require_no_problem
+
+    def record(statements: DataFrame) -> list:
+        counts.append(statements.select("text").dropna().distinct().count())
+        return require(statements)
+
+    monkeypatch.setattr(checks, "_require_no_problem", record)
+    return counts
+
+
+def held_rows(spark, first: int, end: int) -> DataFrame:
+    keys = "'0' AS id_estabelecimento_capacidade", "string(NULL) AS id_habilitacao"
+    return spark.range(first, end).selectExpr("string(id) AS id", *keys)
+
+
+def test_added_fact_ids_are_compared_in_full_only_if_hashes_meet(spark, monkeypatch, compared_keys):
+    held = star.FACT_ACCREDITATIONS
+    kept = {star.FACT_CAPACITY: spark.sql("SELECT '0' AS id"), held: held_rows(spark, 50, 90)}
+    checks.require_sound_changes({held: held_rows(spark, 0, 50)}, kept, {})
+    monkeypatch.setattr(checks, "_key_hash", lambda: F.length("text").alias("key"))
+    checks.require_sound_changes({held: held_rows(spark, 0, 50)}, kept, {})
+    assert compared_keys == [1, 90]

@@ -1,14 +1,15 @@
 """Integrity checks. Parquet enforces no constraint, so each one is a query for its violations."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardlens.operators.relational import union_all
+from wardlens.sources.lookups import Keys
 from wardlens.sources.scratch import materialize
-from wardlens.sources.star import TABLES, Table
+from wardlens.sources.star import FACTS, TABLES, Table
 
 Tables = Mapping[Table, DataFrame]
 
@@ -95,15 +96,48 @@ def _table_name() -> Column:
     return F.expr(f"elt(position + 1, {names}) AS table_name")
 
 
-def _statements(tables: Tables) -> DataFrame:
-    """What every row states: the key it defines, the keys it uses and any constraint it breaks."""
+def _unreferenced(candidates: Collection[Table], tables: Collection[Table]) -> set[Table]:
+    return set(candidates) - {parent for table in tables for parent in table.parents.values()}
+
+
+def _distinct_by_hash(added: Tables, kept: Tables) -> dict[Table, TableSize]:
+    """The size of each added table whose ids all differ in their hashes, also from the kept ids.
+
+    Such ids are certainly distinct, at a quarter of the bytes. Any other table has its ids compared
+    in full, so two that merely hash alike stop no load.
+    """
+
+    def hashes(tables: Tables) -> DataFrame:
+        ids = union_all(_mentions(rows, "id", table) for table, rows in tables.items())
+        return ids.select("position", _key_hash())
+
+    if not added:
+        return {}
+    keys = hashes(added)
+    if stored := {table: kept[table] for table in added if table in kept}:
+        keys = materialize(keys)
+        keys = keys.union(Keys(keys.select("key")).pick(hashes(stored), "key"))
+    counts = keys.repartition("key").groupBy("position", "key").count()
+    sizes = counts.groupBy("position").agg(F.sum("count"), F.count("*")).collect()
+    return {TABLES[position]: TableSize(rows, ids) for position, rows, ids in sizes if rows == ids}
+
+
+def _key_hash() -> Column:
+    return F.xxhash64("position", "text").alias("key")
+
+
+def _statements(tables: Tables, settled: Collection[Table] = ()) -> DataFrame:
+    """What every row states: the key it defines, the keys it uses and any constraint it breaks.
+
+    The keys of the ``settled`` tables are left out.
+    """
     statements = []
     for table, rows in tables.items():
-        made = [
-            f"{TABLES.index(table)}, {table.constraints.breach()}, true, 0",
-            f"{TABLES.index(table)}, id, false, 1",
-            *(f"{TABLES.index(parent)}, {key}, false, 0" for key, parent in table.parents.items()),
-        ]
+        made = [f"{TABLES.index(table)}, {table.constraints.breach()}, true, 0"]
+        if table not in settled:
+            made.append(f"{TABLES.index(table)}, id, false, 1")
+        for key, parent in table.parents.items():
+            made.append(f"{TABLES.index(parent)}, {key}, false, 0")
         stacked = f"stack({len(made)}, {', '.join(made)}) AS (position, text, is_breach, defines)"
         statements.append(rows.selectExpr(stacked))
     return union_all(statements)
@@ -111,7 +145,8 @@ def _statements(tables: Tables) -> DataFrame:
 
 def _mentions(rows: DataFrame, column: str, table: Table) -> DataFrame:
     """The statements that one column makes about a table's keys: ``id`` defines, others use."""
-    stated = rows.selectExpr(str(TABLES.index(table)), column, "false", str(int(column == "id")))
+    defines = str(int(column == "id"))
+    stated = rows.selectExpr(str(TABLES.index(table)), column, "false", defines)
     return stated.toDF("position", "text", "is_breach", "defines")
 
 
@@ -161,7 +196,7 @@ def star_violations(tables: Tables) -> DataFrame:
 
 
 def require_integrity(tables: Tables) -> dict[Table, TableSize]:
-    """The size of each table, from the one pass that checks all their constraints.
+    """The size of each table, as counted while checking all their constraints.
 
     Raises :class:`IntegrityError`, naming each broken constraint, unless all of them hold.
     """
@@ -170,28 +205,35 @@ def require_integrity(tables: Tables) -> dict[Table, TableSize]:
     return {table: sizes.get(table.name, TableSize()) for table in tables}
 
 
-def change_statements(added: Tables, kept: Tables, removed: Tables) -> list[DataFrame]:
+def _about(questions: list[DataFrame], answers: list[DataFrame]) -> DataFrame:
+    """The answers that speak of the same keys as the questions; hardly any other is shuffled."""
+    keys = Keys(materialize(union_all(questions).select(_key_hash()).distinct()))
+    return keys.pick(union_all(answers).dropna().select("*", _key_hash()), "key").drop("key")
+
+
+def change_statements(
+    added: Tables, kept: Tables, removed: Tables, distinct: Collection[Table] = ()
+) -> list[DataFrame]:
     """All that ``added`` rows state, and what the ``kept`` ones state about the keys in question.
 
-    Those are the keys that added rows define or use, and those of ``removed`` rows. They are stored
-    as hashes, so Spark knows how few they are and can send them to the scan of the kept rows. Of
-    these, only the ones that match go on to be shuffled.
+    Kept rows are asked whether they use the key of a ``removed`` row, and whether they define such
+    a key or one that added rows define or use. The added ids of the ``distinct`` tables are known
+    to be new and unique.
     """
-    asked, answering = [], []
-    for table in TABLES:
-        own = [_mentions(rows[table], "id", table) for rows in (added, removed) if table in rows]
-        questions = own + _uses(added, table)
-        answers = _uses(kept, table) if table in removed else []
-        if questions and table in kept:
-            answers.append(_mentions(kept[table], "id", table))
-        if answers:
-            asked, answering = asked + questions, answering + answers
-    statements = [_statements(added)] if added else []
-    if answering:
-        key = F.xxhash64("position", "text")
-        keys = materialize(union_all(asked).select(key.alias("key")).distinct())
-        statements.append(union_all(answering).join(keys, key == F.col("key"), "left_semi"))
-    return statements
+    statements = [_statements(added, _unreferenced(distinct, [*added, *kept]))] if added else []
+    questions, answers = [], []
+    if losing := [table for table in removed if _uses(kept, table)]:
+        gone = [_mentions(removed[table], "id", table) for table in losing]
+        uses = [use for table in losing for use in _uses(kept, table)]
+        questions.append(materialize(_about(gone, uses).distinct()))
+        statements += questions
+    for table, rows in kept.items():
+        own = _uses(added, table)
+        if table in added and table not in distinct:
+            own.append(_mentions(added[table], "id", table))
+        if own or table in losing:
+            questions, answers = questions + own, [*answers, _mentions(rows, "id", table)]
+    return [*statements, _about(questions, answers)] if answers else statements
 
 
 def require_sound_changes(added: Tables, kept: Tables, removed: Tables) -> None:
@@ -199,5 +241,6 @@ def require_sound_changes(added: Tables, kept: Tables, removed: Tables) -> None:
 
     The work that is shuffled grows with the change, not with what is stored.
     """
-    if statements := change_statements(added, kept, removed):
+    distinct = _distinct_by_hash({t: rows for t, rows in added.items() if t in FACTS}, kept)
+    if statements := change_statements(added, kept, removed, distinct):
         _require_no_problem(union_all(statements))
