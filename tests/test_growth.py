@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import support
-from wardlens.operators import auction, checks, nearest, similarity
+from wardlens.operators import auction, checks, facts, nearest, similarity
 from wardlens.plans import cleansing, history, predictions
 from wardlens.plans.study import Study
 from wardlens.sources import lookups, star, store
@@ -163,3 +163,27 @@ def test_added_fact_ids_are_compared_in_full_only_if_hashes_meet(spark, monkeypa
     monkeypatch.setattr(checks, "_key_hash", lambda: F.length("text").alias("key"))
     checks.require_sound_changes({held: held_rows(spark, 0, 50)}, kept, {})
     assert compared_keys == [1, 90]
+
+
+def test_twelve_months_of_capacity_shuffle_no_more_rows_than_one(spark, source):
+    units = [support.facility(i) for i in range(100)]
+    study = Study(spark, source(facilities=units, gazetteer=[support.neighbourhood(1)]))
+    study.cleaned = study.registry
+    members = {t: materialize(study.dimension(t).members) for t in facts.MATCHED_DIMENSIONS}
+    months = [f"2024/{month:02d}" for month in range(1, 13)]
+    one, all_months = (
+        facts.fact_capacity(study.registry, study.beds, members, months[:size]) for size in (1, 12)
+    )
+    assert rows_shuffled(all_months) < 1.5 * rows_shuffled(one)
+    assert len(all_months.collect()) == 1_200
+
+
+def test_months_share_a_check_of_references_unless_theirs_differ(spark):
+    own = {"id_tempo": "string(id DIV 4)", "id_localidade": "if(id = 5, 'absent', string(id % 4))"}
+    keys = [f"{own.get(key, 'string(id % 4)')} AS {key}" for key in star.FACT_CAPACITY.parents]
+    marked = checks.mark_repeated_months(spark.range(16).selectExpr("string(id) AS id", *keys))
+    assert marked.where("is_repeat").count() == 8
+    members = spark.range(4).selectExpr("string(id) AS id")
+    kept = dict.fromkeys(star.FACT_CAPACITY.parents.values(), members)
+    with pytest.raises(checks.IntegrityError, match="^dim_localidades: id is referred to but abs"):
+        checks.require_sound_changes({star.FACT_CAPACITY: marked}, kept, {})

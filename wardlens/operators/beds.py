@@ -1,6 +1,6 @@
 """Selects and sums the monthly bed reports."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -114,11 +114,17 @@ def join_period_inner(facilities: DataFrame, beds: DataFrame, month: str) -> Dat
     return facilities.join(bed_totals(beds.where(F.col("competencia") == month)), "co_unidade")
 
 
-def join_period_left(facilities: DataFrame, beds: DataFrame, months: Sequence[str]) -> DataFrame:
+def join_period_left(
+    facilities: DataFrame,
+    beds: DataFrame,
+    months: Sequence[str],
+    join_more: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Each facility row once per month, with that month's totals; null if it reported none.
 
     The months are summed side by side and unfolded after the join, so the facilities are
-    shuffled once rather than once per month.
+    shuffled once rather than once per month. For the same reason ``join_more``, a further join that
+    spreads its rows over all tasks, comes before the unfolding.
     """
     for month in months:
         parse_month(month)
@@ -133,9 +139,9 @@ def join_period_left(facilities: DataFrame, beds: DataFrame, months: Sequence[st
         for position, month in enumerate(months)
     )
     matched = lookup(facilities, totals, ["co_unidade"])
-    if len(months) > 1:
+    if join_more:
+        matched = join_more(matched)
+    elif len(months) > 1:
         matched = spread(matched)
-    return matched.selectExpr(
-        *facilities.columns,
-        f"stack({len(months)}, {monthly}) AS (competencia, leitos, leitos_sus)",
-    )
+    unfolded = f"stack({len(months)}, {monthly}) AS (competencia, leitos, leitos_sus)"
+    return matched.selectExpr("*", unfolded).drop(*totals.columns[1:])

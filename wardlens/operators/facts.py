@@ -6,6 +6,7 @@ multiplied back in afterwards, so they are never shuffled one by one.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -17,7 +18,7 @@ from wardlens.functions.measures import sums
 from wardlens.operators.beds import join_period_left
 from wardlens.operators.dimensions import FACILITY_SOURCES, stamp_period
 from wardlens.operators.joins import join_case_insensitive, lookup, lookup_dimensions
-from wardlens.operators.relational import decode_flags, repeat_rows, spread
+from wardlens.operators.relational import decode_flags, repeat_rows, shuffle_partitions, spread
 from wardlens.sources import star
 from wardlens.sources.schemas import CARE_FLAGS
 from wardlens.sources.scratch import materialize, materialize_bucketed
@@ -51,7 +52,8 @@ def fact_capacity(
     for column, table in _TYPE_COLUMNS.items():
         members = dimensions[table].withColumnRenamed("id", f"id_{column}")
         rows = join_case_insensitive(rows, members, column, "nome").drop("nome")
-    rows = _with_versions(join_period_left(rows, beds, months), dimensions[star.DIM_FACILITIES])
+    versioned = partial(_with_versions, facilities=dimensions[star.DIM_FACILITIES])
+    rows = join_period_left(rows, beds, months, versioned)
     key = surrogate_key(star.FACT_CAPACITY.name, *star.FACT_CAPACITY.parents, "atende_sus")
     return _finished(stamp_period(rows, months), key)
 

@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators import dimensions, facts
-from wardlens.operators.checks import TableSize, require_integrity, require_sound_changes
+from wardlens.operators.checks import (
+    TableSize,
+    mark_repeated_months,
+    require_integrity,
+    require_sound_changes,
+)
 from wardlens.operators.members import current_members, lapsed_table, merge_members, rebuild_members
 from wardlens.operators.relational import union_all
 from wardlens.plans.study import DIMENSION_SOURCES, Origin, Study
@@ -92,7 +97,11 @@ def check_changes(release: Release, removed: Tables | None = None) -> None:
     months = {month for fact in star.FACTS for month in release.changed_slices(fact.name)}
     kept = {t: release.kept(t.name, months if t in star.FACTS else None) for t in star.TABLES}
     kept = {table: rows for table, rows in kept.items() if rows is not None}
-    require_sound_changes(added, kept, removed or {})
+    capacity, removed = star.FACT_CAPACITY, removed or {}
+    for tables in (added, kept) if set(removed) & set(star.DIMENSIONS) else (added,):
+        if len(months) > 1 and capacity in tables:
+            tables[capacity] = mark_repeated_months(tables[capacity])
+    require_sound_changes(added, kept, removed)
 
 
 class Load:
