@@ -187,3 +187,13 @@ def test_months_share_a_check_of_references_unless_theirs_differ(spark):
     kept = dict.fromkeys(star.FACT_CAPACITY.parents.values(), members)
     with pytest.raises(checks.IntegrityError, match="^dim_localidades: id is referred to but abs"):
         checks.require_sound_changes({star.FACT_CAPACITY: marked}, kept, {})
+
+
+def test_only_frequent_links_are_shuffled_to_be_repeated(spark):
+    links = held_rows(spark, 0, 500).withColumns(
+        {"id_habilitacao": F.col("id"), "copies": F.expr("if(id = '7', 300L, 2L)")}
+    )
+    rows = facts.detail_rows(star.FACT_ACCREDITATIONS, links)
+    assert rows_shuffled(rows) == 1
+    ids = [row.id for row in rows.collect()]
+    assert len(ids) == len(set(ids)) == 499 * 2 + 300

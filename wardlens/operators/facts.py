@@ -206,6 +206,7 @@ def attach_parent_fact(details: DataFrame, parents: Parents) -> DataFrame:
     return (
         lookup(counted, parents.crowded, ["co_unidade"])
         .withColumn("lane", F.expr("explode(sequence(1L, coalesce(lanes, 1)))"))
+        .repartition(shuffle_partitions(details), "co_unidade", "lane")
         .join(rows, ["co_unidade", "lane"])
         .selectExpr(*details.columns, _PARENT_KEY, "copies * registry_rows AS copies")
     )
@@ -244,12 +245,17 @@ def accreditation_links(held: DataFrame, parents: Parents, members: DataFrame) -
 
 
 def detail_rows(table: star.Table, links: DataFrame, dedupe: bool = False) -> DataFrame:
-    """The keyed rows of a detail fact: each link once, or as often as its ``copies`` says."""
+    """The keyed rows of a detail fact: each link once, or as often as its ``copies`` says.
+
+    Links come grouped by facility and are repeated where they lie; only frequent ones move.
+    """
     if dedupe:
         rows = links.withColumn("copy", F.lit(1))
     else:
-        apart = F.when(F.col("copies") > COPIES_KEPT_TOGETHER, F.xxhash64(*table.fields))
-        rows = repeat_rows(links.withColumn("apart", apart), "copies", _PARENT_KEY, "apart")
+        is_frequent = F.col("copies") > COPIES_KEPT_TOGETHER
+        in_place = links.where(~is_frequent).selectExpr("*", "explode(sequence(1L, copies)) copy")
+        moved = repeat_rows(links.where(is_frequent), "copies", *table.fields)
+        rows = moved.unionByName(in_place.drop("copies"))
     return table.conform(rows.withColumn("id", surrogate_key(table.name, *table.fields, "copy")))
 
 
