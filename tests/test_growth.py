@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import support
-from wardlens.operators import auction, checks, facts, nearest, similarity
+from wardlens.operators import auction, checks, facts, nearest, proximity, similarity
 from wardlens.plans import cleansing, history, predictions
 from wardlens.plans.study import Study
 from wardlens.sources import lookups, star, store
@@ -197,3 +197,17 @@ def test_only_frequent_links_are_shuffled_to_be_repeated(spark):
     assert rows_shuffled(rows) == 1
     ids = [row.id for row in rows.collect()]
     assert len(ids) == len(set(ids)) == 499 * 2 + 300
+
+
+def grid(spark, side: int, degrees: float, name: str) -> DataFrame:
+    spots = spark.range(side * side).selectExpr(
+        f"id AS {name}",
+        f"CAST(10 + id DIV {side} * {degrees / side} AS decimal(18, 14)) AS latitude",
+        f"CAST(20 + id % {side} * {degrees / side} AS decimal(18, 14)) AS longitude",
+    )
+    return materialize(proximity.with_point(spots).select(name, "point"))
+
+
+def test_a_nearest_search_shuffles_a_few_blocks_for_each_origin(spark):
+    found = nearest.nearest(grid(spark, 20, 1, "id"), grid(spark, 32, 1, "target"))
+    assert rows_shuffled(found) < 400 * nearest.BLOCK_SIZE / 2 and len(found.collect()) == 400

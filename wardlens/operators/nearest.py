@@ -112,7 +112,8 @@ def _candidates(
         if promising is not None:
             inner = blocks.where(f"height > {level}").select(*groups, "block", "entries")
             visits.append(lookup(promising, inner, [*groups, "block"], "inner").drop("block"))
-        entries = union_all(visits).selectExpr(*search, "point", "bound", "explode(entries) AS e")
+        opened = _tightened(union_all(visits), "witness" if level else "point", count)
+        entries = opened.selectExpr(*search, "point", "bound", "explode(entries) AS e")
         if level:
             promising = _promising_blocks(entries, identity, each, count)
 
@@ -121,6 +122,16 @@ def _candidates(
     )
 
 
+def _tightened(visits: DataFrame, field: str, count: int) -> DataFrame:
+    """Lower each ``bound`` to a distance that holds ``count`` of the visited block's own targets.
+
+    Most entries of the block are then dropped where it is opened, before any sort or shuffle.
+    """
+    distances = f"sort_array(transform(entries, e -> {chord('point', f'e.{field}')}))"
+    enough = f"get({distances}, {count - 1}) + {SLACK_KM}D"
+    return visits.withColumn("bound", F.expr(f"least(bound, {enough})"))
+
+
 def _pack_targets(targets: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The lowest blocks. ``height`` is the number of levels that their group has above them."""
     ranked = running_total(
