@@ -211,3 +211,14 @@ def grid(spark, side: int, degrees: float, name: str) -> DataFrame:
 def test_a_nearest_search_shuffles_a_few_blocks_for_each_origin(spark):
     found = nearest.nearest(grid(spark, 20, 1, "id"), grid(spark, 32, 1, "target"))
     assert rows_shuffled(found) < 400 * nearest.BLOCK_SIZE / 2 and len(found.collect()) == 400
+
+
+def test_totals_broadcast_no_origins_and_shuffle_no_pairs(spark, monkeypatch):
+    origins = grid(spark, 20, 0.05, "id")
+    targets = grid(spark, 32, 0.05, "weight")
+    totals = proximity.totals_within(origins, targets, 2.0, ["weight"])
+    assert rows_shuffled(totals) <= 16 * 400 + 2 * 1_024 and "Broadcast" not in plan_of(totals)
+    paired = proximity.pairs_within(origins, targets, 2.0).groupBy("id").sum("weight")
+    monkeypatch.setattr(proximity, "TARGETS_PER_BOX", 2)
+    in_parts = proximity.totals_within(origins, targets, 2.0, ["weight"])
+    assert support.rows_of(totals) == support.rows_of(in_parts) == support.rows_of(paired)

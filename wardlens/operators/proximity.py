@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import computed_once
@@ -19,14 +19,17 @@ from wardlens.functions.sphere import (
     point,
 )
 from wardlens.operators.graphs import connected_components
-from wardlens.operators.joins import lookup
+from wardlens.operators.joins import lookup, shuffled
 from wardlens.operators.nearest import SLACK_KM, nearest
+from wardlens.operators.relational import spread
 from wardlens.sources.scratch import materialize
 
 SPOT = ("latitude", "longitude")
 
 # The diagonal of the boxes in which targets are summed, as a share of the search distance.
 BOX_TO_REACH = 0.4
+# A box carries its targets in one row, so a fuller one is cut into several.
+TARGETS_PER_BOX = 1024
 
 _BITS_PER_AXIS = 21
 
@@ -67,7 +70,7 @@ def pairs_within(
         .withColumnRenamed("point", "target_point")
     )
     return (
-        probes.join(placed, [*within, *cubes])
+        probes.join(shuffled(placed), [*within, *cubes])
         .where(f"{chord('point', 'target_point')} <= {reach}D")
         .drop(*cubes, "target_point")
     )
@@ -86,26 +89,31 @@ def totals_within(
     An origin is identified by its columns other than ``point``, and gets no row if it reaches
     nothing. Only targets that share its ``within`` columns count. Targets are first summed in small
     boxes: a box wholly in reach counts at once, and only those that the rim cuts are opened.
-    ``targets`` is read twice.
+    A box brings its targets along, so no pair of an origin and a box is held or shuffled.
     """
     reach = chord_km(distance_km)
     identity = [column for column in origins.columns if column != "point"]
     kinds = [*within, *each]
-    # Inside a struct, a null kind is a key like any other.
-    spots = targets.withColumn("box", F.struct(_cube_number(reach * BOX_TO_REACH), *kinds))
-    boxes = spots.groupBy("box", *kinds).agg(*box_around("point", "point"), *sums(*amounts))
-    is_whole = f"{chord_to_far_corner('point', 'low', 'high')} <= {reach}D"
-    reached = (
-        _boxes_within(origins, boxes, distance_km, BOX_TO_REACH, within)
-        .groupBy(*identity, "point", *each, F.expr(f"if({is_whole}, NULL, box) AS box"))
-        .agg(F.struct(*sums(*amounts)).alias("whole"))
+    box, member = ["box", *kinds], F.struct(*(f"point.{axis}" for axis in AXES), *amounts)
+    place = F.row_number().over(Window.partitionBy(*box).orderBy("member")) - 1
+    cube = _cube_number(reach * BOX_TO_REACH).alias("box")
+    boxes = (
+        spread(targets.select(cube, *kinds, member.alias("member")), *box)
+        .withColumn("part", F.floor(place / TARGETS_PER_BOX))
+        .groupBy(*box, "part")
+        .agg(
+            *box_around("member", "member"),
+            F.struct(*(F.sum(f"member.{name}").alias(name) for name in amounts)).alias("whole"),
+            F.collect_list("member").alias("members"),
+        )
     )
-    members = spots.select("box", F.col("point").alias("spot"), F.struct(*amounts).alias("single"))
+    is_whole = f"{chord_to_far_corner('point', 'low', 'high')} <= {reach}D"
     return (
-        lookup(reached, members, ["box"])
-        .where(f"box IS NULL OR {chord('point', 'spot')} <= {reach}D")
+        _boxes_within(origins, boxes, distance_km, BOX_TO_REACH, within)
+        .withColumn("member", F.expr(f"explode_outer(if({is_whole}, NULL, members))"))
+        .where(f"member IS NULL OR {chord('point', 'member')} <= {reach}D")
         .groupBy(*identity, *each)
-        .agg(*(F.expr(f"sum(if(box IS NULL, whole.{a}, single.{a})) AS {a}") for a in amounts))
+        .agg(*(F.expr(f"sum(if(member IS NULL, whole.{a}, member.{a})) AS {a}") for a in amounts))
     )
 
 
