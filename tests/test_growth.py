@@ -222,3 +222,15 @@ def test_totals_broadcast_no_origins_and_shuffle_no_pairs(spark, monkeypatch):
     monkeypatch.setattr(proximity, "TARGETS_PER_BOX", 2)
     in_parts = proximity.totals_within(origins, targets, 2.0, ["weight"])
     assert support.rows_of(totals) == support.rows_of(in_parts) == support.rows_of(paired)
+
+
+def test_a_whole_check_counts_detail_ids_without_comparing_them_in_full(spark, compared_keys):
+    def single(table: star.Table) -> DataFrame:
+        return spark.range(1).select(*(F.lit("0").alias(name) for name in table.schema.names))
+
+    held, rows = star.FACT_ACCREDITATIONS, held_rows(spark, 0, 50)
+    tables = {t: single(t) for t in (star.FACT_CAPACITY, *star.FACT_CAPACITY.parents.values())}
+    assert checks.require_integrity(tables | {held: rows})[held] == (50, 50, 0)
+    assert compared_keys == [1]
+    with pytest.raises(checks.IntegrityError, match="habilitacoes: id is repeated .2"):
+        checks.require_integrity(tables | {held: rows.union(held_rows(spark, 0, 2))})

@@ -221,9 +221,11 @@ def require_integrity(tables: Tables) -> dict[Table, TableSize]:
 
     Raises :class:`IntegrityError`, naming each broken constraint, unless all of them hold.
     """
-    counts = _require_no_problem(_statements(tables))
-    sizes = {name: TableSize(rows, keys) for name, _, keys, rows in counts}
-    return {table: sizes.get(table.name, TableSize()) for table in tables}
+    leaves = _unreferenced(FACTS, tables)
+    sizes = _distinct_by_hash({t: rows for t, rows in tables.items() if t in leaves}, {})
+    counts = _require_no_problem(_statements(tables, sizes))
+    counted = {name: TableSize(rows, keys) for name, _, keys, rows in counts}
+    return {table: counted.get(table.name, TableSize()) for table in tables} | sizes
 
 
 def _about(questions: list[DataFrame], answers: list[DataFrame]) -> DataFrame:
