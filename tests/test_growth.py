@@ -2,6 +2,7 @@
 
 import cProfile
 import pstats
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -234,3 +235,12 @@ def test_a_whole_check_counts_detail_ids_without_comparing_them_in_full(spark, c
     assert compared_keys == [1]
     with pytest.raises(checks.IntegrityError, match="habilitacoes: id is repeated .2"):
         checks.require_integrity(tables | {held: rows.union(held_rows(spark, 0, 2))})
+
+
+def test_a_stored_key_takes_fewer_bytes_than_it_has_digits(spark, output):
+    table = star.FACT_ACCREDITATIONS
+    with store.Store(spark, output).release() as release:
+        star.create_warehouse(release)
+        rows = held_rows(spark, 0, 50_000).withColumn("id", F.md5("id"))
+        release.append(table.name, rows.coalesce(1))
+    assert sum(file.stat().st_size for file in Path(output).rglob("*.parquet")) < 50_000 * 24

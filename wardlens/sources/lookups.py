@@ -20,6 +20,8 @@ FILTER_WORDS = 1 << 18
 def lookup_options(key: str) -> dict[str, str]:
     """Parquet options for small row groups, each with a Bloom filter that fits its keys."""
     return {
+        # Most bytes are the hexadecimal digits of keys, which Snappy cannot shrink at all.
+        "compression": "zstd",
         "parquet.block.size": str(ROW_GROUP_BYTES),
         f"parquet.bloom.filter.enabled#{key}": "true",
         "parquet.bloom.filter.adaptive.enabled": "true",
