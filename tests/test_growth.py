@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests import support
 from wardlens.operators import auction, checks, facts, nearest, proximity, similarity
-from wardlens.plans import cleansing, history, predictions
+from wardlens.plans import cleansing, history, predictions, warehouse
 from wardlens.plans.study import Study
 from wardlens.sources import lookups, star, store
 from wardlens.sources.scratch import materialize
@@ -244,3 +244,9 @@ def test_a_stored_key_takes_fewer_bytes_than_it_has_digits(spark, output):
         rows = held_rows(spark, 0, 50_000).withColumn("id", F.md5("id"))
         release.append(table.name, rows.coalesce(1))
     assert sum(file.stat().st_size for file in Path(output).rglob("*.parquet")) < 50_000 * 24
+
+
+def test_a_capacity_load_cleans_the_registry_once(spark, source, write_plans):
+    folder = source(facilities=[support.facility(1)], gazetteer=[support.neighbourhood(1)])
+    assert warehouse.load_fact_capacity(spark, folder).count() == 1
+    assert sum(plan.count("/estabelecimentos.parquet") for plan in write_plans.values()) == 1

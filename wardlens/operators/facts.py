@@ -133,7 +133,8 @@ def _with_versions(rows: DataFrame, facilities: DataFrame) -> DataFrame:
     """
     versions = facilities.selectExpr("id AS id_estabelecimento", "codigo_unidade AS co_unidade")
     lanes = F.ceil(F.count("*") / VERSIONS_PER_LANE).alias("lanes")
-    crowded = versions.groupBy("co_unidade").agg(lanes).where("lanes > 1")
+    # Once stored, these are known to be few, and neither side is shuffled to meet them.
+    crowded = materialize(versions.groupBy("co_unidade").agg(lanes).where("lanes > 1"))
     dealt, visiting = (
         lookup(side, crowded, ["co_unidade"]).withColumn("lane", F.expr(lane)).drop("lanes")
         for side, lane in (

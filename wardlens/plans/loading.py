@@ -170,6 +170,8 @@ class Load:
             return
         notes["as_defined"] = rebuild or not release.paths(table.name)
 
+        if month and table in (star.DIM_FACILITIES, *star.TYPE_DIMENSIONS):
+            self.study.store_cleaned()
         registry = self.ledger() if month and table in star.TYPE_DIMENSIONS else None
         defined, rejected = self.study.dimension(table, unknown_op, registry)
         if rebuild:

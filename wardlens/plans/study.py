@@ -83,6 +83,7 @@ class Study:
         self._listing = threading.Lock()
         # Loads build several tables side by side, and the rules are compiled for them only once.
         self._compile = once(lambda: compile_rules(self.rules))
+        self._stored_cleaned = once(lambda: materialize(self.cleaned))
 
     def list_sources(self, *tables: str) -> None:
         """Note the files of source tables for :meth:`fingerprint`, unless that has been done.
@@ -192,6 +193,14 @@ class Study:
         """The registry after the rules."""
         return apply_rulebook(self.registry, self.rulebook)
 
+    def store_cleaned(self) -> None:
+        """Compute :attr:`cleaned` once for all who ask for it from now on, as that takes shuffles.
+
+        One municipality's rows are cleaned again at less cost than the whole country's are stored.
+        """
+        if self.municipality is None:
+            self.cleaned = self._stored_cleaned()
+
     @cached_property
     def leftovers(self) -> DataFrame:
         """The spellings that match no neighbourhood even after the rules."""
