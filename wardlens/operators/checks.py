@@ -10,7 +10,7 @@ from wardlens.operators.changes import checksum, row_digest
 from wardlens.operators.relational import union_all
 from wardlens.sources.lookups import Keys
 from wardlens.sources.scratch import materialize
-from wardlens.sources.star import FACT_CAPACITY, FACTS, TABLES, Table
+from wardlens.sources.star import DIM_PERIODS, FACT_CAPACITY, FACTS, TABLES, Table
 
 Tables = Mapping[Table, DataFrame]
 
@@ -102,19 +102,34 @@ def _table_name() -> Column:
 def mark_repeated_months(capacity: DataFrame) -> DataFrame:
     """Mark the months whose rows refer to the same members as an unmarked month's, by checksum.
 
-    The checks look these references up once, instead of once a month.
+    A month with a row that breaks a constraint is never marked, and the mark's metadata lists the
+    ``months`` that are. So the checks read those again only for their ids.
     """
     references = checksum(row_digest([key for key in FACT_CAPACITY.parents if key != _MONTH_KEY]))
-    months = capacity.groupBy(_MONTH_KEY).agg(F.struct(F.count("*"), references)).collect()
-    unmarked = {content: month for month, content in months}
-    repeated = [month for month, content in months if unmarked[content] != month]
-    return capacity.withColumn("is_repeat", F.col(_MONTH_KEY).isin(repeated))
+    breaches = F.count(F.expr(FACT_CAPACITY.constraints.breach()))
+    summary = F.struct(F.count("*"), references)
+    months = capacity.groupBy(_MONTH_KEY).agg(summary, breaches).collect()
+    sound = {month: content for month, content, broken in months if not broken}
+    originals = {content: month for month, content in sound.items()}
+    repeated = [month for month, content in sound.items() if originals[content] != month]
+    unmarked = [month for month, _, _ in months if month not in (None, *repeated)]
+    # Parquet skips row groups by a list of the months to read, not by a long one of those to omit.
+    is_repeat = ~(F.col(_MONTH_KEY).isin(unmarked) | F.isnull(_MONTH_KEY))
+    return capacity.select("*", is_repeat.alias("is_repeat", metadata={"months": repeated}))
 
 
-def _stated(rows: DataFrame, column: str) -> str:
-    """A key column, null where another month makes the same references."""
-    is_shared = column not in ("id", _MONTH_KEY) and "is_repeat" in rows.columns
-    return f"if(is_repeat, NULL, {column})" if is_shared else column
+def _marked_months(rows: DataFrame) -> DataFrame:
+    """The key of each month that :func:`mark_repeated_months` has marked; no row is read."""
+    months = F.lit(rows.schema["is_repeat"].metadata["months"]).cast("array<string>")
+    return rows.sparkSession.range(1, numPartitions=1).select(F.explode(months).alias(_MONTH_KEY))
+
+
+def _stated(rows: DataFrame, column: str) -> DataFrame:
+    """A key column, without the references that another month makes too."""
+    if column == "id" or "is_repeat" not in rows.columns:
+        return rows.select(column)
+    own = rows.where("NOT is_repeat").select(column)
+    return own.union(_marked_months(rows)) if column == _MONTH_KEY else own
 
 
 def _unreferenced(candidates: Collection[Table], tables: Collection[Table]) -> set[Table]:
@@ -154,11 +169,16 @@ def _statements(tables: Tables, settled: Collection[Table] = ()) -> DataFrame:
     """
     statements = []
     for table, rows in tables.items():
+        if "is_repeat" in rows.columns:
+            statements.append(_mentions(_marked_months(rows), _MONTH_KEY, DIM_PERIODS))
+            if table not in settled:
+                statements.append(_mentions(rows.where("is_repeat"), "id", table))
+            rows = rows.where("NOT is_repeat")
         made = [f"{TABLES.index(table)}, {table.constraints.breach()}, true, 0"]
         if table not in settled:
             made.append(f"{TABLES.index(table)}, id, false, 1")
         for key, parent in table.parents.items():
-            made.append(f"{TABLES.index(parent)}, {_stated(rows, key)}, false, 0")
+            made.append(f"{TABLES.index(parent)}, {key}, false, 0")
         stacked = f"stack({len(made)}, {', '.join(made)}) AS (position, text, is_breach, defines)"
         statements.append(rows.selectExpr(stacked))
     return union_all(statements)
@@ -167,7 +187,7 @@ def _statements(tables: Tables, settled: Collection[Table] = ()) -> DataFrame:
 def _mentions(rows: DataFrame, column: str, table: Table) -> DataFrame:
     """The statements that one column makes about a table's keys: ``id`` defines, others use."""
     defines = str(int(column == "id"))
-    stated = rows.selectExpr(str(TABLES.index(table)), _stated(rows, column), "false", defines)
+    stated = _stated(rows, column).selectExpr(str(TABLES.index(table)), column, "false", defines)
     return stated.toDF("position", "text", "is_breach", "defines")
 
 
