@@ -1,15 +1,17 @@
 """The checks before publishing read new rows sparingly, and still find every fault in them."""
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests import support
 from tests.test_small_changes import rows_scanned
 from wardlens.operators import checks
+from wardlens.plans import warehouse
 from wardlens.sources import star
 from wardlens.sources.store import SLICE, Store
 
-CAPACITY = star.FACT_CAPACITY
+CAPACITY, HELD = star.FACT_CAPACITY, star.FACT_ACCREDITATIONS
 MONTHS, MEMBERS = 14, 20
 
 
@@ -70,3 +72,79 @@ def test_faults_of_equal_months_are_all_counted(spark, output, members, planted,
 def test_months_without_rows_pass(spark, members):
     marked = checks.mark_repeated_months(capacity_rows(spark).where(F.lit(False)))
     checks.require_sound_changes({CAPACITY: marked}, members, {})
+
+
+def test_added_rows_are_scanned_once_for_all_their_references(
+    spark, output, members, monkeypatch, configure
+):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    added, written, write = {CAPACITY: stored_capacity(spark, output)}, [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        written.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    statements = checks.change_statements(added, members, {}, [CAPACITY])
+    plans = [rows._jdf.queryExecution().executedPlan().toString() for rows in written + statements]
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    assert sum(f"/{CAPACITY.name}/" in scan for scan in scans) == 1
+
+
+def held_rows(spark, *keys: tuple[str | None, str | None]) -> DataFrame:
+    rows = spark.createDataFrame(list(keys), f"id string, {HELD.lookup_key} string")
+    return rows.withColumn("id_habilitacao", F.expr("string(NULL)"))
+
+
+def test_null_repeated_and_dangling_keys_of_a_change_are_all_counted(spark, members):
+    keys = [("a", "0"), ("a", "0"), ("b", None), ("c", None), ("d", "lost"), ("e", "lost")]
+    added = {CAPACITY: capacity_rows(spark), HELD: held_rows(spark, *keys, (None, "1"), ("f", "1"))}
+    with pytest.raises(checks.IntegrityError) as raised:
+        checks.require_sound_changes(added, members | {HELD: held_rows(spark, ("f", "1"))}, {})
+    assert str(raised.value).split("; ") == [
+        f"{CAPACITY.name}: id is referred to but absent (1)",
+        f"{HELD.name}: id is missing (1)",
+        f"{HELD.name}: id is repeated (2)",
+        f"{HELD.name}: {HELD.lookup_key} is missing (2)",
+    ]
+
+
+def test_a_removed_row_that_is_in_use_must_come_back(spark, members):
+    rows, kept = capacity_rows(spark), members | {HELD: held_rows(spark, ("a", "0"))}
+    checks.require_sound_changes({CAPACITY: rows}, kept, {CAPACITY: rows})
+    with pytest.raises(checks.IntegrityError, match="capacidades: id is referred to but absent .1"):
+        checks.require_sound_changes({CAPACITY: rows.where("id != '0'")}, kept, {CAPACITY: rows})
+
+
+def test_a_backfill_looks_up_the_members_of_its_first_release_only(spark, source, monkeypatch):
+    beds = [support.bed_row(1, 5, month="2024/02"), support.bed_row(None, None, month=None)]
+    units = [support.facility(1), support.facility(1), support.facility(None)]
+    folder = source(facilities=units, gazetteer=[support.neighbourhood(1)], beds=beds)
+    looked_up, require = [], checks._require_no_problem
+
+    def record(statements: DataFrame) -> list:
+        counts = require(statements)
+        looked_up.append({row.table_name for row in counts})
+        return counts
+
+    monkeypatch.setattr(checks, "_require_no_problem", record)
+    totals = warehouse.backfill_capacity_months(spark, folder, months_per_release=1)
+    support.assert_matches_definition(totals, "backfill_capacity_months", folder)
+    parents = {table.name for table in CAPACITY.parents.values()}
+    assert looked_up[1:] == [parents, {star.DIM_PERIODS.name}]
+
+
+@pytest.mark.parametrize(
+    ("planted", "problem"),
+    [
+        ({"id_localidade": "'lost'"}, "dim_localidades: id is referred to but absent"),
+        ({"id_tempo": "'lost'"}, "dim_tempos: id is referred to but absent"),
+        ({"id": "nullif(id, 3)"}, "id is missing"),
+    ],
+)
+def test_a_checked_month_hides_no_fault_of_a_new_one(spark, members, planted, problem):
+    checked = capacity_rows(spark).where(f"{SLICE} = '1'")
+    new = capacity_rows(spark, **planted).where(f"{SLICE} = '0'")
+    marked = checks.mark_repeated_months(new, checked)
+    with pytest.raises(checks.IntegrityError, match=problem):
+        checks.require_sound_changes({CAPACITY: marked}, members, {})
