@@ -148,3 +148,45 @@ def test_a_checked_month_hides_no_fault_of_a_new_one(spark, members, planted, pr
     marked = checks.mark_repeated_months(new, checked)
     with pytest.raises(checks.IntegrityError, match=problem):
         checks.require_sound_changes({CAPACITY: marked}, members, {})
+
+
+def test_a_backfill_checks_ids_and_compares_months_in_one_scan(spark, source, monkeypatch):
+    beds = [support.bed_row(1, 5, month="2024/02"), support.bed_row(None, None, month=None)]
+    units = [support.facility(1), support.facility(1), support.facility(None)]
+    folder = source(facilities=units, gazetteer=[support.neighbourhood(1)], beds=beds)
+    frame, scanned = type(spark.range(0)), []
+    collect = frame.collect
+
+    def record(rows: DataFrame) -> list:
+        scanned.append(rows)
+        return collect(rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(frame, "collect", record)
+        totals = warehouse.backfill_capacity_months(spark, folder)
+    support.assert_matches_definition(totals, "backfill_capacity_months", folder)
+    assert [rows_scanned(rows, CAPACITY.name) for rows in scanned].count(2) == 1
+
+
+@pytest.mark.parametrize(
+    ("planted", "has_checked", "problem"),
+    [
+        ({"id": "nullif(id, 45)"}, False, "id is missing .1"),
+        ({"id": "if(id = 45, 3, id)"}, True, "id is repeated .1"),
+        ({"id_tempo": f"nullif(id DIV {MEMBERS}, 2)"}, False, f"id_tempo is missing .{MEMBERS}"),
+        ({"id_tempo": f"id DIV {MEMBERS} + 7"}, True, "dim_tempos: .* absent .1"),
+        ({"id_localidade": f"if(id = 45, -1, id % {MEMBERS})"}, False, "localidades: .* absent .1"),
+        ({"id_localidade": "'lost'"}, False, "localidades: .* absent .1"),
+        ({"id_localidade": "'lost'"}, True, "localidades: .* absent .1"),
+    ],
+)
+def test_one_scan_of_whole_months_hides_no_fault(spark, members, planted, has_checked, problem):
+    checked = capacity_rows(spark).where(f"{SLICE} = '1'") if has_checked else None
+    marked = checks.mark_repeated_months(capacity_rows(spark, **planted), checked, is_whole=True)
+    with pytest.raises(checks.IntegrityError, match=problem):
+        checks.require_sound_changes({CAPACITY: marked}, members, {})
+
+
+def test_whole_months_without_rows_pass(spark, members):
+    marked = checks.mark_repeated_months(capacity_rows(spark).where(F.lit(False)), is_whole=True)
+    checks.require_sound_changes({CAPACITY: marked}, members, {})

Check new months of backfill_capacity_months in one scan

Symptom: Every release read its new capacity rows twice, to compare the months and to compare the ids.
Evidence: On the small input those scans were 1.7 million of 3,988,498 rows read.
Fix: Take the totals during the id scan and hold them against one month; compare month by month only if they differ.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3430 -> 2934 s, shuffle 9.92 -> 9.24 GB, spill 0.00 -> 0.00 GB, read 22.44 -> 12.03 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 15609 -> 13729 s, shuffle 65.17 -> 61.11 GB, spill 0.00 -> 0.00 GB, read 111.03 -> 63.32 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 2430 -> 2286 s, shuffle 6.77 -> 6.43 GB, spill 0.00 -> 0.00 GB, read 13.59 -> 7.46 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from wardlens.operators.changes import checksum, row_digest
@@ -13,8 +13,10 @@ from wardlens.sources.scratch import materialize
 from wardlens.sources.star import DIM_PERIODS, FACT_CAPACITY, FACTS, TABLES, Table
 
 Tables = Mapping[Table, DataFrame]
+Months = tuple[list[str], list[str]]
 
 _MONTH_KEY = "id_tempo"
+_MEMBER_KEYS = [key for key in FACT_CAPACITY.parents if key != _MONTH_KEY]
 
 
 class IntegrityError(Exception):
@@ -99,14 +101,63 @@ def _table_name() -> Column:
     return F.expr(f"elt(position + 1, {names}) AS table_name")
 
 
-def mark_repeated_months(capacity: DataFrame, checked: DataFrame | None = None) -> DataFrame:
+def mark_repeated_months(
+    capacity: DataFrame, checked: DataFrame | None = None, is_whole: bool = False
+) -> DataFrame:
     """Mark the months whose rows refer to the same members as an unmarked month's, by checksum.
 
     A month with a row that breaks a constraint is never marked, and the mark's metadata lists the
     ``months`` that are. So the checks read those again only for their ids. ``checked`` has stored
     months whose references are known to hold; a month that repeats one of them is marked as well.
+
+    Months that were written whole are usually all alike, and have no stored ids to be held against.
+    So with ``is_whole`` one scan tests both, and the metadata says if the ids are ``distinct``.
     """
-    references = checksum(row_digest([key for key in FACT_CAPACITY.parents if key != _MONTH_KEY]))
+    totals = _totals_if_distinct(capacity) if is_whole else None
+    alike = totals and _months_if_alike(capacity, checked, totals)
+    repeated, unmarked = alike or _compare_months(capacity, checked)
+    # Parquet skips row groups by a list of the months to read, not by a long one of those to omit.
+    is_repeat = ~(F.col(_MONTH_KEY).isin(unmarked) | F.isnull(_MONTH_KEY))
+    known = {"months": repeated, "distinct": totals is not None}
+    return capacity.select("*", is_repeat.alias("is_repeat", metadata=known))
+
+
+def _totals_if_distinct(capacity: DataFrame) -> Row | None:
+    """Totals of all months, taken while their ids are compared; None unless those all differ."""
+    rows = capacity.select(
+        "id",
+        _MONTH_KEY,
+        row_digest(_MEMBER_KEYS).alias("digest"),
+        F.expr(FACT_CAPACITY.constraints.breach()).alias("breach"),
+    )
+    totals = Observation()
+    observed = rows.observe(
+        totals,
+        F.count("*").alias("rows"),
+        checksum(F.col("digest")).alias("references"),
+        F.count("breach").alias("breaches"),
+        F.collect_set(_MONTH_KEY).alias("months"),
+    )
+    return Row(**totals.get) if _distinct_by_hash({FACT_CAPACITY: observed}, {}) else None
+
+
+def _months_if_alike(capacity: DataFrame, checked: DataFrame | None, totals: Row) -> Months | None:
+    """:func:`_compare_months` from one month's rows, if the totals are just a multiple of them."""
+    if totals.breaches:
+        return None
+    months = sorted(totals.months)
+    unmarked = months[:1] if checked is None else []
+    original = capacity.where(F.col(_MONTH_KEY).isin(unmarked)) if unmarked else checked
+    rows, references = original.agg(F.count("*"), checksum(row_digest(_MEMBER_KEYS))).first()
+    expected = rows * len(months), int(references or 0) * len(months)
+    if (totals.rows, int(totals.references)) != expected:
+        return None
+    return months[len(unmarked) :], unmarked
+
+
+def _compare_months(capacity: DataFrame, checked: DataFrame | None) -> Months:
+    """The months that repeat another one, and those that do not."""
+    references = checksum(row_digest(_MEMBER_KEYS))
     breaches = F.count(F.expr(FACT_CAPACITY.constraints.breach()))
     summary = F.struct(F.count("*"), references)
     rows = capacity.withColumn("is_new", F.lit(True))
@@ -118,10 +169,11 @@ def mark_repeated_months(capacity: DataFrame, checked: DataFrame | None = None)
     originals = {content: month for month, content in sound.items()}
     originals |= {content: None for is_new, _, content, _ in found if not is_new}
     repeated = [month for month, content in sound.items() if originals[content] != month]
-    unmarked = [month for month, _, _ in months if month not in (None, *repeated)]
-    # Parquet skips row groups by a list of the months to read, not by a long one of those to omit.
-    is_repeat = ~(F.col(_MONTH_KEY).isin(unmarked) | F.isnull(_MONTH_KEY))
-    return capacity.select("*", is_repeat.alias("is_repeat", metadata={"months": repeated}))
+    return repeated, [month for month, _, _ in months if month not in (None, *repeated)]
+
+
+def _is_marked_distinct(rows: DataFrame) -> bool:
+    return "is_repeat" in rows.columns and rows.schema["is_repeat"].metadata["distinct"]
 
 
 def _marked_months(rows: DataFrame) -> DataFrame:
@@ -305,6 +357,8 @@ def require_sound_changes(added: Tables, kept: Tables, removed: Tables) -> None:
 
     The work that is shuffled grows with the change, not with what is stored.
     """
-    distinct = _distinct_by_hash({t: rows for t, rows in added.items() if t in FACTS}, kept)
+    known = {t for t, rows in added.items() if t not in kept and _is_marked_distinct(rows)}
+    others = {t: rows for t, rows in added.items() if t in FACTS and t not in known}
+    distinct = {*known, *_distinct_by_hash(others, kept)}
     if statements := change_statements(added, kept, removed, distinct):
         _require_no_problem(union_all(statements))

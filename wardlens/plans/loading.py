@@ -104,7 +104,8 @@ def check_changes(
     capacity, removed = star.FACT_CAPACITY, removed or {}
     for tables in (added, kept) if set(removed) & set(star.DIMENSIONS) else (added,):
         if (len(months) > 1 or checked is not None) and capacity in tables:
-            tables[capacity] = mark_repeated_months(tables[capacity], checked)
+            is_whole = capacity not in kept
+            tables[capacity] = mark_repeated_months(tables[capacity], checked, is_whole)
     require_sound_changes(added, kept, removed)
 
 
