@@ -56,6 +56,19 @@ def screen(
     return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
 
 
+def condense(rows: DataFrame, table: star.Table, sources: Mapping[str, str]) -> DataFrame:
+    """Far fewer source rows that give a catalogue the same members and the same rejected rows.
+
+    Rows that pass :func:`screen` keep only their distinct ``sources`` columns. The others stay
+    whole, and are numbered meanwhile so that their repeats stay too, spread over all tasks.
+    """
+    is_rejected = F.expr(table.constraints.on_source(sources).breach()).isNotNull()
+    others = {name: F.col(name) for name in rows.columns if name not in sources.values()}
+    others["number"] = F.monotonically_increasing_id()
+    blanked = rows.withColumns({name: F.when(is_rejected, value) for name, value in others.items()})
+    return blanked.distinct().drop("number")
+
+
 def _catalogue(table: star.Table, rows: DataFrame) -> DataFrame:
     """Distinct rows, ignoring case, with a key that does not depend on the spelling chosen."""
     key = surrogate_key(table.name, *(f"lower({name})" for name in rows.columns))

@@ -178,7 +178,7 @@ class Load:
         if month and table in (star.DIM_FACILITIES, *star.TYPE_DIMENSIONS):
             self.study.store_cleaned()
         registry = self.ledger() if month and table in star.TYPE_DIMENSIONS else None
-        defined, rejected = self.study.dimension(table, unknown_op, registry)
+        defined, rejected = self.study.dimension(table, unknown_op, registry, with_rejected=True)
         if rebuild:
             in_use = self._keys_in_use(table, month)
             writes = [partial(rebuild_members, release, table, defined, in_use, month)]

@@ -220,24 +220,34 @@ class Study:
         return self.in_scope(rows).unionByName(types, allowMissingColumns=True)
 
     def dimension(
-        self, table: star.Table, unknown_op: str = "<", fact_rows: DataFrame | None = None
+        self,
+        table: star.Table,
+        unknown_op: str = "<",
+        fact_rows: DataFrame | None = None,
+        with_rejected: bool = False,
     ) -> Dimension:
         """A dimension other than time, as the sources define it.
 
-        A stored copy of :attr:`fact_rows` spares the type dimensions a pass over the registry.
+        A stored copy of :attr:`fact_rows` spares the type dimensions a pass over the registry. If
+        the members will be read ``with_rejected`` rows, a detail source is scanned once for both.
         """
 
         def typed() -> DataFrame:
             return self.cleaned if fact_rows is None else fact_rows
 
+        def condensed(rows: DataFrame, sources: Mapping[str, str]) -> DataFrame:
+            return materialize(dimensions.condense(rows, table, sources)) if with_rejected else rows
+
         builders = {
             star.DIM_LOCALITIES: lambda: dimensions.dim_localities(self.gazetteer),
             star.DIM_FACILITIES: lambda: dimensions.dim_facilities(self.in_scope(self.cleaned)),
             star.DIM_FACILITY_TYPES: lambda: dimensions.dim_facility_types(typed()),
             star.DIM_PROVIDER_TYPES: lambda: dimensions.dim_provider_types(typed()),
-            star.DIM_SERVICES: lambda: dimensions.dim_services(self.services),
+            star.DIM_SERVICES: lambda: dimensions.dim_services(
+                condensed(self.services, dimensions.SERVICE_SOURCES)
+            ),
             star.DIM_ACCREDITATIONS: lambda: dimensions.dim_accreditations(
-                self.accreditations, unknown_op
+                condensed(self.accreditations, dimensions.ACCREDITATION_SOURCES), unknown_op
             ),
         }
         return builders[table]()
